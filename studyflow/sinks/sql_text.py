@@ -1,0 +1,11 @@
+"""Quoting for the catalog statements that take no parameter markers."""
+
+
+def quoted(name: str) -> str:
+    """Quote a table or column name, so that dots and spaces in it mean nothing."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def text_literal(value: str) -> str:
+    """Quote a text value, leaving nothing for Spark's variable substitution to find."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"
