@@ -65,7 +65,9 @@ def _text_as_variant(schema: DataType) -> DataType:
 
 def _has_mistyped_text(value: Column, schema: DataType) -> Column:
     if isinstance(schema, StructType):
-        return reduce(or_, (_has_mistyped_text(value[f.name], f.dataType) for f in schema))
+        with_text = [f for f in schema if _text_as_variant(f.dataType) != f.dataType]
+        checks = (_has_mistyped_text(value[f.name], f.dataType) for f in with_text)
+        return reduce(or_, checks, F.lit(False))
     if isinstance(schema, ArrayType):
         return F.exists(value, lambda element: _has_mistyped_text(element, schema.elementType))
     if isinstance(schema, StringType):

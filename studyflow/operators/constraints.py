@@ -5,18 +5,16 @@ Parquet tables enforce none of these, so a load screens its rows before it write
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyflow.functions.expressions import first_match
-from studyflow.functions.text import significant_length
-from studyflow.operators.joins import join_summary
-from studyflow.operators.rows import sole_rows
+from studyflow.operators.joins import join_null_safe
+from studyflow.operators.rows import compute_once, sole_rows
+from studyflow.session import materialize
 
 
 @dataclass(frozen=True)
@@ -28,34 +26,35 @@ class Field:
     width: int | None = None
     required: bool = False
 
-    def length(self) -> Column:
-        """Measure the column's values in the unit of its width."""
-        value = F.col(self.name)
+    @property
+    def length_sql(self) -> str:
+        """Measures the column's values in the unit of its width; trailing spaces can be cut."""
         if self.type == "string":
-            return significant_length(value)
-        return F.length(value.cast("string")) - (value < 0).cast("int")
+            return f"length(rtrim({self.name}))"
+        return f"length(ltrim('-', string({self.name})))"
 
-    def is_too_long(self) -> Column:
-        """Tell whether a value exceeds the width, measuring only those that might."""
-        value = F.col(self.name)
+    @property
+    def too_long_sql(self) -> str:
+        """Tells whether a value exceeds the width."""
         if self.type == "string":
-            return (F.octet_length(value) > self.width) & (self.length() > self.width)
-        return ~value.between(1 - 10**self.width, 10**self.width - 1)
+            return f"{self.length_sql} > {self.width}"
+        return f"{self.name} NOT BETWEEN {1 - 10**self.width} AND {10**self.width - 1}"
 
-    def conformed(self) -> Column:
-        """Cast the column to its stored type and cut trailing spaces past its width."""
-        value = F.col(self.name).cast(self.type)
+    @property
+    def conformed_sql(self) -> str:
+        """Casts the column to its stored type and cuts trailing spaces past its width."""
+        value = f"CAST({self.name} AS {self.type})"
         if self.type == "string" and self.width:
-            value = F.substring(value, 1, self.width)
-        return value.alias(self.name)
+            value = f"substring({value}, 1, {self.width})"
+        return f"{value} AS {self.name}"
 
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A stored table: its columns, the column that identifies a source row, and a unique key."""
+    """A stored table: its columns, the integer one that identifies a row, and a unique key."""
 
     name: str
-    row_id: str
+    row_id: str | None
     fields: tuple[Field, ...]
     key: str | None = None
 
@@ -70,79 +69,73 @@ class TableSpec:
 
 def conform(rows: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """Give checked rows the table's column order, types and widths, followed by ``keep``."""
-    return rows.select(*(field.conformed() for field in spec.fields), *keep)
+    return rows.selectExpr(*(field.conformed_sql for field in spec.fields), *keep)
 
 
 def missing_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """List each ``row_id`` and required ``column_name`` whose value is null."""
-    findings = [F.when(F.col(field.name).isNull(), field.name) for field in spec.required]
-    return (
-        rows.where(_lacks_value(spec))
-        .select(
-            F.col(spec.row_id).alias("row_id"), F.explode(F.array(*findings)).alias("column_name")
-        )
-        .where(F.col("column_name").isNotNull())
-        .distinct()
-    )
+    findings = [f"if({field.name} IS NULL, '{field.name}', NULL)" for field in spec.required]
+    return _findings(rows, spec, findings).toDF("row_id", "column_name").distinct()
 
 
 def oversized_values(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """List each ``row_id`` and ``column_name`` that is too long, with both lengths."""
-    lengths = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.lit(field.width).alias("allowed"),
-            field.length().alias("found"),
-        )
+    findings = [
+        f"if({field.too_long_sql}, struct('{field.name}', {field.width}, {field.length_sql}), NULL)"
         for field in spec.bounded
     ]
     return (
-        rows.where(_overflows(spec))
-        .select(F.col(spec.row_id).alias("row_id"), F.inline(F.array(*lengths)))
-        .where(F.col("found") > F.col("allowed"))
+        _findings(rows, spec, findings)
+        .select("row_id", "finding.*")
+        .toDF("row_id", "column_name", "allowed", "found")
         .groupBy("row_id", "column_name", "allowed")
         .agg(F.max("found").alias("found"))
     )
 
 
-def screen(
-    rows: DataFrame, spec: TableSpec, rules: Mapping[str, Column], scope: Sequence[str] = ()
-) -> DataFrame:
-    """Add a ``reason`` that names the first rule a row breaks and is null if it may be loaded.
+def with_reason(rows: DataFrame, spec: TableSpec, rules: Mapping[str, Column]) -> DataFrame:
+    """Add a ``reason`` that names the first rule a row breaks on its own, or is null.
 
-    The table's own constraints follow the caller's ``rules``. The key must be unique among rows
-    that agree in ``scope``; all rows that share it are refused, since none has the better claim.
+    The table's required values and widths follow the caller's ``rules``.
     """
-    is_shared = F.lit(False)
-    if spec.key:
-        keys = [*scope, spec.key]
-        shared = rows.groupBy(*keys).agg((F.count("*") > 1).alias("_shared")).where("_shared")
-        rows, is_shared = join_summary(rows, shared, keys, "left"), F.col("_shared")
-    return rows.withColumn("reason", _reason(spec, rules, is_shared)).drop("_shared")
+    own_rules = {
+        "missing_value": _any(f"{field.name} IS NULL" for field in spec.required),
+        "too_long": _any(field.too_long_sql for field in spec.bounded),
+    }
+    return compute_once(rows, "reason", first_match({**rules, **own_rules}))
 
 
-def loadable(
-    rows: DataFrame, spec: TableSpec, rules: Mapping[str, Column], scope: Sequence[str] = ()
-) -> DataFrame:
-    """Return, conformed, the rows that :func:`screen` lets pass, reading ``rows`` only once."""
-    rows = rows.withColumn("_passes", _reason(spec, rules, is_shared=F.lit(False)).isNull())
-    if spec.key:
-        rows = sole_rows(rows, [*scope, spec.key])
-    return conform(rows.where("_passes"), spec, scope)
+def shared_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """List the keys that several rows have, marked ``is_shared``."""
+    return rows.groupBy(*keys).agg((F.count("*") > 1).alias("is_shared")).where("is_shared")
 
 
-def _reason(spec: TableSpec, rules: Mapping[str, Column], is_shared: Column) -> Column:
-    own_rules = {
-        "missing_value": _lacks_value(spec),
-        "duplicate_key": is_shared,
-        "too_long": _overflows(spec),
-    }
-    return first_match({**rules, **own_rules})
+def with_key_reason(checked: DataFrame, spec: TableSpec, scope: Sequence[str] = ()) -> DataFrame:
+    """Give stored rows of :func:`with_reason` that share their key the reason ``duplicate_key``.
+
+    The key must be unique among the rows that agree in ``scope``, faulty ones included. All rows
+    that share it are refused, since none has the better claim.
+    """
+    if not spec.key:
+        return checked
+    keys = [*scope, spec.key]
+    marked = join_null_safe(checked, materialize(shared_keys(checked, keys)), keys, "left")
+    reason = F.coalesce("reason", F.when(F.col("is_shared"), "duplicate_key"))
+    return marked.withColumn("reason", reason).drop("is_shared")
+
+
+def loadable(checked: DataFrame, spec: TableSpec) -> DataFrame:
+    """Conform the rows of :func:`with_reason` that break no rule or key, in a single pass."""
+    if spec.key:
+        checked = sole_rows(checked, [spec.key])
+    return conform(checked.where(F.col("reason").isNull()), spec)
 
 
-def _lacks_value(spec: TableSpec) -> Column:
-    return reduce(or_, (F.col(field.name).isNull() for field in spec.required), F.lit(False))
+def _any(conditions: Iterable[str]) -> Column:
+    return F.expr(" OR ".join(conditions) or "false")
 
 
-def _overflows(spec: TableSpec) -> Column:
-    return reduce(or_, (field.is_too_long() for field in spec.bounded), F.lit(False))
+def _findings(rows: DataFrame, spec: TableSpec, findings: Iterable[str]) -> DataFrame:
+    """Give each ``row_id`` one row per ``finding`` that is not null."""
+    found = f"explode(array_compact(array({', '.join(findings)})))"
+    return rows.selectExpr(f"{spec.row_id} AS row_id", f"{found} AS finding")

@@ -8,8 +8,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studyflow.functions.text import empty_to_null
-
 _COPIES_PER_ROW = 1024
 
 
@@ -67,5 +65,9 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 
 def empty_text_to_null(rows: DataFrame) -> DataFrame:
     """Turn the empty text of every text column into null."""
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    return rows.withColumns({name: empty_to_null(F.col(name)) for name in texts})
+    return rows.selectExpr(
+        *(
+            f"if(`{name}` = '', NULL, `{name}`) AS `{name}`" if kind == "string" else f"`{name}`"
+            for name, kind in rows.dtypes
+        )
+    )

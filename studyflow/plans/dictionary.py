@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studyflow.functions.expressions import first_match, lookup
+
 # Every form starts with the record id and the event, and ends with its status.
 LEADING_COLUMNS = ("study_id", "redcap_event_name")
 STATUS_COLUMN = "form_status"
@@ -21,6 +23,9 @@ LEGACY_MARKER = "old"
 # Layouts become table schemas, so they are collected; a dictionary with more forms is refused.
 MAX_FORMS = 10_000
 
+# The form service's field types whose choices are not written in the metadata.
+_BUILT_IN_CHOICES = {"yesno": "1, Yes | 0, No", "truefalse": "1, True | 0, False"}
+
 
 @dataclass(frozen=True)
 class Form:
@@ -40,6 +45,39 @@ class Form:
         return self.columns[len(LEADING_COLUMNS) : -1]
 
 
+def from_metadata(metadata: DataFrame) -> DataFrame:
+    """Build the dictionary from each ``project``'s metadata, a JSON ``body`` listing its fields.
+
+    Choices are written ``1, Mild | 2, Severe``. The first field is the record id, and descriptive
+    fields hold no data; neither is listed.
+    """
+    keys = ("field_name", "form_name", "field_type", "select_choices_or_calculations")
+    schema = f"array<struct<{', '.join(f'{key}: string' for key in keys)}>>"
+    listed = F.posexplode(F.from_json("body", schema, {"mode": "FAILFAST"}))
+    fields = metadata.select("project", listed).select("project", "pos", "col.*")
+    kind = F.col("field_type")
+    written = F.coalesce(
+        lookup(_BUILT_IN_CHOICES, kind),
+        F.when(kind.isin("radio", "dropdown", "checkbox"), F.col(keys[-1])),
+    )
+    choices = F.transform(
+        F.regexp_extract_all(written, F.lit(r"[^|]*,[^|]*"), 0),
+        lambda choice: F.struct(
+            F.trim(F.substring_index(choice, ",", 1)).alias("code"),
+            F.trim(F.regexp_extract(choice, r"(?s),(.*)", 1)).alias("label"),
+        ),
+    )
+    field_type = first_match({"checkbox": kind == "checkbox", "text": written.isNull()}, "choice")
+    return fields.where((F.col("pos") > 0) & (kind != "descriptive")).select(
+        "project",
+        "form_name",
+        F.col("pos").alias("position"),
+        "field_name",
+        field_type.alias("field_type"),
+        F.coalesce(choices, F.array()).alias("choices"),
+    )
+
+
 def is_current(form_name: Column) -> Column:
     """Tell whether a form is still in use."""
     return ~form_name.contains(LEGACY_MARKER)

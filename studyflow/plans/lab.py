@@ -22,6 +22,7 @@ from studyflow.functions.identifiers import universal_id
 from studyflow.functions.parsing import cast_double, is_unreadable, parse_rr_date
 from studyflow.functions.text import concat_null_as_empty, empty_to_null
 from studyflow.operators import constraints
+from studyflow.operators.joins import join_null_safe
 from studyflow.operators.rows import empty_text_to_null
 from studyflow.plans import lab_rules as rules
 from studyflow.sources.feeds import Feeds
@@ -158,11 +159,16 @@ def parent_summary(formulations: DataFrame) -> DataFrame:
 
 def with_every_parent(candidates: DataFrame, lab: Feeds) -> DataFrame:
     """Repeat each aliquot candidate that has several parents once for each of them."""
-    edges = lab["aliquot_formulation"].withColumnRenamed("child_aliquot_id", "aliquot_id")
-    pooled = candidates.where("several_parents").drop("parent_aliquot_id")
-    return candidates.where(~F.col("several_parents")).unionByName(
-        pooled.join(edges.distinct(), "aliquot_id")
-    )
+    several = F.col("several_parents")
+    edges = lab["aliquot_formulation"].select("child_aliquot_id", "parent_aliquot_id")
+    # All other candidates meet one row of nulls. That keeps the join inner, which lets Spark split
+    # an aliquot with very many parents.
+    nulls = edges.sparkSession.sql("VALUES (NULL, NULL)")
+    parents = edges.dropna(subset="child_aliquot_id").union(nulls).distinct()
+    keyed = candidates.withColumn("_pool", F.when(several, F.col("aliquot_id")))
+    joined = join_null_safe(keyed, parents.toDF("_pool", "_parent"), ["_pool"])
+    parent = F.when(several, F.col("_parent")).otherwise(F.col("parent_aliquot_id"))
+    return joined.withColumn("parent_aliquot_id", parent).drop("_pool", "_parent")
 
 
 def aliquot_candidates(lab: Feeds, study: str | None) -> DataFrame:
@@ -215,22 +221,24 @@ class Extract:
     candidates: Callable[[Feeds, str | None], DataFrame]
     defects: Sequence[str] = ()
 
-    def rows(self, lab: Feeds, study: str = rules.DEFAULT_STUDY) -> DataFrame:
-        """Return the rows that staging this study would store."""
+    def checked(self, lab: Feeds, study: str | None) -> DataFrame:
+        """Return the candidates, each with the ``reason`` why it is unfit in itself, if it is."""
         defects = {name: F.col(name) for name in self.defects}
-        return constraints.loadable(self.candidates(lab, study), self.spec, defects)
+        return constraints.with_reason(self.candidates(lab, study), self.spec, defects)
 
-    def screen(self, candidates: DataFrame) -> DataFrame:
-        """Give each candidate its ``reason`` for rejection; keys are unique within a study."""
-        defects = {name: F.col(name) for name in self.defects}
-        return constraints.screen(candidates, self.spec, defects, scope=["study"])
+    def rows(self, lab: Feeds, study: str = rules.DEFAULT_STUDY) -> DataFrame:
+        """Return the rows that staging this study would store."""
+        return constraints.loadable(self.checked(lab, study), self.spec)
 
-    def rejects(self, screened: DataFrame, lab: Feeds) -> DataFrame:
-        """Return the screened candidates that cannot be loaded, one per parent if need be."""
-        rejected = screened.where(F.col("reason").isNotNull())
+    def split(self, checked: DataFrame, lab: Feeds) -> tuple[DataFrame, DataFrame]:
+        """Divide stored, checked candidates into the rows to load and the rejects, by ``study``."""
+        judged = constraints.with_key_reason(checked, self.spec, scope=["study"])
+        is_good = F.col("reason").isNull()
+        rejects = judged.where(~is_good)
         if "several_parents" in self.defects:
-            rejected = with_every_parent(rejected, lab)
-        return rejected.drop(*self.defects)
+            rejects = with_every_parent(rejects, lab)
+        accepted = constraints.conform(judged.where(is_good), self.spec, keep=["study"])
+        return accepted, rejects.drop(*self.defects)
 
 
 GROUPS = Extract(rules.GROUPS, group_candidates)

@@ -8,6 +8,7 @@ otherwise its latest successful response counts, even if that one cannot be deco
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,17 +88,12 @@ def newest_first() -> list[Column]:
 
 def decode_listings(responses: DataFrame) -> DataFrame:
     """Replace ``body`` with ``decoded``, the listed sources, or null if it is undecodable."""
-    listing = let(
-        json_decode(F.col("body"), DataType.fromDDL(LISTING_SCHEMA)),
-        lambda sources: F.when(F.forall(sources, lambda source: source.isNotNull()), sources),
-    )
-    return compute_once(responses, "decoded", listing).drop("body")
+    return compute_once(responses, "decoded", _listing()).drop("body")
 
 
 def decode_envelopes(responses: DataFrame) -> DataFrame:
     """Replace ``body`` with ``decoded``, the envelope, or null if it is undecodable."""
-    envelope = json_decode(F.col("body"), DataType.fromDDL(ENVELOPE_SCHEMA))
-    return compute_once(responses, "decoded", envelope).drop("body")
+    return compute_once(responses, "decoded", _envelope()).drop("body")
 
 
 def listed_sources(listings: DataFrame) -> DataFrame:
@@ -191,6 +187,20 @@ def external_records(envelopes: DataFrame) -> DataFrame:
     )
 
 
+@cache
+def _listing() -> Column:
+    """The decoders are large expressions, built once for all plans and micro-batches."""
+    return let(
+        json_decode(F.col("body"), DataType.fromDDL(LISTING_SCHEMA)),
+        lambda sources: F.when(F.forall(sources, F.isnotnull), sources),
+    )
+
+
+@cache
+def _envelope() -> Column:
+    return json_decode(F.col("body"), DataType.fromDDL(ENVELOPE_SCHEMA))
+
+
 def _subject_slots(envelopes: DataFrame) -> DataFrame:
     """Flatten the subjects, leaving a row with a null ``subject_no`` where there are none."""
     kept = [name for name in envelopes.columns if name != "decoded"]

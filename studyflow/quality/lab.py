@@ -81,32 +81,21 @@ def aliquot_exclusions(lab: Feeds, study: str = rules.DEFAULT_STUDY) -> DataFram
         .join(groups, "sdg_id", "left")
     )
     details = lab["aliquot_user"].select("aliquot_id", F.lit(True).alias("has_details"))
-    reason = F.col("reason")
-    verdicts = (
-        extracts.ALIQUOTS.screen(materialize(extracts.aliquot_candidates(lab, study)))
-        .groupBy("aliquot_id")
-        .agg(
-            F.bool_or(reason.isNull()).alias("staged"),
-            F.bool_or(reason == "unreadable").alias("unreadable"),
-            F.bool_or(reason == "too_long").alias("too_long"),
-        )
-    )
     traced = (
         lab["aliquot"]
         .join(samples, "sample_id", "left")
         .join(details, "aliquot_id", "left")
-        .join(verdicts, "aliquot_id", "left")
+        .join(_candidate_verdicts(lab, study), "aliquot_id", "left")
     )
     unattached = {"no_sample": F.isnull("has_sample"), "no_group": F.isnull("has_group")}
-    own_problems = {
+    unfit = {
         "inactive_aliquot": ~rules.is_active(F.col("status")),
         "no_details": F.isnull("has_details"),
-        "no_type": F.isnull("staged"),
-        "unreadable": F.col("unreadable"),
-        "too_long": F.col("too_long"),
+        "no_type": F.isnull("verdict"),
     }
-    why = F.coalesce(first_match(unattached), "group_problem", first_match(own_problems, "bad_name"))
-    return traced.where(~F.col("staged").eqNullSafe(True)).select("aliquot_id", why.alias("reason"))
+    reason = F.coalesce(first_match(unattached), "group_problem", first_match(unfit), "verdict")
+    explained = traced.select("aliquot_id", reason.alias("reason"))
+    return explained.where(F.col("reason") != "staged")
 
 
 def extract_consistency(groups: DataFrame, visits: DataFrame, aliquots: DataFrame) -> DataFrame:
@@ -203,6 +192,19 @@ def universal_id_collisions(groups: DataFrame) -> DataFrame:
     return shared.withColumn("by_formatting", F.col("distinct_references") > 1)
 
 
+def _candidate_verdicts(lab: Feeds, study: str) -> DataFrame:
+    """Give each aliquot that has candidates its ``verdict``: staged, or why not."""
+    key, reason = ["aliquot_name"], F.col("reason")
+    checked = materialize(extracts.ALIQUOTS.checked(lab, study).select("aliquot_id", *key, reason))
+    marked = join_summary(checked, constraints.shared_keys(checked, key), key, "left")
+    problems = {
+        "unreadable": reason == "unreadable",
+        "bad_name": F.col("is_shared") | reason.isin("several_parents", "missing_value"),
+        "too_long": reason == "too_long",
+    }
+    return marked.groupBy("aliquot_id").agg(F.min(first_match(problems, "staged")).alias("verdict"))
+
+
 def _check_extracts(
     check: Callable[[DataFrame, constraints.TableSpec], DataFrame], lab: Feeds, study: str
 ) -> DataFrame:

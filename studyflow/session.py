@@ -15,15 +15,28 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+STARTUP_SETTINGS = {
+    # Recording the Python call site of every column doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A single refresh generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 RUNTIME_DEFAULTS = {
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # JSON and CSV bodies compress tenfold and are costly to decode, so even a small shuffle
+    # partition is worth a task of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # The JVM only interprets longer generated methods, which wide tables can produce.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
 def build_session(app_name: str = "studyflow") -> SparkSession:
     """Return a session whose catalog outlives it, so that later runs find earlier tables."""
-    return apply_defaults(SparkSession.builder.appName(app_name).enableHiveSupport().getOrCreate())
+    builder = SparkSession.builder.appName(app_name).config(map=STARTUP_SETTINGS)
+    return apply_defaults(builder.enableHiveSupport().getOrCreate())
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:

@@ -1,5 +1,16 @@
 """Quoting for the catalog statements that take no parameter markers."""
 
+import hashlib
+import re
+
+
+def plain_identifier(name: str) -> str:
+    """Return ``name`` if every catalog takes it, or else a stand-in that no other name has."""
+    if re.fullmatch(r"[a-z][a-z0-9_]{0,99}", name):
+        return name
+    readable = re.sub(r"[^a-z0-9]+", "_", name.lower())[:80]
+    return f"t_{readable}_{hashlib.sha256(name.encode()).hexdigest()[:12]}"
+
 
 def quoted(name: str) -> str:
     """Quote a table or column name, so that dots and spaces in it mean nothing."""

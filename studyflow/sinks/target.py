@@ -12,7 +12,6 @@ takes one writing application at a time.
 
 from __future__ import annotations
 
-import hashlib
 import json
 import re
 import threading
@@ -27,7 +26,7 @@ from pyspark.sql.types import StructType
 
 from studyflow.session import in_parallel, scratch_path
 from studyflow.sinks.changes import Change, Empty, StoredTable
-from studyflow.sinks.sql_text import quoted, text_literal
+from studyflow.sinks.sql_text import plain_identifier, quoted, text_literal
 
 _COMMIT_VIEW = "studyflow__commit"
 _COMMIT_LOCK = threading.RLock()
@@ -157,13 +156,13 @@ class Target:
 
     def catalog_name(self, name: str) -> str:
         """Return the qualified name under which SQL users find a published table."""
-        return self._qualified(_identifier(name))
+        return self._qualified(plain_identifier(name))
 
     def _qualified(self, identifier: str) -> str:
         return f"{quoted(self.database)}.{quoted(identifier)}"
 
     def _new_name(self, name: str, kind: str) -> str:
-        return self._qualified(f"{_identifier(name)}__{kind}{uuid.uuid4().hex[:12]}")
+        return self._qualified(f"{plain_identifier(name)}__{kind}{uuid.uuid4().hex[:12]}")
 
     def _catalog_names(self) -> set[str]:
         listed = self.spark.sql(f"SHOW TABLES IN {quoted(self.database)}").collect()
@@ -185,7 +184,7 @@ class Target:
         for name in commit.changed:
             view = self.catalog_name(name)
             if name in commit.tables:
-                verb = "ALTER" if _identifier(name) in present else "CREATE"
+                verb = "ALTER" if plain_identifier(name) in present else "CREATE"
                 self.spark.sql(f"{verb} VIEW {view} AS {commit.tables[name].query()}")
             else:
                 self.spark.sql(f"DROP VIEW IF EXISTS {view}")
@@ -193,17 +192,9 @@ class Target:
     def _drop_versions(
         self, names: Collection[str], keep: Mapping[str, StoredTable], kinds: str = "v"
     ) -> None:
-        owners = {_identifier(name) for name in names}
+        owners = {plain_identifier(name) for name in names}
         in_use = {version for table in keep.values() for version in (table.storage, table.previous)}
         for listed in self._catalog_names():
             version = re.fullmatch(rf"(.+)__[{kinds}][0-9a-f]{{12}}", listed)
             if version and version[1] in owners and self._qualified(listed) not in in_use:
                 self.spark.sql(f"DROP TABLE IF EXISTS {self._qualified(listed)} PURGE")
-
-
-def _identifier(name: str) -> str:
-    """Return ``name`` if every catalog takes it, or else a stand-in that no other name has."""
-    if re.fullmatch(r"[a-z][a-z0-9_]{0,99}", name):
-        return name
-    readable = re.sub(r"[^a-z0-9]+", "_", name.lower())[:80]
-    return f"t_{readable}_{hashlib.sha256(name.encode()).hexdigest()[:12]}"
