@@ -35,19 +35,28 @@ def phenotypes(visits: DataFrame, clusters: int = 4) -> DataFrame:
     Clusters are numbered in the order of their centres, lowest prealbumin first.
     """
     profiles = materialize(blood_profiles(visits))
-    if profiles.isEmpty():
-        return profiles.withColumn("cluster", F.lit(0))
     scores = standard_scores(profiles, [F.col(name) for name in BLOOD_VALUES])
+    centres = _centres(profiles.select("ehb_id", F.array(*scores).alias("point")), clusters)
+    distances = F.array(*(sum((z - x) ** 2 for z, x in zip(scores, centre)) for centre in centres))
+    nearest = F.array_position(distances, F.array_min(distances)) - 1 if centres else F.lit(0)
+    return profiles.withColumn("cluster", nearest.cast("int"))
+
+
+def _centres(points: DataFrame, clusters: int) -> list[list[float]]:
+    """Find the sorted cluster centres. Too few distinct points are their own centres."""
+    distinct = points.select("point").distinct().take(clusters + 1)
+    if len(distinct) <= clusters:
+        return sorted(row.point for row in distinct)
     # A seed picks the same starting centres only if the rows always come in the same order.
-    ordered = profiles.repartition("ehb_id").sortWithinPartitions("ehb_id")
-    points = ordered.select(array_to_vector(F.array(*scores)).alias("features")).persist()
+    ordered = points.repartition("ehb_id").sortWithinPartitions("ehb_id")
+    features = ordered.select(array_to_vector(F.col("point")).alias("features")).persist()
+    starts = {
+        f"seed {seed}": partial(KMeans(k=clusters, seed=seed, initSteps=clusters).fit, features)
+        for seed in range(_STARTS)
+    }
     try:
-        starts = {f"seed {s}": partial(KMeans(k=clusters, seed=s).fit, points) for s in range(_STARTS)}
-        models = in_parallel(visits.sparkSession, starts).values()
+        models = in_parallel(points.sparkSession, starts).values()
     finally:
-        points.unpersist()
+        features.unpersist()
     best = min(models, key=lambda model: repeatable(model.summary.trainingCost))
-    centres = sorted([repeatable(x) for x in centre] for centre in best.clusterCenters())
-    distances = F.array(*(sum((z - x) ** 2 for z, x in zip(scores, centre)) for centre in centres))
-    nearest = F.array_position(distances, F.array_min(distances)) - 1
-    return profiles.withColumn("cluster", nearest.cast("int"))
+    return sorted([repeatable(x) for x in centre] for centre in best.clusterCenters())

@@ -192,6 +192,22 @@ def universal_id_collisions(groups: DataFrame) -> DataFrame:
     return shared.withColumn("by_formatting", F.col("distinct_references") > 1)
 
 
+def volume_anomalies(aliquots: DataFrame) -> DataFrame:
+    """List the staged aliquots whose volumes are readable but cannot be true, or mislead a search.
+
+    ``problem`` is ``negative``, ``more_than_received`` or ``available_but_empty``.
+    """
+    received, remaining = F.col("volume_received"), F.col("volume_remaining")
+    problems = {
+        "negative": F.least(received, remaining) < 0,
+        "more_than_received": remaining > received,
+        "available_but_empty": rules.is_flagged("available_flag") & (remaining == 0),
+    }
+    problem = first_match(problems).alias("problem")
+    described = aliquots.select("aliquot_name", "location_id", received, remaining, problem)
+    return described.where(F.col("problem").isNotNull())
+
+
 def _candidate_verdicts(lab: Feeds, study: str) -> DataFrame:
     """Give each aliquot that has candidates its ``verdict``: staged, or why not."""
     key, reason = ["aliquot_name"], F.col("reason")

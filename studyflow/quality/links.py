@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyflow.functions.expressions import first_match, total
-from studyflow.functions.text import loose_key
+from studyflow.functions.text import empty_to_null, loose_key
+from studyflow.operators.joins import join_summary
 from studyflow.plans import identity, portal
 
 
@@ -87,3 +88,55 @@ def link_changes(responses: DataFrame) -> DataFrame:
     )
     change = first_match({"added": old == 0, "removed": new == 0}, "changed")
     return links.where("differs").select(*identity.LINK_KEY, change.alias("change"), old, new)
+
+
+def stale_paths(responses: DataFrame) -> DataFrame:
+    """List the portal paths whose last request failed, so that loads fall back on older data.
+
+    ``last_success`` is null if the path never answered, and ``failures`` counts all its failures.
+    """
+    succeeded = F.col("http_status").eqNullSafe(portal.HTTP_OK)
+    attempt = F.struct("fetched_at", "response_id", "http_status", succeeded.alias("succeeded"))
+    paths = responses.groupBy("url_path").agg(
+        F.max(attempt).alias("last"),
+        F.max(F.when(succeeded, F.col("fetched_at"))).alias("last_success"),
+        F.count_distinct(F.when(~succeeded, F.col("response_id"))).alias("failures"),
+    )
+    return paths.where(~F.col("last.succeeded")).select(
+        "url_path",
+        F.col("last.fetched_at").alias("last_attempt"),
+        F.col("last.http_status").alias("last_status"),
+        "last_success",
+        "failures",
+    )
+
+
+def group_ownership(groups: DataFrame, link: DataFrame) -> DataFrame:
+    """Check each staged sample group against the subjects that have its name as a record id.
+
+    A group's external reference is meant to be its donor's chart number, so a disagreement hints
+    at a mislabelled specimen. ``outcome`` is ``no_subject``, ``several_subjects``, ``confirmed``,
+    ``no_chart_number`` or ``chart_differs``; outer spaces and ASCII case of charts are ignored.
+    """
+    name = "sample_subject_id"
+    chart = empty_to_null(loose_key(F.col("organization_subject_id"))).alias("chart")
+    claims = link.select(F.col("external_id").alias(name), "ehb_id", chart).distinct()
+    owners = claims.groupBy(name).agg(
+        F.count_distinct("ehb_id").alias("subjects"), F.count("chart").alias("charts")
+    )
+    charts = claims.groupBy(name, "chart").agg(F.count("ehb_id").alias("agreeing"))
+    referenced = groups.select("sdg_id", name, loose_key(F.col("external_reference")).alias("chart"))
+    compared = join_summary(referenced, owners, [name], "left")
+    compared = join_summary(compared, charts, [name, "chart"], "left")
+    outcomes = {
+        "no_subject": F.isnull("subjects"),
+        "several_subjects": F.col("subjects") > 1,
+        "confirmed": F.col("agreeing") > 0,
+        "no_chart_number": F.col("charts") == 0,
+    }
+    return compared.select(
+        "sdg_id",
+        name,
+        F.coalesce("subjects", F.lit(0)).alias("subjects"),
+        first_match(outcomes, "chart_differs").alias("outcome"),
+    )

@@ -84,6 +84,11 @@ def link_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return links.link_conflicts(open_warehouse(spark, folder).staged_link())
 
 
+def stale_portal_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """List the portal paths whose last request failed, so that loads use older data or none."""
+    return links.stale_paths(_responses(spark, folder))
+
+
 def subject_history(spark: SparkSession, folder: str) -> DataFrame:
     """Give each subject's organization, chart number and birth date their validity intervals."""
     return identities.subject_history(_responses(spark, folder))

@@ -9,6 +9,7 @@ from studyflow.jobs.lab import export_inventory, stage_all_studies, stage_lab
 from studyflow.plans import lab
 from studyflow.plans.lab_rules import DEFAULT_STUDY
 from studyflow.quality import lab as checks
+from studyflow.quality.links import group_ownership
 from studyflow.queries.inputs import open_feeds, open_warehouse
 from studyflow.reports import inventory, lineage
 from studyflow.session import materialize
@@ -125,6 +126,17 @@ def universal_id_collisions(spark: SparkSession, folder: str) -> DataFrame:
     return checks.universal_id_collisions(open_warehouse(spark, folder).groups())
 
 
+def specimen_ownership(spark: SparkSession, folder: str) -> DataFrame:
+    """Check that each sample group belongs to one subject, whose chart number it bears."""
+    warehouse = open_warehouse(spark, folder)
+    return group_ownership(warehouse.groups(), warehouse.staged_link(repeats=False))
+
+
+def volume_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """List the staged aliquots with impossible volumes, or available but empty."""
+    return checks.volume_anomalies(open_warehouse(spark, folder).aliquots())
+
+
 def inventory_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Sum up the specimen stock by unit, type and site, with subtotals."""
     return inventory.stock_rollup(open_warehouse(spark, folder).aliquots())
