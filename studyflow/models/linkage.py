@@ -20,7 +20,7 @@ from studyflow.functions.json_bodies import json_integer, json_text
 from studyflow.functions.parsing import parse_date
 from studyflow.functions.text import empty_to_null, loose_key
 from studyflow.operators.graph import clusters_by_shared_keys
-from studyflow.operators.joins import join_summary
+from studyflow.operators.joins import join_null_safe
 from studyflow.session import materialize
 
 TRAITS = ("first_name", "last_name", "dob", "chart_number", "record_id")
@@ -74,7 +74,7 @@ def resolve_persons(entries: DataFrame, threshold: float = 0.9) -> DataFrame:
     assured = [min(float(probabilities[p]) for p in _supersets(traits)) for traits in _PATTERNS]
     keys = _agreement_keys(profiles, [p for p in _PATTERNS[1:] if assured[p] >= threshold])
     shared = keys.groupBy("pattern", "key").count().where(F.col("count") > 1)
-    links = materialize(join_summary(keys, shared, ["pattern", "key"], "left_semi"))
+    links = materialize(join_null_safe(keys, shared, ["pattern", "key"], "left_semi"))
     holders = links.select("subject_id", F.struct("pattern", "key").alias("key")).unionByName(
         profiles.select("subject_id"), allowMissingColumns=True
     )
@@ -118,7 +118,7 @@ def trait_profiles(entries: DataFrame) -> DataFrame:
     )
     choice = F.when(F.col("token").isNotNull(), F.struct("holders", "token"))
     tokens = [F.max(F.when(F.col("trait") == bit, choice))["token"] for bit in range(len(TRAITS))]
-    tokenized = join_summary(values, shared, ["trait", "value"], "left")
+    tokenized = join_null_safe(values, shared, ["trait", "value"], "left")
     return tokenized.groupBy("subject_id").agg(F.array(*tokens).alias("tokens"))
 
 

@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from studyflow.operators.joins import join_summary
+from studyflow.operators.joins import join_null_safe
 from studyflow.operators.rows import union_all
 from studyflow.session import materialize
 
@@ -58,7 +58,7 @@ def clusters_by_shared_keys(holders: DataFrame) -> DataFrame:
     holders = materialize(holders.select("node", "key").distinct())
     keyed = holders.where(F.col("key").isNotNull())
     hubs = keyed.groupBy("key").agg(F.min("node").alias("parent"), F.count("*").alias("holders"))
-    spokes = join_summary(keyed, hubs.where(F.col("holders") > 1), ["key"])
+    spokes = join_null_safe(keyed, hubs.where(F.col("holders") > 1), ["key"])
     edges = spokes.select("parent", F.col("node").alias("child"))
     tied = connected_components(edges.where(F.col("parent") != F.col("child")).distinct())
     nodes = holders.select("node").distinct().join(tied, "node", "left")
@@ -108,9 +108,8 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
         closed = F.col("ancestor") == F.col("descendant")
         found.append(colours.where(closed).select("node", F.col("ancestor").alias("leader")))
         undecided = colours.where(~closed)
-        edges = edges.join(undecided.withColumnRenamed("node", "parent"), "parent").join(
-            undecided.withColumnRenamed("node", "child"), ["child", "ancestor", "descendant"]
-        )
+        above, below = (undecided.withColumnRenamed("node", end) for end in _ENDS)
+        edges = join_null_safe(join_null_safe(edges, above, ["parent"]), below, below.columns)
         edges = _without_dead_ends(materialize(edges.select(*_ENDS)))
     groups = _named_by_smallest(union_all(found)).where(F.col("size") > 1)
     lone = loops.join(groups, "node", "left_anti")
@@ -142,7 +141,7 @@ def _chain_tops(edges: DataFrame) -> DataFrame:
         above = chains.toDF("top", "next_top", "next_steps", "next_settled")
         climbing = chains.where(~F.col("settled"))
         for _ in range(_JUMPS_PER_PASS):
-            climbing = climbing.join(above, "top", "left").select(
+            climbing = join_null_safe(climbing, above, ["top"], "left").select(
                 "node",
                 F.coalesce("next_top", "top").alias("top"),
                 (F.col("steps") + F.coalesce("next_steps", F.lit(0))).alias("steps"),
@@ -156,7 +155,7 @@ def _chain_tops(edges: DataFrame) -> DataFrame:
 
 def _descend(paths: DataFrame, below: DataFrame) -> DataFrame:
     """Extend the paths that end at a ``top`` down to the nodes ``steps`` below it."""
-    extended = below.join(paths.withColumnRenamed("node", "top"), "top")
+    extended = join_null_safe(below, paths.withColumnRenamed("node", "top"), ["top"])
     return extended.select("node", "origin", (F.col("distance") + F.col("steps")).alias("distance"))
 
 
@@ -185,7 +184,7 @@ def _named_by_smallest(members: DataFrame) -> DataFrame:
     groups = members.groupBy("leader").agg(
         F.min("node").alias("component"), F.count("*").alias("size")
     )
-    return join_summary(members, groups, ["leader"]).drop("leader")
+    return join_null_safe(members, groups, ["leader"]).drop("leader")
 
 
 def _without_dead_ends(edges: DataFrame) -> DataFrame:
@@ -194,8 +193,8 @@ def _without_dead_ends(edges: DataFrame) -> DataFrame:
     has_child = edges.select(F.col("parent").alias("child")).distinct()
     tops = _chain_tops(edges).select(F.col("node").alias("parent"), "top")
     topped = edges.join(tops, "parent", "left").withColumn("top", F.coalesce("top", "parent"))
-    rooted_elsewhere = join_summary(topped, has_parent, ["top"], "left_semi").drop("top")
-    return materialize(join_summary(rooted_elsewhere, has_child, ["child"], "left_semi"))
+    rooted_elsewhere = join_null_safe(topped, has_parent, ["top"], "left_semi").drop("top")
+    return materialize(join_null_safe(rooted_elsewhere, has_child, ["child"], "left_semi"))
 
 
 def _first_relatives(edges: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Joins that keep hot keys splittable and treat null as a value where asked."""
+"""A join that treats null as a value and keeps hot keys splittable."""
 
 from __future__ import annotations
 
@@ -11,19 +11,13 @@ from pyspark.sql import functions as F
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join on ``keys`` with null equal to null, keeping the left side's key columns."""
+    """Join on ``keys`` with null equal to null, keeping the left side's key columns.
+
+    This is also the join to use when a key may be hot and the right side was just grouped or joined
+    by it. Adaptive execution splits a hot key only if both sides come straight from a shuffle. A
+    plain join would reuse the right side's partitioning and pin the key to one task, whereas
+    null-safe keys hash differently and get a shuffle of their own.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
-
-
-def join_summary(
-    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join rows to a summary that was just grouped by the same keys; null is a key like any other.
-
-    Adaptive execution splits a hot key only if both sides of a join come straight from a shuffle.
-    A fresh aggregate does not, which would pin all rows of the hot key to one task. Rebalancing
-    the summary, the small side, restores the shape and reveals its true size.
-    """
-    return join_null_safe(rows, summary.hint("rebalance"), keys, how)

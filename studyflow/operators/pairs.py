@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyflow.functions.expressions import ceil_div
-from studyflow.operators.joins import join_summary
+from studyflow.operators.joins import join_null_safe
 
 ITEMS_PER_TILE = 256
 
@@ -34,7 +34,7 @@ def co_occurrences(
     parts = F.coalesce("_parts", F.lit(1))
     part, other = F.col("_part"), F.col("_other")
     placed = (
-        join_summary(members, large, group, "left")
+        join_null_safe(members, large, group, "left")
         .withColumn("_part", F.pmod(F.xxhash64(item), parts))
         .withColumn("_other", F.explode(F.sequence(F.lit(0), parts - 1)))
     )

@@ -39,11 +39,6 @@ class Form:
     def is_legacy(self) -> bool:
         return LEGACY_MARKER in self.name
 
-    @property
-    def field_columns(self) -> tuple[str, ...]:
-        """The columns that come from the form's own fields."""
-        return self.columns[len(LEADING_COLUMNS) : -1]
-
 
 def from_metadata(metadata: DataFrame) -> DataFrame:
     """Build the dictionary from each ``project``'s metadata, a JSON ``body`` listing its fields.

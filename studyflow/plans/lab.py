@@ -69,7 +69,8 @@ def study_groups(lab: Feeds, study: str | None) -> DataFrame:
 
 def study_samples(lab: Feeds, study: str | None) -> DataFrame:
     """Return the samples, active or not, of a study's active groups, with the group's columns."""
-    return empty_text_to_null(extended_samples(lab)).join(study_groups(lab, study), "sdg_id")
+    samples = empty_text_to_null(extended_samples(lab))
+    return join_null_safe(samples, study_groups(lab, study), ["sdg_id"])
 
 
 def group_candidates(lab: Feeds, study: str | None) -> DataFrame:

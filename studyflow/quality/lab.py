@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from studyflow.functions.expressions import first_match, total
 from studyflow.operators import constraints
-from studyflow.operators.joins import join_summary
+from studyflow.operators.joins import join_null_safe
 from studyflow.operators.rows import union_all
 from studyflow.plans import lab as extracts
 from studyflow.plans import lab_rules as rules
@@ -53,7 +53,7 @@ def name_clashes(lab: Feeds, study: str = rules.DEFAULT_STUDY) -> DataFrame:
     repeated = (F.count("*") > 1) | F.bool_or("several_parents")
     names = candidates.groupBy(name).agg(repeated.alias("repeated"))
     bad_names = names.where(F.col("repeated") | F.col(name).isNull())
-    clashing = join_summary(candidates, bad_names, [name], "left_semi")
+    clashing = join_null_safe(candidates, bad_names, [name], "left_semi")
     return (
         extracts.with_every_parent(clashing, lab)
         .groupBy(name)
@@ -75,11 +75,8 @@ def aliquot_exclusions(lab: Feeds, study: str = rules.DEFAULT_STUDY) -> DataFram
     groups = extracts.extended_groups(lab).select(
         "sdg_id", F.lit(True).alias("has_group"), first_match(group_problems).alias("group_problem")
     )
-    samples = (
-        extracts.extended_samples(lab)
-        .select("sample_id", "sdg_id", F.lit(True).alias("has_sample"))
-        .join(groups, "sdg_id", "left")
-    )
+    samples = extracts.extended_samples(lab).select("sample_id", "sdg_id")
+    samples = join_null_safe(samples.withColumn("has_sample", F.lit(True)), groups, ["sdg_id"], "left")
     details = lab["aliquot_user"].select("aliquot_id", F.lit(True).alias("has_details"))
     traced = (
         lab["aliquot"]
@@ -100,22 +97,20 @@ def aliquot_exclusions(lab: Feeds, study: str = rules.DEFAULT_STUDY) -> DataFram
 
 def extract_consistency(groups: DataFrame, visits: DataFrame, aliquots: DataFrame) -> DataFrame:
     """List the staged rows whose group, visit or parent is not staged, as the filters differ."""
+    # The referring rows' own id and foreign key, and the ids that the key should be among.
     pointers = {
-        "visit_group": (visits.select("visit_id", "sdg_id"), groups.select("sdg_id")),
-        "aliquot_group": (aliquots.select("aliquot_id", "sdg_id"), groups.select("sdg_id")),
-        "aliquot_visit": (aliquots.select("aliquot_id", "visit_id"), visits.select("visit_id")),
-        "aliquot_parent": (
-            aliquots.select("aliquot_id", "parent_aliquot_id"),
-            aliquots.select("aliquot_id"),
-        ),
+        "visit_group": (visits[["visit_id", "sdg_id"]], groups[["sdg_id"]]),
+        "aliquot_group": (aliquots[["aliquot_id", "sdg_id"]], groups[["sdg_id"]]),
+        "aliquot_visit": (aliquots[["aliquot_id", "visit_id"]], visits[["visit_id"]]),
+        "aliquot_parent": (aliquots[["aliquot_id", "parent_aliquot_id"]], aliquots[["aliquot_id"]]),
     }
-    return union_all(
-        rows.toDF("row_id", "missing_id")
-        .where(F.col("missing_id").isNotNull())
-        .join(present.toDF("missing_id"), "missing_id", "left_anti")
-        .select(F.lit(name).alias("reference"), "row_id", "missing_id")
-        for name, (rows, present) in pointers.items()
-    )
+
+    def dangling(name: str, rows: DataFrame, present: DataFrame) -> DataFrame:
+        keyed = rows.toDF("row_id", "missing_id").dropna(subset="missing_id")
+        missing = join_null_safe(keyed, present.toDF("missing_id"), ["missing_id"], "left_anti")
+        return missing.select(F.lit(name).alias("reference"), "*")
+
+    return union_all(dangling(name, *ends) for name, ends in pointers.items())
 
 
 def orphans(lab: Feeds) -> DataFrame:
@@ -212,7 +207,7 @@ def _candidate_verdicts(lab: Feeds, study: str) -> DataFrame:
     """Give each aliquot that has candidates its ``verdict``: staged, or why not."""
     key, reason = ["aliquot_name"], F.col("reason")
     checked = materialize(extracts.ALIQUOTS.checked(lab, study).select("aliquot_id", *key, reason))
-    marked = join_summary(checked, constraints.shared_keys(checked, key), key, "left")
+    marked = join_null_safe(checked, constraints.shared_keys(checked, key), key, "left")
     problems = {
         "unreadable": reason == "unreadable",
         "bad_name": F.col("is_shared") | reason.isin("several_parents", "missing_value"),

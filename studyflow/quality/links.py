@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from studyflow.functions.expressions import first_match, total
 from studyflow.functions.text import empty_to_null, loose_key
-from studyflow.operators.joins import join_summary
+from studyflow.operators.joins import join_null_safe
 from studyflow.plans import identity, portal
 
 
@@ -126,8 +126,8 @@ def group_ownership(groups: DataFrame, link: DataFrame) -> DataFrame:
     )
     charts = claims.groupBy(name, "chart").agg(F.count("ehb_id").alias("agreeing"))
     referenced = groups.select("sdg_id", name, loose_key(F.col("external_reference")).alias("chart"))
-    compared = join_summary(referenced, owners, [name], "left")
-    compared = join_summary(compared, charts, [name, "chart"], "left")
+    compared = join_null_safe(referenced, owners, [name], "left")
+    compared = join_null_safe(compared, charts, [name, "chart"], "left")
     outcomes = {
         "no_subject": F.isnull("subjects"),
         "several_subjects": F.col("subjects") > 1,

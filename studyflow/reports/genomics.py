@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from studyflow.functions.expressions import first_match
 from studyflow.functions.text import loose_key
-from studyflow.operators.joins import join_summary
+from studyflow.operators.joins import join_null_safe
 
 
 def link_genomic_samples(groups: DataFrame, samples: DataFrame) -> DataFrame:
@@ -26,13 +26,13 @@ def link_genomic_samples(groups: DataFrame, samples: DataFrame) -> DataFrame:
     typed = samples.withColumnRenamed("sdg_id", "group_label")
     labelled = typed.withColumn("label", loose_key(F.col("group_label")))
     is_unique = F.col("first_id") == F.col("last_id")
-    resolved = join_summary(labelled, labels, ["label"], "left").select(
+    resolved = join_null_safe(labelled, labels, ["label"], "left").select(
         F.when(is_unique, F.col("first_id")).alias("sdg_id"),
         *typed.columns,
         first_match({"linked": is_unique, "ambiguous": ~is_unique}, "unknown_group").alias("outcome"),
     )
     described = groups.select("sdg_id", "sample_subject_id", "collection_site")
     unsequenced = described.join(resolved.select("sdg_id").distinct(), "sdg_id", "left_anti")
-    return resolved.join(described, "sdg_id", "left").unionByName(
+    return join_null_safe(resolved, described, ["sdg_id"], "left").unionByName(
         unsequenced.withColumn("outcome", F.lit("not_sequenced")), allowMissingColumns=True
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from studyflow.functions.parsing import parse_date
 from studyflow.operators.graph import clusters_by_shared_keys
-from studyflow.operators.joins import join_summary
+from studyflow.operators.joins import join_null_safe
 from studyflow.operators.ordered import validity_intervals
 from studyflow.operators.pairs import co_occurrences
 from studyflow.operators.similarity import near_texts
@@ -30,14 +30,14 @@ def protocol_overlap(responses: DataFrame) -> DataFrame:
     """List the pairs of protocols that share subjects, with the Jaccard index of their cohorts."""
     listed = portal.protocol_sources(responses).select("protocol_id", "source_id").distinct()
     entries = portal.subject_entries(portal.decode_envelopes(portal.ENVELOPES.latest(responses)))
-    enrolled = entries.select("source_id", "subject_id").distinct().join(listed, "source_id")
+    enrolled = join_null_safe(entries.select("source_id", "subject_id"), listed, ["source_id"])
     members = materialize(enrolled.select("subject_id", "protocol_id").distinct())
     sizes = members.groupBy("protocol_id").count()
     pairs = co_occurrences(members, ["subject_id"], "protocol_id")
     pairs = pairs.toDF("protocol_a", "protocol_b", "shared")
     for side in "ab":
         key = f"protocol_{side}"
-        pairs = join_summary(pairs, sizes.toDF(key, f"subjects_{side}"), [key])
+        pairs = join_null_safe(pairs, sizes.toDF(key, f"subjects_{side}"), [key])
     in_either = F.col("subjects_a") + F.col("subjects_b") - F.col("shared")
     return pairs.withColumn("jaccard", F.col("shared") / in_either)
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from studyflow.functions.identifiers import research_id
 from studyflow.functions.parsing import parse_date
-from studyflow.operators.joins import join_summary
+from studyflow.operators.joins import join_null_safe
 from studyflow.plans import clinical, identity
 from studyflow.plans.lab_rules import is_flagged
 
@@ -50,7 +50,7 @@ def enrollment_accrual(subjects: DataFrame, link: DataFrame) -> DataFrame:
     """Count new and cumulative enrollments per organization and month, idle months included."""
     memberships = link.select("ehb_id", "organization_id").distinct()
     busy_months = (
-        memberships.join(enrollment_days(subjects), "ehb_id")
+        join_null_safe(memberships, enrollment_days(subjects), ["ehb_id"])
         .groupBy("organization_id", F.trunc("enrolled_on", "month").alias("month"))
         .count()
     )
@@ -92,7 +92,7 @@ def subject_profiles(
         F.count("*").alias("aliquots"), F.count_if(is_flagged("available_flag")).alias("available")
     )
     stocked = (
-        join_summary(_owners(link, "sample_subject_name"), stock, ["sample_subject_name"])
+        join_null_safe(_owners(link, "sample_subject_name"), stock, ["sample_subject_name"])
         .groupBy("ehb_id")
         .agg(F.sum("aliquots").alias("aliquots"), F.sum("available").alias("available"))
     )
@@ -129,7 +129,7 @@ def find_specimens(
         & (F.col("vol_units") == request.volume_unit)
         & (F.col("volume_remaining") >= request.least_volume)
     )
-    wanted = join_summary(owners.distinct(), cohort, ["ehb_id"])
+    wanted = join_null_safe(owners.distinct(), cohort, ["ehb_id"])
     return usable.join(wanted, "sample_subject_name").select(
         "research_id",
         "aliquot_name",
@@ -183,7 +183,7 @@ def collections_before_enrollment(
     link: DataFrame, subjects: DataFrame, collections: DataFrame, aliquots: DataFrame
 ) -> DataFrame:
     """List the collections made before their subject enrolled, with their available aliquots."""
-    enrolled = join_summary(
+    enrolled = join_null_safe(
         _owners(link, "sample_subject_id"), enrollment_days(subjects), ["ehb_id"]
     )
     days_early = F.datediff("enrolled_on", "visit_time_date")
@@ -194,7 +194,7 @@ def collections_before_enrollment(
     )
     available = aliquots.where(is_flagged("available_flag"))
     stock = available.groupBy("visit_id").agg(F.count("*").alias("available"))
-    return join_summary(early, stock, ["visit_id"], "left").fillna(0, ["available"])
+    return join_null_safe(early, stock, ["visit_id"], "left").fillna(0, ["available"])
 
 
 def _owners(link: DataFrame, record_id: str) -> DataFrame:

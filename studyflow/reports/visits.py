@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyflow.functions.expressions import ceil_div
-from studyflow.operators.joins import join_summary
+from studyflow.operators.joins import join_null_safe
 from studyflow.operators.ordered import order_statistics
 from studyflow.operators.pairs import co_occurrences
 from studyflow.operators.rows import unpivot_filled
@@ -59,7 +59,7 @@ def medication_pairs(medications: DataFrame) -> DataFrame:
     )
     singles = taken.groupBy("med_type").count()
     for side in "ab":
-        pairs = join_summary(pairs, singles.toDF(f"med_{side}", f"with_{side}"), [f"med_{side}"])
+        pairs = join_null_safe(pairs, singles.toDF(f"med_{side}", f"with_{side}"), [f"med_{side}"])
     all_visits = taken.select(*visit).distinct().agg(F.count("*").cast("double")).scalar()
     lift = F.col("visits") * all_visits / (F.col("with_a").cast("double") * F.col("with_b"))
     return pairs.withColumn("lift", lift).drop("with_a", "with_b")
@@ -73,7 +73,7 @@ def measure_outliers(visits: DataFrame, spreads: float = 3.0) -> DataFrame:
     reading, q1, q3 = F.col("reading"), F.col("q1"), F.col("q3")
     margin = spreads * (q3 - q1)
     return (
-        join_summary(readings, limits, ["measure"])
+        join_null_safe(readings, limits, ["measure"])
         .where((reading < q1 - margin) | (reading > q3 + margin))
         .select("measure", "visit_id", "visit_type", reading, q1, q3)
     )

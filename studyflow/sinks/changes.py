@@ -55,21 +55,29 @@ class StoredTable:
         partitions = ", ".join(map(quoted, filter(None, [_LOAD, self.slice_by])))
         spark.sql(
             f"CREATE TABLE {self.storage} ({columns}, {_LOAD} int)"
-            f" USING parquet PARTITIONED BY ({partitions})"
+            " USING parquet OPTIONS (partitionOverwriteMode 'dynamic')"
+            f" PARTITIONED BY ({partitions})"
         )
         return self
 
-    def insert(self, rows: DataFrame) -> StoredTable:
-        """Write ``rows`` as the table's last load."""
+    def fill(self, rows: DataFrame) -> StoredTable:
+        """Write ``rows`` as the first load of a table that was just created."""
         slices = f", {quoted(self.slice_by)}" if self.slice_by else ""
-        into = f"{self.storage} PARTITION ({_LOAD} = {self.last_load}{slices})"
+        into = f"{self.storage} PARTITION ({_LOAD} = 0{slices})"
         rows.sparkSession.sql(f"INSERT INTO {into} BY NAME SELECT * FROM {{rows}}", rows=rows)
         return self
 
     def add_load(self, rows: DataFrame) -> StoredTable:
-        """Write ``rows`` as one more load, in place of any that was written but not committed."""
+        """Write ``rows`` as one more load, in place of any that was written but not committed.
+
+        A plain append would adopt the finished task files of a killed job. A dynamic overwrite
+        stages its files apart and replaces the load's whole folder.
+        """
         self.drop_next_load(rows.sparkSession)
-        return replace(self, last_load=self.last_load + 1).insert(rows)
+        load = self.last_load + 1
+        numbered = f"SELECT *, {load} AS {_LOAD} FROM {{rows}}"
+        rows.sparkSession.sql(f"INSERT OVERWRITE {self.storage} BY NAME {numbered}", rows=rows)
+        return replace(self, last_load=load)
 
     def drop_next_load(self, spark: SparkSession) -> None:
         partition = f"PARTITION ({_LOAD} = {self.last_load + 1})"
@@ -102,7 +110,7 @@ class Replace:
 
     def write(self, spark: SparkSession, table: StoredTable | None, spare: str) -> StoredTable:
         version = StoredTable(spare, table and table.storage, slice_by=self.slice_by)
-        return version.create(spark, self.rows.schema).insert(self.rows)
+        return version.create(spark, self.rows.schema).fill(self.rows)
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from studyflow.operators.joins import join_summary
+from studyflow.operators.joins import join_null_safe
 from studyflow.plans import clinical, lab
 from studyflow.queries.inputs import open_warehouse
 from studyflow.session import materialize
@@ -64,6 +64,6 @@ def test_a_hot_record_id_is_split_among_tasks(spark, as_if_large, capsys):
 
 def test_a_join_to_its_own_summary_splits_the_hot_key(spark, as_if_large, capsys):
     rows = spark.range(30_000, numPartitions=8).withColumn("k", F.expr("if(id % 3 = 0, NULL, id)"))
-    joined = join_summary(rows, rows.groupBy("k").count(), ["k"])
+    joined = join_null_safe(rows, rows.groupBy("k").count(), ["k"])
     assert "skew=true" in plan_of(joined, capsys, run=True)
     assert joined.where("count = 10000").count() == 10_000

@@ -57,6 +57,17 @@ def test_rows_written_by_a_killed_load_never_appear(spark, target, monkeypatch):
     assert seen(target, "log") == bag([(1,), (3,)])
 
 
+def test_task_files_left_by_a_killed_write_are_not_adopted(spark, target):
+    target.publish({"log": Append(numbers(spark, 1))})
+    (stored,) = (file for file in files_under(target.location) if file.suffix == ".parquet")
+    for leftover in ("_temporary/0/task_1_m_0/studyflow_load=1", "studyflow_load=1"):
+        folder = stored.parents[1] / leftover
+        folder.mkdir(parents=True)
+        (folder / "part-stale.parquet").write_bytes(stored.read_bytes())
+    target.publish({"log": Append(numbers(spark, 2))})
+    assert seen(target, "log") == bag([(1,), (2,)])
+
+
 def test_views_catch_up_when_a_writer_died_after_its_commit(spark, target, monkeypatch):
     target.publish({"a": Replace(numbers(spark, 1))})
     with monkeypatch.context() as patch, pytest.raises(TypeError):
