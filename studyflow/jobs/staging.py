@@ -14,7 +14,7 @@ from studyflow.jobs import tables
 from studyflow.operators.numbering import number_stored_rows
 from studyflow.plans import dictionary, forms, identity, lab, portal, raw_exports
 from studyflow.session import in_parallel
-from studyflow.sinks.changes import Change, Empty, Replace
+from studyflow.sinks.changes import Change, Empty, Ensure, Replace
 from studyflow.sinks.quarantine import quarantine_of, refuse_rejects
 from studyflow.sinks.target import Target
 from studyflow.sources.csv_files import read_export_files
@@ -53,8 +53,13 @@ def stage_links(target: Target, responses: DataFrame, strict: bool = False) -> N
         if strict:
             refuse_rejects(tables.LINK, rejects)
         link = identity.accepted_links(number_stored_rows(stored.where("NOT rejected")), ["id"])
-        target.publish({tables.LINK: Replace(link), quarantine_of(tables.LINK): Replace(rejects)})
-    target.ensure(tables.RUN_LOG, tables.RUN_LOG_SCHEMA)
+        target.publish(
+            {
+                tables.LINK: Replace(link),
+                quarantine_of(tables.LINK): Replace(rejects),
+                tables.RUN_LOG: Ensure(tables.RUN_LOG_SCHEMA),
+            }
+        )
 
 
 def stage_protocol_sources(target: Target, responses: DataFrame) -> None:
@@ -90,7 +95,8 @@ def stage_forms(
     they stop the load instead.
     """
     staged = list(dictionary.staged_forms(data_dictionary).values())
-    with routed_by_form(target, forms.exports_of(exports, staged), staged) as (form_tables, rejects):
+    wanted = forms.exports_of(exports, staged)
+    with routed_by_form(target, wanted, staged) as (form_tables, rejects):
         if strict:
             refuse_rejects(tables.EXPORT, rejects)
         changes: dict[str, Change] = {quarantine_of(tables.EXPORT): Replace(rejects)}
@@ -116,7 +122,8 @@ def routed_by_form(
     with target.work_table(tables.EXPORT, routed, partition_by=["form_no"]) as stored:
         rejected, *shares = (stored.where(F.col("form_no") == n) for n in range(len(staged) + 1))
         form_tables = {
-            form.name: forms.to_form_table(share, form.columns) for form, share in zip(staged, shares)
+            form.name: forms.to_form_table(share, form.columns)
+            for form, share in zip(staged, shares)
         }
         yield form_tables, forms.rejected_exports(rejected)
 

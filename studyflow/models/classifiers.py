@@ -33,7 +33,8 @@ def predict_bowel_disease(visit_form: DataFrame) -> DataFrame:
     The model is a logistic regression. Measurements enter on a logarithm-like scale, and a missing
     or unreadable one counts as average.
     """
-    cells = ["study_id", "ibd_flag", *clinical.MEASURE_CELLS, *clinical.MEDICATION_BOXES]
+    boxes = clinical.MEDICATION_BOXES
+    cells = ["study_id", "ibd_flag", *clinical.MEASURE_CELLS, *boxes]
     records = materialize(
         pick_columns(visit_form, cells)
         .where(F.col("study_id").isNotNull())
@@ -41,15 +42,13 @@ def predict_bowel_disease(visit_form: DataFrame) -> DataFrame:
             *_RECORD,
             yes_or_no(F.col("ibd_flag")).alias("label"),
             *clinical.typed_measures(),
-            *(F.col(box).isNotNull().cast("double").alias(box) for box in clinical.MEDICATION_BOXES),
+            *(F.col(box).isNotNull().cast("double").alias(box) for box in boxes),
         )
     )
     scores = standard_scores(records, [F.asinh(measure) for measure in clinical.MEASURES])
-    tamed = [
-        F.least(F.greatest(F.coalesce(z, F.lit(0.0)), F.lit(-_FARTHEST_SCORE)), F.lit(_FARTHEST_SCORE))
-        for z in scores
-    ]
-    inputs = F.array(*tamed, *clinical.MEDICATION_BOXES).alias("inputs")
+    limit = F.lit(_FARTHEST_SCORE)
+    tamed = [F.least(F.greatest(F.coalesce(z, F.lit(0.0)), -limit), limit) for z in scores]
+    inputs = F.array(*tamed, *boxes).alias("inputs")
     scored = cross_fit(records.select(*_RECORD, "label", inputs), "study_id", _fit_logistic)
     return scored.drop("inputs")
 

@@ -24,20 +24,16 @@ def cross_fit(
 
     Groups are dealt into folds by a hash, and each fold is scored by a model that ``fit`` trains on
     the labelled rows of the others, with the label as 0 or 1. Where those lack one of the two
-    labels, the fold gets their smoothed share of true labels, which is 0.5 if there are none.
+    labels there is nothing to learn, and the fold scores 0.5.
     """
     fold = F.pmod(F.xxhash64(group), F.lit(folds))
     labelled = rows.where(F.col("label").isNotNull())
-    tallies = labelled.groupBy(fold, "label").count().collect()
+    present = labelled.select(fold, "label").distinct().collect()
 
     def scored(held_out: int) -> DataFrame:
-        true, false = (
-            sum(count for other, label, count in tallies if other != held_out and label is wanted)
-            for wanted in (True, False)
-        )
         scoring = rows.where(fold == held_out)
-        if not (true and false):
-            return scoring.withColumn("probability", F.lit((true + 1) / (true + false + 2)))
+        if len({label for other, label in present if other != held_out}) < 2:
+            return scoring.withColumn("probability", F.lit(0.5))
         training = labelled.where(fold != held_out).withColumn("label", F.col("label").cast("int"))
         return fit(training)(scoring).select(*rows.columns, "probability")
 

@@ -8,6 +8,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studyflow.models.scaling import varies
 from studyflow.session import materialize
 
 PREDICTORS = ("height", "prealbumin", "total_chol")
@@ -37,7 +38,7 @@ def least_squares(rows: DataFrame, outcome: str, predictors: Sequence[str]) -> C
     covariances, centre = (np.array(numbers, dtype=float) for numbers in found)
     covariances = covariances.reshape(len(predictors), -1)
     spread = np.sqrt(covariances.diagonal())
-    if not (np.isfinite(covariances).all() and spread.all()):
+    if not (np.isfinite(covariances).all() and all(map(varies, centre, spread))):
         return F.lit(None).cast("double")
     correlations = covariances[:, :-1] / np.outer(spread, spread)
     if np.linalg.eigvalsh(correlations).min() < _SINGULAR:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,12 +14,15 @@ def repeatable(number: float, digits: int = 9) -> float:
     return float(f"{number:.{digits}g}")
 
 
+def varies(mean: float | None, spread: float | None) -> bool:
+    """Tell a usable standard deviation from the floating-point noise that a constant leaves."""
+    return spread is not None and 1e-12 * abs(mean) < spread < math.inf
+
+
 def standard_scores(rows: DataFrame, values: Sequence[Column]) -> list[Column]:
     """Scale each value to mean 0 and variance 1 over ``rows``; a constant one becomes 0."""
     moments = rows.agg(*(F.struct(F.avg(value), F.stddev_pop(value)) for value in values)).first()
     return [
-        (value - repeatable(mean)) / repeatable(spread)
-        if spread and spread < float("inf")
-        else F.lit(0.0)
+        (value - repeatable(mean)) / repeatable(spread) if varies(mean, spread) else F.lit(0.0)
         for value, (mean, spread) in zip(values, moments)
     ]

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyflow.operators.joins import join_null_safe
@@ -82,8 +82,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for pass_no in count():
         if edges.isEmpty():
             break
-        ends = [F.struct(F.xxhash64(F.lit(pass_no), end), F.col(end).alias("node")) for end in _ENDS]
-        first = F.min(F.least(*ends))["node"].alias("joins")
+        order = F.lit(pass_no)
+        ranked = [F.struct(F.xxhash64(order, end), F.col(end).alias("id")) for end in _ENDS]
+        first = F.min(F.least(*ranked))["id"].alias("joins")
         moves = materialize(_both_ways(edges).groupBy(F.col("child").alias("from")).agg(first))
         for end in _ENDS:
             edges = _moved(edges, end, moves)
@@ -102,15 +103,16 @@ def cycle_groups(edges: DataFrame) -> DataFrame:
     is_loop = F.col("parent") == F.col("child")
     loops = edges.where(is_loop).select(F.col("child").alias("node")).distinct()
     found = [loops.limit(0).withColumn("leader", F.lit(0).cast("bigint"))]
-    edges = _without_dead_ends(materialize(edges.where(~is_loop).distinct()))
+    edges = materialize(edges.where(~is_loop))
     while not edges.isEmpty():
+        edges = _without_dead_ends(edges)
         colours = _first_relatives(edges)
         closed = F.col("ancestor") == F.col("descendant")
         found.append(colours.where(closed).select("node", F.col("ancestor").alias("leader")))
         undecided = colours.where(~closed)
         above, below = (undecided.withColumnRenamed("node", end) for end in _ENDS)
         edges = join_null_safe(join_null_safe(edges, above, ["parent"]), below, below.columns)
-        edges = _without_dead_ends(materialize(edges.select(*_ENDS)))
+        edges = materialize(edges.select(*_ENDS))
     groups = _named_by_smallest(union_all(found)).where(F.col("size") > 1)
     lone = loops.join(groups, "node", "left_anti")
     return groups.unionByName(lone.withColumns({"component": F.col("node"), "size": F.lit(1)}))
@@ -188,41 +190,42 @@ def _named_by_smallest(members: DataFrame) -> DataFrame:
 
 
 def _without_dead_ends(edges: DataFrame) -> DataFrame:
-    """Drop the edges, which no cycle can use, out of trees that hang from a root and into leaves."""
+    """Drop edges that no cycle can use: those out of a tree below a root, and those into leaves."""
     has_parent = edges.select(F.col("child").alias("top")).distinct()
     has_child = edges.select(F.col("parent").alias("child")).distinct()
     tops = _chain_tops(edges).select(F.col("node").alias("parent"), "top")
     topped = edges.join(tops, "parent", "left").withColumn("top", F.coalesce("top", "parent"))
-    rooted_elsewhere = join_null_safe(topped, has_parent, ["top"], "left_semi").drop("top")
-    return materialize(join_null_safe(rooted_elsewhere, has_child, ["child"], "left_semi"))
+    unrooted = join_null_safe(topped, has_parent, ["top"], "left_semi").drop("top")
+    return materialize(join_null_safe(unrooted, has_child, ["child"], "left_semi"))
 
 
 def _first_relatives(edges: DataFrame) -> DataFrame:
-    """Give each ``node`` the lowest rank among it and its ancestors, and it and its descendants.
+    """Give each ``node`` the lowest rank of an ``ancestor`` and a ``descendant``, itself included.
 
-    A rank is the node's 64-bit hash, which is one-to-one on 64-bit integers. Besides hearing from
-    its neighbours, a node hears from the relative that it names, so labels leap along chains.
+    Both directions are searched at once. In a pass a node hears the labels of its neighbours and of
+    the relative that its own label names, so labels leap along chains.
     """
-    directed = [edges.withColumn("up", F.lit(True)), _reversed(edges).withColumn("up", F.lit(False))]
-    rank = {end: F.xxhash64(F.col(end).cast("bigint")) for end in _ENDS}
-    links = union_all(directed).select(
-        "up", F.col("child").alias("node"), rank["parent"].alias("label")
+    sides = {"ancestor": edges, "descendant": _reversed(edges)}
+    neighbours = union_all(
+        directed.select(F.lit(side), "child", _rank("parent")).toDF("side", "node", "label")
+        for side, directed in sides.items()
     )
-    own_rank = F.xxhash64(F.col("node").cast("bigint"))
-    nodes = links.select("node").distinct()
-    labels = nodes.select(F.explode(F.lit([True, False])).alias("up"), "node", own_rank.alias("label"))
+    nodes = neighbours.select("node", _rank("node").alias("label")).distinct()
+    labels = nodes.withColumn("side", F.explode(F.lit([*sides])))
     while True:
-        said = labels.select("up", own_rank.alias("label"), F.col("label").alias("heard"))
-        heard = links.unionByName(labels.withColumn("held", F.col("label")), allowMissingColumns=True)
-        lowest = (
-            heard.join(said, ["up", "label"])
-            .groupBy("up", "node")
+        held = labels.withColumn("held", F.col("label"))
+        questions = neighbours.unionByName(held, allowMissingColumns=True)
+        answers = labels.select("side", _rank("node").alias("label"), F.col("label").alias("heard"))
+        updated = materialize(
+            questions.join(answers, ["side", "label"])
+            .groupBy("side", "node")
             .agg(F.min("heard").alias("label"), F.min("held").alias("held"))
         )
-        lowest = materialize(lowest)
-        labels = lowest.drop("held")
-        if lowest.where(F.col("label") < F.col("held")).isEmpty():
-            return labels.groupBy("node").agg(
-                F.min(F.when(F.col("up"), F.col("label"))).alias("ancestor"),
-                F.min(F.when(~F.col("up"), F.col("label"))).alias("descendant"),
-            )
+        labels = updated.drop("held")
+        if updated.where(F.col("label") < F.col("held")).isEmpty():
+            return labels.groupBy("node").pivot("side", [*sides]).min("label")
+
+
+def _rank(node: str) -> Column:
+    """Order the nodes pseudo-randomly. The hash is one-to-one on 64-bit integers, so none tie."""
+    return F.xxhash64(F.col(node).cast("bigint"))

@@ -51,12 +51,10 @@ def _deletions(text: Column) -> Column:
         middle = text.substr(first + 1, second - first - 1)
         return F.xxhash64(F.concat(head, middle, text.substr(second + 1, end)))
 
-    return F.flatten(
-        F.transform(
-            F.sequence(F.lit(0), end - 1),
-            lambda first: F.transform(F.sequence(first + 1, end), lambda last: without(first, last)),
-        )
-    )
+    def starting_at(first: Column) -> Column:
+        return F.transform(F.sequence(first + 1, end), lambda second: without(first, second))
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), end - 1), starting_at))
 
 
 def _thirds(text: Column) -> Column:

@@ -128,8 +128,8 @@ def unreadable_measures(visit_form: DataFrame) -> DataFrame:
 def ticked_medications(visit_form: DataFrame, boxes: Sequence[str] = MEDICATION_BOXES) -> DataFrame:
     """Give one row per ticked medication, whatever the record's status and measurements."""
     records = pick_columns(visit_form, ["study_id", "redcap_event_name", *boxes])
-    renamed = records.withColumnsRenamed({"study_id": "visit_id", "redcap_event_name": "visit_type"})
-    return unpivot_filled(renamed, ["visit_id", "visit_type"], boxes, "box", "med_type").drop("box")
+    ticks = unpivot_filled(records, ["study_id", "redcap_event_name"], boxes, "box", "med_type")
+    return ticks.drop("box").toDF("visit_id", "visit_type", "med_type")
 
 
 def visit_medications(visit_form: DataFrame, link: DataFrame) -> DataFrame:

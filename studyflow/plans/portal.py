@@ -154,7 +154,7 @@ def envelope_outcomes(responses: DataFrame) -> DataFrame:
 
 
 def undecodable_bodies(decoded: DataFrame) -> DataFrame:
-    """Point to the responses that could not be decoded; their bodies may hold names and stay out."""
+    """Point to the undecodable responses. Their bodies may hold names, and are not copied."""
     return decoded.where(F.col("decoded").isNull()).select(
         "response_id", "url_path", F.lit(UNDECODABLE).alias("reason")
     )

@@ -76,7 +76,8 @@ def aliquot_exclusions(lab: Feeds, study: str = rules.DEFAULT_STUDY) -> DataFram
         "sdg_id", F.lit(True).alias("has_group"), first_match(group_problems).alias("group_problem")
     )
     samples = extracts.extended_samples(lab).select("sample_id", "sdg_id")
-    samples = join_null_safe(samples.withColumn("has_sample", F.lit(True)), groups, ["sdg_id"], "left")
+    samples = samples.withColumn("has_sample", F.lit(True))
+    samples = join_null_safe(samples, groups, ["sdg_id"], "left")
     details = lab["aliquot_user"].select("aliquot_id", F.lit(True).alias("has_details"))
     traced = (
         lab["aliquot"]

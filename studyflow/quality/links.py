@@ -125,8 +125,8 @@ def group_ownership(groups: DataFrame, link: DataFrame) -> DataFrame:
         F.count_distinct("ehb_id").alias("subjects"), F.count("chart").alias("charts")
     )
     charts = claims.groupBy(name, "chart").agg(F.count("ehb_id").alias("agreeing"))
-    referenced = groups.select("sdg_id", name, loose_key(F.col("external_reference")).alias("chart"))
-    compared = join_null_safe(referenced, owners, [name], "left")
+    borne = groups.select("sdg_id", name, loose_key(F.col("external_reference")).alias("chart"))
+    compared = join_null_safe(borne, owners, [name], "left")
     compared = join_null_safe(compared, charts, [name, "chart"], "left")
     outcomes = {
         "no_subject": F.isnull("subjects"),

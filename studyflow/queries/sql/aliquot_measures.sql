@@ -5,9 +5,10 @@ WITH typed AS (
            list_transform(texts[:3], lambda t: CASE
                WHEN regexp_full_match(t, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')
                 AND isfinite(try_cast(t AS DOUBLE)) THEN try_cast(t AS DOUBLE) END) AS numbers,
-           regexp_extract(u_collect_date_time, '^ *(\d\d?-[A-Za-z]{3}-)(\d\d|\d{4}) *$', ['dm', 'y'])
-               AS written,
-           CASE WHEN length(written['y']) = 4 THEN '' WHEN written['y'] < '50' THEN '20' ELSE '19' END
+           regexp_extract(u_collect_date_time, '^ *(\d\d?-[A-Za-z]{3}-)(\d\d|\d{4}) *$',
+                          ['dm', 'y']) AS written,
+           CASE WHEN length(written['y']) = 4 THEN ''
+                WHEN written['y'] < '50' THEN '20' ELSE '19' END
                || nullif(written['y'], '0000') AS full_year,
            try_strptime(written['dm'] || full_year, '%d-%b-%Y') AS collected
     FROM aliquot JOIN aliquot_user USING (aliquot_id)

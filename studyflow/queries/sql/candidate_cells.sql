@@ -4,8 +4,10 @@ WITH cells AS (
     FROM (
         SELECT study, 'specimen_groups' AS table_name, sdg_id AS row_id, to_json(c) AS candidate
         FROM group_candidates c
-        UNION ALL SELECT study, 'specimen_visits', visit_id, to_json(c) FROM visit_candidates c
-        UNION ALL SELECT study, 'specimen_aliquots', aliquot_id, to_json(c) FROM aliquot_candidates c
+        UNION ALL
+        SELECT study, 'specimen_visits', visit_id, to_json(c) FROM visit_candidates c
+        UNION ALL
+        SELECT study, 'specimen_aliquots', aliquot_id, to_json(c) FROM aliquot_candidates c
     ), LATERAL json_each(candidate)
     WHERE key NOT IN ('study', 'unreadable')
 )

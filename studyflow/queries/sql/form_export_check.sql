@@ -2,7 +2,8 @@
 SELECT export_id, project, form_name,
        CASE WHEN malformed THEN 'malformed' WHEN len(lines) = 0 THEN 'empty'
             WHEN value_mode <> 'label' THEN 'raw' WHEN expected IS NULL THEN 'unknown_form'
-            WHEN len(lines[1]) > expected THEN 'too_wide' WHEN len(lines[1]) < expected THEN 'narrow'
+            WHEN len(lines[1]) > expected THEN 'too_wide'
+            WHEN len(lines[1]) < expected THEN 'narrow'
             ELSE 'ok' END AS outcome,
        if(malformed, NULL, coalesce(len(lines[1]), 0))::INTEGER AS width,
        if(malformed, NULL, len(lines[2:])) AS records

@@ -14,9 +14,11 @@ WITH foreign_keys(table_name, column_name, target_table, used, defined) AS (
     ('aliquot', 'unit_id', 'lab_unit',
      ARRAY(SELECT unit_id FROM aliquot), ARRAY(SELECT unit_id FROM lab_unit)),
     ('aliquot_formulation', 'parent_aliquot_id', 'aliquot',
-     ARRAY(SELECT parent_aliquot_id FROM aliquot_formulation), ARRAY(SELECT aliquot_id FROM aliquot)),
+     ARRAY(SELECT parent_aliquot_id FROM aliquot_formulation),
+     ARRAY(SELECT aliquot_id FROM aliquot)),
     ('aliquot_formulation', 'child_aliquot_id', 'aliquot',
-     ARRAY(SELECT child_aliquot_id FROM aliquot_formulation), ARRAY(SELECT aliquot_id FROM aliquot))
+     ARRAY(SELECT child_aliquot_id FROM aliquot_formulation),
+     ARRAY(SELECT aliquot_id FROM aliquot))
 ), dangling AS (
     SELECT table_name, column_name, count(id) AS uses, count(DISTINCT id) AS ids
     FROM (SELECT table_name, column_name, unnest(used) AS id FROM foreign_keys)

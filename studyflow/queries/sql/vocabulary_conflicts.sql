@@ -8,8 +8,8 @@ WITH used AS (
     FROM aliquot_user GROUP BY ALL
 ), counted AS (
     SELECT code_role, code, aliquots, count(DISTINCT phrase_description) AS descriptions,
-           count(DISTINCT phrase_description) FILTER (NOT regexp_matches(phrase_description, denied))
-               AS allowed
+           count(DISTINCT phrase_description)
+               FILTER (NOT regexp_matches(phrase_description, denied)) AS allowed
     FROM used LEFT JOIN phrase_entry ON phrase_name = code AND phrase_description <> ''
     WHERE code <> ''
     GROUP BY ALL

@@ -26,10 +26,11 @@ def link_genomic_samples(groups: DataFrame, samples: DataFrame) -> DataFrame:
     typed = samples.withColumnRenamed("sdg_id", "group_label")
     labelled = typed.withColumn("label", loose_key(F.col("group_label")))
     is_unique = F.col("first_id") == F.col("last_id")
+    outcome = first_match({"linked": is_unique, "ambiguous": ~is_unique}, "unknown_group")
     resolved = join_null_safe(labelled, labels, ["label"], "left").select(
         F.when(is_unique, F.col("first_id")).alias("sdg_id"),
         *typed.columns,
-        first_match({"linked": is_unique, "ambiguous": ~is_unique}, "unknown_group").alias("outcome"),
+        outcome.alias("outcome"),
     )
     described = groups.select("sdg_id", "sample_subject_id", "collection_site")
     unsequenced = described.join(resolved.select("sdg_id").distinct(), "sdg_id", "left_anti")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyflow.functions.parsing import parse_date
@@ -47,15 +47,16 @@ def identity_clusters(link: DataFrame) -> DataFrame:
 
     A record id ties only within its system, and a chart number only within its organization.
     """
-    scoped_ids = {
-        "record": ("external_system_id", "external_id"),
-        "chart": ("organization_id", "organization_subject_id"),
-    }
-    keys = [
-        F.when(F.col(value) != "", F.concat_ws(":", F.lit(kind), F.col(scope).cast("string"), value))
-        for kind, (scope, value) in scoped_ids.items()
-    ]
-    holders = link.select(F.col("ehb_id").alias("node"), F.explode(F.array(*keys)).alias("key"))
+
+    def key(kind: str, scope: str, value: str) -> Column:
+        scoped = F.concat_ws(":", F.lit(kind), F.col(scope).cast("string"), value)
+        return F.when(F.col(value) != "", scoped)
+
+    keys = F.array(
+        key("record", "external_system_id", "external_id"),
+        key("chart", "organization_id", "organization_subject_id"),
+    )
+    holders = link.select(F.col("ehb_id").alias("node"), F.explode(keys).alias("key"))
     return clusters_by_shared_keys(holders).toDF("ehb_id", "cluster_id", "cluster_size")
 
 
@@ -64,8 +65,8 @@ def duplicate_candidates(entries: DataFrame) -> DataFrame:
 
     Names are compared in lower case, once per spelling, and are never written to storage.
     """
-    dob = parse_date(F.col("dob"))
-    named = entries.where((F.col("first_name") != "") & (F.col("last_name") != "") & dob.isNotNull())
+    has_names = (F.col("first_name") != "") & (F.col("last_name") != "")
+    named = entries.where(has_names & parse_date(F.col("dob")).isNotNull())
     name = F.lower(F.concat_ws(" ", "first_name", "last_name"))
     people = named.select("dob", name.alias("name"), "subject_id").distinct()
     shared = people.groupBy("dob", "name").count().where(F.col("count") > 1)

@@ -25,8 +25,10 @@ STARTUP_SETTINGS = {
 RUNTIME_DEFAULTS = {
     # Split a hot join key even when the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # JSON and CSV bodies compress tenfold and are costly to decode, so even a small shuffle
-    # partition is worth a task of its own.
+    # The feeds compress about tenfold. Judge what is small enough to broadcast by its real size.
+    "spark.sql.sources.fileCompressionFactor": "10",
+    # Bodies are costly to decode, so even a small split or shuffle partition is worth its own task.
+    "spark.sql.files.openCostInBytes": "1m",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM only interprets longer generated methods, which wide tables can produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",

@@ -101,6 +101,16 @@ class Empty:
         return StoredTable(spare, table and table.storage).create(spark, self.schema)
 
 
+@dataclass(frozen=True)
+class Ensure:
+    """Create the table without rows, unless it exists."""
+
+    schema: StructType | str
+
+    def write(self, spark: SparkSession, table: StoredTable | None, spare: str) -> StoredTable:
+        return table or StoredTable(spare).create(spark, self.schema)
+
+
 @dataclass(frozen=True)
 class Replace:
     """Replace the table's columns and rows. ``slice_by`` names a text column to divide it by."""

@@ -7,7 +7,7 @@ which may cover several tables and the progress of the job that wrote them. Each
 view of its own name for SQL users, switched right after the commit.
 
 Files are only ever removed by the catalog, when a managed table or partition is dropped. A target
-takes one writing application at a time.
+is opened by one application at a time; all others read its views.
 """
 
 from __future__ import annotations
@@ -22,10 +22,9 @@ from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from studyflow.session import in_parallel, scratch_path
-from studyflow.sinks.changes import Change, Empty, StoredTable
+from studyflow.sinks.changes import Change, StoredTable
 from studyflow.sinks.sql_text import plain_identifier, quoted, text_literal
 
 _COMMIT_VIEW = "studyflow__commit"
@@ -120,11 +119,6 @@ class Target:
             self._switch_views(commit)
         self._drop_versions(changes, keep=written)
 
-    def ensure(self, name: str, schema: StructType | str) -> None:
-        """Create an empty table, unless the target already has one of that name."""
-        if not self.exists(name):
-            self.publish({name: Empty(schema)})
-
     def drop(self, name: str) -> None:
         """Remove a table with the files of all its versions and work tables, if there are any."""
         with _COMMIT_LOCK:

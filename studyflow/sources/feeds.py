@@ -47,14 +47,21 @@ SCHEMAS = {
 
 
 class ParquetFeeds(Mapping[str, DataFrame]):
-    """Input tables stored as ``<folder>/<name>.parquet``; only those in use have to exist."""
+    """Input tables stored as ``<folder>/<name>.parquet``; only those in use have to exist.
+
+    A table's files are listed once, so all steps of a job see the same input.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._spark.read.schema(SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
+        if name not in self._opened:
+            reader = self._spark.read.schema(SCHEMAS[name])
+            self._opened[name] = reader.parquet(f"{self._folder}/{name}.parquet")
+        return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
         return iter(SCHEMAS)

@@ -61,6 +61,7 @@ def stream_visits(
                 forms.rejected_exports(screened).select("export_id", "reason"),
                 allowMissingColumns=True,
             )
-            commit({STREAMED_VISITS: Append(visits), quarantine_of(STREAMED_VISITS): Append(rejects)})
+            quarantine = quarantine_of(STREAMED_VISITS)
+            commit({STREAMED_VISITS: Append(visits), quarantine: Append(rejects)})
 
     return start(forms.exports_of(exports, [visit_form]), target, STREAMED_VISITS, load, schedule)

@@ -80,14 +80,14 @@ def stream_stock(
     """
     places = aliquots.where(is_active(F.col("status"))).select("aliquot_id", "location_id")
     pairs = places.join(details.select("aliquot_id", "u_sample_type", "u_alq_status"), "aliquot_id")
+    available = is_available(F.col("u_alq_status"), F.col("location_id"))
     key = ["location_id", "sample_type_code"]
     folds = {"aliquots": F.sum("aliquots"), "available": F.sum("available")}
 
     def load(batch: DataFrame, commit: Commit) -> None:
         typed = batch.withColumn("sample_type_code", empty_to_null(F.col("u_sample_type")))
         counts = typed.groupBy(*key).agg(
-            F.count("*").alias("aliquots"),
-            F.count_if(is_available(F.col("u_alq_status"), F.col("location_id"))).alias("available"),
+            F.count("*").alias("aliquots"), F.count_if(available).alias("available")
         )
         with target.work_table(STOCK, counts) as stored:
             commit({STOCK: fold_into(target, STOCK, stored, key, folds)})

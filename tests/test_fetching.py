@@ -36,7 +36,8 @@ def test_a_second_fetch_requests_only_what_has_not_landed(spark, target, tmp_pat
     answers = {listed: '[{"id": 7}, {"id": 7}, {"id": 8}]', broken: '[{"id": 9', good: ""}
     protocols = frame(spark, "protocol_id bigint", [(1,), (2,), (2,)])
     first = fetch_portal(target, protocols, portal_with(answers, tmp_path), TOKEN, 2)
-    assert bag(first) == bag([*((p, True, body) for p, body in answers.items()), (flaky, False, None)])
+    answered = [(path, True, body) for path, body in answers.items()]
+    assert bag(first) == bag([*answered, (flaky, False, None)])
 
     portal = portal_with(answers | {flaky: "{}"}, tmp_path)
     assert bag(fetch_portal(target, protocols, portal, TOKEN, 2), "fetched") == {(True,): 4}
@@ -74,8 +75,11 @@ def test_exports_land_byte_for_byte_and_read_back(spark, tmp_path):
     ]
     folder = str(tmp_path / "landed exports")
     landed = fetch_exports(frame(spark, "form_dictionary", described), service, tokens, folder)
-    assert bag(landed) == bag([("p", "diary", 2, 8), ("p", "unused", 0, 0), ("a/b é+%", "diary", 1, 1)])
-    assert bag(read_export_files(spark, folder), "project", "form_name", "export_id", "body") == bag(
+    assert bag(landed) == bag(
+        [("p", "diary", 2, 8), ("p", "unused", 0, 0), ("a/b é+%", "diary", 1, 1)]
+    )
+    read_back = read_export_files(spark, folder)
+    assert bag(read_back, "project", "form_name", "export_id", "body") == bag(
         [(*form, *file) for form, files in bodies.items() for file in files.items()]
     )
 

@@ -14,9 +14,10 @@ DICTIONARY = [
     *fields("unused", ("nothing", "checkbox", []), first=4),
     *fields("diary", "other", project="P"),
 ]
+WELL_FORMED = 'a,b,c,d,e\r\nR1,Day,"two\r\nlines, ""quoted""",,Complete\r\n\r\nR1, ,NULL,"",'
 # The broken exports are made up for the tests.
 EXPORTS = [
-    export(1, "diary", 'a,b,c,d,e\r\nR1,Day,"two\r\nlines, ""quoted""",,Complete\r\n\r\nR1, ,NULL,"",'),
+    export(1, "diary", WELL_FORMED),
     export(2, "diary", "study_id,event,note\nR2,Day,short\n"),
     export(2, "diary", "study_id,event,note\nR2,Day,short\n"),
     export(3, "diary", "a,b,c,d,e,f\n"),
@@ -127,4 +128,5 @@ def test_merging_counts_each_export_once_and_lets_the_latest_win_whole(spark, ta
     assert bag(target.read(table), "export_id", "cells", "versions") == bag(
         [(1, ["R", "Day", None, "x"], 3), (2, ["R", "Night", "only", "x"], 1)]
     )
-    assert bag(target.read(quarantine_of(table)), "record_no", "reason") == bag([(3, "no_study_id")])
+    rejects = target.read(quarantine_of(table))
+    assert bag(rejects, "record_no", "reason") == bag([(3, "no_study_id")])

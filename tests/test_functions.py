@@ -41,7 +41,8 @@ def test_wall_clock_ignores_offsets_and_daylight_saving(spark):
         "2015-06-01T10:00:00-04:00": datetime.datetime(2015, 6, 1, 10),
         "2024-03-10 02:30:00.25Z": datetime.datetime(2024, 3, 10, 2, 30, 0, 250_000),
     }
-    bad = ["2015-06-01", "2015-06-31 10:00:00", "2015-06-01 24:00:00", "2015-06-01 10:00:00.1234567"]
+    bad = ["2015-06-01", "2015-06-31 10:00:00", "2015-06-01 24:00:00"]
+    bad += ["2015-06-01 10:00:00.1234567", "2015-06-01T10:00:00+0400", ""]
     check(spark, parsing.parse_wall_clock, good | dict.fromkeys(bad))
 
 
@@ -54,7 +55,8 @@ def test_two_digit_years_slide_with_the_current_year(spark):
         "7-Apr-2021": day(2021, 4, 7),
         "29-FEB-00": day(2000, 2, 29),
     }
-    bad = ["31-FEB-15", "00-JAN-20", "1-March-20", "1-XYZ-20", "1-JAN-020", "1-JAN-0000", "2020-01-01"]
+    bad = ["31-FEB-15", "00-JAN-20", "1-March-20", "1-XYZ-20", "1-JAN-020"]
+    bad += ["1-JAN-0000", "2020-01-01", " "]
     check(spark, lambda c: parsing.parse_rr_date(c, 2026), good | dict.fromkeys(bad))
     later = {"01-JAN-49": day(2149, 1, 1), "01-JAN-50": day(2050, 1, 1)}
     check(spark, lambda c: parsing.parse_rr_date(c, 2050), later)

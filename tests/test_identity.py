@@ -62,7 +62,8 @@ def test_staging_loads_good_rows_quarantines_the_rest_and_stores_no_name(target,
     )
     created = datetime.datetime(2020, 1, 2, 3, 4, 5)
     assert bag(link, "id", "created") == bag([(n, created) for n in range(1, 6)])
-    assert bag(target.read(quarantine_of(tables.LINK)), "response_id", "subject_id", "reason") == bag(
+    rejects = target.read(quarantine_of(tables.LINK))
+    assert bag(rejects, "response_id", "subject_id", "reason") == bag(
         [
             (4, None, "undecodable"),
             (9, None, "undecodable"),
@@ -77,8 +78,8 @@ def test_staging_loads_good_rows_quarantines_the_rest_and_stores_no_name(target,
 
 
 def test_strict_staging_keeps_the_old_crosswalk(spark, target, responses):
-    clean = frame(spark, "portal_responses", [listing(1, 1, [1]), envelope(2, 1, [subject(7, "R")])])
-    staging.stage_links(target, clean, strict=True)
+    clean = [listing(1, 1, [1]), envelope(2, 1, [subject(7, "R")])]
+    staging.stage_links(target, frame(spark, "portal_responses", clean), strict=True)
     with pytest.raises(RejectedRows, match="2 undecodable"):
         staging.stage_links(target, responses, strict=True)
     assert bag(target.read(tables.LINK), "ehb_id") == bag([(7,)])

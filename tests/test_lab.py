@@ -59,7 +59,7 @@ LAB = {
     "sample_user": [(n, "Arm", f"V{n}", RECEIVED) for n in (10, 11, 12, 20, 40, 50, 90)],
     "aliquot": [aliquot for aliquot, _ in [*TUBES, tube(117)]],
     "aliquot_user": [details for _, details in TUBES],
-    "aliquot_formulation": [(100, 101), (100, 101), (None, 103), (100, 114), (None, 114), (1, None)],
+    "aliquot_formulation": [*[(100, 101)] * 2, (None, 103), (100, 114), (None, 114), (1, None)],
     "lab_unit": [(1, "mL")],
     "phrase_entry": [
         *[("BLD", "Blood")] * 2,
@@ -87,7 +87,10 @@ def staged(spark, lab):
 def test_groups_and_visits_follow_their_own_rules(staged):
     site = "Site".ljust(30)
     assert bag(staged.read("specimen_groups")) == bag(
-        [(1, "G1", "123", site, PADDED), (3, "G3", "12345678901234567890", site, "1234567890123456")]
+        [
+            (1, "G1", "123", site, PADDED),
+            (3, "G3", "12345678901234567890", site, "1234567890123456"),
+        ]
     )
     visits = staged.read("specimen_visits")
     assert bag(visits, "visit_id", "sample_subject_id", "received_on", "visit_description") == bag(
@@ -97,8 +100,9 @@ def test_groups_and_visits_follow_their_own_rules(staged):
 
 def test_the_inventory_has_types_parents_and_flags(staged, lab):
     aliquots = staged.read("specimen_aliquots")
-    described = ("aliquot_id", "potential_universal_id", "parent_aliquot_id", "full_sample_type_desc")
-    assert bag(aliquots, *described, "vol_units", "disposed_flag", "available_flag") == bag(
+    ids = ("aliquot_id", "potential_universal_id", "parent_aliquot_id")
+    flags = ("disposed_flag", "available_flag")
+    assert bag(aliquots, *ids, "full_sample_type_desc", "vol_units", *flags) == bag(
         [
             (100, PADDED, None, "Blood ", "mL", None, "Y"),
             (101, PADDED, 100, "Blood Freezing Medium", None, "Y", None),

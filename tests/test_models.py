@@ -10,7 +10,7 @@ from studyflow.plans import portal
 from studyflow.queries import duckdb_sql, research
 from tests.helpers import bag, envelope, frame, run_duckdb, subject
 
-MEALS = "_export_id bigint, _record_no int, study_id string, meal_description string, healthy string"
+MEALS = "_export_id long, _record_no int, study_id string, meal_description string, healthy string"
 VISITS = """ehb_id string, visit_id string, visit_type string, height int, weight int,
     prealbumin double, creatine double, total_chol double, transferrin double"""
 
@@ -60,7 +60,7 @@ def test_imputed_weights_are_the_least_squares_fit(spark, sample_folder):
 
 @pytest.mark.parametrize(
     "predictors",
-    [[], [(170, n, n * n) for n in range(9)], [(n, n * n, 0.1 * n + n * n) for n in range(9)]],
+    [[], [(n, n * n, 0.1) for n in range(99)], [(n, n * n, 0.1 * n + n * n) for n in range(9)]],
     ids=["no weights", "constant", "dependent"],
 )
 def test_a_fit_that_is_not_unique_imputes_nothing(spark, predictors):

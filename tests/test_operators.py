@@ -96,7 +96,9 @@ def test_co_occurrences_agree_with_counting_every_pair(spark, items_per_tile):
     dice = random.Random(3)
     groups = {n: dice.sample(range(8), dice.randint(1, 5)) for n in range(60)} | {None: range(40)}
     members = [(group, item) for group, items in groups.items() for item in items]
-    pairs = Counter(p for items in groups.values() for p in itertools.combinations(sorted(items), 2))
+    pairs = Counter(
+        pair for items in groups.values() for pair in itertools.combinations(sorted(items), 2)
+    )
     given = frame(spark, "g int, item int", members)
     found = co_occurrences(given, ["g"], "item", items_per_tile=items_per_tile)
     assert bag(found) == bag([(*pair, count) for pair, count in pairs.items()])

@@ -38,7 +38,8 @@ def test_donor_estimates_are_within_five_percent(spark, sample_folder):
 def test_volume_quantiles_are_within_one_percent_of_their_rank(spark, sample_folder):
     found = {row[:2]: row for row in lab.approx_volume_quantiles(spark, sample_folder).collect()}
     for exact in stated(sample_folder, "sorted_volumes").to_pylist():
-        estimate, volumes = found.pop((exact["sample_type_code"], exact["unit_id"])), exact["volumes"]
+        estimate = found.pop((exact["sample_type_code"], exact["unit_id"]))
+        volumes = exact["volumes"]
         assert estimate.aliquots == len(volumes)
         for share, value in zip((0.05, 0.5, 0.95), (estimate.p05, estimate.p50, estimate.p95)):
             places = range(bisect.bisect_left(volumes, value), bisect.bisect_right(volumes, value))

@@ -19,7 +19,7 @@ ONE, TWO, SEVEN = map(pseudonym, (1, 2, 7))
 
 @pytest.fixture(scope="module")
 def feeds(spark):
-    """Subject 2 comes from two sources, and subject 7 has subject 1's record id in another system."""
+    """Subject 2 comes from two sources; subject 7 has subject 1's record id in another system."""
     responses = [
         listing(1, 1, [1, 2]),
         envelope(2, 1, [subject(1, "R1", "R3"), subject(2, "R2"), subject(3)]),

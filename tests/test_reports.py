@@ -35,7 +35,8 @@ def test_the_nearest_visit_breaks_ties_and_stops_at_thirty_days(spark):
 def test_accrual_fills_idle_months_and_counts_a_subject_in_each_organization(spark):
     dates = [("a", "2020-11-30"), ("a", "2021-05-01"), ("b", "2021-01-01"), ("c", "2020-02-30")]
     link = frame(spark, LINK, [("a", "1", "X"), ("a", "2", "X"), ("a", "1", "0"), ("b", "3", "X")])
-    found = subjects.enrollment_accrual(frame(spark, "ehb_id string, date_enrolled string", dates), link)
+    enrolled = frame(spark, "ehb_id string, date_enrolled string", dates)
+    found = subjects.enrollment_accrual(enrolled, link)
     assert bag([(o, str(month), n, so_far) for o, month, n, so_far in found.collect()]) == bag(
         [
             ("0", "2020-11-01", 1, 1),
@@ -53,7 +54,7 @@ def test_turnaround_sets_impossible_delays_aside(spark):
         spark,
         """collection_site string, received_on timestamp_ntz, collect_date_time timestamp_ntz,
         sample_type string""",
-        [(site, collected + datetime.timedelta(days, hours=23), collected) for site, days in delays],
+        [(site, collected + datetime.timedelta(n, hours=23), collected) for site, n in delays],
     )
     assert bag(inventory.turnaround(aliquots).drop("sample_type")) == bag(
         [(None, 5, 1, 1, 50, 50), ("only early", 1, 1, None, None, None)]

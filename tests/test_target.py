@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from studyflow.sinks import changes
-from studyflow.sinks.changes import Append, Replace, ReplaceSlice, Upsert
+from studyflow.sinks.changes import Append, Ensure, Replace, ReplaceSlice, Upsert
 from studyflow.sinks.csv_export import export_ordered, read_ordered
 from studyflow.sinks.target import MissingTable, Target
 from tests.helpers import bag, files_under, frame
@@ -103,7 +103,7 @@ def test_drop_takes_all_versions_and_leftovers_but_no_similar_name(spark, target
 def test_marks_and_names_may_hold_any_text(spark, target):
     odd = "it's a \\ ${url} `é`"
     target.publish({odd: Replace(numbers(spark, 1))}, {odd: odd})
-    target.ensure(odd, "id bigint")
+    target.publish({odd: Ensure("id bigint")})
     assert (target.mark(odd), seen(target, odd)) == (odd, bag([(1,)]))
 
 
@@ -131,7 +131,8 @@ def test_replacing_a_slice_leaves_the_other_files(spark, target):
 
 def test_ordered_export_keeps_order_and_text_and_replaces_the_last(spark, target, settings):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    notes = [None, " a ", '"', 'x""y', "a,b", "1\n2", "1\r\n2", "\r", "\\", '\\"', "NULL", "#é😀", " "]
+    notes = [None, " a ", '"', 'x""y', "a,b", "1\n2", "1\r\n2", "\r", "\\", '\\"']
+    notes += ["NULL", "#é😀", " "]
     given = [(n, notes[n % len(notes)]) for n in range(200)]
     rows = frame(spark, "n int, note string", given[::-1])
     export_ordered(target, "export", numbers(spark, 1), [F.asc("id")])
