@@ -23,13 +23,50 @@ def csv_decode(body: Column) -> Column:
     doubled quotes. The text is malformed if a quote is stray or unclosed, or if a record is not
     as wide as the header. Null or empty text has a null header and is not malformed.
     """
+    return let(F.transform(_records(body), _cells), _document)
+
+
+def csv_parts(body: Column, records_per_part: int) -> Column:
+    """Cut CSV text into a list of CSV texts, each with the header and so many of the records.
+
+    Only the ends of records are looked for, which costs far less than decoding them. Malformed text
+    stays in one piece, so that no part of it passes for good.
+    """
+
+    def cut(records: Column) -> Column:
+        header, count = F.get(records, 0), F.size(records)
+        width = F.coalesce(F.array_size(_cells(header)), F.lit(0))
+        well_formed = let(
+            F.format_string(rf"\A(?:(?:{_CELL}),){{%d}}+\z", width),
+            lambda cells: F.forall(records, lambda r: F.regexp_instr(_closed(r), cells) > 0),
+        )
+        parts = F.transform(
+            F.sequence(F.lit(2), count, F.lit(records_per_part)),
+            lambda first: _joined(header, F.slice(records, first, records_per_part)),
+        )
+        return F.when((count > 1) & well_formed, parts).otherwise(F.array(body))
+
+    return let(_records(body), cut)
+
+
+def _records(body: Column) -> Column:
     text = F.replace(F.coalesce(body, F.lit("")), F.lit("\r\n"), F.lit("\n"))
-    return let(F.transform(F.regexp_extract_all(text, F.lit(_RECORD), 0), _cells), _document)
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
+
+
+def _joined(header: Column, records: Column) -> Column:
+    """Undo :func:`_records`. Every LF becomes CRLF, so that a CR before one is not lost later."""
+    return F.replace(F.concat_ws("\n", header, records), F.lit("\n"), F.lit("\r\n"))
+
+
+def _closed(record: Column) -> Column:
+    """End a record's last cell with a comma like all others."""
+    return F.concat(record, F.lit(","))
 
 
 def _cells(record: Column) -> Column:
     """Return one record's cells without their quoting, or null if the quoting is wrong."""
-    closed = F.concat(record, F.lit(","))
+    closed = _closed(record)
     cells = F.transform(F.regexp_extract_all(closed, F.lit(f"({_CELL}),"), 1), _unquote)
     well_quoted = closed.rlike(rf"\A(?:(?:{_CELL}),)++\z")
     return F.when(~record.contains('"'), F.split(record, ",")).when(well_quoted, cells)

@@ -137,8 +137,8 @@ def stage_csv_folder(
     they stop the load instead.
     """
     columns = StructType.fromDDL(schema).names
-    # Landed files are many and small; rebalancing gives the table few and large ones.
-    files = read_export_files(target.spark, folder).hint("rebalance")
+    # Rebalancing gathers the many small files and spreads the parts of the large ones.
+    files = forms.in_parts(read_export_files(target.spark, folder)).hint("rebalance")
     screened = forms.screen_exports(files.withColumn("form_width", F.lit(len(columns))))
     with target.work_table(table, screened) as stored:
         rejects = stored.where(F.col("reason").isNotNull()).select("export_id", "file", "reason")

@@ -7,11 +7,12 @@ malformed or wider than its form is rejected whole; a narrower one gets nulls in
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studyflow.functions.csv_bodies import csv_decode
+from studyflow.functions.csv_bodies import csv_decode, csv_parts
 from studyflow.functions.expressions import first_match, lookup
 from studyflow.functions.text import empty_to_null
 from studyflow.operators.rows import compute_once
@@ -26,16 +27,35 @@ REJECTED_OUTCOMES = ("malformed", "too_wide")
 EXPORT_ID = "_export_id"
 RECORD_NO = "_record_no"
 
+# An export above this size is decoded in parts of so many records, by as many tasks as it takes.
+LARGE_EXPORT_BYTES = 1 << 20
+RECORDS_PER_PART = 2000
+
 
 def distinct_exports(exports: DataFrame) -> DataFrame:
     """Keep one copy of each export that has landed more than once."""
     return exports.dropDuplicates(["export_id"])
 
 
+def in_parts(exports: DataFrame) -> DataFrame:
+    """Cut the large exports into several rows; ``records_before`` counts a part's predecessors."""
+    body = F.col("body")
+    large = F.octet_length(body) > LARGE_EXPORT_BYTES
+    parts = F.when(large, _parts(RECORDS_PER_PART)).otherwise(F.array(body))
+    cut = exports.select("*", F.posexplode(parts))
+    placed = {"body": F.col("col"), "records_before": F.col("pos") * RECORDS_PER_PART}
+    return cut.withColumns(placed).drop("pos", "col")
+
+
+def distinct_parts(exports: DataFrame) -> DataFrame:
+    """Keep one copy of each part of each export; the same shuffle spreads the parts out."""
+    return in_parts(exports).dropDuplicates(["export_id", "records_before"])
+
+
 def decode_exports(exports: DataFrame) -> DataFrame:
-    """Replace each export's ``body`` with ``header``, ``records`` and ``malformed``."""
+    """Replace each export's or part's ``body`` with ``header``, ``records`` and ``malformed``."""
     kept = [name for name in exports.columns if name != "body"]
-    return compute_once(exports, "csv", csv_decode(F.col("body"))).select(*kept, "csv.*")
+    return compute_once(exports, "csv", _decoded()).select(*kept, "csv.*")
 
 
 def export_outcome(labelled: Column) -> Column:
@@ -53,7 +73,7 @@ def export_outcome(labelled: Column) -> Column:
 
 
 def exports_of(exports: DataFrame, forms: Iterable[Form]) -> DataFrame:
-    """Keep the labelled exports of those ``forms`` that are in use, each once.
+    """Keep the labelled exports of those ``forms`` that are in use, as distinct parts.
 
     The forms have distinct names. On a stream, an export is remembered across batches.
     """
@@ -65,28 +85,27 @@ def exports_of(exports: DataFrame, forms: Iterable[Form]) -> DataFrame:
         & (F.col("project") == lookup({form.name: form.project for form in current}, name))
     )
     widths = {form.name: len(form.columns) for form in current}
-    return distinct_exports(wanted).withColumn("form_width", lookup(widths, name).cast("int"))
+    return distinct_parts(wanted).withColumn("form_width", lookup(widths, name).cast("int"))
 
 
-def screen_exports(exports: DataFrame) -> DataFrame:
+def screen_exports(parts: DataFrame) -> DataFrame:
     """Give one row per record of each good export, and one with a ``reason`` per rejected export.
 
     A record has a ``record_no`` from 1, and ``cells`` as wide as ``form_width`` with null for
     empty. The export's other columns stay.
     """
-    kept = [name for name in exports.columns if name not in ("body", "form_width")]
-    outcome = export_outcome(labelled=F.lit(True))
-    exploded = decode_exports(exports).select(
+    kept = [name for name in parts.columns if name != "body"]
+    outcome, before = export_outcome(labelled=F.lit(True)), F.col("records_before")
+    exploded = decode_exports(parts).select(
         *kept,
-        "form_width",
-        F.when(outcome.isin(*REJECTED_OUTCOMES), outcome).alias("reason"),
+        F.when(outcome.isin(*REJECTED_OUTCOMES) & (before == 0), outcome).alias("reason"),
         F.posexplode_outer(F.when(outcome.isin(*LOADED_OUTCOMES), F.col("records"))),
     )
     padding = F.array_repeat(F.lit(None).cast("string"), F.col("form_width") - F.size("col"))
     return exploded.where(F.col("reason").isNotNull() | F.col("pos").isNotNull()).select(
-        *kept,
+        *(name for name in kept if name not in ("form_width", "records_before")),
         "reason",
-        (F.col("pos") + 1).alias("record_no"),
+        (before + F.col("pos") + 1).alias("record_no"),
         F.concat(F.transform("col", empty_to_null), padding).alias("cells"),
     )
 
@@ -140,6 +159,17 @@ def pick_columns(table: DataFrame, names: Iterable[str]) -> DataFrame:
     )
 
 
+@cache
+def _decoded() -> Column:
+    """The CSV expressions are large, and are built once for all plans and micro-batches."""
+    return csv_decode(F.col("body"))
+
+
+@cache
+def _parts(records_per_part: int) -> Column:
+    return csv_parts(F.col("body"), records_per_part)
+
+
 def _distinct(columns: Iterable[str]) -> list[str]:
     """Append underscores to names that Spark, which ignores case, could not tell apart."""
     taken, names = {EXPORT_ID, RECORD_NO, ""}, []

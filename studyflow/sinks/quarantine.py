@@ -4,8 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-_SUFFIX = "_rejects"
-
 
 class RejectedRows(ValueError):
     """A strict load met bad input. The message counts it by reason and quotes none of it."""
@@ -19,11 +17,7 @@ class RejectedRows(ValueError):
 
 def quarantine_of(table: str) -> str:
     """Name the table that holds what was kept out of ``table``."""
-    return table + _SUFFIX
-
-
-def is_quarantine(table: str) -> bool:
-    return table.endswith(_SUFFIX)
+    return f"{table}_rejects"
 
 
 def refuse_rejects(table: str, rejects: DataFrame) -> None:

@@ -76,6 +76,17 @@ def test_staging_binds_by_position_and_rejects_exports_whole(target, feed):
     assert bag(target.read("diary")) == stored
 
 
+def test_cutting_large_exports_into_parts_changes_nothing(spark, feed, monkeypatch):
+    too_wide = frame(spark, "form_exports", [export(9, "diary", ",,,,,\n" * 4)])
+    exports, staged = feed[0].union(too_wide), dictionary.staged_forms(feed[1]).values()
+    whole = forms.exports_of(exports, staged)
+    monkeypatch.setattr(forms, "LARGE_EXPORT_BYTES", 0)
+    monkeypatch.setattr(forms, "RECORDS_PER_PART", 1)
+    parts = forms.exports_of(exports, staged)
+    assert parts.count() == whole.count() + 3
+    assert bag(forms.screen_exports(parts)) == bag(forms.screen_exports(whole))
+
+
 def test_forms_and_fields_may_have_any_name(spark, target):
     name = "Vitals (2nd)"
     described = frame(spark, "form_dictionary", fields(name, "a.b c", "A.B C", "`", "study_id"))

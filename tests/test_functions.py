@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from studyflow.functions import identifiers, parsing, text
-from studyflow.functions.csv_bodies import csv_decode
+from studyflow.functions.csv_bodies import csv_decode, csv_parts
 from studyflow.functions.json_bodies import json_decode, json_text
 from tests.helpers import evaluate
 
@@ -141,6 +141,17 @@ def test_csv_agrees_with_a_character_reader_on_all_short_texts(spark):
     assert decoded_rows(spark, bodies) == [split_by_hand(body) for body in bodies]
 
 
+def test_the_parts_of_a_csv_text_hold_its_records_or_its_fault(spark):
+    pieces = ["a", "\r", ",", '"', '"\n"', "\n", "\r\n"]
+    bodies = ["".join(some) for n in range(6) for some in itertools.product(pieces, repeat=n)]
+    for body, parts in zip(bodies, evaluate(spark, lambda c: csv_parts(c, 1), bodies)):
+        header, *records = split_by_hand(body) or [None]
+        if records:
+            assert [split_by_hand(part) for part in parts] == [[header, row] for row in records]
+        else:
+            assert parts == [body]
+
+
 @hypothesis_settings(max_examples=5, deadline=None, database=None)
 @given(st.lists(st.lists(st.text('aé😀 ,"\n\\\x00 '), min_size=3, max_size=3), min_size=20))
 def test_quoted_csv_comes_back_unchanged(spark, rows):
