@@ -117,8 +117,9 @@ def routed_by_form(
     """
     _refuse_reserved_names(form.name for form in staged)
     numbers = {form.name: number for number, form in enumerate(staged, start=1)}
-    form_no = F.when(F.col("reason").isNull(), lookup(numbers, F.col("form_name"))).otherwise(0)
-    routed = forms.screen_exports(exports).withColumn("form_no", form_no)
+    numbered = exports.withColumn("form_no", lookup(numbers, F.col("form_name")))
+    unless_rejected = F.when(F.col("reason").isNull(), F.col("form_no")).otherwise(0)
+    routed = forms.screen_exports(numbered).withColumn("form_no", unless_rejected)
     with target.work_table(tables.EXPORT, routed, partition_by=["form_no"]) as stored:
         rejected, *shares = (stored.where(F.col("form_no") == n) for n in range(len(staged) + 1))
         form_tables = {

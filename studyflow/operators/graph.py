@@ -29,10 +29,10 @@ def trace_origins(edges: DataFrame, origins: DataFrame, nearest_only: bool = Fal
     ``nearest_only``, a node keeps just its nearest origin, and the smallest one of a tie.
 
     Chains of nodes with a single parent are contracted first, which leaves a search over only the
-    nodes where lines of descent merge.
+    nodes where lines of descent merge. That search takes a pass for each merge along a path.
     """
     edges = materialize(edges.where(F.col("parent") != F.col("child")))
-    chains = _chain_tops(edges).drop("settled")
+    chains = _chain_tops(edges)
     # An edge into a merge is stretched upwards, to the top of the chain that it leaves.
     merges = edges.join(chains.select(F.col("node").alias("child")), "child", "left_anti")
     stretched = merges.join(chains.withColumnRenamed("node", "parent"), "parent", "left").select(
@@ -129,8 +129,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 def _chain_tops(edges: DataFrame) -> DataFrame:
     """Lead each ``node`` with a single parent up to the first ``top`` that has none or several.
 
-    A node that hangs from a ring of single parents has no top, and stays not ``settled``. Depths
-    have no gaps, so once a pass settles nothing, only such nodes are left.
+    A node that hangs from a ring of single parents has no such top, and is left pointing into the
+    ring. Depths have no gaps, so the search is over once no chain uses up the pointers' reach.
     """
     parents = edges.groupBy(F.col("child").alias("node")).agg(
         F.min("parent").alias("top"), F.max("parent").alias("other")
@@ -138,8 +138,7 @@ def _chain_tops(edges: DataFrame) -> DataFrame:
     chains = parents.where(F.col("top") == F.col("other")).select(
         "node", "top", F.lit(1).cast("bigint").alias("steps"), F.lit(False).alias("settled")
     )
-    unsettled = None
-    while True:
+    for passes in count(1):
         above = chains.toDF("top", "next_top", "next_steps", "next_settled")
         climbing = chains.where(~F.col("settled"))
         for _ in range(_JUMPS_PER_PASS):
@@ -150,9 +149,10 @@ def _chain_tops(edges: DataFrame) -> DataFrame:
                 F.coalesce("next_settled", F.lit(True)).alias("settled"),
             )
         chains = materialize(chains.where("settled").unionByName(climbing))
-        before, unsettled = unsettled, chains.where(~F.col("settled")).count()
-        if unsettled in (0, before):
-            return chains
+        reach = (_JUMPS_PER_PASS + 1) ** passes - 1
+        if chains.where(F.col("settled") & (F.col("steps") == reach)).isEmpty():
+            break
+    return chains.drop("settled")
 
 
 def _descend(paths: DataFrame, below: DataFrame) -> DataFrame:
@@ -176,7 +176,7 @@ def _shortest_paths(starts: DataFrame, shortcuts: DataFrame, keys: list[str]) ->
 
 def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` with those they have joined."""
-    joined = rows.join(moves.withColumnRenamed("from", column), column, "left")
+    joined = join_null_safe(rows, moves.withColumnRenamed("from", column), [column], "left")
     return joined.withColumn(column, F.coalesce("joins", column)).select(*rows.columns)
 
 

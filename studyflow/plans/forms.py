@@ -75,7 +75,7 @@ def export_outcome(labelled: Column) -> Column:
 def exports_of(exports: DataFrame, forms: Iterable[Form]) -> DataFrame:
     """Keep the labelled exports of those ``forms`` that are in use, as distinct parts.
 
-    The forms have distinct names. On a stream, an export is remembered across batches.
+    The forms have distinct names, and each part gets its form's number of columns, ``form_width``.
     """
     current = [form for form in forms if not form.is_legacy]
     name = F.col("form_name")

@@ -62,7 +62,11 @@ class Target:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Target:
-        """Create an empty target in shared scratch space, for a trial run."""
+        """Create an empty target in shared scratch space, for a trial run.
+
+        Its files go when the application ends. A lasting catalog keeps the name ``studyflow_<id>``
+        until that database is dropped.
+        """
         return cls(spark, f"studyflow_{uuid.uuid4().hex}", scratch_path(spark, "target"))
 
     @property

@@ -1,6 +1,7 @@
 """Form tables and typed visits, appended to as exports arrive.
 
-Spark's state remembers the id of every export, so one that lands again is ignored for good.
+A ledger in the target lists every export taken, so one that lands again is ignored for good. Unlike
+Spark's streaming de-duplication, this drops the copies within a batch before they are shuffled.
 """
 
 from __future__ import annotations
@@ -11,10 +12,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from studyflow.jobs import tables
+from studyflow.jobs.merges import ledger_of, unconsumed
 from studyflow.jobs.staging import routed_by_form
 from studyflow.plans import clinical, forms
 from studyflow.plans.dictionary import Form
-from studyflow.sinks.changes import Append, Empty
+from studyflow.sinks.changes import Append, Change, Ensure
 from studyflow.sinks.quarantine import quarantine_of
 from studyflow.sinks.target import Target
 from studyflow.streaming.runner import Commit, Schedule, start
@@ -28,17 +30,19 @@ def stream_forms(
     """Append each arriving export to its form's table, or to the quarantine."""
 
     def load(batch: DataFrame, commit: Commit) -> None:
-        with routed_by_form(target, batch, staged) as (form_tables, rejects):
-            present = target.tables()
-            changes = {quarantine_of(tables.EXPORT): Append(rejects)}
+        fresh = unconsumed(target, tables.EXPORT, batch, "export_id")
+        parts = forms.exports_of(fresh, staged)
+        with routed_by_form(target, parts, staged) as (form_tables, rejects):
+            changes: dict[str, Change] = {
+                quarantine_of(tables.EXPORT): Append(rejects),
+                ledger_of(tables.EXPORT): Append(fresh.select("export_id").distinct()),
+            }
             for form in staged:
-                if not form.is_legacy:
-                    changes[form.name] = Append(form_tables[form.name])
-                elif form.name not in present:
-                    changes[form.name] = Empty(form_tables[form.name].schema)
+                table = form_tables[form.name]
+                changes[form.name] = Ensure(table.schema) if form.is_legacy else Append(table)
             commit(changes)
 
-    return start(forms.exports_of(exports, staged), target, "forms", load, schedule)
+    return start(exports, target, tables.EXPORT, load, schedule)
 
 
 def stream_visits(
@@ -54,14 +58,21 @@ def stream_visits(
     """
 
     def load(batch: DataFrame, commit: Commit) -> None:
-        with target.work_table(STREAMED_VISITS, forms.screen_exports(batch)) as screened:
+        fresh = unconsumed(target, STREAMED_VISITS, batch, "export_id")
+        parts = forms.exports_of(fresh, [visit_form])
+        with target.work_table(STREAMED_VISITS, forms.screen_exports(parts)) as screened:
             records = forms.to_form_table(forms.accepted_records(screened), visit_form.columns)
             visits = clinical.visits(records, link, keep=["export_id", "record_no"])
             rejects = clinical.unreadable_measures(records).unionByName(
                 forms.rejected_exports(screened).select("export_id", "reason"),
                 allowMissingColumns=True,
             )
-            quarantine = quarantine_of(STREAMED_VISITS)
-            commit({STREAMED_VISITS: Append(visits), quarantine: Append(rejects)})
+            commit(
+                {
+                    STREAMED_VISITS: Append(visits),
+                    quarantine_of(STREAMED_VISITS): Append(rejects),
+                    ledger_of(STREAMED_VISITS): Append(screened.select("export_id").distinct()),
+                }
+            )
 
-    return start(forms.exports_of(exports, [visit_form]), target, STREAMED_VISITS, load, schedule)
+    return start(exports, target, STREAMED_VISITS, load, schedule)
