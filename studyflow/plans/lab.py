@@ -161,13 +161,13 @@ def parent_summary(formulations: DataFrame) -> DataFrame:
 def with_every_parent(candidates: DataFrame, lab: Feeds) -> DataFrame:
     """Repeat each aliquot candidate that has several parents once for each of them."""
     several = F.col("several_parents")
+    keyed = candidates.withColumn("_pool", F.when(several, F.col("aliquot_id")))
     edges = lab["aliquot_formulation"].select("child_aliquot_id", "parent_aliquot_id")
+    pools = edges.toDF("_pool", "_parent").join(keyed.select("_pool"), "_pool", "left_semi")
     # All other candidates meet one row of nulls. That keeps the join inner, which lets Spark split
     # an aliquot with very many parents.
     nulls = edges.sparkSession.sql("VALUES (NULL, NULL)")
-    parents = edges.dropna(subset="child_aliquot_id").union(nulls).distinct()
-    keyed = candidates.withColumn("_pool", F.when(several, F.col("aliquot_id")))
-    joined = join_null_safe(keyed, parents.toDF("_pool", "_parent"), ["_pool"])
+    joined = join_null_safe(keyed, pools.union(nulls).distinct(), ["_pool"])
     parent = F.when(several, F.col("_parent")).otherwise(F.col("parent_aliquot_id"))
     return joined.withColumn("parent_aliquot_id", parent).drop("_pool", "_parent")
 

@@ -54,7 +54,7 @@ def all_studies_extract(spark: SparkSession, folder: str) -> DataFrame:
 
 def ordered_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Export the inventory as ordered CSV files, and number the records read back from them."""
-    aliquots = materialize(open_warehouse(spark, folder).aliquots())
+    aliquots = open_warehouse(spark, folder).aliquots()
     export = export_inventory(Target.scratch(spark), aliquots)
     shown = ("aliquot_id", "aliquot_name", "received_on", "potential_universal_id", "draw_note")
     return read_ordered(spark, export, aliquots.schema).select("record_no", *shown)

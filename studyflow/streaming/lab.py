@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from studyflow.functions.text import empty_to_null
 from studyflow.jobs.merges import fold_into
 from studyflow.plans.lab_rules import is_active, is_available, is_disposed
-from studyflow.sinks.changes import Upsert
+from studyflow.sinks.changes import Replace, Upsert
 from studyflow.sinks.target import Target
 from studyflow.sources.feeds import Feeds
 from studyflow.streaming.runner import Commit, Schedule, start
@@ -17,6 +17,7 @@ from studyflow.streaming.runner import Commit, Schedule, start
 DAILY_RECEIPTS = "daily_receipts"
 NAME_ALERTS = "aliquot_name_alerts"
 STOCK = "stock_by_location"
+UNPAIRED = "stock_unpaired"
 
 
 def stream_daily_receipts(
@@ -77,19 +78,26 @@ def stream_stock(
     """Count active and available aliquots per storage place and type code, from two streams.
 
     An aliquot counts once both of its rows have arrived, in either order and however far apart.
+    Without a watermark, a stream-to-stream join would keep every row for ever. An aliquot has only
+    one row in each stream, so here just the unpaired rows are kept, in a table of the target.
     """
-    places = aliquots.where(is_active(F.col("status"))).select("aliquot_id", "location_id")
-    pairs = places.join(details.select("aliquot_id", "u_sample_type", "u_alq_status"), "aliquot_id")
+    place = F.struct("location_id", is_active(F.col("status")).alias("active"))
+    kind = F.struct(empty_to_null(F.col("u_sample_type")).alias("sample_type_code"), "u_alq_status")
+    halves = aliquots.select("aliquot_id", place.alias("place")).unionByName(
+        details.select("aliquot_id", kind.alias("kind")), allowMissingColumns=True
+    )
+    paired = F.col("place").isNotNull() & F.col("kind").isNotNull()
     available = is_available(F.col("u_alq_status"), F.col("location_id"))
-    key = ["location_id", "sample_type_code"]
-    folds = {"aliquots": F.sum("aliquots"), "available": F.sum("available")}
+    tallies = {"aliquots": F.lit(1), "available": available.cast("int")}
 
     def load(batch: DataFrame, commit: Commit) -> None:
-        typed = batch.withColumn("sample_type_code", empty_to_null(F.col("u_sample_type")))
-        counts = typed.groupBy(*key).agg(
-            F.count("*").alias("aliquots"), F.count_if(available).alias("available")
-        )
-        with target.work_table(STOCK, counts) as stored:
-            commit({STOCK: fold_into(target, STOCK, stored, key, folds)})
-
-    return start(pairs, target, STOCK, load, schedule)
+        if target.exists(UNPAIRED):
+            batch = target.read(UNPAIRED).unionByName(batch)
+        both = (F.first(half, ignorenulls=True).alias(half) for half in ("place", "kind"))
+        with target.work_table(STOCK, batch.groupBy("aliquot_id").agg(*both)) as known:
+            pairs = known.where(paired).select("place.*", "kind.*").where("active")
+            key, folds = ["location_id", "sample_type_code"], {n: F.sum(n) for n in tallies}
+            stock = fold_into(target, STOCK, pairs.withColumns(tallies), key, folds)
+            commit({STOCK: stock, UNPAIRED: Replace(known.where(~paired))})
+
+    return start(halves, target, STOCK, load, schedule)

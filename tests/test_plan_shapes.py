@@ -35,8 +35,10 @@ def plan_of(rows, capsys, run=False):
 def test_bodies_are_decoded_once_and_in_the_jvm(spark, sample_folder, capsys):
     warehouse = open_warehouse(spark, sample_folder)
     plan = plan_of(warehouse.visits(warehouse.link()), capsys)
+    # One decoder each for listings, envelopes and exports, and one cutter of large exports.
     assert plan.count("from_json(") == 2
-    assert plan.count("coalesce(body") == 1
+    assert plan.count("struct(header, ") == 1
+    assert plan.count("octet_length(body") == 1
     assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan)
 
 

@@ -113,3 +113,4 @@ def test_stock_pairs_rows_whichever_comes_first(target):
     inbox.deliver([aliquot(1), aliquot(3), aliquot(4)], [(2, ""), (4,)])
     inbox.deliver([aliquot(2)], [{"aliquot_id": 1, "u_alq_status": "Shipped"}], with_crash=True)
     assert bag(target.read(lab.STOCK)) == bag([(None, None, 3, 2)])
+    assert bag(target.read(lab.UNPAIRED), "aliquot_id") == bag([(3,)])
