@@ -1,4 +1,4 @@
-"""Quoting for the catalog statements that take no parameter markers."""
+"""Quoting for names in expressions, and for catalog statements that take no parameters."""
 
 import hashlib
 import re

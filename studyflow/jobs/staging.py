@@ -160,7 +160,7 @@ def stage_raw_exports(
     routed = raw_exports.split_forms(exports, data_dictionary).select(
         "export_id", "record_no", "cells", lookup(numbers, table_name).cast("int").alias("form_no")
     )
-    with target.work_table(tables.EXPORT, routed, partition_by=["form_no"]) as stored:
+    with target.work_table("raw_export", routed, partition_by=["form_no"]) as stored:
         records = {name: stored.where(F.col("form_no") == numbers[name]) for name in by_table}
         target.publish(
             {

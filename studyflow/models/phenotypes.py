@@ -19,6 +19,10 @@ from studyflow.session import in_parallel, materialize
 # K-means can settle on a poor split, so the best of this many seeded starts is kept.
 _STARTS = 3
 
+# The points are divided by their number alone, so that no session setting changes a result.
+_LEAST_PARTITIONS = 4
+_POINTS_PER_PARTITION = 500_000
+
 
 def blood_profiles(visits: DataFrame) -> DataFrame:
     """Give each subject that has all blood values the exact median of its distinct readings."""
@@ -48,7 +52,8 @@ def _centres(points: DataFrame, clusters: int) -> list[list[float]]:
     if len(distinct) <= clusters:
         return sorted(row.point for row in distinct)
     # A seed picks the same starting centres only if the rows always come in the same order.
-    ordered = points.repartition("ehb_id").sortWithinPartitions("ehb_id")
+    partitions = _LEAST_PARTITIONS + points.count() // _POINTS_PER_PARTITION
+    ordered = points.repartition(partitions, "ehb_id").sortWithinPartitions("ehb_id")
     features = ordered.select(array_to_vector(F.col("point")).alias("features")).persist()
     starts = {
         f"seed {seed}": partial(KMeans(k=clusters, seed=seed, initSteps=clusters).fit, features)

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from studyflow.functions.csv_bodies import csv_decode, csv_parts
 from studyflow.functions.expressions import first_match, lookup
+from studyflow.functions.sql_text import quoted
 from studyflow.functions.text import empty_to_null
 from studyflow.operators.rows import compute_once
 from studyflow.plans.dictionary import Form
-from studyflow.sinks.sql_text import quoted
 
 LABELLED = "label"
 LOADED_OUTCOMES = ("ok", "narrow")
@@ -91,8 +91,8 @@ def exports_of(exports: DataFrame, forms: Iterable[Form]) -> DataFrame:
 def screen_exports(parts: DataFrame) -> DataFrame:
     """Give one row per record of each good export, and one with a ``reason`` per rejected export.
 
-    A record has a ``record_no`` from 1, and ``cells`` as wide as ``form_width`` with null for
-    empty. The export's other columns stay.
+    A record has a ``record_no`` from 1, and its ``cells`` as they were written. The export's other
+    columns stay.
     """
     kept = [name for name in parts.columns if name != "body"]
     outcome, before = export_outcome(labelled=F.lit(True)), F.col("records_before")
@@ -101,13 +101,15 @@ def screen_exports(parts: DataFrame) -> DataFrame:
         F.when(outcome.isin(*REJECTED_OUTCOMES) & (before == 0), outcome).alias("reason"),
         F.posexplode_outer(F.when(outcome.isin(*LOADED_OUTCOMES), F.col("records"))),
     )
-    padding = F.array_repeat(F.lit(None).cast("string"), F.col("form_width") - F.size("col"))
-    return exploded.where(F.col("reason").isNotNull() | F.col("pos").isNotNull()).select(
-        *(name for name in kept if name not in ("form_width", "records_before")),
-        "reason",
-        (before + F.col("pos") + 1).alias("record_no"),
-        F.concat(F.transform("col", empty_to_null), padding).alias("cells"),
-    )
+    found = exploded.where(F.col("reason").isNotNull() | F.col("pos").isNotNull())
+    record_no = (before + F.col("pos") + 1).alias("record_no")
+    return found.select(*kept, "reason", record_no, F.col("col").alias("cells"))
+
+
+def with_tidy_cells(screened: DataFrame) -> DataFrame:
+    """Make the ``cells`` as wide as their form, with null for empty, as a form's table has them."""
+    padding = F.array_repeat(F.lit(None).cast("string"), F.col("form_width") - F.size("cells"))
+    return screened.withColumn("cells", F.concat(F.transform("cells", empty_to_null), padding))
 
 
 def accepted_records(screened: DataFrame) -> DataFrame:
@@ -123,12 +125,22 @@ def rejected_exports(screened: DataFrame) -> DataFrame:
 
 def form_records(exports: DataFrame, forms: Iterable[Form]) -> DataFrame:
     """Return the records of all ``forms`` together, with their values in ``cells``."""
-    return accepted_records(screen_exports(exports_of(exports, forms)))
+    records = with_tidy_cells(accepted_records(screen_exports(exports_of(exports, forms))))
+    return records.select("form_name", "export_id", "record_no", "cells")
+
+
+def form_table(exports: DataFrame, form: Form) -> DataFrame:
+    """Return one form's records under named columns."""
+    records = accepted_records(screen_exports(exports_of(exports, [form])))
+    return to_form_table(records, form.columns)
 
 
 def to_form_table(records: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Spread the ``cells`` of one form's records over named columns."""
-    cells = (f"cells[{place}] AS {quoted(name)}" for place, name in enumerate(_distinct(columns)))
+    """Spread the ``cells`` of one form's records over named columns; empty or absent is null."""
+    cells = (
+        f"nullif(get(cells, {place}), '') AS {quoted(name)}"
+        for place, name in enumerate(_distinct(columns))
+    )
     return records.selectExpr(*cells, f"export_id AS {EXPORT_ID}", f"record_no AS {RECORD_NO}")
 
 

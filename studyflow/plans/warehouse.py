@@ -36,9 +36,7 @@ class Warehouse:
 
     def form_table(self, name: str) -> DataFrame:
         """Return one form's records under named columns."""
-        form = self.form(name)
-        records = forms.form_records(self.feeds["form_exports"], [form])
-        return forms.to_form_table(records, form.columns)
+        return forms.form_table(self.feeds["form_exports"], self.form(name))
 
     def subject_entries(self) -> DataFrame:
         """Return the subjects in the listed sources' latest envelopes, names included."""

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from studyflow.functions.sql_text import quoted, text_literal
 from studyflow.operators.joins import join_null_safe
-from studyflow.sinks.sql_text import quoted, text_literal
 
 _LOAD = "studyflow_load"
 _LIVE = "studyflow_live"
@@ -83,6 +83,16 @@ class StoredTable:
         partition = f"PARTITION ({_LOAD} = {self.last_load + 1})"
         spark.sql(f"ALTER TABLE {self.storage} DROP IF EXISTS {partition}")
 
+    def drop_old_slices(self, spark: SparkSession, value: str) -> None:
+        """Drop the versions of one slice that came before its visible one."""
+        in_slice = f"{quoted(self.slice_by)} = {text_literal(value)}"
+        versions = spark.sql(f"SHOW PARTITIONS {self.storage} PARTITION ({in_slice})")
+        for (path,) in versions.collect():
+            load = int(path.split("/")[0].removeprefix(f"{_LOAD}="))
+            if load < self.slice_loads.get(value, 0):
+                partition = f"PARTITION ({_LOAD} = {load}, {in_slice})"
+                spark.sql(f"ALTER TABLE {self.storage} DROP {partition}")
+
 
 class Change(Protocol):
     """One table's part in a load."""
@@ -133,6 +143,7 @@ class ReplaceSlice:
 
     def write(self, spark: SparkSession, table: StoredTable | None, spare: str) -> StoredTable:
         table = table or StoredTable(spare, slice_by=self.slice_by).create(spark, self.rows.schema)
+        table.drop_old_slices(spark, self.value)
         table = table.add_load(self.rows)
         return replace(table, slice_loads={**table.slice_loads, self.value: table.last_load})
 

@@ -23,12 +23,16 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from studyflow.functions.sql_text import plain_identifier, quoted, text_literal
 from studyflow.session import in_parallel, scratch_path
 from studyflow.sinks.changes import Change, StoredTable
-from studyflow.sinks.sql_text import plain_identifier, quoted, text_literal
 
-_COMMIT_VIEW = "studyflow__commit"
-_COMMIT_LOCK = threading.RLock()
+# No published table's view can have this name, since none starts with an underscore.
+_COMMIT_VIEW = "_studyflow_commit"
+_COMMIT_LOCK = threading.Lock()
+
+# A managed table is named <table>__<kind><random id>, with one of these kinds.
+_VERSION, _WORK = "v", "w"
 
 
 class MissingTable(LookupError):
@@ -51,9 +55,9 @@ class Target:
         if not database:
             raise ValueError("a target database is required")
         self.spark = spark
-        self.database = database
+        self.database = database.lower()
         placed = f" LOCATION {text_literal(location)}" if location else ""
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)}{placed}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)}{placed}")
         if _COMMIT_VIEW in self._catalog_names():
             # The last writer may have died between its commit and the switch of its views.
             self._switch_views(self._read_commit())
@@ -106,7 +110,7 @@ class Target:
         """
         before = self._read_commit().tables
         writes = {
-            name: partial(change.write, self.spark, before.get(name), self._new_name(name, "v"))
+            name: partial(change.write, self.spark, before.get(name), self._new_name(name))
             for name, change in changes.items()
         }
         try:
@@ -130,7 +134,7 @@ class Target:
             if commit.tables.pop(name, None):
                 self._write_commit("ALTER", _Commit(commit.tables, commit.marks, [name]))
             self.spark.sql(f"DROP VIEW IF EXISTS {self.catalog_name(name)}")
-        self._drop_versions([name], keep={}, kinds="vw")
+        self._drop_versions([name], keep={}, kinds=_VERSION + _WORK)
 
     @contextmanager
     def work_table(
@@ -138,16 +142,16 @@ class Target:
     ) -> Iterator[DataFrame]:
         """Store rows that a load reads more than once, for the length of a ``with`` block.
 
-        They stay inside the target, and dropping the table ``owner`` removes any such copy that a
-        killed run has left behind.
+        They stay inside the target. If a killed run leaves such a copy behind, it goes when the
+        table ``owner`` is next loaded or is dropped.
         """
-        table = self._new_name(owner, "w")
+        self._drop_versions([owner], keep={}, kinds=_WORK)
+        table = self._new_name(owner, _WORK)
         columns = rows.schema.toNullable().toDDL()
         divided = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
         self.spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {divided}")
         try:
-            rows.select(*map(quoted, self.spark.table(table).columns)).write.insertInto(table)
-            self.spark.catalog.refreshTable(table)
+            rows.sparkSession.sql(f"INSERT INTO {table} BY NAME SELECT * FROM {{rows}}", rows=rows)
             yield self.spark.table(table)
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {table} PURGE")
@@ -159,7 +163,7 @@ class Target:
     def _qualified(self, identifier: str) -> str:
         return f"{quoted(self.database)}.{quoted(identifier)}"
 
-    def _new_name(self, name: str, kind: str) -> str:
+    def _new_name(self, name: str, kind: str = _VERSION) -> str:
         return self._qualified(f"{plain_identifier(name)}__{kind}{uuid.uuid4().hex[:12]}")
 
     def _catalog_names(self) -> set[str]:
@@ -188,8 +192,9 @@ class Target:
                 self.spark.sql(f"DROP VIEW IF EXISTS {view}")
 
     def _drop_versions(
-        self, names: Collection[str], keep: Mapping[str, StoredTable], kinds: str = "v"
+        self, names: Collection[str], keep: Mapping[str, StoredTable], kinds: str = _VERSION
     ) -> None:
+        """Drop the managed tables made for ``names``, except those that ``keep`` still uses."""
         owners = {plain_identifier(name) for name in names}
         in_use = {version for table in keep.values() for version in (table.storage, table.previous)}
         for listed in self._catalog_names():

@@ -27,7 +27,10 @@ STREAMED_VISITS = "visit_by_record"
 def stream_forms(
     exports: DataFrame, staged: Sequence[Form], target: Target, schedule: Schedule = Schedule()
 ) -> StreamingQuery:
-    """Append each arriving export to its form's table, or to the quarantine."""
+    """Append each arriving export to its form's table, or to the quarantine.
+
+    This takes the place of staging the forms in batch; a target should use only one of the two.
+    """
 
     def load(batch: DataFrame, commit: Commit) -> None:
         fresh = unconsumed(target, tables.EXPORT, batch, "export_id")

@@ -119,6 +119,17 @@ def test_transform_needs_all_staged_tables_and_never_hashes_a_hash(target, feeds
     assert hashed == bag([(number, pseudonym(subject_id)) for number, subject_id in staged])
 
 
+def test_commands_pass_their_options_to_the_jobs(spark, target, sample_folder):
+    def command(name, *options):
+        arguments = [name, target.database, "--feeds", sample_folder, *options]
+        cli.run(spark, cli.parse_arguments(arguments))
+
+    with pytest.raises(RejectedRows):
+        command("stage-lab", "--strict")
+    command("stage", "--only", "identity")
+    assert target.tables() == [tables.LINK, quarantine_of(tables.LINK), tables.RUN_LOG]
+
+
 def test_commands_need_a_target():
     with pytest.raises(SystemExit):
         cli.parse_arguments(["refresh", "--feeds", "somewhere"])

@@ -100,6 +100,20 @@ def test_drop_takes_all_versions_and_leftovers_but_no_similar_name(spark, target
     assert not spark.catalog.tableExists(target.catalog_name("link"))
 
 
+def test_the_case_of_a_targets_name_does_not_matter(spark, target):
+    target.publish({"log": Append(numbers(spark, 1))})
+    Target(spark, target.database.upper()).publish({"log": Append(numbers(spark, 2))})
+    assert seen(target, "log") == bag([(1,), (2,)])
+
+
+def test_the_next_load_clears_the_work_table_of_a_killed_one(spark, target):
+    killed = target.work_table("t", numbers(spark, 1))
+    killed.__enter__()
+    with target.work_table("t", numbers(spark, 2)) as stored:
+        assert bag(stored) == bag([(2,)])
+    assert not files_under(target.location)
+
+
 def test_marks_and_names_may_hold_any_text(spark, target):
     odd = "it's a \\ ${url} `é`"
     target.publish({odd: Replace(numbers(spark, 1))}, {odd: odd})
@@ -123,10 +137,11 @@ def test_replacing_a_slice_leaves_the_other_files(spark, target):
     schema = "v int, part string"
     target.publish({"t": Replace(frame(spark, schema, [(1, "7"), (2, "07"), (3, "x")]), "part")})
     files = files_under(target.location)
-    target.publish({"t": ReplaceSlice(frame(spark, schema, [(4, "7")]), "part", "7")})
+    for value in (5, 4):
+        target.publish({"t": ReplaceSlice(frame(spark, schema, [(value, "7")]), "part", "7")})
     target.publish({"t": ReplaceSlice(frame(spark, schema, []), "part", "x")})
     assert seen(target, "t") == bag([(4, "7"), (2, "07")])
-    assert {file for file in files if "part=07" in str(file)} <= files_under(target.location)
+    assert files - files_under(target.location) == {f for f in files if "part=7" in str(f)}
 
 
 def test_ordered_export_keeps_order_and_text_and_replaces_the_last(spark, target, settings):
