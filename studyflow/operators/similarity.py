@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studyflow.operators.rows import compute_once
+
 MAX_EDITS = 2
 
 # Texts up to this long are signed by deletions, which number about half their length squared.
@@ -22,58 +24,56 @@ def near_texts(rows: DataFrame, block: str, text: str) -> DataFrame:
     An edit inserts, deletes or replaces one code point. Each pair comes once, as ``text_a``, the
     greater ``text_b`` and their distance in ``edits``.
     """
-    value = F.col(text)
-    none = F.array().cast("array<bigint>")
-    signatures = F.concat(
-        F.when(F.length(value) <= _SHORT, _deletions(value)).otherwise(none),
-        F.when(F.length(value) > _SHORT - MAX_EDITS, _thirds(value)).otherwise(none),
+    texts = rows.select(block, F.col(text).alias("_text")).distinct()
+    # Filters on a length computed this way stay above the shuffle, which both branches then share.
+    texts, length = compute_once(texts, "_length", F.length("_text")), F.col("_length")
+    pieces = _deletions(texts.where(length <= _SHORT)).union(
+        _thirds(texts.where(length > _SHORT - MAX_EDITS))
     )
-    texts = rows.select(block, text).distinct()
-    signed = texts.withColumn("_signature", F.explode(F.array_distinct(signatures)))
+    signed = pieces.select(F.xxhash64(block, "_piece").alias("_signature"), block, "_text")
     # Both sides are shuffled alike, so Spark computes the signatures once and reuses the exchange.
-    left, right = (signed.withColumnRenamed(text, side) for side in ("text_a", "text_b"))
-    met = left.join(right.hint("merge"), [block, "_signature"])
+    left, right = (signed.withColumnRenamed("_text", side) for side in ("text_a", "text_b"))
+    met = left.join(right.hint("merge"), ["_signature", block])
     candidates = met.where(F.col("text_a") < F.col("text_b")).drop("_signature").distinct()
     edits = F.levenshtein("text_a", "text_b", MAX_EDITS)
     return candidates.withColumn("edits", edits).where(F.col("edits") >= 0)
 
 
-def _deletions(text: Column) -> Column:
-    """Hash the text less any two, one or none of its code points.
+def _deletions(texts: DataFrame) -> DataFrame:
+    """Give each text a row per ``_piece`` that remains without any two, one or no code points.
 
-    Two edits can always be undone by at most two deletions on each side. Place 0 and the place
-    after the end delete nothing.
+    Two edits can always be undone by at most two deletions on each side. The place after the end
+    deletes nothing, and of a run of equal code points only the first ones are tried.
     """
+    text, first, second = F.col("_text"), F.col("_first"), F.col("_second")
     end = F.length(text) + 1
 
-    def without(first: Column, second: Column) -> Column:
-        head = text.substr(F.lit(1), first - 1)
-        middle = text.substr(first + 1, second - first - 1)
-        return F.xxhash64(F.concat(head, middle, text.substr(second + 1, end)))
-
-    def starting_at(first: Column) -> Column:
-        return F.transform(F.sequence(first + 1, end), lambda second: without(first, second))
-
-    return F.flatten(F.transform(F.sequence(F.lit(0), end - 1), starting_at))
+    def starts_run(place: Column) -> Column:
+        return (place == 1) | (F.substring(text, place, 1) != F.substring(text, place - 1, 1))
+
+    head = F.substring(text, 1, first - 1)
+    middle = F.substring(text, first + 1, second - first - 1)
+    piece = F.concat(head, middle, F.substring(text, second + 1, end))
+    return (
+        texts.withColumn("_first", F.explode(F.sequence(F.lit(1), end)))
+        .where(starts_run(first))
+        .withColumn("_second", F.explode(F.sequence(F.least(first + 1, end), end)))
+        .where((second == first + 1) | starts_run(second))
+        .select(*texts.columns, piece.alias("_piece"))
+    )
 
 
-def _thirds(text: Column) -> Column:
-    """Hash the stretches where the thirds of a near text, no longer than this one, could lie.
+def _thirds(texts: DataFrame) -> DataFrame:
+    """Give each text a row per ``_piece`` that could be a third of a near text no longer than it.
 
     Two edits leave one of three thirds intact and move it by at most two places.
     """
-    length = F.length(text)
-    shifts = F.sequence(F.lit(-MAX_EDITS), F.lit(MAX_EDITS))
-
-    def stretches(near_length: Column) -> Column:
-        width = (near_length / 3).cast("int")
-
-        def shifted(third: int) -> Column:
-            start = width * third + 1
-            return F.transform(
-                shifts, lambda by: F.xxhash64(F.lit(third), text.substr(start + by, width))
-            )
-
-        return F.concat(*map(shifted, range(3)))
-
-    return F.flatten(F.transform(F.sequence(length - MAX_EDITS, length), stretches))
+    text, width = F.col("_text"), F.col("_width")
+    widths = F.sequence(*(((F.length(text) - fewer) / 3).cast("int") for fewer in (MAX_EDITS, 0)))
+    stretches = [
+        F.substring(text, width * third + shift + 1, width)
+        for third in range(3)
+        for shift in range(-MAX_EDITS if third else 0, MAX_EDITS + 1)
+    ]
+    pieces = F.explode(F.array_distinct(F.array(*stretches))).alias("_piece")
+    return texts.withColumn("_width", F.explode(widths)).select(*texts.columns, pieces)

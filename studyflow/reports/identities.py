@@ -63,7 +63,7 @@ def identity_clusters(link: DataFrame) -> DataFrame:
 def duplicate_candidates(entries: DataFrame) -> DataFrame:
     """Pair the subjects that have entries with one birth date and names at most two edits apart.
 
-    Names are compared in lower case, once per spelling, and are never written to storage.
+    Names are compared in lower case, once per spelling, and are written to no table.
     """
     has_names = (F.col("first_name") != "") & (F.col("last_name") != "")
     named = entries.where(has_names & parse_date(F.col("dob")).isNotNull())

@@ -6,12 +6,14 @@ from collections import Counter
 from urllib.error import HTTPError
 from urllib.parse import parse_qsl
 
+from studyflow.jobs import tables
+from studyflow.jobs.staging import stage_all
 from studyflow.plans import dictionary
 from studyflow.sources import http
 from studyflow.sources.csv_files import read_export_files
 from studyflow.sources.form_service import FormService, fetch_exports
 from studyflow.sources.portal import RESPONSES, fetch_portal
-from tests.helpers import bag, fields, files_under, frame
+from tests.helpers import bag, fields, files_under, frame, subject
 
 # The tokens and addresses are made up for the tests.
 TOKEN = "made-up-token"
@@ -121,3 +123,30 @@ def test_the_dictionary_is_built_from_project_metadata(spark):
     )
     (form,) = dictionary.all_forms(found)
     assert form.columns[2:-1] == ("meds___1", "meds___2", "fasting", "bmi")
+
+
+def test_what_was_fetched_can_be_staged(spark, target, tmp_path):
+    described = [
+        {"field_name": name, "form_name": "diary", "field_type": "text"}
+        for name in ("study_id", "note")
+    ]
+    answers = {
+        "protocols/1/data_sources/": '[{"id": 7}]',
+        "protocoldatasources/7/subjects/": json.dumps({"subjects": [subject(5, "R1")]}),
+        "metadata": json.dumps(described),
+        "record": "study_id,redcap_event_name,note,diary_complete\nR1,Day,fine,Complete\n",
+    }
+
+    def opener(request, timeout):
+        posted = dict(parse_qsl((request.data or b"").decode()))
+        asked = posted.get("content", request.full_url.removeprefix(URL))
+        return io.BytesIO(answers[asked].encode())
+
+    protocols, tokens = frame(spark, "protocol_id bigint", [(1,)]), {"p": TOKEN}
+    fetch_portal(target, protocols, http.portal_client(URL, opener), TOKEN, connections=1)
+    fetched = {"form_dictionary": http.fetch_dictionary(spark, URL, tokens, opener)}
+    fetch_exports(fetched["form_dictionary"], http.form_client(URL, opener), tokens, str(tmp_path))
+    fetched["form_exports"] = read_export_files(spark, str(tmp_path))
+    stage_all(target, fetched | {RESPONSES: target.read(RESPONSES)})
+    assert bag(target.read(tables.LINK), "ehb_id", "external_id") == bag([(5, "R1")])
+    assert bag(target.read("diary"), "study_id", "note") == bag([("R1", "fine")])

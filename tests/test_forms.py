@@ -103,6 +103,7 @@ def test_a_form_cannot_take_the_place_of_a_warehouse_table(spark, target, feed):
 
 def test_raw_exports_are_read_by_header_name(spark, feed):
     body = "mood,study_id,box___2,box___1,mood,diary_complete\n1,R1,1,0,9,2\n 1,,0,1,,\n,R3,1 ,,,"
+    # The second export is broken on purpose, made up for the test.
     given = [export(1, None, body, mode="raw"), export(2, None, 'mood\n"1', mode="raw")]
     exports = frame(spark, "form_exports", given)
     split = raw_exports.split_forms(exports, feed[1]).where("record_no = 1")

@@ -127,6 +127,7 @@ def test_near_texts_miss_no_pair_at_any_length(spark):
         variants = [word, word[2:], word[:-2], "cc" + word, word + "cc", word[1:] + "c"]
         variants += [slip(slip(word)) for _ in range(12)] + [slip(word) for _ in range(8)]
         given |= {(block, variant) for variant in variants}
+    given |= {(99, "".join(word)) for n in range(7) for word in itertools.product("ab", repeat=n)}
     expected = [
         (block, a, b, edits)
         for (block, a), (other, b) in itertools.combinations(sorted(given), 2)

@@ -15,6 +15,9 @@ from tests.helpers import bag, envelope, export, frame, subject
 
 VISIT_FORM = Form("p", "visits", ("study_id", "redcap_event_name", "height", "form_status"))
 
+# A body that is neither JSON nor CSV, made up for the tests.
+CUT_OFF = '{"cou'
+
 
 class DiesAfterCommit(Target):
     """Stops its stream at the worst moment: a batch is stored, but Spark has not noted that."""
@@ -55,7 +58,7 @@ def test_only_a_newer_response_replaces_a_sources_links(target):
     later = [
         envelope(5, 1, [subject(1, "late")], hour=4),
         envelope(6, 1, None, hour=6, status=500),
-        envelope(7, 2, "cut off, made up for the test", hour=5),
+        envelope(7, 2, CUT_OFF, hour=5),
         envelope(8, 3, [], hour=6),
         envelope(9, 4, [subject(4, "new")], hour=6),
     ]
@@ -69,7 +72,7 @@ def test_each_export_is_appended_once_despite_repeats_and_a_crash(target):
     staged = [VISIT_FORM, Form("p", "old_visits", VISIT_FORM.columns)]
     inbox = Inbox(target, partial(forms.stream_forms, staged=staged), "form_exports")
     first, second = (export(n, "visits", f"a,b\nR{n},Day") for n in (1, 2))
-    inbox.deliver([first, export(3, "visits", 'made up and "unclosed')], with_crash=True)
+    inbox.deliver([first, export(3, "visits", CUT_OFF)], with_crash=True)
     inbox.deliver([first, second, second, export(4, "old_visits", "a\nR4")])
     assert bag(target.read("visits"), "study_id") == bag([("R1",), ("R2",)])
     assert bag(target.read(quarantine_of(tables.EXPORT)), "export_id") == bag([(3,)])
@@ -108,6 +111,20 @@ def test_a_name_is_remembered_across_batches_and_crashes(target):
     assert bag(target.read(lab.NAME_ALERTS)) == bag([("A", 2, 1, 5)])
 
 
+def test_a_stream_with_an_interval_keeps_running(spark, target):
+    folder, schedule = scratch_path(spark, "aliquots"), Schedule("1 second", state_partitions=1)
+    stream = lab.stream_name_alerts(read_arrivals(spark, "aliquot", folder), target, schedule)
+    try:
+        for number in (1, 2):
+            frame(spark, "aliquot", [aliquot(number)]).write.mode("append").parquet(folder)
+            stream.processAllAvailable()
+        assert stream.isActive
+    finally:
+        stream.stop()
+    assert bag(target.read(lab.NAME_ALERTS)) == bag([("A", 2, 1, 2)])
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_stock_pairs_rows_whichever_comes_first(target):
     inbox = Inbox(target, lab.stream_stock, "aliquot", "aliquot_user")
     inbox.deliver([aliquot(1), aliquot(3), aliquot(4)], [(2, ""), (4,)])
