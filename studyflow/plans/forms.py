@@ -103,7 +103,8 @@ def screen_exports(parts: DataFrame) -> DataFrame:
     )
     found = exploded.where(F.col("reason").isNotNull() | F.col("pos").isNotNull())
     record_no = (before + F.col("pos") + 1).alias("record_no")
-    return found.select(*kept, "reason", record_no, F.col("col").alias("cells"))
+    numbered = found.select(*kept, "reason", record_no, F.col("col").alias("cells"))
+    return numbered.drop("records_before")
 
 
 def with_tidy_cells(screened: DataFrame) -> DataFrame:
