@@ -12,10 +12,10 @@ from studyflow.operators.ordered import stratified_sample
 from studyflow.plans.lab_rules import is_flagged
 from studyflow.sources.feeds import Feeds
 
-# 2 ** 14 registers give a distinct count a standard error of 0.8%, in at most 8 KB.
+# 2 ** 14 registers give a distinct count a standard error of 0.8%, in at most 16 KB.
 _SKETCH_BITS = 14
 
-# An estimated quantile is off by at most this fraction's inverse of the group's rows.
+# An estimated quantile misses its rank by at most one in this many of the group's rows.
 _QUANTILE_ACCURACY = 1000
 
 

@@ -27,8 +27,9 @@ CSV_OPTIONS = {
 def export_ordered(target: Target, name: str, rows: DataFrame, order: Sequence[Column]) -> str:
     """Write ``rows`` to the target's folder ``name``, and return that folder's location.
 
-    Each task sorts and writes one range of the order. The folder belongs to a CSV table in the
-    catalog, and an earlier export is dropped only after the new one has been written in full.
+    Each task sorts and writes one range of the order; Spark's file names keep up to 100,000 of them
+    in order. The folder belongs to a CSV table in the catalog, and an earlier export is dropped
+    only after the new one has been written in full.
     """
     spark = target.spark
     export, unfinished = target.catalog_name(name), target.catalog_name(f"{name}__unfinished")

@@ -19,7 +19,7 @@ from studyflow.sources.feeds import SCHEMAS
 Commit = Callable[[Mapping[str, Change]], None]
 """Publishes one batch's changes together with the batch's number."""
 
-# State that is never forgotten has to live on disk, and is saved change by change.
+# Unless the session says otherwise, state lives on disk, since it is never forgotten.
 _DISK_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -75,10 +75,11 @@ def start(
 
     writer = stream.writeStream.foreachBatch(take).outputMode(output_mode)
     when = {"processingTime": schedule.interval} if schedule.interval else {"availableNow": True}
-    settings = dict(_DISK_STATE)
+    spark = stream.sparkSession
+    settings = {key: spark.conf.get(key, default) for key, default in _DISK_STATE.items()}
     if schedule.state_partitions:
         settings["spark.sql.shuffle.partitions"] = str(schedule.state_partitions)
-    with _settings(stream.sparkSession, settings):
+    with _settings(spark, settings):
         return writer.trigger(**when).start(checkpointLocation=f"{target.location}/_streams/{name}")
 
 
