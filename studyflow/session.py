@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import TypeVar
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -32,8 +35,13 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM only interprets longer generated methods, which wide tables can produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Results that are needed again are stored, so a finished action's shuffle files can go.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+# The folder behind each result of ``materialize``. Nothing else can be released.
+_STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def build_session(app_name: str = "studyflow") -> SparkSession:
     """Return a session whose catalog outlives it, so that later runs find earlier tables."""
@@ -46,6 +54,7 @@ def apply_defaults(spark: SparkSession) -> SparkSession:
     for key, value in RUNTIME_DEFAULTS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
+    _offer_package(spark)
     return spark
 
 
@@ -68,7 +77,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into shared scratch space, and return a scan of the result.
 
     The copy survives lost executors. Unlike a checkpoint it also has a true size, so later joins
@@ -76,8 +85,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    rows.write.mode("append").parquet(path, compression=compression)
+    stored = spark.read.schema(rows.schema).parquet(path)
+    _STORED[stored] = path
+    return stored
+
+
+def release(*copies: DataFrame) -> None:
+    """Delete results of ``materialize`` that nothing will read again; ignore other frames."""
+    for copy in copies:
+        if folder := _STORED.pop(copy, None):
+            context = copy.sparkSession.sparkContext
+            path = context._jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def in_parallel(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
@@ -90,3 +110,10 @@ def in_parallel(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) ->
             for name, action in actions.items()
         }
     return {name: future.result() for name, future in futures.items()}
+
+
+def _offer_package(spark: SparkSession) -> None:
+    """Let Python workers on this machine import the package even when it is not installed."""
+    environment = spark.sparkContext.environment
+    folders = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+    environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, folders)))
