@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from studyflow.llm import packing
 from studyflow.llm.embedding_dedup import embedding_groups
+from studyflow.llm.html_extraction import extract_main_text
 from studyflow.llm.line_dedup import dedup_lines
 from studyflow.llm.mixing import allot_words
+from studyflow.llm.quality import fit_quality, score_quality
 from studyflow.llm.search import integer_terms, top_k_search
 from studyflow.llm.simhash import simhash_groups
 from studyflow.llm.substring_dedup import remove_repeated_spans
 from studyflow.llm.tokens import tokenize
+from studyflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
+from studyflow.llm.training import is_held_out
 from studyflow.llm.words import SPACE
 from studyflow.session import apply_defaults
 
+TOXIC_FROM = 0.5
+GOOD_FROM = 0.3
 MIX = {"weights": (3, 1, 2), "total_share": 1.5, "max_epochs": 2}
 MIN_REPEAT_WORDS = 35
 MIN_COSINE = 0.98
@@ -28,11 +35,41 @@ SEQUENCE_LENGTH = 2048
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 1
 
+# The queries that plain DuckDB SQL can state, with no regard for scale, to test them against.
+_SQL = Path(__file__).parent / "sql"
+NEAREST_VECTORS_SQL = (_SQL / "nearest_vectors.sql").read_text("utf-8")
+NEAR_DUPLICATE_VECTORS_SQL = (_SQL / "near_duplicate_vectors.sql").read_text("utf-8")
+REPEATED_PASSAGES_SQL = (_SQL / "repeated_passages.sql").read_text("utf-8")
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return apply_defaults(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
+def toxicity_model(spark: SparkSession, folder: str) -> ToxicityModel:
+    """Train on the folder's labelled documents, except the fifth that is held out."""
+    return fit_toxicity(read_table(spark, folder, "documents"), _training_labels(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for toxicity."""
+    docs = read_table(spark, folder, "documents")
+    return _predictions(score_toxicity(docs, toxicity_model(spark, folder)), TOXIC_FROM)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document for quality, trusting the good labels and using no others."""
+    docs = read_table(spark, folder, "documents")
+    model = fit_quality(docs, trusted=_training_labels(spark, folder).where("quality = 1"))
+    return _predictions(score_quality(docs, model), GOOD_FROM)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the article of every web page."""
+    extracted = extract_main_text(read_table(spark, folder, "pages"))
+    return extracted.select("page_id", "url", "text", "n_chars")
+
+
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Report how many words the training mix takes from each document."""
     allotted = allot_words(read_table(spark, folder, "documents"), **MIX)
@@ -85,6 +122,15 @@ def unique_lines(spark: SparkSession, folder: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "n_lines_kept", "n_lines_removed")
 
 
+def _training_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "labels").where(~is_held_out())
+
+
+def _predictions(scored: DataFrame, threshold: float) -> DataFrame:
+    predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted)
+
+
 def _single_spaced(text: Column) -> Column:
     """Join the words by single spaces. The pattern skips the many gaps that already are one."""
     return F.trim(F.regexp_replace(text, rf"{SPACE}{{2,}}|[\x09-\x0D]", " "))

@@ -37,7 +37,7 @@ class RepeatAutomaton:
     @classmethod
     def build(cls, passages: Words, copies: np.ndarray) -> RepeatAutomaton:
         """Index the passages, each of which occurs ``copies`` times, and keep what is repeated."""
-        encoded = passages.values.dictionary_encode()
+        encoded = passages.encoded
         # A separator of its own after each passage keeps sequences that cross it unique.
         separators = len(encoded.dictionary) + np.arange(len(copies))
         symbols = np.insert(encoded.indices.to_numpy(), passages.offsets[1:], separators)

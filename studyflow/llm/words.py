@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -45,13 +46,16 @@ class Words:
         """The number of the text that each word belongs to."""
         return np.repeat(np.arange(len(self.offsets) - 1), self.counts)
 
+    @cached_property
+    def encoded(self) -> pa.DictionaryArray:
+        return self.values.dictionary_encode()
+
     def hashes(self, normalise: Callable[[pa.Array], pa.Array] | None = None) -> np.ndarray:
         """Hash each word to 64 bits; each distinct word is normalised and hashed only once."""
-        encoded = self.values.dictionary_encode()
-        distinct = normalise(encoded.dictionary) if normalise else encoded.dictionary
+        distinct = normalise(self.encoded.dictionary) if normalise else self.encoded.dictionary
         raw = distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
         hashes = np.fromiter(map(xxh3_64_intdigest, raw), np.uint64, len(raw))
-        return hashes[encoded.indices.to_numpy()]
+        return hashes[self.encoded.indices.to_numpy()]
 
     def phrases(self, starts: np.ndarray, ends: np.ndarray) -> Iterator[bytes]:
         """Yield the words from each start up to its end, joined by single spaces, in UTF-8."""
