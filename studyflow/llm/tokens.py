@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -18,9 +20,10 @@ from studyflow.session import materialize
 ID_BYTES = 4
 
 _SLICE_BYTES = 4 << 20
-_MAX_REMEMBERED_CHUNKS = 600_000
-_MAX_REMEMBERED_BYTES = 16 << 20
-_CHUNKS_PER_CALL = 4096
+_CHUNKS_PER_CALL = 512
+# What a worker spends on remembering chunks, and what one takes besides its text and ids.
+_MEMORY_BYTES = 200 << 20
+_ENTRY_BYTES = 120
 # In UTF-8, every white-space character beyond ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
@@ -36,7 +39,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(Tokenizer.from_str(definition.value))
+        encoder = _worker_encoder(definition.value)
         for batch in batches:
             for part in slices(batch["text"], _SLICE_BYTES):
                 ids, offsets = encoder.encode(batch["text"][part])
@@ -66,8 +69,12 @@ class Encoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._opens_chunk = _chunk_openers(tokenizer)
-        self._chunks = pa.array([], pa.string())
-        self._ids = pa.array([], pa.list_(pa.uint32()))
+        self._ids: dict[bytes, bytes] = {}
+        self._bytes_held = 0
+        # A byte-level token is spelled with one character for each byte that it stands for.
+        sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
+        sizes |= {n: len(t.content.encode()) for n, t in tokenizer.get_added_tokens_decoder().items()}
+        self._token_bytes = np.bincount([*sizes], [*sizes.values()]).astype(np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Return the ids of all texts in a row, and the texts' boundaries among them."""
@@ -77,27 +84,42 @@ class Encoder:
         is_cut[spaces] = self._opens_chunk[data[spaces + 1]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
-
-        known = len(self._chunks)
-        chunks = pa.concat_arrays([self._chunks, cut_bytes(data, cuts, pa.string())])
-        encoded = chunks.dictionary_encode()
-        self._chunks = encoded.dictionary
-        self._ids = pa.concat_arrays([self._ids, *self._look_up(self._chunks[known:])])
-        ids = self._ids.take(encoded.indices[known:])
-        while len(self._chunks) > _MAX_REMEMBERED_CHUNKS or self._chunks.nbytes > _MAX_REMEMBERED_BYTES:
-            # Chunks are in order of first sight, so the frequent ones stay.
-            half = len(self._chunks) // 2
-            self._chunks, self._ids = self._chunks[:half], self._ids[:half]
-        bounds = ids.offsets.to_numpy()[cuts.searchsorted(offsets)]
-        return ids.values.to_numpy(), bounds.astype(np.int64)
-
-    def _look_up(self, chunks: pa.Array) -> Iterator[pa.Array]:
-        for start in range(0, len(chunks), _CHUNKS_PER_CALL):
-            texts = chunks[start : start + _CHUNKS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(texts))
-            offsets = offsets_of(counts).astype(np.int32)
-            yield pa.ListArray.from_arrays(offsets, pa.array(encoding.ids, pa.uint32()))
+        encoded = cut_bytes(data, cuts, pa.binary()).dictionary_encode()
+        chunks = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids, ends = text_bytes(self._look_up(chunks).take(encoded.indices))
+        return ids.view("<u4"), ends[cuts.searchsorted(offsets)] // ID_BYTES
+
+    def _look_up(self, chunks: list[bytes]) -> pa.Array:
+        """Return each chunk's ids, then forget the newest, mostly rare, chunks if memory is full."""
+        for chunk, ids in self._encode_new([chunk for chunk in chunks if chunk not in self._ids]):
+            self._ids[chunk] = ids
+            self._bytes_held += len(chunk) + len(ids) + _ENTRY_BYTES
+        found = pa.array([*map(self._ids.__getitem__, chunks)], pa.binary())
+        while self._bytes_held > _MEMORY_BYTES:
+            self._bytes_held -= sum(map(len, self._ids.popitem())) + _ENTRY_BYTES
+        return found
+
+    def _encode_new(self, chunks: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+        """Chunks that start at a cut may follow any other, so many of them share one call."""
+        starts = {b" " + bytes([opener]) for opener in np.flatnonzero(self._opens_chunk)}
+        yield from ((c, self._ids_of(c).tobytes()) for c in chunks if c[:2] not in starts)
+        joinable = [chunk for chunk in chunks if chunk[:2] in starts]
+        for first in range(0, len(joinable), _CHUNKS_PER_CALL):
+            some = joinable[first : first + _CHUNKS_PER_CALL]
+            ids = self._ids_of(b"".join(some))
+            ends = offsets_of(self._token_bytes[ids]).searchsorted(offsets_of([*map(len, some)]))
+            raw = ids.tobytes()
+            yield from zip(some, [raw[a:b] for a, b in pairwise((ends * ID_BYTES).tolist())])
+
+    def _ids_of(self, text: bytes) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)
+        return np.array(encoding.ids, "<u4")
+
+
+@lru_cache(maxsize=1)
+def _worker_encoder(definition: str) -> Encoder:
+    """Let the tasks that a worker runs one after another share what it remembers."""
+    return Encoder(Tokenizer.from_str(definition))
 
 
 def _chunk_openers(tokenizer: Tokenizer) -> np.ndarray:

@@ -44,7 +44,7 @@ def sequence_sizes(pieces, max_length):
 
 @pytest.mark.parametrize("name", [queries.TOKENIZER, "word_bpe_49k.json"])
 def test_remembered_chunks_give_the_tokenizers_own_ids(name, monkeypatch):
-    monkeypatch.setattr("studyflow.llm.tokens._MAX_REMEMBERED_CHUNKS", 50)
+    monkeypatch.setattr("studyflow.llm.tokens._MEMORY_BYTES", 8000)
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoder = Encoder(tokenizer)
 
