@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 from typing import TypeVar
 from weakref import WeakKeyDictionary
@@ -77,6 +78,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+@contextmanager
+def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
+    """Create a :func:`scratch_path` that lasts only for a ``with`` block."""
+    folder = scratch_path(spark, label)
+    try:
+        yield folder
+    finally:
+        _delete_scratch(spark, folder)
+
+
 def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, into shared scratch space, and return a scan of the result.
 
@@ -91,13 +102,21 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     return stored
 
 
+@contextmanager
+def stored_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """:func:`materialize` the rows for the length of a ``with`` block."""
+    copy = materialize(rows)
+    try:
+        yield copy
+    finally:
+        release(copy)
+
+
 def release(*copies: DataFrame) -> None:
     """Delete results of ``materialize`` that nothing will read again; ignore other frames."""
     for copy in copies:
         if folder := _STORED.pop(copy, None):
-            context = copy.sparkSession.sparkContext
-            path = context._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+            _delete_scratch(copy.sparkSession, folder)
 
 
 def in_parallel(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
@@ -112,6 +131,11 @@ def in_parallel(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) ->
     return {name: future.result() for name, future in futures.items()}
 
 
+def _delete_scratch(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _offer_package(spark: SparkSession) -> None:
     """Let Python workers on this machine import the package even when it is not installed."""
     environment = spark.sparkContext.environment
