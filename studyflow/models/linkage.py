@@ -5,6 +5,9 @@ agree in each trait with one probability if they are the same person and with an
 fitted to the agreement patterns of *all* pairs of subjects, yet no pair is ever formed. The pairs
 that agree in at least some set of traits are counted from the sizes of groups, and the exact
 patterns follow by inclusion and exclusion. A pattern is a bit mask over :data:`TRAITS`.
+
+Every value counts. Two subjects agree in some traits if any entry of one shares a value in each of
+them with any entry of the other.
 """
 
 from __future__ import annotations
@@ -16,47 +19,48 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from studyflow.functions.expressions import let
 from studyflow.functions.json_bodies import json_integer, json_text
 from studyflow.functions.parsing import parse_date
 from studyflow.functions.text import empty_to_null, loose_key
 from studyflow.operators.graph import clusters_by_shared_keys
 from studyflow.operators.joins import join_null_safe
+from studyflow.operators.rows import compute_once
 from studyflow.session import materialize
 
-TRAITS = ("first_name", "last_name", "dob", "chart_number", "record_id")
+TRAITS = ("first_name", "last_name", "near_name", "dob", "chart_number", "record_id")
 _PATTERNS = range(1 << len(TRAITS))
 _AGREES = np.array([[pattern >> bit & 1 for bit in range(len(TRAITS))] for pattern in _PATTERNS])
 
+# The three traits of the name depend on each other, so they make one field with eight levels. Each
+# field has a table that marks its level in each pattern.
+_FIELDS = [np.eye(8)[_AGREES[:, :3] @ [1, 2, 4]], *(np.eye(2)[trait] for trait in _AGREES.T[3:])]
+
 _EM_STEPS = 200
-# Where the fit starts: one person's registrations agree in a trait this often.
-_PRIOR_AGREEMENT = 0.8
+# Pairs added to each level of a field, so that none is impossible.
+_SMOOTHING = 0.2
 
 
 @dataclass(frozen=True)
 class LinkageModel:
-    """The share of pairs that are one person, and per trait the odds that a pair agrees in it."""
+    """The share of pairs that are one person, and each pattern's likelihood if so and if not."""
 
     match_share: float
-    agree_if_same: np.ndarray
-    agree_if_different: np.ndarray
+    if_same: np.ndarray
+    if_different: np.ndarray
 
     def match_probabilities(self) -> np.ndarray:
         """Return, per pattern, the probability that a pair with it is one person."""
-        same = self.match_share * _likelihoods(self.agree_if_same)
-        different = (1 - self.match_share) * _likelihoods(self.agree_if_different)
-        return same / (same + different)
+        same = self.match_share * self.if_same
+        return same / (same + (1 - self.match_share) * self.if_different)
 
     @classmethod
     def fit(cls, pairs: np.ndarray) -> LinkageModel:
         """Fit the numbers of pairs per pattern by expectation-maximization, lightly smoothed."""
         matches = pairs * (_AGREES.sum(axis=1) > len(TRAITS) / 2)
         for _ in range(_EM_STEPS):
-            others = pairs - matches
-            model = cls(
-                (matches.sum() + 0.5) / (pairs.sum() + 2),
-                (matches @ _AGREES + _PRIOR_AGREEMENT) / (matches.sum() + 1),
-                (others @ _AGREES + 1 - _PRIOR_AGREEMENT) / (others.sum() + 1),
-            )
+            share = (matches.sum() + 0.5) / (pairs.sum() + 2)
+            model = cls(share, _likelihoods(matches), _likelihoods(pairs - matches))
             matches = pairs * model.match_probabilities()
         return model
 
@@ -86,44 +90,48 @@ def resolve_persons(entries: DataFrame, threshold: float = 0.9) -> DataFrame:
 
 
 def trait_profiles(entries: DataFrame) -> DataFrame:
-    """Give each subject one token per trait; two subjects agree where their tokens are equal.
+    """Give each distinct entry of a subject its ``tokens``: per trait, one for each shared value.
 
-    A token is the smallest subject id with the same value, so no name is kept. A subject with
-    several values takes the most widely shared, and one that shares none has null.
+    A token is a digest of the set of subjects that hold the value. So no name is kept, and values
+    with the same holders, such as all the records of two registrations, count as one.
     """
-    record_ids = F.transform(
-        "external_records",
-        lambda record: F.concat(
-            json_integer(record["external_system_id"]).cast("string"),
-            F.lit(":"),
-            empty_to_null(loose_key(json_text(record["record_id"]))),
-        ),
+    name = F.concat(_letters(F.col("first_name")), F.lit(" "), _letters(F.col("last_name")))
+    by_trait = F.array(
+        F.array(_letters(F.col("first_name"))),
+        F.array(_letters(F.col("last_name"))),
+        let(name, _with_one_slip),
+        F.array(parse_date(F.col("dob")).cast("string")),
+        F.array(_scoped(F.col("organization_id"), F.col("organization_subject_id"))),
+        F.transform("external_records", lambda r: _scoped(r["external_system_id"], r["record_id"])),
     )
-    single_values = [
-        _letters(F.col("first_name")),
-        _letters(F.col("last_name")),
-        parse_date(F.col("dob")).cast("string"),
-        loose_key(F.col("organization_subject_id")),
-    ]
-    by_trait = F.array(*(F.array(empty_to_null(value)) for value in single_values), record_ids)
+    entry = ["subject_id", "entry"]
     values = (
-        entries.select("subject_id", F.posexplode(by_trait).alias("trait", "values"))
-        .select("subject_id", "trait", F.explode("values").alias("value"))
+        compute_once(entries, "by_trait", by_trait)
+        .withColumn("entry", F.xxhash64(F.to_json("by_trait")))
+        .select(*entry, F.posexplode("by_trait").alias("trait", "values"))
+        .select(*entry, "trait", F.explode("values").alias("value"))
         .distinct()
     )
+    holder_sum = F.sum(F.xxhash64("subject_id").cast("decimal(19)"))
     shared = (
-        values.groupBy("trait", "value")
-        .agg(F.count("value").alias("holders"), F.min("subject_id").alias("token"))
+        values.drop("entry")
+        .distinct()
+        .groupBy("trait", "value")
+        .agg(F.count("value").alias("holders"), F.xxhash64(holder_sum).alias("token"))
         .where(F.col("holders") > 1)
     )
-    choice = F.when(F.col("token").isNotNull(), F.struct("holders", "token"))
-    tokens = [F.max(F.when(F.col("trait") == bit, choice))["token"] for bit in range(len(TRAITS))]
+    own = (F.when(F.col("trait") == bit, F.col("token")) for bit in range(len(TRAITS)))
+    tokens = F.array(*(F.sort_array(F.collect_set(token)) for token in own)).alias("tokens")
     tokenized = join_null_safe(values, shared, ["trait", "value"], "left")
-    return tokenized.groupBy("subject_id").agg(F.array(*tokens).alias("tokens"))
+    return tokenized.groupBy(*entry).agg(tokens).drop("entry").distinct()
 
 
 def pattern_counts(profiles: DataFrame) -> np.ndarray:
-    """Count, per pattern, the pairs of subjects that agree in exactly those traits."""
+    """Count, per pattern, the pairs of subjects that agree in exactly those traits.
+
+    A pair that shares several tokens of one trait counts more than once. That is rare, and only
+    shifts the fit: which pairs are linked is worked out from the tokens themselves.
+    """
     size = F.col("count").cast("decimal(19)")
     groups = _agreement_keys(profiles, _PATTERNS).groupBy("pattern", "key").count()
     doubled = dict(groups.groupBy("pattern").agg(F.sum(size * (size - 1))).collect())
@@ -131,26 +139,42 @@ def pattern_counts(profiles: DataFrame) -> np.ndarray:
         sum((-1) ** (p ^ pattern).bit_count() * int(doubled.get(p, 0)) for p in _supersets(pattern))
         for pattern in _PATTERNS
     ]
-    return np.array(exact, dtype=float) / 2
+    return np.array(exact, dtype=float).clip(0) / 2
 
 
 def _agreement_keys(profiles: DataFrame, patterns: Iterable[int]) -> DataFrame:
-    """Give each subject and ``pattern`` a ``key`` that those agreeing in its traits share."""
-    key = F.filter("tokens", lambda _, bit: F.bit_get("pattern", bit) == 1)
-    return (
-        profiles.withColumn("pattern", F.explode(F.lit([*patterns]).cast("array<int>")))
-        .select("subject_id", "pattern", key.alias("key"))
-        .where(F.forall("key", F.isnotnull))
-    )
+    """Give each subject and ``pattern`` the ``key`` values of which those who agree share one."""
+    keys = profiles.withColumn("pattern", F.explode(F.lit([*patterns]).cast("array<int>")))
+    for bit, trait in enumerate(TRAITS):
+        tokens = F.when(F.bit_get("pattern", F.lit(bit)) == 1, F.col("tokens")[bit])
+        keys = keys.withColumn(trait, F.explode(tokens.otherwise(F.array(F.lit(0)))))
+    return keys.select("subject_id", "pattern", F.array(*TRAITS).alias("key")).distinct()
 
 
 def _supersets(pattern: int) -> list[int]:
     return [other for other in _PATTERNS if other & pattern == pattern]
 
 
-def _likelihoods(agreement: np.ndarray) -> np.ndarray:
-    return np.where(_AGREES, agreement, 1 - agreement).prod(axis=1)
+def _likelihoods(pairs: np.ndarray) -> np.ndarray:
+    """Multiply, for each pattern, the shares that its fields' levels have among these pairs."""
+    counts = [pairs @ levels + _SMOOTHING for levels in _FIELDS]
+    return np.prod([levels @ n / n.sum() for levels, n in zip(_FIELDS, counts)], axis=0)
 
 
 def _letters(name: Column) -> Column:
-    return F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]+", "")
+    return empty_to_null(F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]+", ""))
+
+
+def _with_one_slip(name: Column) -> Column:
+    """Hash the name as it is and without each letter. Names one edit or swap apart share a hash."""
+
+    def without(place: Column) -> Column:
+        return F.xxhash64(F.overlay(name, F.lit(""), place, 1)).cast("string")
+
+    return F.transform(F.sequence(F.lit(1), F.length(name) + 1), without)
+
+
+def _scoped(scope: Column, identifier: Column) -> Column:
+    """Prefix an id with the organization or system within which alone it means anything."""
+    text = empty_to_null(loose_key(json_text(identifier)))
+    return F.concat(json_integer(scope).cast("string"), F.lit(":"), text)

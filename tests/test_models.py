@@ -96,14 +96,38 @@ def test_fewer_subjects_than_clusters_all_get_one(spark, subjects):
 
 def test_pattern_counts_agree_with_comparing_every_pair(spark):
     dice = random.Random(6)
-    tokens = [[dice.choice([None, 1, 1, 2, 3]) for _ in linkage.TRAITS] for _ in range(80)]
-    expected = [0] * 32
+    tokens = [[dice.choice([[], [1], [1], [2], [3]]) for _ in linkage.TRAITS] for _ in range(80)]
+    expected = [0] * 64
     for one, other in itertools.combinations(tokens, 2):
         expected[sum(1 << bit for bit, (a, b) in enumerate(zip(one, other)) if a and a == b)] += 1
-    profiles = frame(spark, "subject_id bigint, tokens array<bigint>", list(enumerate(tokens)))
+    profiles = frame(spark, "subject_id bigint, tokens array<array<bigint>>", [*enumerate(tokens)])
     assert linkage.pattern_counts(profiles).tolist() == expected
 
 
+def entries_of(spark, subjects):
+    responses = frame(spark, "portal_responses", [envelope(1, 1, subjects)])
+    return portal.subject_entries(portal.decode_envelopes(responses))
+
+
+def test_subjects_agree_exactly_where_they_share_any_value(spark):
+    # The names are made up for the test.
+    names = ["Abel", "Abell", "Bael", "Corvin", "Drusk", "Emmet", "Fyodor"]
+    records = [["A", "B"], ["A"], ["B"], ["C"], ["C"], ["C", "R"], ["R"]]
+    subjects = [
+        subject(n, *own, last_name=name, organization_id=n % 6, organization_subject_id="77")
+        for n, (own, name) in enumerate(zip(records, names), 1)
+    ]
+    tokens = dict(linkage.trait_profiles(entries_of(spark, subjects)).collect())
+
+    def agreeing(trait):
+        held = {n: set(own[linkage.TRAITS.index(trait)]) for n, own in tokens.items()}
+        return {(a, b) for a, b in itertools.combinations(sorted(held), 2) if held[a] & held[b]}
+
+    assert agreeing("record_id") == {(1, 2), (1, 3), (4, 5), (4, 6), (5, 6), (6, 7)}
+    assert agreeing("chart_number") == {(1, 7)}
+    assert agreeing("near_name") == {(1, 2), (1, 3)} and not agreeing("last_name")
+
+
 def test_linkage_finds_second_registrations_and_spares_namesakes(spark):
     dice = random.Random(7)
 
@@ -117,14 +141,19 @@ def test_linkage_finds_second_registrations_and_spares_namesakes(spark):
             "organization_subject_id": str(dice.randrange(10**9)),
         }
 
-    people = {n: traits() for n in range(1, 1501)}
-    subjects = [subject(n, f"R{n}", **person) for n, person in people.items()]
+    # Each organization numbers its charts from the start, and a ward's record id is widely shared.
+    people = {n: traits() | {"organization_subject_id": str(n // 5)} for n in range(1, 1501)}
+
+    def registration(subject_id, n, record, **slipped):
+        details = people[n] | slipped | {"organization_id": n % 5}
+        return subject(subject_id, record, f"ward{subject_id % 7}", f"own{subject_id}", **details)
+
+    subjects = [registration(n, n, f"R{n}") for n in people]
     for n in range(1, 151):
         slip = dice.choice(list(people[n]))
         record = dice.choice([f"R{n}", f"new{n}"])
-        subjects.append(subject(10_000 + n, record, **people[n] | {slip: traits()[slip]}))
-    responses = frame(spark, "portal_responses", [envelope(1, 1, subjects)])
-    persons = linkage.resolve_persons(portal.subject_entries(portal.decode_envelopes(responses)))
+        subjects.append(registration(10_000 + n, n, record, **{slip: traits()[slip]}))
+    persons = linkage.resolve_persons(entries_of(spark, subjects))
     rows = persons.collect()
     merged = [row for row in rows if row.person_id != row.subject_id]
     right = sum(row.person_id == row.subject_id - 10_000 for row in merged)
