@@ -3,6 +3,10 @@
 Comparing all texts of a block with each other would be quadratic in a crowded block. Instead each
 text emits signatures, of which any two near texts are certain to share one, and only texts that
 meet at a signature are compared.
+
+Texts are first signed by their thirds. Where more texts share a third than one of them has code
+points, they are signed again by their deletions, which tell apart all but near texts. The work for
+a text is thus bounded by its own length, however many others begin or end like it.
 """
 
 from __future__ import annotations
@@ -10,13 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from studyflow.operators.rows import compute_once
+from studyflow.operators.joins import join_null_safe
 
 MAX_EDITS = 2
 
-# Texts up to this long are signed by deletions, which number about half their length squared.
-_SHORT = 32
-
 
 def near_texts(rows: DataFrame, block: str, text: str) -> DataFrame:
     """Pair the different texts of each ``block`` that are at most two edits apart.
@@ -24,19 +25,29 @@ def near_texts(rows: DataFrame, block: str, text: str) -> DataFrame:
     An edit inserts, deletes or replaces one code point. Each pair comes once, as ``text_a``, the
     greater ``text_b`` and their distance in ``edits``.
     """
-    texts = rows.select(block, F.col(text).alias("_text")).distinct()
-    # Filters on a length computed this way stay above the shuffle, which both branches then share.
-    texts, length = compute_once(texts, "_length", F.length("_text")), F.col("_length")
-    pieces = _deletions(texts.where(length <= _SHORT)).union(
-        _thirds(texts.where(length > _SHORT - MAX_EDITS))
+    edits = F.levenshtein("text_a", "text_b", MAX_EDITS)
+    measured = candidate_pairs(rows, block, text).withColumn("edits", edits)
+    return measured.where(F.col("edits") >= 0).distinct()
+
+
+def candidate_pairs(rows: DataFrame, block: str, text: str) -> DataFrame:
+    """List the texts that :func:`near_texts` compares, once for each signature that they share."""
+    texts = rows.select(block, F.col(text).alias("_text")).dropna().distinct()
+
+    def signed(pieces: DataFrame) -> DataFrame:
+        return pieces.select(F.xxhash64(block, "_piece").alias("_signature"), block, "_text")
+
+    coarse, holders = signed(_thirds(texts)), F.count("*")
+    sizes = coarse.groupBy("_signature").agg(
+        (holders > 1).alias("_shared"), (holders > F.min(F.length("_text"))).alias("_crowded")
     )
-    signed = pieces.select(F.xxhash64(block, "_piece").alias("_signature"), block, "_text")
+    shared = join_null_safe(coarse, sizes.where("_shared"), ["_signature"])
+    fine = signed(_deletions(shared.where("_crowded").select(*texts.columns).distinct()))
+    signatures = shared.where("NOT _crowded").select(*fine.columns).union(fine)
     # Both sides are shuffled alike, so Spark computes the signatures once and reuses the exchange.
-    left, right = (signed.withColumnRenamed("_text", side) for side in ("text_a", "text_b"))
+    left, right = (signatures.withColumnRenamed("_text", side) for side in ("text_a", "text_b"))
     met = left.join(right.hint("merge"), ["_signature", block])
-    candidates = met.where(F.col("text_a") < F.col("text_b")).drop("_signature").distinct()
-    edits = F.levenshtein("text_a", "text_b", MAX_EDITS)
-    return candidates.withColumn("edits", edits).where(F.col("edits") >= 0)
+    return met.where(F.col("text_a") < F.col("text_b")).drop("_signature")
 
 
 def _deletions(texts: DataFrame) -> DataFrame:

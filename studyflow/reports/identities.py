@@ -14,6 +14,8 @@ from studyflow.operators.similarity import near_texts
 from studyflow.plans import portal
 from studyflow.session import materialize
 
+_LANES = 32
+
 
 def subject_history(responses: DataFrame) -> DataFrame:
     """Version each subject's organization, chart number and birth date over all its sightings."""
@@ -74,9 +76,16 @@ def duplicate_candidates(entries: DataFrame) -> DataFrame:
         shared.select("dob", "name", "name", F.lit(0))
     )
     one, other = F.col("one"), F.col("other")
+    others = (
+        people.toDF("dob", "text_b", "other")
+        .join(spellings, ["dob", "text_b"], "left_semi")
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_LANES - 1))))
+    )
     return (
         spellings.join(people.toDF("dob", "text_a", "one"), ["dob", "text_a"])
-        .join(people.toDF("dob", "text_b", "other"), ["dob", "text_b"])
+        # The pairs of a spelling that very many subjects bear are made by many tasks.
+        .withColumn("lane", F.pmod(F.xxhash64(one), F.lit(_LANES)).cast("int"))
+        .join(others, ["dob", "text_b", "lane"])
         .where(one != other)
         .groupBy(F.least(one, other).alias("subject_a"), F.greatest(one, other).alias("subject_b"))
         .agg(F.min("edits").alias("edits"))

@@ -9,7 +9,7 @@ from studyflow.functions.expressions import ceil_div
 from studyflow.operators import ordered, rows
 from studyflow.operators.numbering import number_stored_rows
 from studyflow.operators.pairs import co_occurrences
-from studyflow.operators.similarity import near_texts
+from studyflow.operators.similarity import candidate_pairs, near_texts
 from studyflow.session import materialize
 from tests.helpers import bag, frame
 
@@ -135,3 +135,12 @@ def test_near_texts_miss_no_pair_at_any_length(spark):
     ]
     found = near_texts(frame(spark, "block int, name string", [*given] * 2), "block", "name")
     assert bag(found, "block", "text_a", "text_b", "edits") == bag(expected)
+
+
+def test_long_names_with_one_beginning_do_not_all_meet(spark):
+    dice, given = random.Random(8), "maria de los angeles guadalupe "
+    # The names are made up for the test.
+    names = [(1, given + "".join(dice.choices("abcdefghijklmnop", k=10))) for _ in range(600)]
+    for size in (300, 600):
+        named = frame(spark, "block int, name string", names[:size])
+        assert candidate_pairs(named, "block", "name").count() < size
