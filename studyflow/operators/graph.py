@@ -14,13 +14,20 @@ from pyspark.sql import functions as F
 
 from studyflow.operators.joins import join_null_safe
 from studyflow.operators.rows import union_all
-from studyflow.session import materialize
+from studyflow.session import materialize, release
 
 _ENDS = ("parent", "child")
 
 # Pointers followed in one pass, which multiplies their reach by one more than this.
 _JUMPS_PER_PASS = 3
 
+# A search through merges that is still going after this many passes starts to double its steps, at
+# the nodes with at most this many shortcuts above them.
+_PLAIN_PASSES = 3
+_MAX_FAN_IN = 64
+# The paths that each pass improves are stored apart, and merged when there are this many sets.
+_MAX_DELTAS = 8
+
 
 def trace_origins(edges: DataFrame, origins: DataFrame, nearest_only: bool = False) -> DataFrame:
     """Give each ``node`` the fewest edges, ``distance``, from each ``origin`` that leads to it.
@@ -29,7 +36,7 @@ def trace_origins(edges: DataFrame, origins: DataFrame, nearest_only: bool = Fal
     ``nearest_only``, a node keeps just its nearest origin, and the smallest one of a tie.
 
     Chains of nodes with a single parent are contracted first, which leaves a search over only the
-    nodes where lines of descent merge. That search takes a pass for each merge along a path.
+    nodes where lines of descent merge. That search doubles its steps while the fan-in allows.
     """
     edges = materialize(edges.where(F.col("parent") != F.col("child")))
     chains = _chain_tops(edges)
@@ -41,6 +48,7 @@ def trace_origins(edges: DataFrame, origins: DataFrame, nearest_only: bool = Fal
         (F.coalesce("steps", F.lit(0)) + 1).alias("steps"),
     )
     shortcuts = materialize(stretched.groupBy("node", "top").agg(F.min("steps").alias("steps")))
+    release(edges)
     starts = origins.select(
         "node", F.col("node").alias("origin"), F.lit(0).cast("bigint").alias("distance")
     )
@@ -76,7 +84,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     is contracted accordingly, which shrinks any shape by a constant share (Bögeholz, Brand and
     Todor, "In-database connected component analysis", 2020).
     """
-    edges = materialize(edges)
+    needed = [materialize(edges)]
+    edges = needed[0].select(*_ENDS)
     members = _both_ways(edges).select(F.col("child").alias("node")).distinct()
     members = members.withColumn("leader", F.col("node"))
     for pass_no in count():
@@ -86,11 +95,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         ranked = [F.struct(F.xxhash64(order, end), F.col(end).alias("id")) for end in _ENDS]
         first = F.min(F.least(*ranked))["id"].alias("joins")
         moves = materialize(_both_ways(edges).groupBy(F.col("child").alias("from")).agg(first))
-        for end in _ENDS:
-            edges = _moved(edges, end, moves)
-        edges = materialize(edges.where(F.col("parent") != F.col("child")).distinct())
+        earlier, moved = edges, _moved(_moved(edges, "parent", moves), "child", moves)
+        edges = materialize(moved.where(F.col("parent") != F.col("child")).distinct())
+        release(earlier)
+        needed.append(moves)
         members = _moved(members, "leader", moves)
-    return _named_by_smallest(members)
+    named = _named_by_smallest(members)
+    release(*needed)
+    return named
 
 
 def cycle_groups(edges: DataFrame) -> DataFrame:
@@ -148,7 +160,8 @@ def _chain_tops(edges: DataFrame) -> DataFrame:
                 (F.col("steps") + F.coalesce("next_steps", F.lit(0))).alias("steps"),
                 F.coalesce("next_settled", F.lit(True)).alias("settled"),
             )
-        chains = materialize(chains.where("settled").unionByName(climbing))
+        earlier, chains = chains, materialize(chains.where("settled").unionByName(climbing))
+        release(earlier)
         reach = (_JUMPS_PER_PASS + 1) ** passes - 1
         if chains.where(F.col("settled") & (F.col("steps") == reach)).isEmpty():
             break
@@ -162,16 +175,51 @@ def _descend(paths: DataFrame, below: DataFrame) -> DataFrame:
 
 
 def _shortest_paths(starts: DataFrame, shortcuts: DataFrame, keys: list[str]) -> DataFrame:
-    """Follow the shortcuts from the starts, going on only from paths that have just improved."""
-    known, improved = starts.limit(0), starts
-    while True:
-        offers = _descend(improved, shortcuts).withColumn("is_new", F.lit(True))
-        paths = offers.unionByName(known.withColumn("is_new", F.lit(False)))
-        best = F.min(F.struct("distance", "origin", "is_new")).alias("best")
-        paths = materialize(paths.groupBy(*keys).agg(best).select("node", "best.*"))
-        known, improved = paths.drop("is_new"), paths.where("is_new").drop("is_new")
-        if improved.isEmpty():
-            return known
+    """Follow the shortcuts from the starts, storing only the paths that each pass improves.
+
+    Once all known paths have taken one shortcut, whatever is still to be found lies two shortcuts
+    below a path. So the shortcuts can then be joined in pairs.
+    """
+    deltas, frontier, may_double = [starts.limit(0)], starts, True
+
+    def best(paths: DataFrame) -> DataFrame:
+        shortest = F.min(F.struct("distance", "origin", *paths.columns[3:])).alias("best")
+        return paths.groupBy(*keys).agg(shortest).select("node", "best.*").select(*paths.columns)
+
+    for passes in count(1):
+        offers = _descend(frontier, shortcuts).withColumn("is_new", F.lit(True))
+        rivals = union_all(deltas).join(offers.select("node").distinct(), "node", "left_semi")
+        winners = best(offers.unionByName(rivals.withColumn("is_new", F.lit(False))))
+        frontier = materialize(winners.where("is_new").drop("is_new"))
+        if frontier.isEmpty():
+            release(frontier, shortcuts)
+            return best(union_all(deltas))
+        if len(deltas) == _MAX_DELTAS:
+            merged = materialize(best(union_all(deltas)))
+            release(*deltas)
+            deltas = [merged]
+        deltas.append(frontier)
+        if may_double and passes >= _PLAIN_PASSES:
+            doubled = _doubled(shortcuts)
+            may_double = doubled is not None
+            if may_double:
+                release(shortcuts)
+                shortcuts, frontier = doubled, union_all(deltas)
+
+
+def _doubled(shortcuts: DataFrame) -> DataFrame | None:
+    """Extend each shortcut by those above it, unless either end has too many; None if all have."""
+    crowded = shortcuts.groupBy("node").count().where(F.col("count") > _MAX_FAN_IN)
+    marked = shortcuts
+    for end in ("node", "top"):
+        marked = join_null_safe(marked, crowded.toDF(end, f"{end}_fan_in"), [end], "left")
+    is_open = F.coalesce("node_fan_in", "top_fan_in").isNull()
+    extended = marked.where(is_open).join(shortcuts.toDF("top", "next_top", "next_steps"), "top")
+    if extended.isEmpty():
+        return None
+    longer = extended.select("node", "next_top", F.col("steps") + F.col("next_steps"))
+    joined = marked.where(~is_open).select(*shortcuts.columns).union(longer).where("node != top")
+    return materialize(joined.groupBy("node", "top").agg(F.min("steps").alias("steps")))
 
 
 def _moved(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
@@ -212,6 +260,7 @@ def _first_relatives(edges: DataFrame) -> DataFrame:
     )
     nodes = neighbours.select("node", _rank("node").alias("label")).distinct()
     labels = nodes.withColumn("side", F.explode(F.lit([*sides])))
+    earlier = labels
     while True:
         held = labels.withColumn("held", F.col("label"))
         questions = neighbours.unionByName(held, allowMissingColumns=True)
@@ -221,7 +270,8 @@ def _first_relatives(edges: DataFrame) -> DataFrame:
             .groupBy("side", "node")
             .agg(F.min("heard").alias("label"), F.min("held").alias("held"))
         )
-        labels = updated.drop("held")
+        release(earlier)
+        earlier, labels = updated, updated.drop("held")
         if updated.where(F.col("label") < F.col("held")).isEmpty():
             return labels.groupBy("node").pivot("side", [*sides]).min("label")
 

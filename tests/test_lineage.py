@@ -68,6 +68,17 @@ def test_recall_agrees_with_breadth_first_search(tables):
     assert bag(lineage.recall(*tables)) == bag(expected)
 
 
+def test_a_long_pooled_chain_takes_few_passes_and_frees_them(spark, monkeypatch):
+    edges = [(n - back, n) for n in range(1, 1000) for back in (1, 2) if n >= back] + [(700, 300)]
+    stored, freed, store, free = [], [], graph.materialize, graph.release
+    monkeypatch.setattr(graph, "materialize", lambda rows: stored.append(store(rows)) or stored[-1])
+    monkeypatch.setattr(graph, "release", lambda *copies: freed.extend(copies) or free(*copies))
+    origins = frame(spark, "node long", [(0,)])
+    paths = graph.trace_origins(frame(spark, "parent long, child long", edges), origins)
+    assert bag(paths) == bag([(n, 0, steps) for n, steps in distances_from(0, edges).items()])
+    assert len(stored) < 40 and len(set(stored) - set(freed)) < 10
+
+
 def test_cycles_agree_with_mutual_reachability(tables):
     edges = [edge for edge in EDGES if None not in edge]
     reach = {node: distances_from(node, edges) for node in {end for e in edges for end in e}}
