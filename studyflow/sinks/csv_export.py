@@ -23,20 +23,31 @@ CSV_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
+# Spark numbers files with five digits, so more than this would not sort by name.
+MAX_FILES = 100_000
+
 
 def export_ordered(target: Target, name: str, rows: DataFrame, order: Sequence[Column]) -> str:
     """Write ``rows`` to the target's folder ``name``, and return that folder's location.
 
-    Each task sorts and writes one range of the order; Spark's file names keep up to 100,000 of them
-    in order. The folder belongs to a CSV table in the catalog, and an earlier export is dropped
-    only after the new one has been written in full.
+    Each task sorts one range of the order and writes it as one file. The folder belongs to a CSV
+    table in the catalog. An earlier export steps aside, as ``<name>__previous``, only once the new
+    one is written in full, and is dropped only once that is in its place.
     """
     spark = target.spark
-    export, unfinished = target.catalog_name(name), target.catalog_name(f"{name}__unfinished")
-    writer = rows.orderBy(*order).write.format("csv").options(**CSV_OPTIONS)
-    writer.mode("overwrite").saveAsTable(unfinished)
-    spark.sql(f"DROP TABLE IF EXISTS {export}")
+    export, unfinished, previous = (
+        target.catalog_name(name + suffix) for suffix in ("", "__unfinished", "__previous")
+    )
+    widest = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    ranges = max(int(spark.conf.get(key, "1")) for key in (widest, "spark.sql.shuffle.partitions"))
+    ranged = rows.repartitionByRange(*([MAX_FILES] if ranges > MAX_FILES else []), *order)
+    writer = ranged.sortWithinPartitions(*order).write.format("csv")
+    writer.options(**CSV_OPTIONS, maxRecordsPerFile=0).mode("overwrite").saveAsTable(unfinished)
+    if spark.catalog.tableExists(export):
+        spark.sql(f"DROP TABLE IF EXISTS {previous}")
+        spark.sql(f"ALTER TABLE {export} RENAME TO {previous}")
     spark.sql(f"ALTER TABLE {unfinished} RENAME TO {export}")
+    spark.sql(f"DROP TABLE IF EXISTS {previous}")
     return dict(row[:2] for row in spark.sql(f"DESCRIBE EXTENDED {export}").collect())["Location"]
 
 
