@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from studyflow.models import classifiers, imputation, phenotypes
+from studyflow.plans import clinical
 from studyflow.plans.clinical import MEAL_FORM, VISIT_FORM
 from studyflow.plans.forms import pick_columns
+from studyflow.plans.warehouse import Warehouse
 from studyflow.queries.inputs import open_warehouse
 from studyflow.reports import subjects, visits
 from studyflow.session import materialize
@@ -25,6 +27,12 @@ def _visits(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.visits(warehouse.distinct_link())
 
 
+def _visits_and_medications(warehouse: Warehouse, link: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Decode the visit form once for both."""
+    form = materialize(warehouse.form_table(VISIT_FORM))
+    return clinical.visits(form, link), clinical.visit_medications(form, link)
+
+
 def reidentification_risk(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
     """Measure how few subjects share each combination of demographic traits."""
     warehouse = open_warehouse(spark, folder)
@@ -45,8 +53,7 @@ def subject_profile(spark: SparkSession, folder: str) -> DataFrame:
     return subjects.subject_profiles(
         link,
         warehouse.subjects(link),
-        warehouse.visits(link),
-        warehouse.medications(link),
+        *_visits_and_medications(warehouse, link),
         warehouse.aliquots(),
     )
 
@@ -58,7 +65,7 @@ def cohort_specimen_search(
     warehouse = open_warehouse(spark, folder)
     link = materialize(warehouse.distinct_link())
     return subjects.find_specimens(
-        request, link, warehouse.visits(link), warehouse.medications(link), warehouse.aliquots()
+        request, link, *_visits_and_medications(warehouse, link), warehouse.aliquots()
     )
 
 

@@ -86,5 +86,5 @@ def frequent_meals(meal_form: DataFrame, one_in: int = 500) -> DataFrame:
     """
     text = F.lower(F.trim("meal_description")).alias("meal_description")
     texts = meal_form.select(text).where(F.col("meal_description") != "")
-    counts = texts.groupBy("meal_description").agg(F.count("*").alias("records"))
+    counts = materialize(texts.groupBy("meal_description").agg(F.count("*").alias("records")))
     return counts.where(F.col("records") * one_in >= counts.agg(F.sum("records")).scalar())
