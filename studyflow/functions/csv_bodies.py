@@ -15,6 +15,9 @@ from studyflow.functions.expressions import let
 _RECORD = r'(?:[^"\n]++|"[^"]*+"?+)++'
 _CELL = r'(?:"[^"]*+")++|[^",]*+'
 
+# The shortest malformed text, an unclosed quote. It stands in for a large one.
+MALFORMED = '"'
+
 
 def csv_decode(body: Column) -> Column:
     """Split CSV text into a struct of ``header``, ``records`` and ``malformed``.
@@ -30,25 +33,58 @@ def csv_parts(body: Column, records_per_part: int) -> Column:
     """Cut CSV text into a list of CSV texts, each with the header and so many of the records.
 
     Only the ends of records are looked for, which costs far less than decoding them. Malformed text
-    stays in one piece, so that no part of it passes for good.
+    gives the one part :data:`MALFORMED`, so that nothing of it passes for good.
     """
 
     def cut(records: Column) -> Column:
         header, count = F.get(records, 0), F.size(records)
-        width = F.coalesce(F.array_size(_cells(header)), F.lit(0))
-        well_formed = let(
-            F.format_string(rf"\A(?:(?:{_CELL}),){{%d}}+\z", width),
-            lambda cells: F.forall(records, lambda r: F.regexp_instr(_closed(r), cells) > 0),
-        )
         parts = F.transform(
             F.sequence(F.lit(2), count, F.lit(records_per_part)),
             lambda first: _joined(header, F.slice(records, first, records_per_part)),
         )
-        return F.when((count > 1) & well_formed, parts).otherwise(F.array(body))
+        return (
+            F.when((count > 0) & _common_width(records).isNull(), F.array(F.lit(MALFORMED)))
+            .when(count > 1, parts)
+            .otherwise(F.array(body))
+        )
 
     return let(_records(body), cut)
 
 
+def csv_outline(body: Column) -> Column:
+    """Sum up CSV text as a struct of its ``first`` record, ended, and its number of ``records``.
+
+    ``width`` is the number of cells that all records have, or null if the text is malformed.
+    """
+
+    def outline(records: Column) -> Column:
+        first = F.when(F.size(records) > 0, _joined(F.get(records, 0), F.array(F.lit(""))))
+        counts = F.size(records).alias("records"), _common_width(records).alias("width")
+        return F.struct(first.alias("first"), *counts)
+
+    return let(_records(body), outline)
+
+
+def is_well_quoted(lines: Column) -> Column:
+    """Tell whether whole lines of CSV have no stray quote. Their last cell may still be open."""
+    cell = r'(?:"[^"]*+")++|[^",\n]*+'
+    return lines.rlike(rf'\A(?:(?:{cell})(?:,|\r?\n))*+(?:(?:"[^"]*+")*+"[^"]*+)?\z')
+
+
+def rest_of_record(lines: Column) -> Column:
+    """Return the lines that finish a record which is inside a quoted cell; null if they do not."""
+    return F.regexp_substr(lines, F.lit(r'\A[^"]*+"(?:[^"\n]++|"[^"]*+")*+\n'))
+
+
+def _common_width(records: Column) -> Column:
+    width = F.array_size(_cells(F.get(records, 0)))
+    all_as_wide = let(
+        F.format_string(rf"\A(?:(?:{_CELL}),){{%d}}+\z", F.coalesce(width, F.lit(0))),
+        lambda cells: F.forall(records, lambda r: F.regexp_instr(_closed(r), cells) > 0),
+    )
+    return F.when(all_as_wide, width)
+
+
 def _records(body: Column) -> Column:
     text = F.replace(F.coalesce(body, F.lit("")), F.lit("\r\n"), F.lit("\n"))
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)

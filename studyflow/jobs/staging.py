@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from studyflow.functions.expressions import lookup
 from studyflow.jobs import tables
 from studyflow.operators.numbering import number_stored_rows
 from studyflow.plans import dictionary, forms, identity, lab, portal, raw_exports
-from studyflow.session import in_parallel
+from studyflow.session import in_parallel, stored_copy
 from studyflow.sinks.changes import Change, Empty, Ensure, Replace
 from studyflow.sinks.quarantine import quarantine_of, refuse_rejects
 from studyflow.sinks.target import Target
@@ -25,6 +25,10 @@ PROTOCOL_SOURCES = "protocol_sources"
 SOURCE_OUTCOMES = "source_outcomes"
 
 
+class PortalOutage(RuntimeError):
+    """The portal answered for no protocol, or for none of the sources that these list."""
+
+
 def stage_all(
     target: Target, feeds: Feeds, only: Collection[str] = FEEDS, strict: bool = False
 ) -> None:
@@ -41,14 +45,24 @@ def stage_all(
 def stage_links(target: Target, responses: DataFrame, strict: bool = False) -> None:
     """Replace the crosswalk with the records of all listed sources, and make sure of the run log.
 
-    Bad rows and undecodable bodies are quarantined. With ``strict``, they stop the load instead.
+    Bad rows, undecodable bodies and paths that never answered are quarantined. With ``strict``,
+    they stop the load instead. An outage always stops it if the target has subjects to lose.
     """
-    rejected = F.col("reason").isNotNull()
-    candidates = identity.listed_candidates(responses).withColumn("rejected", rejected)
     listings = portal.decode_listings(portal.LISTINGS.latest(responses))
-    with target.work_table(tables.LINK, candidates, partition_by=["rejected"]) as stored:
-        rejects = identity.rejected_links(stored.where("rejected")).unionByName(
-            portal.undecodable_bodies(listings).drop("url_path"), allowMissingColumns=True
+    with ExitStack() as work_tables:
+        listings = work_tables.enter_context(stored_copy(listings))
+        sources = portal.listed_sources(listings)
+        due = portal.due_paths(responses, sources)
+        if {tables.LINK, tables.PORTAL_SUBJECT} & set(target.tables()):
+            refuse_outage(due)
+        candidates = identity.listed_candidates(responses, sources)
+        candidates = candidates.withColumn("rejected", F.col("reason").isNotNull())
+        stored = work_tables.enter_context(target.work_table(tables.LINK, candidates, ["rejected"]))
+        unanswered = due.where("NOT answered").withColumn("reason", F.lit(portal.UNANSWERED))
+        rejects = (
+            identity.rejected_links(stored.where("rejected"))
+            .unionByName(portal.undecodable_bodies(listings), allowMissingColumns=True)
+            .unionByName(unanswered.select("url_path", "reason"), allowMissingColumns=True)
         )
         if strict:
             refuse_rejects(tables.LINK, rejects)
@@ -62,6 +76,13 @@ def stage_links(target: Target, responses: DataFrame, strict: bool = False) -> N
         )
 
 
+def refuse_outage(due: DataFrame) -> None:
+    """Raise :class:`PortalOutage` if a whole kind of :func:`portal.due_paths` went unanswered."""
+    kinds = due.groupBy("kind").agg(F.count("*").alias("paths"), F.bool_or("answered").alias("up"))
+    for kind, paths, _ in kinds.where("NOT up").collect():
+        raise PortalOutage(f"the portal answered none of {paths} {kind} requests")
+
+
 def stage_protocol_sources(target: Target, responses: DataFrame) -> None:
     """Store each protocol's data sources, and quarantine the listings that cannot be decoded."""
     listings = portal.decode_listings(portal.LISTINGS.latest(responses))
@@ -139,7 +160,7 @@ def stage_csv_folder(
     """
     columns = StructType.fromDDL(schema).names
     # Rebalancing gathers the many small files and spreads the parts of the large ones.
-    files = forms.in_parts(read_export_files(target.spark, folder)).hint("rebalance")
+    files = read_export_files(target.spark, folder).hint("rebalance")
     screened = forms.screen_exports(files.withColumn("form_width", F.lit(len(columns))))
     with target.work_table(table, screened) as stored:
         rejects = stored.where(F.col("reason").isNotNull()).select("export_id", "file", "reason")
@@ -160,7 +181,7 @@ def stage_raw_exports(
     routed = raw_exports.split_forms(exports, data_dictionary).select(
         "export_id", "record_no", "cells", lookup(numbers, table_name).cast("int").alias("form_no")
     )
-    with target.work_table("raw_export", routed, partition_by=["form_no"]) as stored:
+    with target.work_table(tables.RAW_EXPORT, routed, partition_by=["form_no"]) as stored:
         records = {name: stored.where(F.col("form_no") == numbers[name]) for name in by_table}
         target.publish(
             {

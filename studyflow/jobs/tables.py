@@ -6,6 +6,8 @@ PORTAL_SUBJECT = "portal_subject"
 # The crosswalk as incremental merges keep it, and as a stream keeps it.
 MERGED_LINK = "ehb_link_merged"
 SOURCE_LINKS = "ehb_link_by_source"
+SOURCE_VERSIONS = "source_versions"
+CROSSWALKS = (LINK, MERGED_LINK, SOURCE_LINKS)
 
 SUBJECT = "subject"
 MEAL = "meal"
@@ -24,3 +26,4 @@ GENOMIC_SAMPLE_SCHEMA = """
 
 # The quarantine of whole exports is named after this.
 EXPORT = "form_export"
+RAW_EXPORT = "raw_export"

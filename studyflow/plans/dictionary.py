@@ -20,8 +20,8 @@ BOX_SEPARATOR = "___"
 # A form is retired by putting this anywhere in its name, so `household` is retired too.
 LEGACY_MARKER = "old"
 
-# Layouts become table schemas, so they are collected; a dictionary with more forms is refused.
-MAX_FORMS = 10_000
+# A dictionary may have this column, with the name that each project gives its record id.
+KEY_FIELD = "key_field"
 
 # The form service's field types whose choices are not written in the metadata.
 _BUILT_IN_CHOICES = {"yesno": "1, Yes | 0, No", "truefalse": "1, True | 0, False"}
@@ -43,13 +43,14 @@ class Form:
 def from_metadata(metadata: DataFrame) -> DataFrame:
     """Build the dictionary from each ``project``'s metadata, a JSON ``body`` listing its fields.
 
-    Choices are written ``1, Mild | 2, Severe``. The first field is the record id, and descriptive
-    fields hold no data; neither is listed.
+    Choices are written ``1, Mild | 2, Severe``. The first field is the record id, which becomes the
+    ``key_field``, and descriptive fields hold no data; neither is listed.
     """
     keys = ("field_name", "form_name", "field_type", "select_choices_or_calculations")
     schema = f"array<struct<{', '.join(f'{key}: string' for key in keys)}>>"
-    listed = F.posexplode(F.from_json("body", schema, {"mode": "FAILFAST"}))
-    fields = metadata.select("project", listed).select("project", "pos", "col.*")
+    listed = F.from_json("body", schema, {"mode": "FAILFAST"})
+    key_field = F.get(listed, 0)["field_name"].alias(KEY_FIELD)
+    fields = metadata.select("project", key_field, F.posexplode(listed)).select("*", "col.*")
     kind = F.col("field_type")
     written = F.coalesce(
         lookup(_BUILT_IN_CHOICES, kind),
@@ -70,6 +71,7 @@ def from_metadata(metadata: DataFrame) -> DataFrame:
         "field_name",
         field_type.alias("field_type"),
         F.coalesce(choices, F.array()).alias("choices"),
+        KEY_FIELD,
     )
 
 
@@ -105,7 +107,10 @@ def form_layouts(dictionary: DataFrame) -> DataFrame:
     plain = F.array(_column(F.col("field_name"), *field, labels))
     columns = F.when(F.col("field_type") == "checkbox", boxes).otherwise(plain).alias("columns")
     fields = F.sort_array(F.collect_list(F.struct("position", "field_name", columns)))
-    leading, trailing = _added(LEADING_COLUMNS), _added([STATUS_COLUMN])
+    record_id, event = map(F.lit, LEADING_COLUMNS)
+    if KEY_FIELD in dictionary.columns:
+        record_id = F.coalesce(F.max(KEY_FIELD), record_id)
+    leading, trailing = _added([record_id, event]), _added([F.lit(STATUS_COLUMN)])
     return dictionary.groupBy("project", "form_name").agg(
         F.concat(leading, F.flatten(fields["columns"]), trailing).alias("columns")
     )
@@ -124,11 +129,12 @@ def staged_columns(dictionary: DataFrame) -> DataFrame:
 
 
 def all_forms(dictionary: DataFrame) -> list[Form]:
-    """Collect the layout of every form of every project, ordered by project and name."""
+    """Collect the layout of every form of every project, ordered by project and name.
+
+    Layouts become table schemas. A job that needs only some forms filters the dictionary first.
+    """
     layouts = form_layouts(dictionary).select("project", "form_name", "columns.column_name")
-    rows = layouts.orderBy("project", "form_name").take(MAX_FORMS + 1)
-    if len(rows) > MAX_FORMS:
-        raise ValueError(f"the dictionary describes more than {MAX_FORMS} forms")
+    rows = sorted(layouts.collect())
     return [Form(project, name, tuple(columns)) for project, name, columns in rows]
 
 
@@ -146,6 +152,6 @@ def _column(name: Column, field_name: Column, field_type: Column, labels: Column
     )
 
 
-def _added(names: Iterable[str]) -> Column:
+def _added(names: Iterable[Column]) -> Column:
     text, labels = F.lit(None).cast("string"), F.lit(None).cast("array<string>")
-    return F.array(*(_column(F.lit(name), text, text, labels) for name in names))
+    return F.array(*(_column(name, text, text, labels) for name in names))

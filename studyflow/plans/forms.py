@@ -17,7 +17,7 @@ from studyflow.functions.expressions import first_match, lookup
 from studyflow.functions.sql_text import quoted
 from studyflow.functions.text import empty_to_null
 from studyflow.operators.rows import compute_once
-from studyflow.plans.dictionary import Form
+from studyflow.plans.dictionary import LEADING_COLUMNS, Form
 
 LABELLED = "label"
 LOADED_OUTCOMES = ("ok", "narrow")
@@ -39,6 +39,8 @@ def distinct_exports(exports: DataFrame) -> DataFrame:
 
 def in_parts(exports: DataFrame) -> DataFrame:
     """Cut the large exports into several rows; ``records_before`` counts a part's predecessors."""
+    if "records_before" in exports.columns:
+        return exports
     body = F.col("body")
     large = F.octet_length(body) > LARGE_EXPORT_BYTES
     parts = F.when(large, _parts(RECORDS_PER_PART)).otherwise(F.array(body))
@@ -48,8 +50,12 @@ def in_parts(exports: DataFrame) -> DataFrame:
 
 
 def distinct_parts(exports: DataFrame) -> DataFrame:
-    """Keep one copy of each part of each export; the same shuffle spreads the parts out."""
-    return in_parts(exports).dropDuplicates(["export_id", "records_before"])
+    """Keep one copy of each part of each export; the same shuffle spreads the parts out.
+
+    Each form numbers its exports for itself, and files are never taken for copies of each other.
+    """
+    names = [name for name in ("project", "form_name", "file") if name in exports.columns]
+    return in_parts(exports).dropDuplicates(["export_id", *names, "records_before"])
 
 
 def decode_exports(exports: DataFrame) -> DataFrame:
@@ -162,13 +168,16 @@ def data_columns(table: DataFrame) -> list[str]:
 def pick_columns(table: DataFrame, names: Iterable[str]) -> DataFrame:
     """Select columns of a form's table, after ``export_id`` and ``record_no``.
 
-    Forms change with the dictionary, so a column that this one lacks reads as null.
+    Forms change with the dictionary, so a column that this one lacks reads as null. ``study_id``
+    is the first column, whatever the project calls its record id.
     """
     absent = F.lit(None).cast("string")
+    columns = {name: name for name in table.columns} | {LEADING_COLUMNS[0]: table.columns[0]}
+    picked = {name: F.col(quoted(columns[name])) if name in columns else absent for name in names}
     return table.select(
         F.col(EXPORT_ID).alias("export_id"),
         F.col(RECORD_NO).alias("record_no"),
-        *(F.col(quoted(name)) if name in table.columns else absent.alias(name) for name in names),
+        *(column.alias(name) for name, column in picked.items()),
     )
 
 

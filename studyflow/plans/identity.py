@@ -17,6 +17,9 @@ from studyflow.plans import portal
 # Code points that the crosswalk holds of a record id or a chart number.
 ID_WIDTH = 30
 
+# The external systems whose record ids are form records and names of sample groups.
+FORM_SYSTEM, LAB_SYSTEM = 1, 2
+
 LINK_KEY = ("ehb_id", "external_system_id", "external_id")
 LINK_DETAILS = ("organization_id", "organization_subject_id", "dob", "created")
 
@@ -54,10 +57,10 @@ def link_candidates(envelopes: DataFrame, keep: Sequence[str] = ()) -> DataFrame
     return records.withColumn("reason", first_match(rules)).drop("undecodable")
 
 
-def listed_candidates(responses: DataFrame) -> DataFrame:
-    """Return the candidates of all listed sources; a source listed twice gives its rows twice."""
-    candidates = link_candidates(portal.listed_envelopes(responses), keep=["listings"])
-    return repeat_rows(candidates, "listings")
+def listed_candidates(responses: DataFrame, sources: DataFrame | None = None) -> DataFrame:
+    """Return the candidates of all listed ``sources``; one listed twice gives its rows twice."""
+    envelopes = portal.listed_envelopes(responses, sources=sources)
+    return repeat_rows(link_candidates(envelopes, keep=["listings"]), "listings")
 
 
 def accepted_links(candidates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -83,8 +86,8 @@ def rejected_links(candidates: DataFrame) -> DataFrame:
 
 
 def is_row_reject() -> Column:
-    """Tell a rejected crosswalk row from the note that a whole body was undecodable."""
-    return F.col("reason") != portal.UNDECODABLE
+    """Tell a rejected crosswalk row from the note that a whole body was undecodable or absent."""
+    return ~F.col("reason").isin(portal.UNDECODABLE, portal.UNANSWERED)
 
 
 def pseudonymize(link: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
@@ -27,12 +27,14 @@ from studyflow.operators.rows import empty_text_to_null
 from studyflow.plans import lab_rules as rules
 from studyflow.sources.feeds import Feeds
 
+_parse_day = partial(parse_rr_date, current_year=rules.TURN_OF_CENTURY)
+
 # Each typed value of an aliquot, with the hand-typed column it is read from and its reader.
 _MEASURES = {
     "volume_received": ("u_volume_received", cast_double),
     "volume_remaining": ("u_vol_remain", cast_double),
     "concentration": ("u_conc", cast_double),
-    "collect_date_time": ("u_collect_date_time", parse_rr_date),
+    "collect_date_time": ("u_collect_date_time", _parse_day),
 }
 
 

@@ -29,6 +29,9 @@ SECONDARY_TYPES = Denylist(
     allow_null=True,
 )
 
+# A two-digit year lies within fifty years of this one.
+TURN_OF_CENTURY = 2000
+
 ID_DIGITS = 16
 
 GROUPS = TableSpec(

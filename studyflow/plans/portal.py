@@ -20,6 +20,7 @@ from studyflow.operators.rows import compute_once, first_per_key
 
 HTTP_OK = 200
 UNDECODABLE = "undecodable"
+UNANSWERED = "unanswered"
 
 LISTING_SCHEMA = """array<struct<
     id: bigint,
@@ -120,13 +121,16 @@ def listing_counts(sources: DataFrame) -> DataFrame:
     return sources.groupBy("source_id").agg(F.count("*").alias("listings"))
 
 
-def listed_envelopes(responses: DataFrame, how: str = "inner") -> DataFrame:
+def listed_envelopes(
+    responses: DataFrame, how: str = "inner", sources: DataFrame | None = None
+) -> DataFrame:
     """Decode each listed source's latest envelope once, however many ``listings`` it has.
 
-    With ``how="left"``, sources that never answered stay, with a null ``response_id``.
+    With ``how="left"``, sources that never answered stay, with a null ``response_id``. ``sources``
+    are the :func:`protocol_sources`, if the caller has them at hand.
     """
-    sources = listing_counts(protocol_sources(responses))
-    return decode_envelopes(sources.join(ENVELOPES.latest(responses), "source_id", how))
+    counts = listing_counts(protocol_sources(responses) if sources is None else sources)
+    return decode_envelopes(counts.join(ENVELOPES.latest(responses), "source_id", how))
 
 
 def envelope_outcomes(responses: DataFrame) -> DataFrame:
@@ -160,6 +164,17 @@ def undecodable_bodies(decoded: DataFrame) -> DataFrame:
     )
 
 
+def due_paths(responses: DataFrame, sources: DataFrame) -> DataFrame:
+    """Tell for each requested listing, and each of the listed ``sources``, if it was ``answered``."""
+    answered = F.bool_or(F.col("http_status").eqNullSafe(HTTP_OK)).alias("answered")
+    listings = LISTINGS.requests(responses).groupBy("url_path").agg(answered)
+    envelopes = ENVELOPES.requests(responses).groupBy("url_path").agg(answered)
+    listed = sources.select(ENVELOPES.path().alias("url_path")).distinct()
+    return listings.withColumn("kind", F.lit("listing")).union(
+        listed.join(envelopes, "url_path", "left").fillna(False).withColumn("kind", F.lit("source"))
+    )
+
+
 def subject_entries(envelopes: DataFrame) -> DataFrame:
     """Give one row per subject in each decoded envelope, beside the envelope's other columns."""
     return _subject_slots(envelopes).where(F.col("subject_no").isNotNull())

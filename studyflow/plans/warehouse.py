@@ -28,7 +28,8 @@ class Warehouse:
     def form(self, name: str) -> dictionary.Form:
         """Return a form's layout. A form that the dictionary lacks matches no export."""
         bare = (*dictionary.LEADING_COLUMNS, dictionary.STATUS_COLUMN)
-        return self.forms.get(name, dictionary.Form(None, name, bare))
+        own_fields = self.feeds["form_dictionary"].where(F.col("form_name") == name)
+        return dictionary.staged_forms(own_fields).get(name, dictionary.Form(None, name, bare))
 
     def form_records(self) -> DataFrame:
         """Return the records of all forms together."""

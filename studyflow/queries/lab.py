@@ -11,7 +11,7 @@ from studyflow.plans.lab_rules import DEFAULT_STUDY
 from studyflow.quality import lab as checks
 from studyflow.quality.links import group_ownership
 from studyflow.queries.inputs import open_feeds, open_warehouse
-from studyflow.reports import inventory, lineage
+from studyflow.reports import genomics, inventory, lineage
 from studyflow.session import materialize
 from studyflow.sinks.csv_export import read_ordered
 from studyflow.sinks.target import Target
@@ -176,3 +176,9 @@ def lineage_recall(spark: SparkSession, folder: str) -> DataFrame:
 def lineage_cycles(spark: SparkSession, folder: str) -> DataFrame:
     """Find the aliquots recorded as their own ancestors."""
     return lineage.cycles(open_feeds(spark, folder)["aliquot_formulation"])
+
+
+def genomic_sample_link(spark: SparkSession, folder: str) -> DataFrame:
+    """Link each sequenced sample to its staged group, and list the groups not yet sequenced."""
+    warehouse = open_warehouse(spark, folder)
+    return genomics.link_genomic_samples(warehouse.groups(), warehouse.feeds["cbio_sample"])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyflow.functions.expressions import first_match
@@ -13,18 +13,20 @@ from studyflow.operators.joins import join_null_safe
 def link_genomic_samples(groups: DataFrame, samples: DataFrame) -> DataFrame:
     """Give each genomic sample its staged group, and add the groups that have no sample yet.
 
-    The platform keeps its ``sdg_id`` as hand-typed text that holds a group's id or its name; outer
-    spaces and ASCII case are ignored. ``outcome`` is ``linked``, ``unknown_group``, ``ambiguous``
-    when the text fits several groups, none of which is picked, or ``not_sequenced``.
+    The platform keeps its ``sdg_id`` as hand-typed text that holds a group's id or its name. Outer
+    white space and ASCII case are ignored, and so are the leading zeros and the ``.0`` that a
+    spreadsheet gives a number. ``outcome`` is ``linked``, ``unknown_group``, ``ambiguous`` when the
+    text fits several groups, none of which is picked, or ``not_sequenced``.
     """
-    spellings = F.array(F.col("sdg_id").cast("string"), loose_key(F.col("sample_subject_id")))
+    spellings = F.array(F.col("sdg_id").cast("string"), _label(F.col("sample_subject_id")))
     labels = (
         groups.select("sdg_id", F.explode(spellings).alias("label"))
+        .where(F.col("label") != "")
         .groupBy("label")
         .agg(F.min("sdg_id").alias("first_id"), F.max("sdg_id").alias("last_id"))
     )
     typed = samples.withColumnRenamed("sdg_id", "group_label")
-    labelled = typed.withColumn("label", loose_key(F.col("group_label")))
+    labelled = typed.withColumn("label", _label(F.col("group_label")))
     is_unique = F.col("first_id") == F.col("last_id")
     outcome = first_match({"linked": is_unique, "ambiguous": ~is_unique}, "unknown_group")
     resolved = join_null_safe(labelled, labels, ["label"], "left").select(
@@ -37,3 +39,8 @@ def link_genomic_samples(groups: DataFrame, samples: DataFrame) -> DataFrame:
     return join_null_safe(resolved, described, ["sdg_id"], "left").unionByName(
         unsequenced.withColumn("outcome", F.lit("not_sequenced")), allowMissingColumns=True
     )
+
+
+def _label(text: Column) -> Column:
+    bare = loose_key(F.regexp_replace(text, r"\A\s+|\s+\z", ""))
+    return F.regexp_replace(bare, r"\A0*(\d+)(?:\.0+)?\z", "$1")

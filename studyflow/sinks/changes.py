@@ -7,7 +7,7 @@ target has committed it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from typing import Protocol
 
@@ -24,6 +24,10 @@ _LIVE = "studyflow_live"
 # Readers of an upserted table look through at most this many loads for a key's newest row.
 LOADS_BETWEEN_COMPACTIONS = 16
 
+MAX_BROADCAST_KEY_BYTES = 64 << 20
+# What a row takes in a hash table besides its values.
+_ROW_BYTES = 64
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -42,7 +46,23 @@ class StoredTable:
         if self.slice_loads:
             cases = (f"WHEN {text_literal(v)} THEN {n}" for v, n in self.slice_loads.items())
             visible = f"{_LOAD} = CASE {quoted(self.slice_by)} {' '.join(cases)} ELSE 0 END"
-        rows = f"{self.storage} WHERE {visible}"
+        return self._newest(f"{self.storage} WHERE {visible}")
+
+    def rows_of(self, keys: DataFrame) -> DataFrame:
+        """Select the visible rows with one of the stored ``keys``; no others are ranked.
+
+        Few enough keys are broadcast, so that the table is only scanned and not shuffled.
+        """
+        spark, wanted = keys.sparkSession, keys.select(*self.key)
+        (size,) = wanted.agg(F.sum(F.octet_length(F.to_csv(F.struct("*"))) + _ROW_BYTES)).first()
+        if (size or 0) <= MAX_BROADCAST_KEY_BYTES:
+            wanted = F.broadcast(wanted)
+        spark.catalog.refreshTable(self.storage)
+        loads = spark.table(self.storage).where(F.col(_LOAD) <= self.last_load)
+        matching = join_null_safe(loads, wanted, self.key, "left_semi")
+        return spark.sql(self._newest("{rows}"), rows=matching)
+
+    def _newest(self, rows: str) -> str:
         if not self.key:
             return f"SELECT * EXCEPT ({_LOAD}) FROM {rows}"
         newest_first = f"PARTITION BY {', '.join(map(quoted, self.key))} ORDER BY {_LOAD} DESC"
@@ -133,6 +153,20 @@ class Replace:
         return version.create(spark, self.rows.schema).fill(self.rows)
 
 
+@dataclass(frozen=True)
+class Erase:
+    """Rewrite the table as what ``without`` leaves of its rows, and keep no earlier version."""
+
+    without: Callable[[DataFrame], DataFrame]
+
+    def write(self, spark: SparkSession, table: StoredTable, spare: str) -> StoredTable:
+        rows = self.without(spark.sql(table.query()))
+        if table.key:
+            rows = rows.withColumn(_LIVE, F.lit(True))
+        version = StoredTable(spare, key=table.key, slice_by=table.slice_by)
+        return version.create(spark, rows.schema).fill(rows)
+
+
 @dataclass(frozen=True)
 class ReplaceSlice:
     """Replace the rows whose column ``slice_by`` holds ``value``, touching no other file."""
@@ -163,8 +197,7 @@ class Upsert:
     """Put ``rows`` in the place of all stored rows that have the same ``key``.
 
     Keys in ``replaced_keys`` lose their stored rows even if there are no new ones. Only the given
-    rows are written, so the cost follows the batch and not the table. Every so many loads the table
-    is rewritten without what has been replaced.
+    rows are written. Every so many loads the table is rewritten without what has been replaced.
     """
 
     rows: DataFrame

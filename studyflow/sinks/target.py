@@ -96,6 +96,10 @@ class Target:
             raise MissingTable(f"{self.database} has no table {', '.join(missing)}")
         return {name: self.spark.sql(tables[name].query()) for name in names}
 
+    def read_keys(self, name: str, keys: DataFrame) -> DataFrame:
+        """Return the rows of an upserted table that have one of the ``keys``."""
+        return self._read_commit().tables[name].rows_of(keys)
+
     def mark(self, key: str) -> str | None:
         """Return the progress that a job last committed under ``key``."""
         return self._read_commit().marks.get(key)
@@ -127,14 +131,19 @@ class Target:
             self._switch_views(commit)
         self._drop_versions(changes, keep=written)
 
-    def drop(self, name: str) -> None:
-        """Remove a table with the files of all its versions and work tables, if there are any."""
+    def drop(self, *names: str) -> None:
+        """Remove tables with the files of all their versions and work tables, if there are any."""
         with _COMMIT_LOCK:
             commit = self._read_commit()
-            if commit.tables.pop(name, None):
-                self._write_commit("ALTER", _Commit(commit.tables, commit.marks, [name]))
-            self.spark.sql(f"DROP VIEW IF EXISTS {self.catalog_name(name)}")
-        self._drop_versions([name], keep={}, kinds=_VERSION + _WORK)
+            if gone := [name for name in names if commit.tables.pop(name, None)]:
+                self._write_commit("ALTER", _Commit(commit.tables, commit.marks, gone))
+            for name in names:
+                self.spark.sql(f"DROP VIEW IF EXISTS {self.catalog_name(name)}")
+        self._drop_versions(names, keep={}, kinds=_VERSION + _WORK)
+
+    def drop_work_tables(self, owners: Collection[str]) -> None:
+        """Remove the work tables that killed loads of these tables have left behind."""
+        self._drop_versions(owners, keep={}, kinds=_WORK)
 
     @contextmanager
     def work_table(
@@ -145,7 +154,7 @@ class Target:
         They stay inside the target. If a killed run leaves such a copy behind, it goes when the
         table ``owner`` is next loaded or is dropped.
         """
-        self._drop_versions([owner], keep={}, kinds=_WORK)
+        self.drop_work_tables([owner])
         table = self._new_name(owner, _WORK)
         columns = rows.schema.toNullable().toDDL()
         divided = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""

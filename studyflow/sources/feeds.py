@@ -42,6 +42,9 @@ SCHEMAS = {
     "form_dictionary": """
         project string, form_name string, position int, field_name string, field_type string,
         choices array<struct<code: string, label: string>>""",
+    "cbio_sample": """
+        internal_id bigint, stable_id string, sdg_id string, sample_type string, patient_id bigint,
+        type_of_cancer string, cancer_study_identifier string""",
     **LAB_SCHEMAS,
 }
 

@@ -6,7 +6,8 @@ Certificates are verified, an error status raises, and a token never follows a r
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable, Mapping
+import json
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
@@ -17,6 +18,7 @@ from studyflow.sources.form_service import FormService
 from studyflow.sources.portal import Fetch
 
 TIMEOUT_SECONDS = 300
+_BLOCK_BYTES = 1 << 20
 
 
 def portal_client(base_url: str, opener: Callable = urlopen) -> Fetch:
@@ -38,33 +40,39 @@ def form_client(url: str, opener: Callable = urlopen) -> FormService:
     the file of the last one.
     """
 
+    def key_field(project: str, token: str) -> str:
+        return json.loads(_metadata(url, opener, token))[0]["field_name"]
+
     def list_exports(project: str, form: str, token: str) -> list[int]:
         return [int(hashlib.sha256(repr((project, form)).encode()).hexdigest()[:15], 16)]
 
-    def download(project: str, form: str, token: str, export_id: int) -> bytes:
-        wanted = {"forms[0]": form, "fields[0]": record_id}
-        labelled = {"rawOrLabel": "label", "exportCheckboxLabel": "true"}
-        return post({"token": token, "content": "record", "format": "csv", **wanted, **labelled})
+    def download(
+        project: str, form: str, token: str, export_id: int, leading: Sequence[str]
+    ) -> Iterator[bytes]:
+        wanted = {"forms[0]": form} | {f"fields[{n}]": name for n, name in enumerate(leading)}
+        labelled = {"format": "csv", "rawOrLabel": "label", "exportCheckboxLabel": "true"}
+        return _post(url, opener, {"token": token, "content": "record", **wanted, **labelled})
 
-    post, record_id = _poster(url, opener), dictionary.LEADING_COLUMNS[0]
-    return FormService(list_exports, download)
+    return FormService(key_field, list_exports, download)
 
 
 def fetch_dictionary(
     spark: SparkSession, url: str, tokens: Mapping[str, str], opener: Callable = urlopen
 ) -> DataFrame:
     """Request each project's metadata, one small document, and return the data dictionary."""
-    post = _poster(url, opener)
-    bodies = [
-        (project, post({"token": token, "content": "metadata", "format": "json"}).decode())
-        for project, token in tokens.items()
-    ]
+    bodies = [(project, _metadata(url, opener, token)) for project, token in tokens.items()]
     return dictionary.from_metadata(spark.createDataFrame(bodies, "project string, body string"))
 
 
-def _poster(url: str, opener: Callable) -> Callable[[Mapping[str, str]], bytes]:
-    def post(fields: Mapping[str, str]) -> bytes:
-        with opener(Request(url, urlencode(fields).encode()), timeout=TIMEOUT_SECONDS) as response:
-            return response.read()
+def _metadata(url: str, opener: Callable, token: str) -> str:
+    wanted = {"token": token, "content": "metadata", "format": "json"}
+    return b"".join(_post(url, opener, wanted)).decode()
+
 
-    return post
+def _post(url: str, opener: Callable, fields: Mapping[str, str]) -> Iterator[bytes]:
+    with opener(Request(url, urlencode(fields).encode()), timeout=TIMEOUT_SECONDS) as response:
+        while block := response.read(_BLOCK_BYTES):
+            yield block
+        # Reading in blocks does not raise when the connection ends early.
+        if getattr(response, "length", None):
+            raise ConnectionError("the form service's answer was cut off")

@@ -23,6 +23,8 @@ from studyflow.streaming.runner import Commit, Schedule, start
 
 STREAMED_VISITS = "visit_by_record"
 
+_EXPORT_KEY = ("export_id", "project", "form_name")
+
 
 def stream_forms(
     exports: DataFrame, staged: Sequence[Form], target: Target, schedule: Schedule = Schedule()
@@ -33,12 +35,12 @@ def stream_forms(
     """
 
     def load(batch: DataFrame, commit: Commit) -> None:
-        fresh = unconsumed(target, tables.EXPORT, batch, "export_id")
+        fresh = unconsumed(target, tables.EXPORT, batch)
         parts = forms.exports_of(fresh, staged)
         with routed_by_form(target, parts, staged) as (form_tables, rejects):
             changes: dict[str, Change] = {
                 quarantine_of(tables.EXPORT): Append(rejects),
-                ledger_of(tables.EXPORT): Append(fresh.select("export_id").distinct()),
+                ledger_of(tables.EXPORT): Append(fresh.select(*_EXPORT_KEY).distinct()),
             }
             for form in staged:
                 table = form_tables[form.name]
@@ -61,7 +63,7 @@ def stream_visits(
     """
 
     def load(batch: DataFrame, commit: Commit) -> None:
-        fresh = unconsumed(target, STREAMED_VISITS, batch, "export_id")
+        fresh = unconsumed(target, STREAMED_VISITS, batch)
         parts = forms.exports_of(fresh, [visit_form])
         with target.work_table(STREAMED_VISITS, forms.screen_exports(parts)) as screened:
             records = forms.to_form_table(forms.accepted_records(screened), visit_form.columns)

@@ -7,15 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from studyflow.functions.identifiers import md5_pseudonym
-from studyflow.jobs.tables import SOURCE_LINKS
+from studyflow.jobs.tables import SOURCE_LINKS, SOURCE_VERSIONS
 from studyflow.plans import identity, portal
 from studyflow.sinks.changes import Append, Upsert
 from studyflow.sinks.quarantine import quarantine_of
 from studyflow.sinks.target import Target
 from studyflow.streaming.runner import Commit, Schedule, start
 
-SOURCE_VERSIONS = "source_versions"
-
 
 def stream_links(
     responses: DataFrame, target: Target, schedule: Schedule = Schedule()
@@ -54,6 +52,6 @@ def _newer_than_stored(latest: DataFrame, target: Target) -> DataFrame:
     if not target.exists(SOURCE_VERSIONS):
         return latest
     version = F.struct("fetched_at", "response_id")
-    stored = target.read(SOURCE_VERSIONS).select("source_id", version.alias("stored"))
+    stored = target.read_keys(SOURCE_VERSIONS, latest).select("source_id", version.alias("stored"))
     compared = latest.join(stored, "source_id", "left")
     return compared.where(F.col("stored").isNull() | (version > F.col("stored"))).drop("stored")

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from studyflow.functions.text import empty_to_null
 from studyflow.jobs.merges import fold_into
 from studyflow.plans.lab_rules import is_active, is_available, is_disposed
-from studyflow.sinks.changes import Replace, Upsert
+from studyflow.session import materialize, stored_copy
+from studyflow.sinks.changes import Upsert
 from studyflow.sinks.target import Target
 from studyflow.sources.feeds import Feeds
 from studyflow.streaming.runner import Commit, Schedule, start
@@ -19,6 +20,9 @@ NAME_ALERTS = "aliquot_name_alerts"
 STOCK = "stock_by_location"
 UNPAIRED = "stock_unpaired"
 
+# Up to this many of a batch's sample ids, of eight bytes each, are broadcast.
+MAX_BROADCAST_SAMPLES = 2_000_000
+
 
 def stream_daily_receipts(
     aliquots: DataFrame, lab: Feeds, target: Target, schedule: Schedule = Schedule()
@@ -27,8 +31,9 @@ def stream_daily_receipts(
 
     An aliquot whose study cannot be found in the static ``lab`` tables counts under a null study.
     A batch is counted per sample before it is joined, which takes the heat out of a pooled sample.
+    The study of each sample is worked out once, when the stream starts.
     """
-    studies = (
+    studies = materialize(
         lab["lab_sample"]
         .join(lab["sdg_user"], "sdg_id")
         .select("sample_id", empty_to_null(F.col("u_sd_study_name")).alias("study"))
@@ -45,9 +50,14 @@ def stream_daily_receipts(
             F.count_if(is_disposed(F.col("location_id"))).alias("disposed"),
             F.max("received_on").alias("last_received"),
         )
-        receipts = per_sample.join(studies, "sample_id", "left")
-        key = ["study", "received_day"]
-        commit({DAILY_RECEIPTS: fold_into(target, DAILY_RECEIPTS, receipts, key, folds)})
+        with stored_copy(per_sample) as counted:
+            samples = counted.select("sample_id")
+            if counted.count() <= MAX_BROADCAST_SAMPLES:
+                samples = F.broadcast(samples)
+            placed = counted.join(studies.join(samples, "sample_id", "left_semi"), "sample_id", "left")
+            with stored_copy(placed) as receipts:
+                key = ["study", "received_day"]
+                commit({DAILY_RECEIPTS: fold_into(target, DAILY_RECEIPTS, receipts, key, folds)})
 
     received = aliquots.where(is_active(F.col("status")) & F.col("received_on").isNotNull())
     needed = received.select("sample_id", "received_on", "location_id")
@@ -79,7 +89,8 @@ def stream_stock(
 
     An aliquot counts once both of its rows have arrived, in either order and however far apart.
     Without a watermark, a stream-to-stream join would keep every row for ever. An aliquot has only
-    one row in each stream, so here just the unpaired rows are kept, in a table of the target.
+    one row in each stream, so here just the unpaired rows are kept, in a table of the target. A
+    batch looks up only its own ids there, and writes only the rows that it adds or pairs off.
     """
     place = F.struct("location_id", is_active(F.col("status")).alias("active"))
     kind = F.struct(empty_to_null(F.col("u_sample_type")).alias("sample_type_code"), "u_alq_status")
@@ -91,13 +102,21 @@ def stream_stock(
     tallies = {"aliquots": F.lit(1), "available": available.cast("int")}
 
     def load(batch: DataFrame, commit: Commit) -> None:
-        if target.exists(UNPAIRED):
-            batch = target.read(UNPAIRED).unionByName(batch)
-        both = (F.first(half, ignorenulls=True).alias(half) for half in ("place", "kind"))
-        with target.work_table(STOCK, batch.groupBy("aliquot_id").agg(*both)) as known:
-            pairs = known.where(paired).select("place.*", "kind.*").where("active")
-            key, folds = ["location_id", "sample_type_code"], {n: F.sum(n) for n in tallies}
-            stock = fold_into(target, STOCK, pairs.withColumns(tallies), key, folds)
-            commit({STOCK: stock, UNPAIRED: Replace(known.where(~paired))})
+        with stored_copy(batch) as arrived:
+            waiting = arrived.limit(0)
+            if target.exists(UNPAIRED):
+                waiting = target.read_keys(UNPAIRED, arrived)
+            met = arrived.withColumn("waited", F.lit(False)).unionByName(
+                waiting.withColumn("waited", F.lit(True))
+            )
+            both = (F.first(half, ignorenulls=True).alias(half) for half in ("place", "kind"))
+            joined = met.groupBy("aliquot_id").agg(*both, F.bool_or("waited").alias("waited"))
+            with target.work_table(STOCK, joined) as known:
+                pairs = known.where(paired).select("place.*", "kind.*").where("active")
+                key, folds = ["location_id", "sample_type_code"], {n: F.sum(n) for n in tallies}
+                stock = fold_into(target, STOCK, pairs.withColumns(tallies), key, folds)
+                done = known.where(paired & F.col("waited"))
+                unpaired = Upsert(known.where(~paired).drop("waited"), ["aliquot_id"], done)
+                commit({STOCK: stock, UNPAIRED: unpaired})
 
     return start(halves, target, STOCK, load, schedule)

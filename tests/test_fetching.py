@@ -65,10 +65,13 @@ def test_exports_land_byte_for_byte_and_read_back(spark, tmp_path):
     tokens = {"p": TOKEN, "a/b é+%": "other-" + TOKEN}
     bodies = {("p", "diary"): {1: 'a\r\n"é', 2: "b\n"}, ("a/b é+%", "diary"): {3: "c"}}
 
-    def download(project, form, token, export_id):
-        return bodies[project, form][export_id].encode() if token == tokens[project] else b""
+    def download(project, form, token, export_id, leading):
+        return map(str.encode, bodies[project, form][export_id] if token == tokens[project] else "")
 
-    service = FormService(lambda project, form, token: bodies.get((project, form), ()), download)
+    def list_exports(project, form, token):
+        return bodies.get((project, form), ())
+
+    service = FormService(lambda project, token: "study_id", list_exports, download)
     described = [
         *fields("diary", "a", "b"),
         *fields("household", "c"),
@@ -96,16 +99,17 @@ def test_the_http_clients_send_the_token_outside_the_address():
     assert http.portal_client(URL, opener)("protocols/1/data_sources/", TOKEN) == "é"
     service = http.form_client(URL, opener)
     (export_id,) = service.list_exports("p", "diary", TOKEN)
-    assert service.download("p", "diary", TOKEN, export_id) == "é".encode()
+    assert b"".join(service.download("p", "diary", TOKEN, export_id, ["pid", "ev"])) == "é".encode()
     assert [request.full_url for request in sent] == [URL + "protocols/1/data_sources/", URL]
     assert sent[0].unredirected_hdrs == {"Authorization": f"token {TOKEN}"}
     posted = dict(parse_qsl(sent[1].data.decode()))
     assert (posted["token"], posted["forms[0]"], posted["rawOrLabel"]) == (TOKEN, "diary", "label")
+    assert (posted["fields[0]"], posted["fields[1]"]) == ("pid", "ev")
 
 
 def test_the_dictionary_is_built_from_project_metadata(spark):
     described = [
-        ("study_id", "text", ""),
+        ("record_id", "text", ""),
         ("intro", "descriptive", ""),
         ("meds", "checkbox", "1, Iron | 2, Biologic, infused"),
         ("fasting", "yesno", ""),
@@ -122,6 +126,7 @@ def test_the_dictionary_is_built_from_project_metadata(spark):
         ]
     )
     (form,) = dictionary.all_forms(found)
+    assert form.columns[0] == "record_id"
     assert form.columns[2:-1] == ("meds___1", "meds___2", "fasting", "bmi")
 
 

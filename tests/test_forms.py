@@ -1,9 +1,13 @@
+import random
+
 import pytest
+from pyspark.sql import functions as F
 
 from studyflow.jobs import merges, staging, tables
 from studyflow.plans import dictionary, forms, raw_exports
 from studyflow.quality import forms as checks
 from studyflow.sinks.quarantine import RejectedRows, quarantine_of
+from studyflow.sources.csv_files import read_export_files
 from tests.helpers import bag, export, fields, frame
 
 BOXES = ("box", "checkbox", [("1", "One"), (None, "No code"), ("2", None), ("1", "Again")])
@@ -80,11 +84,44 @@ def test_cutting_large_exports_into_parts_changes_nothing(spark, feed, monkeypat
     too_wide = frame(spark, "form_exports", [export(9, "diary", ",,,,,\n" * 4)])
     exports, staged = feed[0].union(too_wide), dictionary.staged_forms(feed[1]).values()
     whole = forms.exports_of(exports, staged)
+    reports = [bag(check(exports, feed[1])) for check in (checks.export_check, checks.header_drift)]
     monkeypatch.setattr(forms, "LARGE_EXPORT_BYTES", 0)
     monkeypatch.setattr(forms, "RECORDS_PER_PART", 1)
     parts = forms.exports_of(exports, staged)
     assert parts.count() == whole.count() + 3
     assert bag(forms.screen_exports(parts)) == bag(forms.screen_exports(whole))
+    assert [bag(c(exports, feed[1])) for c in (checks.export_check, checks.header_drift)] == reports
+
+
+@pytest.mark.parametrize("lines_per_part", [1, 3])
+def test_files_read_in_chunks_give_the_same_records(spark, tmp_path, settings, lines_per_part):
+    settings({"spark.sql.files.maxPartitionBytes": "150", "spark.sql.files.openCostInBytes": "0"})
+    dice, cells = random.Random(lines_per_part), ["", "é", '"a,b"', '"\n\n\r\n""\n"', '""', "x\ry"]
+    for number in range(40):
+        records = [",".join(dice.choices(cells, k=2)) for _ in range(dice.randint(1, 15))]
+        # Half of the files get a fault that is made up for the test.
+        odd = [['a"b,c', 'd,e"'], ['a,"b'], ["a"], ["a,b,c"], ['"a"b,c']][number % 5] * (number % 2)
+        for record in ["", "", *odd]:
+            records.insert(dice.randint(0, len(records)), record)
+        (tmp_path / f"{number}.csv").write_bytes(dice.choice(["\n", "\r\n"]).join(records).encode())
+
+    def screened(**cutting):
+        files = read_export_files(spark, str(tmp_path), **cutting)
+        return bag(forms.screen_exports(files.withColumn("form_width", F.lit(2))))
+
+    assert screened(large_bytes=0, lines_per_part=lines_per_part) == screened()
+
+
+def test_no_file_is_taken_for_a_copy_of_another(spark, target, tmp_path):
+    names = ["a/jan", "a/feb", "a/1", "a/01", "a/late/1", "b/1"]
+    for name in names:
+        file = tmp_path / f"project=p/form_name={name}.csv"
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_text(f"id\n{name}")
+    described = frame(spark, "form_dictionary", [*fields("a", "x"), *fields("b", "y")])
+    staging.stage_forms(target, read_export_files(spark, str(tmp_path)), described, strict=True)
+    assert bag(target.read("a").union(target.read("b")), "study_id") == bag([(n,) for n in names])
+    assert len(bag(target.read("a"), forms.EXPORT_ID)) == 5
 
 
 def test_forms_and_fields_may_have_any_name(spark, target):

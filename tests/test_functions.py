@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from studyflow.functions import identifiers, parsing, text
-from studyflow.functions.csv_bodies import csv_decode, csv_parts
+from studyflow.functions.csv_bodies import MALFORMED, csv_decode, csv_parts
 from studyflow.functions.json_bodies import json_decode, json_text
 from tests.helpers import evaluate
 
@@ -148,6 +148,8 @@ def test_the_parts_of_a_csv_text_hold_its_records_or_its_fault(spark):
         header, *records = split_by_hand(body) or [None]
         if records:
             assert [split_by_hand(part) for part in parts] == [[header, row] for row in records]
+        elif split_by_hand(body) is None:
+            assert parts == [MALFORMED] and split_by_hand(MALFORMED) is None
         else:
             assert parts == [body]
 

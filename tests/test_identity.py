@@ -67,6 +67,7 @@ def test_staging_loads_good_rows_quarantines_the_rest_and_stores_no_name(target,
         [
             (4, None, "undecodable"),
             (9, None, "undecodable"),
+            (None, None, "unanswered"),
             (11, 2**31, "id_range"),
             (11, 4, "too_long"),
             (11, 5, "bad_dob"),
@@ -85,6 +86,26 @@ def test_strict_staging_keeps_the_old_crosswalk(spark, target, responses):
     assert bag(target.read(tables.LINK), "ehb_id") == bag([(7,)])
 
 
+@pytest.mark.parametrize(
+    ("given", "unanswered"),
+    [
+        ([listing(1, 1, None, status=None)], "protocols/1/data_sources/"),
+        ([listing(1, 1, [1]), envelope(2, 1, "", status=503)], "protocoldatasources/1/subjects/"),
+    ],
+)
+def test_an_outage_is_reported_and_never_replaces_subjects(spark, target, given, unanswered):
+    outage = frame(spark, "portal_responses", given)
+    with pytest.raises(RejectedRows, match="1 unanswered"):
+        staging.stage_links(target, outage, strict=True)
+    staging.stage_links(target, outage)
+    assert bag(target.read(quarantine_of(tables.LINK)), "url_path") == bag([(unanswered,)])
+    clean = [listing(1, 1, [1]), envelope(2, 1, [subject(7, "R")])]
+    staging.stage_links(target, frame(spark, "portal_responses", clean))
+    with pytest.raises(staging.PortalOutage):
+        staging.stage_links(target, outage)
+    assert bag(target.read(tables.LINK), "ehb_id") == bag([(7,)])
+
+
 def test_the_scans_quarantine_undecodable_bodies(target, responses):
     staging.stage_protocol_sources(target, responses)
     staging.stage_source_outcomes(target, responses)

@@ -9,6 +9,7 @@ from studyflow.operators.joins import join_null_safe
 from studyflow.plans import clinical, lab
 from studyflow.queries.inputs import open_warehouse
 from studyflow.session import materialize
+from studyflow.sinks.changes import Upsert
 
 
 @pytest.fixture
@@ -69,3 +70,13 @@ def test_a_join_to_its_own_summary_splits_the_hot_key(spark, as_if_large, capsys
     joined = join_null_safe(rows, rows.groupBy("k").count(), ["k"])
     assert "skew=true" in plan_of(joined, capsys, run=True)
     assert joined.where("count = 10000").count() == 10_000
+
+
+def test_a_batch_ranks_and_shuffles_only_the_stored_rows_with_its_keys(spark, target, capsys):
+    for version in (1, 2):
+        rows = spark.range(1000).withColumn("version", F.lit(version))
+        target.publish({"t": Upsert(rows, ["id"])})
+    found = target.read_keys("t", spark.range(7, 8))
+    tree = plan_of(found, capsys).split("\n\n")[0]
+    assert re.findall(r"Window\b|\bExchange|LeftSemi", tree) == ["Window", "Exchange", "LeftSemi"]
+    assert found.collect() == [(7, 2)]

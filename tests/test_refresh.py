@@ -1,12 +1,16 @@
 import hashlib
+from dataclasses import replace
 
+import pyarrow.parquet as pq
 import pytest
 
 from studyflow import cli
-from studyflow.jobs import refresh, staging, summaries, tables, transform
+from studyflow.jobs import erasure, live, merges, refresh, staging, summaries, tables, transform
 from studyflow.plans import clinical
+from studyflow.plans.warehouse import Warehouse
 from studyflow.sinks.quarantine import RejectedRows, quarantine_of
 from studyflow.sinks.target import MissingTable, Target
+from studyflow.sources.form_service import FormService
 from tests.helpers import bag, envelope, export, fields, files_under, frame, listing, subject
 
 
@@ -119,6 +123,49 @@ def test_transform_needs_all_staged_tables_and_never_hashes_a_hash(target, feeds
     assert hashed == bag([(number, pseudonym(subject_id)) for number, subject_id in staged])
 
 
+def test_a_live_refresh_loads_any_key_field_and_survives_an_outage(spark, target, feeds, refreshed):
+    answers = dict(feeds["portal_responses"].select("url_path", "body").collect())
+    bodies = dict(feeds["form_exports"].select("form_name", "body").collect())
+
+    def download(project, form, token, export_id, leading):
+        return [bodies[form].encode()] if leading == ("record_id", "redcap_event_name") else []
+
+    # The tokens are made up for the test. Protocol 2 never answers.
+    protocols = frame(spark, "protocol_id bigint", [(1,), (2,)])
+    subjects = live.LivePortal(protocols, lambda path, token: answers[path], "made-up")
+    service = FormService(lambda *_: "record_id", lambda *_: [1], download)
+    forms = live.LiveForms({"p": "made-up"}, feeds["form_dictionary"], service)
+    scratch = target.location.rpartition("/")[0]
+    before = files_under(scratch)
+    live.live_refresh(target, subjects, forms)
+    with pytest.raises(staging.PortalOutage):
+        live.live_refresh(target, replace(subjects, fetch=lambda path, token: {}[path]), forms)
+    assert counts(target) == counts(refreshed)
+    assert target.read(clinical.MEAL_FORM).columns[0] == "record_id"
+    assert bag(target.read(quarantine_of(tables.LINK)), "reason") == bag([("unanswered",)])
+    left = [file for file in files_under(scratch) - before if file.suffix == ".parquet"]
+    assert left and not any({"body", "dob"} & set(pq.read_schema(file).names) for file in left)
+    assert "made-up" not in repr((subjects, forms))
+
+
+def test_erasure_reaches_every_record_of_the_subject_in_every_file(spark, target, feeds):
+    warehouse = Warehouse(feeds)
+    staging.stage_all(target, feeds)
+    refresh.full_refresh(target, feeds)
+    merges.merge_form(target, feeds["form_exports"], warehouse.form(clinical.VISIT_FORM))
+    merges.merge_links(target, feeds["portal_responses"])
+    others = bag(target.read(tables.VISIT).where(f"ehb_id = '{TWO}'"))
+    requests = frame(spark, "study_id string", [("R3",), ("R3",), ("R9",), (None,)])
+    for _ in range(2):
+        erasure.erase_subjects(target, requests, warehouse.staged_link())
+        assert bag(target.read(tables.VISIT)) == others
+        assert bag(target.read(tables.PORTAL_SUBJECT), "ehb_id") == bag([(TWO,), (SEVEN,)])
+        assert bag(target.read(clinical.DEMOGRAPHICS_FORM), "study_id") == bag([("R2",), ("r1",)])
+    files = [file for file in files_under(target.location) if file.suffix == ".parquet"]
+    content = str([pq.ParquetFile(file).read().to_pylist() for file in files])
+    assert "'R2'" in content and not any(f"'{key}'" in content for key in ("R1", "R3", "R9", ONE))
+
+
 def test_commands_pass_their_options_to_the_jobs(spark, target, sample_folder):
     def command(name, *options):
         arguments = [name, target.database, "--feeds", sample_folder, *options]

@@ -11,7 +11,7 @@ from studyflow.sinks.quarantine import quarantine_of
 from studyflow.sinks.target import Target
 from studyflow.streaming import forms, identity, lab
 from studyflow.streaming.runner import Schedule, read_arrivals
-from tests.helpers import bag, envelope, export, frame, subject
+from tests.helpers import bag, envelope, export, files_under, frame, subject
 
 VISIT_FORM = Form("p", "visits", ("study_id", "redcap_event_name", "height", "form_status"))
 
@@ -128,6 +128,9 @@ def test_a_stream_with_an_interval_keeps_running(spark, target):
 def test_stock_pairs_rows_whichever_comes_first(target):
     inbox = Inbox(target, lab.stream_stock, "aliquot", "aliquot_user")
     inbox.deliver([aliquot(1), aliquot(3), aliquot(4)], [(2, ""), (4,)])
+    waiting = {file for file in files_under(target.location) if lab.UNPAIRED in str(file)}
     inbox.deliver([aliquot(2)], [{"aliquot_id": 1, "u_alq_status": "Shipped"}], with_crash=True)
     assert bag(target.read(lab.STOCK)) == bag([(None, None, 3, 2)])
     assert bag(target.read(lab.UNPAIRED), "aliquot_id") == bag([(3,)])
+    written = [f for f in files_under(target.location) - waiting if f.match(f"{lab.UNPAIRED}*/*/p*")]
+    assert bag(target.spark.read.parquet(*map(str, written)), "aliquot_id") == bag([(1,), (2,)])
