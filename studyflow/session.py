@@ -36,10 +36,10 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM only interprets longer generated methods, which wide tables can produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Results that are needed again are stored, so a finished action's shuffle files can go.
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
 }
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 # The folder behind each result of ``materialize``. Nothing else can be released.
 _STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
@@ -96,7 +96,8 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_path(spark, "rows")
-    rows.write.mode("append").parquet(path, compression=compression)
+    with _freeing_shuffles(spark):
+        rows.write.mode("append").parquet(path, compression=compression)
     stored = spark.read.schema(rows.schema).parquet(path)
     _STORED[stored] = path
     return stored
@@ -131,6 +132,22 @@ def in_parallel(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) ->
     return {name: future.result() for name, future in futures.items()}
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have actions delete their shuffle files as they end, unless the session's owner has chosen.
+
+    Spark otherwise keeps them until a garbage collection, so those of many steps would pile up.
+    """
+    is_ours = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    if is_ours:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if is_ours:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def _delete_scratch(spark: SparkSession, folder: str) -> None:
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
