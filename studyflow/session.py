@@ -36,6 +36,8 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM only interprets longer generated methods, which wide tables can produce.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Batches for Python lie outside the JVM's heap, in several copies on their way.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
