@@ -81,7 +81,7 @@ class Page:
         self._pieces: list[str] = []
         self._link_chars = self._shallowest = 0
         self._after_break = False
-        self._read(html.lstrip("﻿"))
+        self._read(html.lstrip("\ufeff"))
 
     def _read(self, html: str) -> None:
         position = 0
@@ -121,7 +121,8 @@ class Page:
                 self._end_block()
             self._add_text(" ")
             self._after_break = True
-        while (last := self._top if tag == "a" else self._top.box).tag in _IMPLIED_ENDS.get(tag, ()):
+        implied = _IMPLIED_ENDS.get(tag, ())
+        while (last := self._top if tag == "a" else self._top.box).tag in implied:
             self._end(last.tag)
         if tag in _VOID or (tag == "svg" or tag in _RAW_TEXT_ENDS) and source.endswith("/"):
             return

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from dataclasses import dataclass
 from enum import Enum
 from itertools import accumulate, groupby
@@ -33,6 +34,7 @@ _FURNITURE_WORDS = frozenset(
     " navbar navigation newsletter notice pagination popup promo recommended related replies reply"
     " share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+_ARTICLE_WORDS = frozenset("article entry post story".split())
 # Classes that describe an article or its layout, such as "tag-social" or "has-sidebar".
 _DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:tag|category)-\S*|\b(?:has|no|with|without)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -75,44 +77,81 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """Return the blocks of one page that the two passes keep."""
     page = Page(html)
-    furniture, article = _regions(page)
-    labels = {
-        block: _judge(block, bool(article), rules)
-        for block in page.blocks
-        if block.element not in furniture and (not article or block.element in article)
-    }
+    ranks = _ranks(page)
+    furniture = _furniture(page, ranks)
+    blocks = [block for block in page.blocks if block.element not in furniture]
+    article = _marked_article(blocks, ranks) or _under_headline(page, blocks, rules)
+    labels = {block: _judge(block, bool(article), rules) for block in article or blocks}
     _inherit(page.blocks, labels, bool(article))
     return "\n".join(block.text for block, label in labels.items() if label is Label.GOOD)
 
 
-def _regions(page: Page) -> tuple[set[Element], set[Element]]:
-    """Find the elements inside page furniture, and those of the article if the markup names one."""
+def _ranks(page: Page) -> dict[Element, int]:
+    """Give each element the highest ``_rank`` at or above it."""
+    ranks = {page.elements[0]: 0}
+    for element in page.elements[1:]:
+        ranks[element] = max(ranks[element.parent], _rank(element))
+    return ranks
+
+
+def _chars_within(page: Page, blocks: Iterable[Block]) -> Counter[Element]:
     chars: Counter[Element] = Counter()
-    for block in page.blocks:
+    for block in blocks:
         chars[block.element] += len(block.text)
-    holds_core = {element for element in page.elements if element.tag == "h1" or _rank(element)}
     for element in reversed(page.elements[1:]):
         chars[element.parent] += chars[element]
-        if element in holds_core and not (element.tag == "article" and _is_thread(element.parent)):
-            holds_core.add(element.parent)
+    return chars
+
 
-    furniture, ranks = set(), {page.elements[0]: 0}
+def _furniture(page: Page, ranks: dict[Element, int]) -> set[Element]:
+    """Find the elements in or under one that the markup sets apart from the article."""
+    chars = _chars_within(page, page.blocks)
+    holds_core = {element for element in page.elements if element.tag == "h1" or _rank(element)}
+    for element in reversed(page.elements[1:]):
+        if element in holds_core and not _is_thread(element.parent):
+            holds_core.add(element.parent)
+    furniture = set()
     for element in page.elements[1:]:
-        ranks[element] = max(ranks[element.parent], _rank(element))
-        # Some sites wrap the whole page in a form, or in an element named after its sidebar.
-        wraps_page = element in holds_core and 2 * chars[element] > chars[page.elements[0]]
-        wraps_page = wraps_page and not _is_thread(element)
-        is_headline = element.tag == "h1" and ranks[element] and element.parent.parent not in furniture
-        if not is_headline and (element.parent in furniture or _is_furniture(element) and not wraps_page):
-            furniture.add(element)
-
-    outside = [block for block in page.blocks if block.element not in furniture]
-    total = sum(len(block.text) for block in outside)
+        if element.parent in furniture:
+            in_own_header = ranks[element] or _name_words(element.parent) & _ARTICLE_WORDS
+            if element.tag != "h1" or not in_own_header or element.parent.parent in furniture:
+                furniture.add(element)
+        elif _is_furniture(element):
+            # Some sites wrap the whole page in a form, or in an element named after its sidebar.
+            wraps_page = element in holds_core and 2 * chars[element] > chars[page.elements[0]]
+            if not wraps_page or _is_thread(element):
+                furniture.add(element)
+    return furniture
+
+
+def _marked_article(blocks: list[Block], ranks: dict[Element, int]) -> list[Block]:
+    """Keep the blocks in articles, or else in the main area, unless they are mere teasers."""
+    total = sum(len(block.text) for block in blocks)
     for rank in (2, 1):
-        # An element with a sliver of the page's text is a teaser, not the article.
-        if 5 * sum(len(block.text) for block in outside if ranks[block.element] >= rank) > total:
-            return furniture, {element for element in page.elements if ranks[element] >= rank}
-    return furniture, set()
+        inside = [block for block in blocks if ranks[block.element] >= rank]
+        has_headline = len(inside) > 1 and any(block.element.tag == "h1" for block in inside)
+        if has_headline or 5 * sum(len(block.text) for block in inside) > total:
+            return inside
+    return []
+
+
+def _under_headline(page: Page, blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """Keep the blocks of the least element with the headline and most prose, and its twins."""
+    headlines = [block.element for block in blocks if block.element.tag == "h1"]
+    prose = _chars_within(page, (b for b in blocks if _judge(b, False, rules) is Label.GOOD))
+    holder = headlines[0] if len(headlines) == 1 else page.elements[0]
+    while holder.parent and 2 * prose[holder] <= prose[page.elements[0]]:
+        holder = holder.parent
+    if holder.tag in ("html", "body", "form"):
+        return []
+    inside = {holder}
+    for element in page.elements[1:]:
+        is_twin = element.parent is holder.parent and _style(element) == _style(holder)
+        if is_twin and prose[element] or element.parent in inside:
+            inside.add(element)
+    article = [block for block in blocks if block.element in inside]
+    # An element that goes on before the headline wraps more of the page than the article.
+    return article if article[0].element.tag == "h1" else []
 
 
 def _rank(element: Element) -> int:
@@ -121,6 +160,10 @@ def _rank(element: Element) -> int:
     return 2 if role == "article" else int(role == "main")
 
 
+def _style(element: Element) -> tuple[str, set[str]]:
+    return element.tag, set() if element.tag == "section" else _name_words(element)
+
+
 def _name_words(element: Element) -> set[str]:
     if not element.attributes or element.tag in ("html", "body", "main"):
         return set()
@@ -143,7 +186,7 @@ def _is_thread(element: Element) -> bool:
 
 
 def _judge(block: Block, in_article: bool, rules: BlockRules) -> Label:
-    """Label a block by itself. Within a marked article, text unlike prose may still belong."""
+    """Label a block by itself. Within a known article, text unlike prose may still belong."""
     if block.link_density > rules.max_link_density and block.element.tag != "h1":
         return Label.BAD
     if not in_article and block.text.startswith(("©", "Copyright ©")):
@@ -159,7 +202,7 @@ def _judge(block: Block, in_article: bool, rules: BlockRules) -> Label:
 def _inherit(blocks: list[Block], labels: dict[Block, Label], in_article: bool) -> None:
     """Give each undecided block the label of the decided neighbour nearest in the page's tree.
 
-    The edge of a marked article counts as a good neighbour, and that of the page as a bad one. If
+    The edge of a known article counts as a good neighbour, and that of the page as a bad one. If
     no block is good by itself, the likely ones stand in. Between equally near neighbours that
     differ, a block stays if it is in the article, looks like prose, heads the good one, or is the
     same kind of element.
@@ -176,6 +219,8 @@ def _inherit(blocks: list[Block], labels: dict[Block, Label], in_article: bool)
         return Label.GOOD if in_article else Label.BAD
 
     joints = [0, *(block.shared_depth for block in blocks[1:]), 0]
+    judged = [place for place, block in enumerate(blocks) if block in labels] or [0]
+    article_depth = min(joints[judged[0] + 1 : judged[-1] + 1], default=0)
     runs = [list(run) for decided, run in groupby(range(len(blocks)), is_decided) if not decided]
     for run in runs:
         before, after = run[0] - 1, run[-1] + 1
@@ -189,7 +234,8 @@ def _inherit(blocks: list[Block], labels: dict[Block, Label], in_article: bool)
                 labels[block] = label_at(before)
             elif in_article:
                 with_bad = up if label_at(before) is Label.BAD else down
-                is_boxed_in = with_bad > min(up, down) and _is_in_box(block, with_bad)
+                is_nearer = with_bad > max(min(up, down), article_depth)
+                is_boxed_in = is_nearer and _is_in_box(block, with_bad)
                 labels[block] = Label.BAD if is_boxed_in else Label.GOOD
             elif up != down:
                 labels[block] = label_at(before if up > down else after)
@@ -202,6 +248,5 @@ def _inherit(blocks: list[Block], labels: dict[Block, Label], in_article: bool)
 
 
 def _is_in_box(block: Block, depth: int) -> bool:
-    """Tell whether a block stands right in an element at ``depth`` that is not the article itself."""
-    parent = block.element if block.element.depth == depth else block.element.parent
-    return parent.depth == depth and not _rank(parent) and block.element.tag != "h1"
+    """Tell whether a block stands right in the element at ``depth``, and is no headline."""
+    return block.element.depth - depth <= 1 and block.element.tag != "h1"

@@ -39,8 +39,11 @@ FRAGMENTS = "<p> </p> <a href> </a> <li> <td> </b> <b> <h1> </html> <article> <s
         STORY.replace("<h1>A trip</h1>", "<article><header><h1>A trip</h1><p>Today</p></header>"),
         f"<title>T</title><script>'<p>{CHATTER}'</script><STYLE>p{{}}</STYLE><!-- <p>{CHATTER} -->"
         f"<div>{STORY}<p hidden>{CHATTER}</p><p style='display: none'>{CHATTER}</p></div>",
+        f"<div class=a>{CHATTER}</div><div class=b>{STORY}{MENU}</div><div class=c><p>So true!",
+        f"<div id=page>{MENU}<div>{STORY.replace('<h2>', '</div><div><h2>')}</div>{MENU}Imprint",
+        f"<section>{STORY.replace('<h2>', '</section><section><h2>')}</section><div>Imprint</div>",
     ],
-    ids=["semantic", "divs", "flat", "table", "wrapped", "comments", "own header", "invisible"],
+    ids="semantic divs flat table wrapped comments header invisible neutral split sections".split(),
 )
 def test_only_the_article_stays(page):
     assert main_text(page) == EXPECTED
@@ -60,7 +63,7 @@ def test_any_markup_gives_tidy_text(fragments):
 def test_the_query_returns_each_whole_article(spark, sample_folder):
     expected = []
     for row in table(sample_folder, "pages"):
-        blocks = re.split("<[^>]*>", re.search("<article>(.*)</article>", row["html"], re.DOTALL)[1])
+        blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", row["html"])[1])
         text = "\n".join(filter(None, (" ".join(html.unescape(b).split()) for b in blocks)))
         expected.append((row["page_id"], row["url"], text, len(text)))
     assert bag(queries.page_texts(spark, sample_folder)) == bag(expected)
