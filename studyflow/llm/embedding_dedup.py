@@ -102,7 +102,7 @@ class Quantised:
 
     def upper_bounds(self, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
         """Return, for each pair of a row and a column, a value that its cosine cannot exceed."""
-        # Floating-point products of the codes are exact, and far faster, while sums fit the mantissa.
+        # Floating-point products of codes are far faster, and exact while sums fit the mantissa.
         fits_single = self.codes.shape[1] * _INT8_MAX**2 < 1 << 24
         kind = np.float32 if fits_single else np.float64
         products = self.codes[rows].astype(kind) @ self.codes[columns].astype(kind).T

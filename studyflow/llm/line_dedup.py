@@ -32,7 +32,7 @@ from studyflow.session import materialize, release
 MAX_EDITS = 1
 MIN_NEAR_CHARS = 12
 
-# What is left of a line is divided, into this many parts, until it has at most this many characters.
+# The rest of a line is divided into this many parts, until it has at most this many characters.
 _PARTS = 16
 _SHORT_CHARS = 16
 
@@ -72,7 +72,7 @@ def dedup_lines(
 
 
 def _lines(docs: DataFrame, numbers: str | None = None) -> DataFrame:
-    """List the lines with words, or just the numbered ones, by ``place``, ``rest`` and ``length``."""
+    """List the lines with words, or the numbered ones, by ``place``, ``rest`` and ``length``."""
     split = F.split("text", "\n")
     if numbers:
         chosen = let(split, lambda lines: F.transform(numbers, lambda n: lines[n]))
@@ -201,7 +201,7 @@ def _divide(
 
 
 def _variants(rows: DataFrame, max_edits: int) -> DataFrame:
-    """Hash each way to leave ``max_edits`` gaps in ``rest``, each deleting one character or none."""
+    """Hash each way to leave ``max_edits`` gaps in ``rest``, of one character or none."""
     kept, position = [], F.lit(0)
     for n in range(max_edits):
         gap, width = F.col(f"gap_{n}"), F.col(f"width_{n}")

@@ -98,10 +98,9 @@ def prefix_sums(
     within = Window.partitionBy(*block).orderBy(*order).rowsBetween(*earlier)
     totals = ranged.groupBy(*block).agg(*(F.sum(value).alias(name) for name, value in sums.items()))
     offsets = totals.withColumns({name: F.zeroifnull(F.sum(name).over(across)) for name in sums})
-    placed = join_null_safe(ranged, offsets, block).withColumns(
-        {name: F.col(name) + F.zeroifnull(F.sum(value).over(within)) for name, value in sums.items()}
-    )
-    return placed.drop("_range")
+    in_range = {name: F.zeroifnull(F.sum(value).over(within)) for name, value in sums.items()}
+    placed = join_null_safe(ranged, offsets, block)
+    return placed.withColumns({name: F.col(name) + in_range[name] for name in sums}).drop("_range")
 
 
 def _weighted(sources: DataFrame, weights: Weights) -> DataFrame:

@@ -19,7 +19,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from studyflow.llm.frames import bucket, shuffle_width
@@ -47,7 +47,7 @@ class Pattern(NamedTuple):
 
 @dataclass(frozen=True)
 class PackingPlan:
-    """Documents fill whole sequences first; the tail is cut into pieces of up to ``tail_length``."""
+    """Documents fill whole sequences first; a tail is cut into pieces of up to ``tail_length``."""
 
     max_length: int
     tail_length: int
@@ -76,7 +76,9 @@ def shortest_pack_first(histogram: Mapping[int, int], max_length: int) -> list[P
     return sorted(patterns, reverse=True)
 
 
-def plan_packing(tokens: DataFrame, max_length: int, max_padding: float = MAX_PADDING) -> PackingPlan:
+def plan_packing(
+    tokens: DataFrame, max_length: int, max_padding: float = MAX_PADDING
+) -> PackingPlan:
     """Plan sequences of at most ``max_length`` for documents of ``doc_tokens`` tokens.
 
     A document is cut only where it overflows a sequence, unless that takes over ``max_padding``
@@ -109,13 +111,9 @@ def cut_pieces(tokens: DataFrame, plan: PackingPlan) -> DataFrame:
     """
     size, start = F.col("doc_tokens"), F.col("start")
     tail = size - size % plan.max_length
-    starts = F.concat(
-        *(
-            F.when(first < end, F.sequence(first, end - 1, F.lit(step))).otherwise(F.array())
-            for first, end, step in ((F.lit(0), tail, plan.max_length), (tail, size, plan.tail_length))
-        )
-    )
-    length = F.when(start < tail, plan.max_length).otherwise(F.least(size - start, F.lit(plan.tail_length)))
+    starts = F.concat(_steps(F.lit(0), tail, plan.max_length), _steps(tail, size, plan.tail_length))
+    of_tail = F.least(size - start, F.lit(plan.tail_length))
+    length = F.when(start < tail, plan.max_length).otherwise(of_tail)
     ids = F.substring("ids", (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int"))
     pieces = tokens.where(size > 0).withColumn("start", F.explode(starts))
     return pieces.withColumns({"length": length, "ids": ids})
@@ -168,6 +166,10 @@ def assemble_sequences(placed: DataFrame, max_length: int, pad_id: int) -> DataF
     )
 
 
+def _steps(first: Column, end: Column, step: int) -> Column:
+    return F.when(first < end, F.sequence(first, end - 1, F.lit(step))).otherwise(F.array())
+
+
 def _slots(patterns: list[Pattern]) -> pa.Table:
     """Deal each length's ranks out to the runs that hold it."""
     slots, ranks, sequence = [], Counter(), 0
@@ -175,7 +177,8 @@ def _slots(patterns: list[Pattern]) -> pa.Table:
         offset = 0
         for length, repeats in pattern.runs:
             end = ranks[length] + repeats * pattern.sequences
-            slots.append(dict(zip(_SLOT_COLUMNS, (length, ranks[length], end, repeats, sequence, offset))))
+            slot = (length, ranks[length], end, repeats, sequence, offset)
+            slots.append(dict(zip(_SLOT_COLUMNS, slot)))
             ranks[length] = end
             offset += length * repeats
         sequence += pattern.sequences

@@ -117,7 +117,7 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
-    """Measure each text's kinds of characters, its words and their repetition, as shares and means."""
+    """Measure each text's characters, words and repetition, as shares and means."""
     data, offsets = text_bytes(texts)
     sizes = np.diff(offsets)
     bins = np.repeat(np.arange(len(texts)) * 256, sizes) + data

@@ -32,7 +32,7 @@ _LONG = np.iinfo(np.int64)
 
 
 def integer_terms(embeddings: DataFrame, scale: float) -> DataFrame:
-    """Turn each ``embedding`` into the ``terms`` and ``weights`` where ``floor(scale * x)`` is not 0.
+    """Turn each ``embedding`` into ``terms`` and non-zero ``weights``, ``floor(scale * x)``.
 
     Vectors that are null, or hold a null or non-finite component, are left out.
     """
@@ -54,7 +54,7 @@ def top_k_search(
     queries_per_block: int = QUERIES_PER_BLOCK,
     candidates_per_block: int = CANDIDATES_PER_BLOCK,
 ) -> DataFrame:
-    """Return ``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best candidates.
+    """Return ``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best hits.
 
     Both tables have ``vec_id`` and the integer arrays ``terms``, without repeats, and ``weights``.
     A candidate with the query's own id is skipped, and ties go to the smaller id. Vectors without
@@ -137,7 +137,8 @@ def _search_block(queries: pa.Table, candidates: pa.Table, k: int) -> Iterator[p
         scores = np.zeros((len(sweep), len(ids)), kind)
         for term, asking in _invert(sweep, kind).items():
             if postings := index.get(term):
-                scores[_grid(asking.rows, postings.rows)] += np.outer(asking.weights, postings.weights)
+                weighted = np.outer(asking.weights, postings.weights)
+                scores[_grid(asking.rows, postings.rows)] += weighted
         if kind is object:
             scores = scores.clip(-_LONG.max, _LONG.max).astype(np.int64)
         query_ids = sweep["vec_id"].to_numpy()

@@ -88,12 +88,12 @@ def drop_near_duplicates(
     shingle_words: int = SHINGLE_WORDS,
     max_distance: int = MAX_DISTANCE,
 ) -> DataFrame:
-    """Keep exactly one row, with all its columns, of each of ``simhash_groups``: the first by id."""
+    """Keep one row of each of the ``simhash_groups``, the first by id, with all its columns."""
     key = unused_name(docs, "doc")
     rows = _with_leaders(docs, shingle_words, max_distance)
     leaders = rows.where(F.col("doc") == F.col("leader")).select(F.col("doc").alias(key))
     distinct = docs.withColumn(key, document_key()).dropDuplicates([key])
-    return distinct.join(leaders, key, "left_semi").drop(key)
+    return distinct.join(leaders.distinct(), key, "left_semi").drop(key)
 
 
 def anchor_links(
@@ -113,8 +113,8 @@ def anchor_links(
         _at_anchors(spread(nodes, "node"), shift, _COVERING_RADIUS + threshold)
         for shift, threshold in halves.items()
     )
-    sizes = residents.groupBy("anchor").agg(ceil_div(F.count("*"), residents_per_cell).alias("parts"))
-    crowded = materialize(sizes.where("parts > 1"))
+    parts = ceil_div(F.count("*"), residents_per_cell).alias("parts")
+    crowded = materialize(residents.groupBy("anchor").agg(parts).where("parts > 1"))
 
     def in_cells(rows: DataFrame, is_visitor: bool) -> DataFrame:
         place = [bucket(F.col("parts"), "node"), F.col("across")]
@@ -131,7 +131,7 @@ def anchor_links(
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
-    """Give each row's key, ``doc``, its fingerprint ``node`` and the key of its group's ``leader``."""
+    """Give each row's key, ``doc``, its fingerprint, ``node``, and its group's ``leader``."""
     rows = materialize(
         docs.select(document_key().alias("doc"), fingerprint("text", shingle_words).alias("node"))
     )

@@ -17,7 +17,7 @@ def is_held_out(folds: int = 5) -> Column:
 def sample_texts(docs: DataFrame, ids: DataFrame, max_rows: int) -> DataFrame:
     """Add the ``text`` to at most ``max_rows`` rows of ``ids``, drawn by a hash of ``doc_id``.
 
-    Only ids are sorted, and the corpus is filtered where it lies. A reused id gets one of its texts.
+    Only ids are sorted, and the corpus is filtered where it lies. A reused id gets one text.
     """
     drawn = ids.dropna().orderBy(draw_order()).limit(max_rows)
     if max_rows <= MAX_BROADCAST_ROWS:

@@ -13,8 +13,9 @@ DOCUMENTS = "doc_id long, text string"
 
 # Names that the operators use for their own columns.
 CLASHING = (
-    "doc key Node name parts cut epoch spans spans_key kept kept_key lines numbers rest place length"
-    " size rank score predicted n_words n_chars width row column content start piece serial lane"
+    "doc key Node name parts cut epoch spans spans_key kept kept_key lines numbers rest place"
+    " length size rank score predicted n_words n_chars width row column content start piece"
+    " serial lane"
 )
 
 

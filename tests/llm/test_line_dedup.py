@@ -35,7 +35,8 @@ def brute_force(texts, edits, min_chars):
 def edited(generator, line, edits):
     for _ in range(edits):
         at = generator.choice([0, len(line), len(line) // 2, generator.randint(0, len(line))])
-        line = line[:at] + generator.choice(["", "a", "é", "😀"]) + line[at + generator.randint(0, 1) :]
+        inserted, deleted = generator.choice(["", "a", "é", "😀"]), generator.randint(0, 1)
+        line = line[:at] + inserted + line[at + deleted :]
     return line
 
 
@@ -68,7 +69,8 @@ def test_odd_rows(spark):
     assert found.columns == [*docs.columns, "n_lines_kept", "n_lines_removed"]
     assert bag(found, "doc_id", "text", "n_lines_kept", "n_lines_removed") == bag(
         [(1, None, 0, 0), (2, "", 0, 0), (3, "a\n\n \n", 1, 1), (None, "first", 1, 0)]
-        + [(4, "twice", 1, 0), (4, "twice", 1, 0), (5, "b", 1, 1), (6, huge, 1, 0), (7, "end", 1, 1)]
+        + [(4, "twice", 1, 0)] * 2
+        + [(5, "b", 1, 1), (6, huge, 1, 0), (7, "end", 1, 1)]
     )
 
 

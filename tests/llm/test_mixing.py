@@ -50,7 +50,7 @@ def test_the_query_meets_each_target_to_the_word_in_every_run(spark, sample_fold
 def test_odd_rows_and_the_mixed_texts(spark):
     rows = [(n, "hot", prose(n, 5 + n % 7).replace(" ", "\n ", 2)) for n in range(60)]
     rows += [(60, None, "a b c d"), (61, "Z", None), (62, "é", ""), (None, "😀", "x y")]
-    rows += [(63, "￿", "p q r")] * 3 + [(64, "long", " " + prose(0, 200_000))]
+    rows += [(63, "\uffff", "p q r")] * 3 + [(64, "long", " " + prose(0, 200_000))]
     docs = with_clashing_columns(frame(spark, SCHEMA, rows))
     allotted = allot_words(docs, **queries.MIX).collect()
     assert_mixed_as_planned(allotted, rows)

@@ -15,7 +15,7 @@ from studyflow.llm.tokens import Encoder, tokenize
 from tests.helpers import frame
 from tests.llm.corpus import documents, prose, table, with_clashing_columns
 
-FRAGMENTS = [" ", "  ", "\n", "\t", "\x1c", "\x85", " ", " ", "　", "'s", "'", "the"]
+FRAGMENTS = [" ", "  ", "\n", "\t", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "'s", "'", "the"]
 FRAGMENTS += ["é", "12", "😀", "中", ".", "<", "<|endoftext|>"]
 
 
@@ -100,7 +100,8 @@ def test_odd_rows_come_back_from_the_assembled_sequences(spark):
     tokens = with_clashing_columns(tokenize(docs, tokenizer_file(), end_id=1))
     plan = packing.plan_packing(tokens, 100)
     placed = packing.place_pieces(packing.cut_pieces(tokens, plan), plan)
-    sequences = {row.sequence_id: row for row in packing.assemble_sequences(placed, 100, 7).collect()}
+    assembled = packing.assemble_sequences(placed, 100, pad_id=7)
+    sequences = {row.sequence_id: row for row in assembled.collect()}
     for row in sequences.values():
         padding = 0 if row.tokens.bit_count() == 1 else 100 - row.tokens
         assert np.frombuffer(row.ids, "<u4")[row.tokens :].tolist() == [7] * padding
@@ -110,7 +111,7 @@ def test_odd_rows_come_back_from_the_assembled_sequences(spark):
         stored = np.frombuffer(sequences[piece.sequence_id].ids, "<u4")[piece.offset :]
         found.update((piece.doc_id, piece.start + n, stored[n]) for n in range(piece.length))
     expected = zip((doc_id for doc_id, _ in rows), ids_of(text for _, text in rows))
-    assert found == Counter((doc_id, *token) for doc_id, ids in expected for token in enumerate(ids))
+    assert found == Counter((doc, *token) for doc, ids in expected for token in enumerate(ids))
 
 
 def test_an_empty_table(spark):

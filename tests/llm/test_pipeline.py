@@ -42,8 +42,8 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, sample_folder)
 def test_odd_rows(spark, sample_folder):
     long = prose(0, 50_000)
     # The insults are made up for the test.
-    texts = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "no id"), (4, "stupid idiot scum")]
-    texts += [(5, long), (6, f"a near copy {long}"), (7, "twice")]
+    texts = [(1, None), (2, ""), (3, "twice"), (3, "twice"), (None, "no id")]
+    texts += [(4, "stupid idiot scum"), (5, long), (6, f"a near copy {long}"), (7, "twice")]
     docs = frame(spark, SCHEMA, [{"doc_id": doc_id, "text": text} for doc_id, text in texts])
     docs = with_clashing_columns(docs).withColumnRenamed("name", "others")
     results = through_stages(spark, docs.withColumnRenamed("row", "n_lines_kept"), sample_folder)
@@ -52,7 +52,8 @@ def test_odd_rows(spark, sample_folder):
     assert ids["line_dedup"] == Counter([1, 2, 3, 3, None, 5, 6])
     assert ids["simhash_near_dedup"] == Counter([1, 3, None, 5])
     assert ids["mixing"].keys() == ids["packing"].keys() == {3, None, 5}
-    assert {(r.epoch, r.score, r.others, r.n_lines_kept) for r in results["mixing"]} == {("other",) * 4}
+    for row in results["mixing"]:
+        assert row.epoch == row.score == row.others == row.n_lines_kept == "other"
 
 
 def test_an_empty_table(spark, sample_folder):

@@ -31,7 +31,7 @@ def test_the_query_matches_brute_force(spark, sample_folder):
     assert bag(queries.near_duplicate_documents(spark, sample_folder)) == bag(expected)
 
 
-@pytest.mark.parametrize(("distance", "residents"), [(0, 512), (3, 512), (4, 512), (4, 3), (5, 512)])
+@pytest.mark.parametrize("distance, residents", [(0, 512), (3, 512), (4, 512), (4, 3), (5, 512)])
 def test_anchors_miss_no_link_wherever_the_bits_differ(spark, distance, residents):
     generator, values = random.Random(distance), set()
     for _ in range(150):

@@ -21,7 +21,7 @@ def kept_words(texts, width):
     windows = [[tuple(w[n : n + width]) for n in range(len(w) - width + 1)] for w in split]
     counts = Counter(window for own in windows for window in own)
     for words, own in zip(split, windows):
-        covered = {n + k for n, window in enumerate(own) if counts[window] > 1 for k in range(width)}
+        covered = {n + k for n, seen in enumerate(own) if counts[seen] > 1 for k in range(width)}
         yield [word for n, word in enumerate(words) if n not in covered]
 
 
