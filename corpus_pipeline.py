@@ -29,7 +29,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines that nearly or exactly repeat an earlier one, and documents that lose them all."""
+    """Remove lines that repeat an earlier one, or nearly so, and documents that lose them all."""
     apply_defaults(spark)
     cleaned = dedup_lines(_wrapped(docs))
     return _unwrapped(cleaned.where("n_lines_kept > 0 OR n_lines_removed = 0"), docs)
@@ -63,7 +63,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing each result as Parquet for the next."""
+    """Apply all stages to the folder's ``documents``, storing each result as Parquet."""
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         result = materialize(stage(spark, docs, sf_dir))
@@ -73,7 +73,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _wrapped(docs: DataFrame, *needed: str) -> DataFrame:
-    """Put the columns that an operator does not need where its results cannot replace them."""
+    """Put the columns that an operator does not need where it cannot replace them."""
     others = [quoted(name) for name in docs.columns if name != "text"]
     return docs.select("doc_id", "text", *needed, F.struct(*others).alias("others"))
 
