@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import argparse
+import json
 import logging
 from collections.abc import Sequence
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from studyflow.jobs import lab, refresh, staging, summaries, transform
+from studyflow.jobs import erasure, lab, live, refresh, staging, summaries, transform
 from studyflow.plans.lab_rules import DEFAULT_STUDY
+from studyflow.plans.warehouse import Warehouse
 from studyflow.session import build_session
 from studyflow.sinks.target import Target
+from studyflow.sources import http
 from studyflow.sources.feeds import ParquetFeeds
 
 
@@ -35,10 +39,19 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> argparse.Namespac
     stage_lab.add_argument("--study", default=DEFAULT_STUDY)
     studies = command("stage-studies", "stage the lab extracts of every study")
     studies.add_argument("--study", help="refresh this study and leave the others")
-    for reader in (full, stage, stage_lab, studies):
+    erase = command("erase", "erase the subjects who withdrew their consent", loads=False)
+    erase.add_argument("--requests", required=True, help="a text file with one record id per line")
+    for reader in (full, stage, stage_lab, studies, erase):
         reader.add_argument("--feeds", required=True, help="the folder of landed Parquet tables")
+    fetching = command("live-refresh", "fetch from the portal and the form service, then refresh")
+    fetching.add_argument("--portal", required=True, help="the portal's base URL")
+    fetching.add_argument("--protocols", required=True, nargs="+", type=int)
+    fetching.add_argument("--forms", required=True, help="the form service's URL")
+    fetching.add_argument(
+        "--tokens", required=True, help='a JSON file: {"portal": ..., "projects": {name: ...}}'
+    )
     command("transform", "publish the clinical tables from the staged ones")
-    command("purge", "remove the identifying crosswalk", loads=False)
+    command("purge", "remove every identifying crosswalk", loads=False)
     return parser.parse_args(arguments)
 
 
@@ -49,6 +62,8 @@ def run(spark: SparkSession, options: argparse.Namespace) -> Target:
     match options.command:
         case "refresh":
             refresh.full_refresh(target, feeds, options.run_id, options.strict)
+        case "live-refresh":
+            live.live_refresh(target, *_live_sources(spark, options), options.strict)
         case "stage":
             staging.stage_all(target, feeds, options.only, options.strict)
         case "stage-lab":
@@ -59,11 +74,27 @@ def run(spark: SparkSession, options: argparse.Namespace) -> Target:
             lab.stage_all_studies(target, feeds, options.strict)
         case "transform":
             transform.transform_all(target, options.strict)
+        case "erase":
+            requests = spark.read.text(options.requests).toDF("study_id").where("study_id != ''")
+            erasure.erase_subjects(target, requests, Warehouse(feeds).staged_link(repeats=False))
         case "purge":
             refresh.purge_identities(target)
     return target
 
 
+def _live_sources(
+    spark: SparkSession, options: argparse.Namespace
+) -> tuple[live.LivePortal, live.LiveForms]:
+    """Tokens come from a file, since arguments show up in process lists and Spark's logs."""
+    tokens = json.loads(Path(options.tokens).read_text("utf-8"))
+    protocols = spark.createDataFrame([(n,) for n in options.protocols], "protocol_id bigint")
+    described = http.fetch_dictionary(spark, options.forms, tokens["projects"])
+    return (
+        live.LivePortal(protocols, http.portal_client(options.portal), tokens["portal"]),
+        live.LiveForms(tokens["projects"], described, http.form_client(options.forms)),
+    )
+
+
 def main() -> None:
     options = parse_arguments()
     logging.basicConfig()

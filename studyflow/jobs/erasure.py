@@ -70,7 +70,7 @@ def withdrawn_keys(requests: DataFrame, link: DataFrame) -> DataFrame:
 
 
 def _ties(rows: DataFrame) -> dict[str, Column]:
-    """Find a table's key of each kind. A form's fields may have any name, so only its first counts."""
+    """Find a table's key of each kind. Of a form's freely named columns, the first counts."""
     if forms.EXPORT_ID in rows.columns:
         return {_RECORD: F.col(quoted(rows.columns[0]))}
     types = dict(rows.dtypes)

@@ -165,7 +165,7 @@ def undecodable_bodies(decoded: DataFrame) -> DataFrame:
 
 
 def due_paths(responses: DataFrame, sources: DataFrame) -> DataFrame:
-    """Tell for each requested listing, and each of the listed ``sources``, if it was ``answered``."""
+    """Tell for each requested listing and each of the ``sources`` if it was ``answered``."""
     answered = F.bool_or(F.col("http_status").eqNullSafe(HTTP_OK)).alias("answered")
     listings = LISTINGS.requests(responses).groupBy("url_path").agg(answered)
     envelopes = ENVELOPES.requests(responses).groupBy("url_path").agg(answered)

@@ -54,8 +54,8 @@ def stream_daily_receipts(
             samples = counted.select("sample_id")
             if counted.count() <= MAX_BROADCAST_SAMPLES:
                 samples = F.broadcast(samples)
-            placed = counted.join(studies.join(samples, "sample_id", "left_semi"), "sample_id", "left")
-            with stored_copy(placed) as receipts:
+            known = studies.join(samples, "sample_id", "left_semi")
+            with stored_copy(counted.join(known, "sample_id", "left")) as receipts:
                 key = ["study", "received_day"]
                 commit({DAILY_RECEIPTS: fold_into(target, DAILY_RECEIPTS, receipts, key, folds)})
 

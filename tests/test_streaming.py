@@ -132,5 +132,6 @@ def test_stock_pairs_rows_whichever_comes_first(target):
     inbox.deliver([aliquot(2)], [{"aliquot_id": 1, "u_alq_status": "Shipped"}], with_crash=True)
     assert bag(target.read(lab.STOCK)) == bag([(None, None, 3, 2)])
     assert bag(target.read(lab.UNPAIRED), "aliquot_id") == bag([(3,)])
-    written = [f for f in files_under(target.location) - waiting if f.match(f"{lab.UNPAIRED}*/*/p*")]
+    added = files_under(target.location) - waiting
+    written = [file for file in added if file.match(f"{lab.UNPAIRED}*/*/part-*")]
     assert bag(target.spark.read.parquet(*map(str, written)), "aliquot_id") == bag([(1,), (2,)])
