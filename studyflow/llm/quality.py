@@ -31,7 +31,7 @@ MAX_SAMPLE_ROWS = 20_000
 _BYTE_CLASSES = (string.ascii_uppercase, string.digits, ".,", "!?", "#$%&*+<=>@\\^_`{|}~", "\n")
 _STATISTICS = len(_BYTE_CLASSES) + 7
 _USUAL_RANGE = (0.02, 0.98)
-_FOLDS = 3
+_CUTS = 200
 _STEPS = 400
 _RATE = 0.05
 _DECAY = 1e-4
@@ -56,9 +56,9 @@ def fit_quality(
     """Learn what sets the texts with a ``doc_id`` in ``trusted`` apart from the junk in ``docs``.
 
     At most ``max_rows`` trusted and as many unlabelled texts are drawn, and only their few
-    statistics are collected. ``prior``, the share of good texts in ``docs``, is estimated unless
-    given. Null ids are skipped and repeated ones count once. Without a trusted text, every score
-    is 0.5. The same rows give the same model in any order.
+    statistics are collected. ``prior``, the share of good texts in ``docs``, is estimated from all
+    of them unless given. The samples skip null ids and take repeated ones once. Without a trusted
+    text, every score is 0.5. The same rows give the same model in any order.
     """
     positives, unlabelled = (_sample(docs, ids, max_rows) for ids in (trusted, docs))
     if not len(positives):
@@ -66,7 +66,8 @@ def fit_quality(
     low, high = np.quantile(positives, _USUAL_RANGE, axis=0)
     positives, unlabelled = (_excesses(rows, low, high) for rows in (positives, unlabelled))
     if prior is None:
-        prior = estimate_prior(positives, unlabelled)
+        rough = QualityModel(low, high, _tell_apart(positives, unlabelled), 0.5)
+        prior = estimate_prior(docs, rough, sigmoid(positives @ rough.weights))
     return QualityModel(low, high, minimise_pu_risk(positives, unlabelled, prior), prior)
 
 
@@ -95,25 +96,24 @@ def minimise_pu_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float
     return _descend(gradient, positives.shape[1])
 
 
-def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
-    """Estimate the share of positives among the unlabelled rows.
+def estimate_prior(docs: DataFrame, rough: QualityModel, trusted_scores: np.ndarray) -> float:
+    """Estimate the share of good texts among all ``docs``, from a histogram of their rough scores.
 
-    Above a score that hardly any bad text reaches, the share of unlabelled rows is the prior times
-    that of the positives. Scores are cross-fitted, and the cut with the lowest upper bound is used.
+    Above a score that hardly any bad text reaches, the share of all texts is the prior times that
+    of the trusted ones. The cut with the lowest upper bound on that ratio is used.
     """
-    if min(len(positives), len(unlabelled)) < _FOLDS:
-        return 0.5
-    scores: tuple[list, list] = ([], [])
-    for fold in range(_FOLDS):
-        held = slice(fold, None, _FOLDS)
-        weights = _tell_apart(np.delete(positives, held, 0), np.delete(unlabelled, held, 0))
-        for own, rows in zip(scores, (positives, unlabelled)):
-            own.append(rows[held, 1:] @ weights[1:])
-    good, mixed = (np.sort(np.concatenate(own)) for own in scores)
-    good_above, mixed_above = (1 - own.searchsorted(good) / len(own) for own in (good, mixed))
-    margin = len(good) ** -0.5 + len(mixed) ** -0.5
-    best = np.argmin((mixed_above + margin) / good_above)
-    return float(np.clip(mixed_above[best] / good_above[best], 0.01, 0.99))
+    cuts = np.unique(np.quantile(trusted_scores, np.linspace(0, 1, _CUTS), method="lower"))
+
+    def cuts_reached(texts: pa.Array) -> pa.Array:
+        return pa.array(cuts.searchsorted(rough.scores(texts), "right"))
+
+    reached = docs.select(per_text(cuts_reached, "bigint")(F.make_valid_utf8("text")).alias("cuts"))
+    histogram = np.bincount(*zip(*reached.groupBy("cuts").count().collect()), len(cuts) + 1)
+    all_above = 1 - np.cumsum(histogram)[:-1] / histogram.sum()
+    good_above = 1 - np.sort(trusted_scores).searchsorted(cuts) / len(trusted_scores)
+    margin = len(trusted_scores) ** -0.5 + histogram.sum() ** -0.5
+    best = np.argmin((all_above + margin) / good_above)
+    return float(np.clip(all_above[best] / good_above[best], 0.01, 0.99))
 
 
 def text_statistics(texts: pa.Array) -> np.ndarray:
