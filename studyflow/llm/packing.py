@@ -22,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from studyflow.functions.expressions import let
+from studyflow.functions.sql_text import quoted
 from studyflow.llm.frames import bucket, shuffle_width
 from studyflow.llm.tokens import ID_BYTES
 from studyflow.operators.joins import join_null_safe
@@ -109,14 +111,21 @@ def cut_pieces(tokens: DataFrame, plan: PackingPlan) -> DataFrame:
 
     Each id lies in exactly one piece. A row whose ``doc_tokens`` is null or 0 has none.
     """
-    size, start = F.col("doc_tokens"), F.col("start")
+    size = F.col("doc_tokens")
     tail = size - size % plan.max_length
     starts = F.concat(_steps(F.lit(0), tail, plan.max_length), _steps(tail, size, plan.tail_length))
-    of_tail = F.least(size - start, F.lit(plan.tail_length))
-    length = F.when(start < tail, plan.max_length).otherwise(of_tail)
-    ids = F.substring("ids", (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int"))
-    pieces = tokens.where(size > 0).withColumn("start", F.explode(starts))
-    return pieces.withColumns({"length": length, "ids": ids})
+
+    def piece(ids: Column, start: Column) -> Column:
+        of_tail = F.least(size - start, F.lit(plan.tail_length))
+        length = F.when(start < tail, plan.max_length).otherwise(of_tail)
+        first, count = ((value * ID_BYTES).cast("int") for value in (start, length))
+        own = F.substring(ids, first + 1, count).alias("ids")
+        return F.struct(start.alias("start"), length.alias("length"), own)
+
+    # Reading a binary column copies it, which must not happen for each piece of a long document.
+    pieces = let(F.col("ids"), lambda ids: F.transform(starts, lambda start: piece(ids, start)))
+    kept = tokens.drop("start", "length", "ids").columns
+    return tokens.where(size > 0).select(*map(quoted, kept), F.inline_outer(pieces))
 
 
 def place_pieces(pieces: DataFrame, plan: PackingPlan) -> DataFrame:
