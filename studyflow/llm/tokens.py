@@ -4,32 +4,31 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from studyflow.llm.words import cut_bytes, offsets_of, slices, text_bytes
+from studyflow.llm.words import cut_bytes, offsets_of, return_free_memory, slices, text_bytes
 from studyflow.session import materialize
 
 ID_BYTES = 4
 
 _SLICE_BYTES = 4 << 20
 _CHUNKS_PER_CALL = 512
-# What a worker spends on remembering chunks, and what one takes besides its text and ids.
-_MEMORY_BYTES = 200 << 20
-_ENTRY_BYTES = 120
+# A worker remembers the first chunks that it sees, the frequent ones among them, up to this size.
+_MEMORY_BYTES = 48 << 20
 # In UTF-8, every white-space character beyond ASCII starts with one of these bytes.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    """Store each row's ``doc_id``, its ``ids`` followed by ``end_id``, and their number, ``doc_tokens``.
+    """Store each ``doc_id``, its ``ids`` followed by ``end_id``, and their number, ``doc_tokens``.
 
     ``ids`` is binary, little-endian unsigned 32-bit. The tokenizer's JSON file is read where the
     job is submitted and adds no special tokens. A null or empty text is just ``end_id``, a long
@@ -52,6 +51,7 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
                         "ids": cut_bytes(ids, offsets * ID_BYTES, pa.binary()),
                     }
                 )
+            return_free_memory()
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
     return materialize(texts.mapInArrow(encode, "doc_id long, doc_tokens long, ids binary"), "zstd")
@@ -69,11 +69,11 @@ class Encoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._opens_chunk = _chunk_openers(tokenizer)
-        self._ids: dict[bytes, bytes] = {}
-        self._bytes_held = 0
+        self._memory = pa.schema({"chunk": pa.binary(), "ids": pa.binary()}).empty_table()
         # A byte-level token is spelled with one character for each byte that it stands for.
         sizes = {number: len(token) for token, number in tokenizer.get_vocab().items()}
-        sizes |= {n: len(t.content.encode()) for n, t in tokenizer.get_added_tokens_decoder().items()}
+        for number, added in tokenizer.get_added_tokens_decoder().items():
+            sizes[number] = len(added.content.encode())
         self._token_bytes = np.bincount([*sizes], [*sizes.values()]).astype(np.int64)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -85,31 +85,31 @@ class Encoder:
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         encoded = cut_bytes(data, cuts, pa.binary()).dictionary_encode()
-        chunks = encoded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids, ends = text_bytes(self._look_up(chunks).take(encoded.indices))
+        ids, ends = text_bytes(self._look_up(encoded.dictionary).take(encoded.indices))
         return ids.view("<u4"), ends[cuts.searchsorted(offsets)] // ID_BYTES
 
-    def _look_up(self, chunks: list[bytes]) -> pa.Array:
-        """Return each chunk's ids, then forget the newest, mostly rare, chunks if memory is full."""
-        for chunk, ids in self._encode_new([chunk for chunk in chunks if chunk not in self._ids]):
-            self._ids[chunk] = ids
-            self._bytes_held += len(chunk) + len(ids) + _ENTRY_BYTES
-        found = pa.array([*map(self._ids.__getitem__, chunks)], pa.binary())
-        while self._bytes_held > _MEMORY_BYTES:
-            self._bytes_held -= sum(map(len, self._ids.popitem())) + _ENTRY_BYTES
-        return found
-
-    def _encode_new(self, chunks: list[bytes]) -> Iterator[tuple[bytes, bytes]]:
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        """Return the ids of each distinct chunk, from memory where they are in it."""
+        found = self._memory.filter(pc.is_in(self._memory["chunk"], chunks))
+        new = self._encode_new(chunks.filter(pc.invert(pc.is_in(chunks, found["chunk"]))))
+        if self._memory.nbytes + new.nbytes <= _MEMORY_BYTES and len(new):
+            self._memory = pa.concat_tables([self._memory, new])
+        found = pa.concat_tables([found, new])
+        return found["ids"].take(pc.index_in(chunks, found["chunk"])).combine_chunks()
+
+    def _encode_new(self, unseen: pa.Array) -> pa.Table:
         """Chunks that start at a cut may follow any other, so many of them share one call."""
         starts = {b" " + bytes([opener]) for opener in np.flatnonzero(self._opens_chunk)}
-        yield from ((c, self._ids_of(c).tobytes()) for c in chunks if c[:2] not in starts)
+        chunks = unseen.to_numpy(zero_copy_only=False).tolist()
+        alone = [chunk for chunk in chunks if chunk[:2] not in starts]
         joinable = [chunk for chunk in chunks if chunk[:2] in starts]
+        found = [pa.array([self._ids_of(chunk).tobytes() for chunk in alone], pa.binary())]
         for first in range(0, len(joinable), _CHUNKS_PER_CALL):
             some = joinable[first : first + _CHUNKS_PER_CALL]
             ids = self._ids_of(b"".join(some))
             ends = offsets_of(self._token_bytes[ids]).searchsorted(offsets_of([*map(len, some)]))
-            raw = ids.tobytes()
-            yield from zip(some, [raw[a:b] for a, b in pairwise((ends * ID_BYTES).tolist())])
+            found.append(cut_bytes(ids, ends * ID_BYTES, pa.binary()))
+        return pa.table([alone + joinable, pa.concat_arrays(found)], schema=self._memory.schema)
 
     def _ids_of(self, text: bytes) -> np.ndarray:
         (encoding,) = self._tokenizer.encode_batch_fast([text.decode()], add_special_tokens=False)

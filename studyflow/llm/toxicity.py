@@ -23,7 +23,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyflow.llm.training import draw_order, sample_texts, sigmoid
-from studyflow.llm.words import Words, cut_bytes, offsets_of, pair_hashes, per_text, text_bytes
+from studyflow.llm.words import (
+    Words,
+    cut_bytes,
+    offsets_of,
+    pair_hashes,
+    per_text,
+    return_free_memory,
+    text_bytes,
+)
 
 MAX_SKIP = 2
 # Beginnings of these lengths count as words too, so that inflected forms share their evidence.
@@ -113,7 +121,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -
 def ftrl_proximal(
     rows: Sequence[np.ndarray], labels: np.ndarray, values: np.ndarray, settings: Ftrl
 ) -> np.ndarray:
-    """Learn a weight for each feature, which has its entry of ``values`` in the rows that list it."""
+    """Learn each feature's weight. It has its entry of ``values`` in the rows that list it."""
     z, n = np.zeros(len(values)), np.zeros(len(values))
 
     def weights_of(z: np.ndarray, root: np.ndarray) -> np.ndarray:
@@ -142,10 +150,12 @@ def _fit(batches: Iterator[pa.RecordBatch], settings: Ftrl) -> Iterator[pa.Recor
     labels = np.array(labels, bool)
     hashes, values = _informative_features(rows, labels)
     for number, row in enumerate(rows):
-        rows[number] = np.append(_locate(hashes, row)[1], len(hashes))
+        rows[number] = np.append(_locate(hashes, row)[1], len(hashes)).astype(np.int32)
     values = np.append(values, _BIAS_VALUE)
     weights = ftrl_proximal(rows, labels, values, settings) * values
-    named = pa.array([*hashes.tolist(), None], pa.int64())
+    rows.clear()
+    return_free_memory()
+    named = pa.concat_arrays([pa.array(hashes, pa.int64()), pa.nulls(1, pa.int64())])
     yield pa.record_batch({"hash": named, "weight": weights}).filter(weights != 0)
 
 

@@ -127,6 +127,14 @@ def per_text(function: Callable[..., pa.Array], kind: str) -> Callable[..., Colu
 
     def apply(*columns: pa.Array) -> pa.Array:
         parts = (function(*(column[part] for column in columns)) for part in slices(columns[0]))
-        return pa.concat_arrays(list(parts))
+        results = pa.concat_arrays(list(parts))
+        return_free_memory()
+        return results
 
     return F.arrow_udf(apply, kind)
+
+
+def return_free_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task and would sit on it."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
