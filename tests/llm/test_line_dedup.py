@@ -20,7 +20,7 @@ def brute_force(texts, edits, min_chars):
     seen, results = {}, []
     for text in texts:
         kept = []
-        for line in text.split("\n"):
+        for line in (text or "").split("\n"):
             lengths = range(max(min_chars, len(line) - edits), len(line) + edits + 1)
             others = (other for length in lengths for other in seen.get(length, ()))
             is_near = len(line) >= min_chars and any(within(line, other, edits) for other in others)
@@ -28,7 +28,7 @@ def brute_force(texts, edits, min_chars):
                 kept.append(line)
             if words_of(line):
                 seen.setdefault(len(line), set()).add(line)
-        results.append("\n".join(kept))
+        results.append(text and "\n".join(kept))
     return results
 
 

@@ -28,7 +28,7 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark, sample_folder)
     assert fates[1, False] > 4 * fates[1, True] and fates[0, True] > 50 * fates[0, False]
     scores = queries.toxicity_scores(spark, sample_folder).collect()
     assert kept == {row.doc_id for row in scores if not row.predicted}
-    lines = Counter(line for row in lined for line in row.text.split("\n") if line.strip())
+    lines = Counter(line for row in lined for line in (row.text or "").split("\n") if line.strip())
     assert max(lines.values()) == 1
     assert {row.doc_id for row in unique} <= {row.doc_id for row in lined} < kept
     before, after = (sum(len(words_of(row.text)) for row in rows) for rows in (unique, mixed))
