@@ -1,7 +1,13 @@
-"""Reports and models for researchers and data managers, across the three feeds."""
+"""Reports and models for researchers and data managers, across the three feeds.
+
+A report that needs a copy of the crosswalk stores its own result, so that the copy can go at once.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 from studyflow.models import classifiers, imputation, phenotypes
@@ -11,7 +17,7 @@ from studyflow.plans.forms import pick_columns
 from studyflow.plans.warehouse import Warehouse
 from studyflow.queries.inputs import open_warehouse
 from studyflow.reports import subjects, visits
-from studyflow.session import materialize
+from studyflow.session import materialize, stored_copy
 
 EXAMPLE_REQUEST = subjects.SpecimenRequest(
     medication="Corticosteroid",
@@ -27,10 +33,12 @@ def _visits(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.visits(warehouse.distinct_link())
 
 
-def _visits_and_medications(warehouse: Warehouse, link: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Decode the visit form once for both."""
-    form = materialize(warehouse.form_table(VISIT_FORM))
-    return clinical.visits(form, link), clinical.visit_medications(form, link)
+@contextmanager
+def _linked_visits(warehouse: Warehouse) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
+    """Yield the crosswalk, the visits and their medications, with each feed decoded only once."""
+    link, form = warehouse.distinct_link(), warehouse.form_table(VISIT_FORM)
+    with stored_copy(link) as link, stored_copy(form) as form:
+        yield link, clinical.visits(form, link), clinical.visit_medications(form, link)
 
 
 def reidentification_risk(spark: SparkSession, folder: str, k: int = 5) -> DataFrame:
@@ -42,20 +50,16 @@ def reidentification_risk(spark: SparkSession, folder: str, k: int = 5) -> DataF
 def enrollment_accrual(spark: SparkSession, folder: str) -> DataFrame:
     """Chart new and cumulative enrollment per organization and month."""
     warehouse = open_warehouse(spark, folder)
-    link = materialize(warehouse.distinct_link("organization_id"))
-    return subjects.enrollment_accrual(warehouse.subjects(link), link)
+    with stored_copy(warehouse.distinct_link("organization_id")) as link:
+        return materialize(subjects.enrollment_accrual(warehouse.subjects(link), link))
 
 
 def subject_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Build one row per subject from its identity, forms and specimens, for cohort browsing."""
     warehouse = open_warehouse(spark, folder)
-    link = materialize(warehouse.distinct_link())
-    return subjects.subject_profiles(
-        link,
-        warehouse.subjects(link),
-        *_visits_and_medications(warehouse, link),
-        warehouse.aliquots(),
-    )
+    with _linked_visits(warehouse) as (link, *visited):
+        enrolled, aliquots = warehouse.subjects(link), warehouse.aliquots()
+        return materialize(subjects.subject_profiles(link, enrolled, *visited, aliquots))
 
 
 def cohort_specimen_search(
@@ -63,28 +67,24 @@ def cohort_specimen_search(
 ) -> DataFrame:
     """Find the usable specimens of the subjects who meet a researcher's criteria."""
     warehouse = open_warehouse(spark, folder)
-    link = materialize(warehouse.distinct_link())
-    return subjects.find_specimens(
-        request, link, *_visits_and_medications(warehouse, link), warehouse.aliquots()
-    )
+    with _linked_visits(warehouse) as linked:
+        return materialize(subjects.find_specimens(request, *linked, warehouse.aliquots()))
 
 
 def nearest_clinical_visit(spark: SparkSession, folder: str) -> DataFrame:
     """Match each specimen collection to its subject's clinical visit nearest in time."""
     warehouse = open_warehouse(spark, folder)
-    link = materialize(warehouse.distinct_link())
-    return subjects.nearest_clinical_visits(
-        link, warehouse.collections(), warehouse.form_table(VISIT_FORM)
-    )
+    collections, visit_form = warehouse.collections(), warehouse.form_table(VISIT_FORM)
+    with stored_copy(warehouse.distinct_link()) as link:
+        return materialize(subjects.nearest_clinical_visits(link, collections, visit_form))
 
 
 def specimens_before_enrollment(spark: SparkSession, folder: str) -> DataFrame:
     """Flag the collections made before the subject enrolled, for a check of consent."""
     warehouse = open_warehouse(spark, folder)
-    link = materialize(warehouse.distinct_link())
-    return subjects.collections_before_enrollment(
-        link, warehouse.subjects(link), warehouse.collections(), warehouse.aliquots()
-    )
+    with stored_copy(warehouse.distinct_link()) as link:
+        inputs = (warehouse.subjects(link), warehouse.collections(), warehouse.aliquots())
+        return materialize(subjects.collections_before_enrollment(link, *inputs))
 
 
 def change_from_baseline(spark: SparkSession, folder: str) -> DataFrame:
