@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 
 from studyflow.operators.joins import join_null_safe
 
+# One character of a word, and one of the ASCII white space between words.
+WORD = r"[^\x20\x09-\x0D]"
+SPACE = r"[\x20\x09-\x0D]"
+
 # Rows of a few fixed-width columns, so some tens of megabytes at most.
 MAX_BROADCAST_ROWS = 200_000
 

@@ -23,8 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from studyflow.functions.expressions import let
-from studyflow.llm.frames import constant, digest, document_key, look_up, spread, unused_name
-from studyflow.llm.words import WORD
+from studyflow.llm.frames import WORD, constant, digest, document_key, look_up, spread, unused_name
 from studyflow.operators.joins import join_null_safe
 from studyflow.operators.rows import union_all
 from studyflow.session import materialize, release

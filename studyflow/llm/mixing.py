@@ -12,8 +12,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from studyflow.llm.frames import document_key, shuffle_width, unused_name
-from studyflow.llm.words import SPACE, WORD
+from studyflow.llm.frames import SPACE, WORD, document_key, shuffle_width, unused_name
 from studyflow.operators.joins import join_null_safe
 from studyflow.session import materialize, release
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from studyflow.llm import packing
 from studyflow.llm.embedding_dedup import embedding_groups
+from studyflow.llm.frames import SPACE
 from studyflow.llm.html_extraction import extract_main_text
 from studyflow.llm.line_dedup import dedup_lines
 from studyflow.llm.mixing import allot_words
@@ -20,7 +21,6 @@ from studyflow.llm.substring_dedup import remove_repeated_spans
 from studyflow.llm.tokens import tokenize
 from studyflow.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from studyflow.llm.training import is_held_out
-from studyflow.llm.words import SPACE
 from studyflow.session import apply_defaults
 
 TOXIC_FROM = 0.5

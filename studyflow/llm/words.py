@@ -14,9 +14,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-WORD = r"[^\x20\x09-\x0D]"
-SPACE = r"[\x20\x09-\x0D]"
-
 # Texts are worked on in slices of about this size, which bounds a task's temporary arrays.
 SLICE_BYTES = 1 << 20
 
