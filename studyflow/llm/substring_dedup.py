@@ -17,12 +17,12 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from studyflow.functions.expressions import ceil_div
@@ -35,7 +35,7 @@ from studyflow.llm.frames import (
     unused_name,
     with_parts,
 )
-from studyflow.llm.suffix_automaton import AUTOMATON, RepeatAutomaton
+from studyflow.llm.suffix_automaton import RepeatAutomaton
 from studyflow.llm.words import (
     Words,
     cut_bytes,
@@ -55,6 +55,8 @@ _POSITION_BITS = 24
 # Keys first seen within this many bits of one position share a shard.
 _HOME_BITS = 10
 _MAX_BROADCAST_SHARDS = 4096
+# One task streams at most about this many times a shard's words through a shuffled automaton.
+_SHARDS_PER_LANE = 8
 
 _RUNS = "doc struct<id: bigint, hash: bigint>, first int, last int, key bigint"
 _PASSAGES = "doc struct<id: bigint, hash: bigint>, start int, size int, route bigint, text string"
@@ -146,54 +148,61 @@ def _by_document(runs: DataFrame) -> DataFrame:
 
 
 def _repeated_spans(passages: DataFrame, min_words: int, sharding: Sharding) -> DataFrame:
-    """Build each shard's automaton, stream the passages through, and store each ``doc``'s spans."""
+    """Build each shard's automaton, stream the passages through, and store each document's spans."""
     is_reference = F.col("route").bitwiseAND(1) == 1
     reference_words = passages.where(is_reference).agg(F.sum("size")).first()[0] or 1
     shards = math.ceil(reference_words / sharding.shard_words)
     passages = passages.withColumn("shard", bucket(shards, F.shiftright("route", 1)))
     reference = passages.where(is_reference).groupBy("shard", "text").count()
     by_shard = spread(reference, "shard").groupBy("shard")
-    automata = materialize(by_shard.applyInArrow(_build, f"shard long, bytes long, {AUTOMATON}"))
+    automata = materialize(by_shard.applyInArrow(_build, "shard long, bytes long, packed binary"))
     demand = materialize(passages.groupBy("shard").agg(F.sum("size").alias("words")))
 
-    busiest = demand.join(automata.select("shard", "bytes"), "shard").orderBy(F.desc("words"))
-    busiest = busiest.limit(_MAX_BROADCAST_SHARDS).collect()
-    totals = accumulate(row.bytes for row in busiest)
-    chosen = [row.shard for row, total in zip(busiest, totals) if total <= sharding.broadcast_bytes]
-    is_broadcast = F.col("shard").isin(chosen)
+    is_broadcast = F.col("shard").isin(_busiest(automata, demand, sharding.broadcast_bytes))
     broadcast = passages.sparkSession.sparkContext.broadcast(automata.where(is_broadcast).toArrow())
 
-    def stream_past_broadcast(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from _match(batch, broadcast.value, min_words)
 
-    def stream_past_own(lane: pa.Table, automaton: pa.Table) -> pa.Table:
-        empty = lane.select(["doc", "start", "size"]).rename_columns(["doc", "start", "end"])[:0]
-        found = (_match(batch, automaton, min_words) for batch in lane.to_batches())
-        return pa.concat_tables([empty, *(pa.table(part) for parts in found for part in parts)])
-
-    near = passages.where(is_broadcast).sortWithinPartitions("shard")
-    # A shard in high demand serves several lanes of passages, each with a copy of its automaton.
-    lanes = demand.select("shard", ceil_div(F.col("words"), 8 * sharding.shard_words).alias("parts"))
-    far, shipped = (
-        with_parts(rows.where(~is_broadcast), lanes.where("parts > 1"), ["shard"])
-        .withColumn("lane", lane)
-        .transform(spread, "shard", "lane")
-        .groupBy("shard", "lane")
-        for rows, lane in (
-            (passages, bucket(F.col("parts"), "serial")),
-            (automata, every_bucket(F.col("parts"))),
-        )
-    )
-    spans = near.mapInArrow(stream_past_broadcast, _SPANS).union(
-        far.cogroup(shipped).applyInArrow(stream_past_own, _SPANS)
-    )
-    spans = materialize(spans.groupBy("doc").agg(F.collect_set(F.struct("start", "end")).alias("spans")))
+    spans = passages.where(is_broadcast).sortWithinPartitions("shard").mapInArrow(stream, _SPANS)
+    lanes = ceil_div(F.col("words"), _SHARDS_PER_LANE * sharding.shard_words).alias("parts")
+    others = (rows.where(~is_broadcast) for rows in (passages, automata))
+    spans = spans.union(_match_by_shuffle(*others, demand.select("shard", lanes), min_words))
+    listed = F.collect_set(F.struct("start", "end")).alias("spans")
+    spans = materialize(spans.groupBy("doc").agg(listed))
     broadcast.destroy()
     release(automata, demand)
     return spans
 
 
+def _busiest(automata: DataFrame, demand: DataFrame, max_bytes: int) -> list[int]:
+    """Choose the shards that most words visit, as far as their automata fit into ``max_bytes``."""
+    sized = demand.join(automata.select("shard", "bytes"), "shard")
+    rows = sized.orderBy(F.desc("words")).limit(_MAX_BROADCAST_SHARDS).collect()
+    totals = accumulate(row.bytes for row in rows)
+    return [row.shard for row, total in zip(rows, totals) if total <= max_bytes]
+
+
+def _match_by_shuffle(
+    passages: DataFrame, automata: DataFrame, lanes: DataFrame, min_words: int
+) -> DataFrame:
+    """Deal each shard's passages into its ``parts`` lanes, each with a copy of the automaton."""
+
+    def by_lane(rows: DataFrame, lane: Column) -> GroupedData:
+        dealt = with_parts(rows, lanes.where("parts > 1"), ["shard"]).withColumn("lane", lane)
+        return spread(dealt, "shard", "lane").groupBy("shard", "lane")
+
+    def stream(lane: pa.Table, automaton: pa.Table) -> pa.Table:
+        schema = pa.schema([lane.schema.field("doc"), ("start", pa.int32()), ("end", pa.int32())])
+        found = (_match(batch, automaton, min_words) for batch in lane.to_batches())
+        return pa.Table.from_batches((part.cast(schema) for part in chain(*found)), schema)
+
+    dealt = by_lane(passages, bucket(F.col("parts"), "serial"))
+    copies = by_lane(automata, every_bucket(F.col("parts")))
+    return dealt.cogroup(copies).applyInArrow(stream, _SPANS)
+
+
 def _sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, Words]]:
     for batch in batches:
         for part in slices(batch["text"]):
@@ -276,15 +285,15 @@ def _run_batch(
 
 def _build(shard: pa.Table) -> pa.Table:
     passages = Words.of(shard["text"].combine_chunks())
-    row = RepeatAutomaton.build(passages, shard["count"].to_numpy()).to_row()
-    size = sum(array.nbytes for array in row.values())
-    return pa.table({"shard": shard["shard"][:1], "bytes": [size], **row})
+    packed = RepeatAutomaton.build(passages, shard["count"].to_numpy()).to_bytes()
+    return pa.table({"shard": shard["shard"][:1], "bytes": [len(packed)], "packed": [packed]})
 
 
 def _match(batch: pa.RecordBatch, automata: pa.Table, min_words: int) -> Iterator[pa.RecordBatch]:
     """Find the maximal spans of at least ``min_words`` that each passage's shard holds twice."""
     for shard in batch["shard"].unique():
-        automaton = RepeatAutomaton.from_row(automata, automata["shard"].index(shard).as_py())
+        packed = automata["packed"][automata["shard"].index(shard).as_py()]
+        automaton = RepeatAutomaton.from_bytes(packed.as_buffer())
         own = batch.filter(pc.equal(batch["shard"], shard))
         words = Words.of(own["text"])
         matched = automaton.matching_statistics(words)

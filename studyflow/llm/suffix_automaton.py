@@ -13,11 +13,6 @@ import pyarrow.compute as pc
 
 from studyflow.llm.words import Words, offsets_of
 
-AUTOMATON = (
-    "vocabulary array<string>, depth array<int>, link array<int>,"
-    " first_edge array<int>, edge_word array<int>, edge_target array<int>"
-)
-
 
 @dataclass(frozen=True)
 class RepeatAutomaton:
@@ -66,15 +61,19 @@ class RepeatAutomaton:
         return cls(encoded.dictionary, *(array.astype(np.int32) for array in arrays))
 
     @classmethod
-    def from_row(cls, table: pa.Table, row: int) -> RepeatAutomaton:
-        vocabulary, *arrays = (table[name][row].values for name in cls.__dataclass_fields__)
+    def from_bytes(cls, data: pa.Buffer) -> RepeatAutomaton:
+        batch = pa.ipc.open_stream(data).read_next_batch()
+        vocabulary, *arrays = (column.values for column in batch.columns)
         return cls(vocabulary, *(array.to_numpy() for array in arrays))
 
-    def to_row(self) -> dict[str, pa.Array]:
-        return {
-            name: pa.ListArray.from_arrays([0, len(values)], values)
-            for name, values in vars(self).items()
-        }
+    def to_bytes(self) -> bytes:
+        """Pack the arrays into one compressed value, which Spark moves without looking into it."""
+        lists = {name: pa.ListArray.from_arrays([0, len(v)], v) for name, v in vars(self).items()}
+        batch, sink = pa.record_batch(lists), pa.BufferOutputStream()
+        options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+        with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+            writer.write_batch(batch)
+        return sink.getvalue().to_pybytes()
 
     def matching_statistics(self, passages: Words) -> np.ndarray:
         """For each word, measure the longest recognised sequence of its passage that ends there."""
