@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _COPIES_PER_ROW = 1024
+_COPIES_IN_PLACE = 16
 
 
 def compute_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -33,15 +34,18 @@ def sole_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.where(F.col("_rows") == 1).select(*rows.columns)
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+def repeat_rows(rows: DataFrame, times: str, most: int | None = None) -> DataFrame:
     """Repeat each row as often as its positive column ``times`` says, and drop that column.
 
-    A row with very many copies is cut into portions that are spread over the cluster first.
+    Rows are cut into portions that are spread over the cluster first, in case one has very many
+    copies. That shuffle is saved if the caller knows the ``most`` copies of any row to be few.
     """
-    portions = F.sequence(F.lit(0), F.col(times) - 1, F.lit(_COPIES_PER_ROW))
-    spread = rows.withColumn("_done", F.explode(portions)).repartition(*rows.columns, "_done")
-    copies = F.least(F.col(times) - F.col("_done"), F.lit(_COPIES_PER_ROW)).cast("int")
-    repeated = spread.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
+    copies = F.col(times)
+    if most is None or most > _COPIES_IN_PLACE:
+        portions = F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_ROW))
+        rows = rows.withColumn("_done", F.explode(portions)).repartition(*rows.columns, "_done")
+        copies = F.least(copies - F.col("_done"), F.lit(_COPIES_PER_ROW))
+    repeated = rows.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies.cast("int"))))
     return repeated.drop(times, "_done", "_copy")
 
 

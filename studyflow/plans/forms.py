@@ -172,7 +172,8 @@ def pick_columns(table: DataFrame, names: Iterable[str]) -> DataFrame:
     is the first column, whatever the project calls its record id.
     """
     absent = F.lit(None).cast("string")
-    columns = {name: name for name in table.columns} | {LEADING_COLUMNS[0]: table.columns[0]}
+    own = data_columns(table)
+    columns = {name: name for name in own} | {LEADING_COLUMNS[0]: own[0]}
     picked = {name: F.col(quoted(columns[name])) if name in columns else absent for name in names}
     return table.select(
         F.col(EXPORT_ID).alias("export_id"),

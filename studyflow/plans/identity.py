@@ -58,9 +58,15 @@ def link_candidates(envelopes: DataFrame, keep: Sequence[str] = ()) -> DataFrame
 
 
 def listed_candidates(responses: DataFrame, sources: DataFrame | None = None) -> DataFrame:
-    """Return the candidates of all listed ``sources``; one listed twice gives its rows twice."""
+    """Return the candidates of all listed sources; a source listed twice gives its rows twice.
+
+    Given the stored ``sources``, listings are not decoded again and rows are seldom shuffled.
+    """
+    most = None
+    if sources is not None:
+        (most,) = portal.listing_counts(sources).agg(F.max("listings")).first()
     envelopes = portal.listed_envelopes(responses, sources=sources)
-    return repeat_rows(link_candidates(envelopes, keep=["listings"]), "listings")
+    return repeat_rows(link_candidates(envelopes, keep=["listings"]), "listings", most)
 
 
 def accepted_links(candidates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
