@@ -168,12 +168,13 @@ def data_columns(table: DataFrame) -> list[str]:
 def pick_columns(table: DataFrame, names: Iterable[str]) -> DataFrame:
     """Select columns of a form's table, after ``export_id`` and ``record_no``.
 
-    Forms change with the dictionary, so a column that this one lacks reads as null. ``study_id``
-    is the first column, whatever the project calls its record id.
+    Forms change with the dictionary, so a column that this one lacks reads as null. A staged
+    table leads with its record id, which is ``study_id`` here whatever the project calls it.
     """
     absent = F.lit(None).cast("string")
-    own = data_columns(table)
-    columns = {name: name for name in own} | {LEADING_COLUMNS[0]: own[0]}
+    columns = {name: name for name in data_columns(table)}
+    if table.columns[0] in columns:
+        columns[LEADING_COLUMNS[0]] = table.columns[0]
     picked = {name: F.col(quoted(columns[name])) if name in columns else absent for name in names}
     return table.select(
         F.col(EXPORT_ID).alias("export_id"),
