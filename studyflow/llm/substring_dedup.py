@@ -290,18 +290,21 @@ def _build(shard: pa.Table) -> pa.Table:
 
 
 def _match(batch: pa.RecordBatch, automata: pa.Table, min_words: int) -> Iterator[pa.RecordBatch]:
-    """Find the maximal spans of at least ``min_words`` that each passage's shard holds twice."""
+    """Find the maximal spans covered by ``min_words`` or more that the shard holds twice."""
     for shard in batch["shard"].unique():
         packed = automata["packed"][automata["shard"].index(shard).as_py()]
         automaton = RepeatAutomaton.from_bytes(packed.as_buffer())
         own = batch.filter(pc.equal(batch["shard"], shard))
         words = Words.of(own["text"])
         matched = automaton.matching_statistics(words)
-        grows = np.append(matched[1:] > matched[:-1], False)
-        last = np.flatnonzero((matched >= min_words) & ~grows)
-        owners = words.offsets.searchsorted(last, "right") - 1
-        ends = own["start"].to_numpy()[owners] + last + 1 - words.offsets[owners]
-        starts, ends = (ends - matched[last]).astype(np.int32), ends.astype(np.int32)
+        last = np.flatnonzero(matched >= min_words)
+        first, owners = last + 1 - matched[last], words.owners[last]
+        opens = np.ones(len(last), bool)
+        opens[1:] = (first[1:] > last[:-1] + 1) | (np.diff(owners) != 0)
+        heads, tails = _run_ends(opens)
+        owners = owners[heads]
+        shift = own["start"].to_numpy()[owners] - words.offsets[owners]
+        starts, ends = ((shift + end).astype(np.int32) for end in (first[heads], last[tails] + 1))
         yield pa.record_batch({"doc": own["doc"].take(owners), "start": starts, "end": ends})
 
 
