@@ -176,7 +176,7 @@ def _syndrome(word: Column) -> Column:
 
 
 def _flips_by_syndrome(radius: int) -> list[list[int]]:
-    """For each syndrome, list the sets of up to ``radius`` bits whose flipping leads to an anchor."""
+    """List, by syndrome, the sets of up to ``radius`` bits whose flipping gives an anchor."""
     flips: list[list[int]] = [[] for _ in range(_CODE_BITS + 1)]
     for weight in range(radius + 1):
         for places in combinations(range(1, _CODE_BITS + 1), weight):

@@ -80,7 +80,7 @@ class Sharding:
 def remove_repeated_spans(
     docs: DataFrame, min_words: int, sharding: Sharding = Sharding()
 ) -> DataFrame:
-    """Remove from ``text`` each word within ``min_words`` consecutive ones that also occur elsewhere.
+    """Remove from ``text`` every ``min_words`` consecutive words that also occur elsewhere.
 
     Every occurrence goes, also within one document, and all are judged on the input. A removed
     word takes the white space after it along; all other white space stays. Returns every row with
@@ -121,8 +121,9 @@ def _passages(texts: DataFrame, min_words: int, sharding: Sharding) -> DataFrame
     route = 2 * F.col("home") + F.col("is_outermost").cast("int")
     rerouted = _by_document(_recurring(windows, ["key", "minimizer"]).withColumn("route", route))
     again = join_null_safe(crowded.drop("runs"), rerouted, ["doc"])
-    cut = suspects.unionByName(again).mapInArrow(partial(_cut_passages, min_words=min_words), _PASSAGES)
-    passages = materialize(cut.withColumn("serial", F.monotonically_increasing_id()), "zstd")
+    cut = partial(_cut_passages, min_words=min_words)
+    passages = suspects.unionByName(again).mapInArrow(cut, _PASSAGES)
+    passages = materialize(passages.withColumn("serial", F.monotonically_increasing_id()), "zstd")
     release(suspects, windows)
     return passages
 
@@ -148,7 +149,7 @@ def _by_document(runs: DataFrame) -> DataFrame:
 
 
 def _repeated_spans(passages: DataFrame, min_words: int, sharding: Sharding) -> DataFrame:
-    """Build each shard's automaton, stream the passages through, and store each document's spans."""
+    """Build each shard's automaton, stream the passages through, and store the spans found."""
     is_reference = F.col("route").bitwiseAND(1) == 1
     reference_words = passages.where(is_reference).agg(F.sum("size")).first()[0] or 1
     shards = math.ceil(reference_words / sharding.shard_words)
@@ -219,7 +220,8 @@ def _minimizer_runs(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterat
             places = np.where(smallest[step:] < smallest[:-step], places[step:], places[:-step])
             smallest = np.minimum(smallest[step:], smallest[:-step])
         windows = ranges(words.offsets[:-1], (words.counts - min_words + 1).clip(0))
-        first, last = (windows[ends] for ends in _run_ends(np.diff(places[windows], prepend=-1) != 0))
+        opens = np.diff(places[windows], prepend=-1) != 0
+        first, last = (windows[ends] for ends in _run_ends(opens))
         owners = words.offsets.searchsorted(first, "right") - 1
         yield _run_batch(batch, words, owners, first, last, smallest[first])
 
@@ -243,7 +245,7 @@ def _cut_passages(batches: Iterator[pa.RecordBatch], min_words: int) -> Iterator
         owners, first, last = (column[routed] for column in columns)
         routes = runs.field("route").drop_null().to_numpy()
         opens = np.ones(len(routes), bool)
-        opens[1:] = (first[1:] != last[:-1] + 1) | (routes[1:] != routes[:-1]) | (np.diff(owners) != 0)
+        opens[1:] = (first[1:] != last[:-1] + 1) | (np.diff(routes) != 0) | (np.diff(owners) != 0)
         heads, tails = _run_ends(opens)
         owners, starts, ends = owners[heads], first[heads], last[tails] + min_words
         yield pa.record_batch(
@@ -324,12 +326,14 @@ def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     )
     removed = np.flatnonzero(np.cumsum(opened - closed))
     text_ends = offsets[first_words.searchsorted(removed, "right")]
-    widths = np.minimum(np.append(word_starts, len(data))[removed + 1], text_ends) - word_starts[removed]
+    next_starts = np.append(word_starts, len(data))[removed + 1]
+    widths = np.minimum(next_starts, text_ends) - word_starts[removed]
     removed_before = removed.searchsorted(first_words)
     kept = cut_bytes(
         np.delete(data, ranges(word_starts[removed], widths)),
         offsets - offsets_of(widths)[removed_before],
         pa.string(),
     )
-    fields = [pc.if_else(texts.is_valid(), kept, None), np.diff(first_words), np.diff(removed_before)]
+    kept = pc.if_else(texts.is_valid(), kept, None)
+    fields = [kept, np.diff(first_words), np.diff(removed_before)]
     return pa.StructArray.from_arrays(fields, ["text", "n_words", "n_removed"])
