@@ -32,11 +32,6 @@ LARGE_EXPORT_BYTES = 1 << 20
 RECORDS_PER_PART = 2000
 
 
-def distinct_exports(exports: DataFrame) -> DataFrame:
-    """Keep one copy of each export that has landed more than once."""
-    return exports.dropDuplicates(["export_id"])
-
-
 def in_parts(exports: DataFrame) -> DataFrame:
     """Cut the large exports into several rows; ``records_before`` counts a part's predecessors."""
     if "records_before" in exports.columns:
