@@ -16,7 +16,7 @@ from pyspark.sql.types import DataType
 
 from studyflow.functions.expressions import first_match, let
 from studyflow.functions.json_bodies import json_decode, json_integer, json_text
-from studyflow.operators.rows import compute_once, first_per_key
+from studyflow.operators.rows import compute_once, first_per_key, union_all
 
 HTTP_OK = 200
 UNDECODABLE = "undecodable"
@@ -165,14 +165,16 @@ def undecodable_bodies(decoded: DataFrame) -> DataFrame:
 
 
 def due_paths(responses: DataFrame, sources: DataFrame) -> DataFrame:
-    """Tell for each requested listing and each of the ``sources`` if it was ``answered``."""
-    answered = F.bool_or(F.col("http_status").eqNullSafe(HTTP_OK)).alias("answered")
-    listings = LISTINGS.requests(responses).groupBy("url_path").agg(answered)
-    envelopes = ENVELOPES.requests(responses).groupBy("url_path").agg(answered)
-    listed = sources.select(ENVELOPES.path().alias("url_path")).distinct()
-    return listings.withColumn("kind", F.lit("listing")).union(
-        listed.join(envelopes, "url_path", "left").fillna(False).withColumn("kind", F.lit("source"))
+    """Tell, by ``kind``, if each requested listing and each of the sources was ``answered``."""
+    url_path, answered = F.col("url_path"), F.col("http_status").eqNullSafe(HTTP_OK)
+    parts = (
+        LISTINGS.requests(responses).select(url_path, F.lit("listing"), answered),
+        responses.select(url_path, F.lit(None), answered),
+        sources.select(ENVELOPES.path(), F.lit("source"), F.lit(False)),
     )
+    paths = union_all(part.toDF("url_path", "kind", "answered") for part in parts)
+    known = (F.max("kind").alias("kind"), F.bool_or("answered").alias("answered"))
+    return paths.groupBy("url_path").agg(*known).where(F.col("kind").isNotNull())
 
 
 def subject_entries(envelopes: DataFrame) -> DataFrame:
