@@ -177,6 +177,15 @@ def test_commands_pass_their_options_to_the_jobs(spark, target, sample_folder):
     assert target.tables() == [tables.LINK, quarantine_of(tables.LINK), tables.RUN_LOG]
 
 
+def test_the_erase_command_reads_its_requests_from_a_file(spark, target, feeds, tmp_path):
+    staging.stage_all(target, feeds, only=["forms"])
+    feeds["portal_responses"].write.parquet(f"{tmp_path}/portal_responses.parquet")
+    (tmp_path / "requests.txt").write_text("R3\n\nR9\n")
+    options = ["--feeds", str(tmp_path), "--requests", f"{tmp_path}/requests.txt"]
+    cli.run(spark, cli.parse_arguments(["erase", target.database, *options]))
+    assert bag(target.read(clinical.DEMOGRAPHICS_FORM), "study_id") == bag([("R2",), ("r1",)])
+
+
 def test_commands_need_a_target():
     with pytest.raises(SystemExit):
         cli.parse_arguments(["refresh", "--feeds", "somewhere"])

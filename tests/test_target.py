@@ -156,3 +156,12 @@ def test_ordered_export_keeps_order_and_text_and_replaces_the_last(spark, target
         export_ordered(target, "export", failing(spark), [F.asc("id")])
     assert len([file for file in files_under(folder) if file.suffix == ".csv"]) > 1
     assert bag(read_ordered(spark, folder, rows.schema)) == bag([(n + 1, n, t) for n, t in given])
+
+
+def test_an_export_has_no_more_files_than_sort_by_name(spark, target, settings, monkeypatch):
+    settings({"spark.sql.files.maxRecordsPerFile": "7"})
+    monkeypatch.setattr("studyflow.sinks.csv_export.MAX_FILES", 3)
+    rows = spark.range(200)
+    folder = export_ordered(target, "export", rows, [F.desc("id")])
+    assert len([file for file in files_under(folder) if file.suffix == ".csv"]) == 3
+    assert bag(read_ordered(spark, folder, rows.schema)) == bag([(200 - n, n) for n in range(200)])
