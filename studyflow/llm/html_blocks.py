@@ -61,12 +61,16 @@ class Element:
 
 @dataclass(eq=False, slots=True)
 class Block:
-    """``shared_depth`` is that of the deepest element around this block and the one before."""
+    """``shared_depth`` is that of the deepest element around this block and the one before.
+
+    ``carriers`` are the innermost elements, inline ones included, of each run of its words.
+    """
 
     text: str
     link_density: float
     element: Element
     shared_depth: int
+    carriers: list[Element]
 
 
 class Page:
@@ -79,6 +83,7 @@ class Page:
         self.elements = [self._top]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
+        self._carriers: list[Element] = []
         self._link_chars = self._shallowest = 0
         self._after_break = False
         self._read(html.lstrip("\ufeff"))
@@ -106,7 +111,9 @@ class Page:
         if "&" in text:
             text = unescape(_LONG_REFERENCE.sub(lambda long: "&#0" + long[1].lstrip("0")[:8], text))
         self._pieces.append(text)
-        self._after_break &= text.isspace()
+        if text and not text.isspace():
+            self._carriers.append(self._top)
+            self._after_break = False
         if self._top.in_link:
             self._link_chars += len(" ".join(text.split()))
 
@@ -129,7 +136,7 @@ class Page:
         attributes = {name.lower(): a or b or c for name, a, b, c in _ATTRIBUTE.findall(source)}
         parent = self._top
         hidden = parent.hidden or tag in _NOT_PROSE or _is_hidden(attributes)
-        in_link = parent.in_link or tag == "a" and "href" in attributes
+        in_link = parent.in_link or tag == "a" and _leads_away(attributes, parent.box)
         self._top = Element(tag, attributes, parent, parent.box, parent.depth + 1, in_link, hidden)
         if tag in _BLOCK_LEVEL:
             self._top.box = self._top
@@ -156,10 +163,16 @@ class Page:
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
-            box = self._top.box
-            self.blocks.append(Block(text, self._link_chars / len(text), box, self._shallowest))
+            box, link_density = self._top.box, self._link_chars / len(text)
+            self.blocks.append(Block(text, link_density, box, self._shallowest, self._carriers))
             self._shallowest = box.depth
-        self._pieces, self._link_chars = [], 0
+        self._pieces, self._carriers, self._link_chars = [], [], 0
+
+
+def _leads_away(attributes: dict[str, str], box: Element) -> bool:
+    """Tell a link from a mere anchor, and from the link of a heading to its own place."""
+    target = attributes.get("href")
+    return target is not None and not (box.tag in HEADINGS and re.match("#.", target))
 
 
 def _is_hidden(attributes: dict[str, str]) -> bool:

@@ -8,10 +8,7 @@ paragraphs undecided. In the second pass they inherit the label of their nearest
 
 from __future__ import annotations
 
-import re
-from collections import Counter
-from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from enum import Enum
 from itertools import accumulate, groupby
 
@@ -20,24 +17,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from studyflow.llm.html_blocks import HEADINGS, Block, Element, Page
+from studyflow.llm.html_regions import (
+    ARTICLE,
+    MAIN_AREA,
+    candidate_blocks,
+    chars_within,
+    name_words,
+    region_ranks,
+)
 from studyflow.llm.stop_words import STOP_WORDS
 from studyflow.llm.words import per_text
 
-# Elements, ARIA roles, and words in a class or id, that mark what surrounds an article.
-_FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_FURNITURE_ROLES = frozenset(
-    "alert alertdialog banner complementary contentinfo dialog form menu navigation search".split()
-)
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments"
-    " consent cookie cookies copyright disclaimer disqus footer gdpr header masthead menu modal nav"
-    " navbar navigation newsletter notice pagination popup promo recommended related replies reply"
-    " share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
-)
-_ARTICLE_WORDS = frozenset("article entry post story".split())
-# Classes that describe an article or its layout, such as "tag-social" or "has-sidebar".
-_DESCRIPTIVE_CLASS = re.compile(r"(?<!\S)(?:tag|category)-\S*|\b(?:has|no|with|without)[-_]\S*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# The marks that end a sentence in Latin, Chinese, Arabic and Devanagari script.
+_SENTENCE_ENDS = tuple(".!?。！？؟।")
 
 
 @dataclass(frozen=True)
@@ -64,7 +56,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
     collapsed. A null or empty page, or one without an article, gives the empty text. Pages of any
     length and depth are read whole, broken markup is read as far as it makes sense, and bytes that
     are not UTF-8 become U+FFFD. All rows, repeated or not, and all other columns are passed on,
-    without a shuffle. An empty table stays empty.
+    without a shuffle. An empty table stays empty. A page in a language that ``rules`` has no stop
+    words for is judged by length and links alone.
     """
 
     def extract(batch: pa.Array) -> pa.Array:
@@ -77,57 +70,31 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """Return the blocks of one page that the two passes keep."""
     page = Page(html)
-    ranks = _ranks(page)
-    furniture = _furniture(page, ranks)
-    blocks = [block for block in page.blocks if block.element not in furniture]
+    ranks = region_ranks(page)
+    blocks = candidate_blocks(page, ranks)
+    if _in_unknown_language(blocks, rules):
+        rules = replace(rules, min_stop_density=0)
     article = _marked_article(blocks, ranks) or _under_headline(page, blocks, rules)
     labels = {block: _judge(block, bool(article), rules) for block in article or blocks}
     _inherit(page.blocks, labels, bool(article))
     return "\n".join(block.text for block, label in labels.items() if label is Label.GOOD)
 
 
-def _ranks(page: Page) -> dict[Element, int]:
-    """Give each element the highest ``_rank`` at or above it."""
-    ranks = {page.elements[0]: 0}
-    for element in page.elements[1:]:
-        ranks[element] = max(ranks[element.parent], _rank(element))
-    return ranks
-
-
-def _chars_within(page: Page, blocks: Iterable[Block]) -> Counter[Element]:
-    chars: Counter[Element] = Counter()
-    for block in blocks:
-        chars[block.element] += len(block.text)
-    for element in reversed(page.elements[1:]):
-        chars[element.parent] += chars[element]
-    return chars
-
-
-def _furniture(page: Page, ranks: dict[Element, int]) -> set[Element]:
-    """Find the elements in or under one that the markup sets apart from the article."""
-    chars = _chars_within(page, page.blocks)
-    holds_core = {element for element in page.elements if element.tag == "h1" or _rank(element)}
-    for element in reversed(page.elements[1:]):
-        if element in holds_core and not _is_thread(element.parent):
-            holds_core.add(element.parent)
-    furniture = set()
-    for element in page.elements[1:]:
-        if element.parent in furniture:
-            in_own_header = ranks[element] or _name_words(element.parent) & _ARTICLE_WORDS
-            if element.tag != "h1" or not in_own_header or element.parent.parent in furniture:
-                furniture.add(element)
-        elif _is_furniture(element):
-            # Some sites wrap the whole page in a form, or in an element named after its sidebar.
-            wraps_page = element in holds_core and 2 * chars[element] > chars[page.elements[0]]
-            if not wraps_page or _is_thread(element):
-                furniture.add(element)
-    return furniture
+def _in_unknown_language(blocks: list[Block], rules: BlockRules) -> bool:
+    """Tell a page that has long runs of sentences, but no block with enough known stop words."""
+    if any(_judge(block, False, rules) in (Label.GOOD, Label.LIKELY) for block in blocks):
+        return False
+    return any(len(b.text) >= rules.long_length and _ends_sentence(b) for b in blocks)
+
+
+def _ends_sentence(block: Block) -> bool:
+    return block.text.endswith(_SENTENCE_ENDS) and not block.carriers[-1].in_link
 
 
 def _marked_article(blocks: list[Block], ranks: dict[Element, int]) -> list[Block]:
     """Keep the blocks in articles, or else in the main area, unless they are mere teasers."""
     total = sum(len(block.text) for block in blocks)
-    for rank in (2, 1):
+    for rank in (ARTICLE, MAIN_AREA):
         inside = [block for block in blocks if ranks[block.element] >= rank]
         has_headline = len(inside) > 1 and any(block.element.tag == "h1" for block in inside)
         if has_headline or 5 * sum(len(block.text) for block in inside) > total:
@@ -138,7 +105,7 @@ def _marked_article(blocks: list[Block], ranks: dict[Element, int]) -> list[Bloc
 def _under_headline(page: Page, blocks: list[Block], rules: BlockRules) -> list[Block]:
     """Keep the blocks of the least element with the headline and most prose, and its twins."""
     headlines = [block.element for block in blocks if block.element.tag == "h1"]
-    prose = _chars_within(page, (b for b in blocks if _judge(b, False, rules) is Label.GOOD))
+    prose = chars_within(page, (b for b in blocks if _judge(b, False, rules) is Label.GOOD))
     holder = headlines[0] if len(headlines) == 1 else page.elements[0]
     while holder.parent and 2 * prose[holder] <= prose[page.elements[0]]:
         holder = holder.parent
@@ -154,41 +121,15 @@ def _under_headline(page: Page, blocks: list[Block], rules: BlockRules) -> list[
     return article if article[0].element.tag == "h1" else []
 
 
-def _rank(element: Element) -> int:
-    """Return 2 for an article, 1 for a page's main area, and otherwise 0."""
-    role = element.attributes.get("role", element.tag)
-    return 2 if role == "article" else int(role == "main")
-
-
 def _style(element: Element) -> tuple[str, set[str]]:
-    return element.tag, set() if element.tag == "section" else _name_words(element)
-
-
-def _name_words(element: Element) -> set[str]:
-    if not element.attributes or element.tag in ("html", "body", "main"):
-        return set()
-    names = f"{element.attributes.get('class', '')} {element.attributes.get('id', '')}"
-    return {word.lower() for word in _NAME_WORD.findall(_DESCRIPTIVE_CLASS.sub("", names))}
-
-
-def _is_furniture(element: Element) -> bool:
-    return (
-        element.tag in _FURNITURE_TAGS
-        or element.attributes.get("role") in _FURNITURE_ROLES
-        or element.tag not in HEADINGS
-        and not _FURNITURE_WORDS.isdisjoint(_name_words(element))
-    )
-
-
-def _is_thread(element: Element) -> bool:
-    """Tell reader comments, which are often marked up as articles and may outgrow the real one."""
-    return not _name_words(element).isdisjoint(("comment", "comments", "replies"))
+    return element.tag, set() if element.tag == "section" else name_words(element)
 
 
 def _judge(block: Block, in_article: bool, rules: BlockRules) -> Label:
     """Label a block by itself. Within a known article, text unlike prose may still belong."""
     if block.link_density > rules.max_link_density and block.element.tag != "h1":
-        return Label.BAD
+        cites = in_article and block.element.tag == "p" and _ends_sentence(block)
+        return Label.UNSURE if cites else Label.BAD
     if not in_article and block.text.startswith(("©", "Copyright ©")):
         return Label.BAD
     if len(block.text) < rules.short_length:

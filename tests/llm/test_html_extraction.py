@@ -49,6 +49,55 @@ def test_only_the_article_stays(page):
     assert main_text(page) == EXPECTED
 
 
+@pytest.mark.parametrize(
+    "intruder",
+    [
+        f"<section><h2>2 Responses</h2>{f'<article><p>{CHATTER}</p></article>' * 2}</section>",
+        f"<article><p>{CHATTER}</p></article>",
+        f"</article><article><h3><a href=/next>Next</a></h3><p>{CHATTER}</p>",
+        f"<h3>Comments (9)</h3>{f'<div><h4>A reader</h4><p>{CHATTER}</p></div>' * 9}",
+        "<span class=ad>Buy <b>now</b></span> <ins class=promo>or never</ins>",
+        "<div>Advertisement</div>",
+        f"<aside><h1>Facts</h1><p>{CHATTER}</p></aside>",
+        "<header class=related-header><h2>More trips</h2></header>",
+    ],
+    ids="responses nested teaser comments inline label aside header".split(),
+)
+def test_comments_teasers_and_adverts_in_an_article_go(intruder):
+    assert main_text(f"<article>{STORY}{intruder}</article>") == EXPECTED
+
+
+def test_comments_without_markup_end_with_their_box_or_the_next_heading():
+    thread = f"<h2>Comments</h2>{f'<div><p>{CHATTER}</p></div>' * 9}"
+    for place in (f"<div>{thread}</div><h2>", f"{thread}<h2>"):
+        assert main_text(f"{MENU}<div>{STORY.replace('<h2>', place)}</div>") == EXPECTED
+    assert main_text(f"<div>{STORY}</div><div>{thread}</div>") == EXPECTED
+
+
+@pytest.mark.parametrize(
+    "plain, dressed",
+    [
+        ("<h1>A trip</h1>", "<header><div><h1>A trip</h1></div><p>Today</p></header>"),
+        ("<h1>A trip</h1>", f"<header><h2>A <i>trip</i></h2><nav><h2>Go</h2>{MENU}</nav></header>"),
+        ("<h2>Ashore</h2>", "<header><h2>Ashore</h2></header>"),
+        ("<h2>Ashore</h2>", "<h2><a href=#ashore>Ashore</a></h2>"),
+        ("<h2>Ashore</h2>", "<h2><span class=header>Ashore</span></h2>"),
+        ("<h2>Ashore</h2>", "<table><tr class=header><th>Ashore</table>"),
+        ("Then rain.", "<a href=/weather>Then rain</a>."),
+        ("Then rain.", "Then <span class=related>rain</span>."),
+    ],
+)
+def test_parts_of_an_article_stay_however_they_are_marked_up(plain, dressed):
+    assert main_text(f"<article>{STORY.replace(plain, dressed)}</article>") == EXPECTED
+
+
+def test_prose_without_known_stop_words_stays_and_a_list_of_keywords_goes():
+    prose = ("Паром вышел из гавани на рассвете, и только в полдень мы увидели землю. " * 3).strip()
+    page = f"{MENU}<div><h1>Паром</h1><p>{prose}<p>Дождь.<p>{prose}</div>{MENU}"
+    assert main_text(page) == f"Паром\n{prose}\nДождь.\n{prose}"
+    assert main_text(f"{MENU}<div>{KEYWORDS} {KEYWORDS} {KEYWORDS}</div>") == ""
+
+
 def test_references_are_decoded_and_white_space_collapsed():
     page = "<article><p> a&amp;b <i>c</i>d\n\t&lt;e&gt; &#233;&#x1F600;<br>f < g<br> <br>h"
     assert main_text(page) == "a&b cd <e> é😀 f < g\nh"
