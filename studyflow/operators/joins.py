@@ -1,4 +1,4 @@
-"""A join that treats null as a value and keeps hot keys splittable."""
+"""Joins that treat null as a value and keep hot keys splittable."""
 
 from __future__ import annotations
 
@@ -7,6 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MAX_BROADCAST_KEY_BYTES = 64 << 20
+# What a row takes in a hash table besides its values.
+_ROW_BYTES = 64
+
 
 def join_null_safe(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -21,3 +25,15 @@ def join_null_safe(
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep the ``rows`` that agree with a row of ``keys`` in all of its columns.
+
+    The keys are measured first, so they are read twice. Few enough of them are broadcast, and the
+    rows are then only scanned and not shuffled.
+    """
+    (size,) = keys.agg(F.sum(F.octet_length(F.struct("*").cast("string")) + _ROW_BYTES)).first()
+    if (size or 0) <= MAX_BROADCAST_KEY_BYTES:
+        keys = F.broadcast(keys)
+    return join_null_safe(rows, keys, keys.columns, "left_semi")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from studyflow.functions.sql_text import quoted, text_literal
-from studyflow.operators.joins import join_null_safe
+from studyflow.operators.joins import join_null_safe, rows_with_keys
 
 _LOAD = "studyflow_load"
 _LIVE = "studyflow_live"
@@ -24,10 +24,6 @@ _LIVE = "studyflow_live"
 # Readers of an upserted table look through at most this many loads for a key's newest row.
 LOADS_BETWEEN_COMPACTIONS = 16
 
-MAX_BROADCAST_KEY_BYTES = 64 << 20
-# What a row takes in a hash table besides its values.
-_ROW_BYTES = 64
-
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -49,17 +45,11 @@ class StoredTable:
         return self._newest(f"{self.storage} WHERE {visible}")
 
     def rows_of(self, keys: DataFrame) -> DataFrame:
-        """Select the visible rows with one of the stored ``keys``; no others are ranked.
-
-        Few enough keys are broadcast, so that the table is only scanned and not shuffled.
-        """
-        spark, wanted = keys.sparkSession, keys.select(*self.key)
-        (size,) = wanted.agg(F.sum(F.octet_length(F.to_csv(F.struct("*"))) + _ROW_BYTES)).first()
-        if (size or 0) <= MAX_BROADCAST_KEY_BYTES:
-            wanted = F.broadcast(wanted)
+        """Select the visible rows with one of the stored ``keys``; no others are ranked."""
+        spark = keys.sparkSession
         spark.catalog.refreshTable(self.storage)
         loads = spark.table(self.storage).where(F.col(_LOAD) <= self.last_load)
-        matching = join_null_safe(loads, wanted, self.key, "left_semi")
+        matching = rows_with_keys(loads, keys.select(*self.key))
         return spark.sql(self._newest("{rows}"), rows=matching)
 
     def _newest(self, rows: str) -> str:

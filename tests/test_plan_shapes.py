@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from studyflow.jobs.merges import ledger_of, unconsumed
 from studyflow.operators.joins import join_null_safe
 from studyflow.plans import clinical, lab
 from studyflow.queries.inputs import open_warehouse
 from studyflow.session import materialize
-from studyflow.sinks.changes import Upsert
+from studyflow.sinks.changes import Append, Upsert
 
 
 @pytest.fixture
@@ -80,3 +81,15 @@ def test_a_batch_ranks_and_shuffles_only_the_stored_rows_with_its_keys(spark, ta
     tree = plan_of(found, capsys).split("\n\n")[0]
     assert re.findall(r"Window\b|\bExchange|LeftSemi", tree) == ["Window", "Exchange", "LeftSemi"]
     assert found.collect() == [(7, 2)]
+
+
+@pytest.mark.parametrize("key_bytes, join", [(1000, "BroadcastHashJoin"), (0, "SortMergeJoin")])
+def test_the_ledger_is_shuffled_only_for_a_batch_too_large_to_broadcast(
+    spark, target, as_if_large, capsys, monkeypatch, key_bytes, join
+):
+    monkeypatch.setattr("studyflow.operators.joins.MAX_BROADCAST_KEY_BYTES", key_bytes)
+    target.publish({ledger_of("t"): Append(spark.range(1000).selectExpr("nullif(id, 0) AS id"))})
+    batch = spark.sql("VALUES (7L), (7L), (NULL), (2000L), (2000L) AS batch(id)")
+    fresh = unconsumed(target, "t", batch)
+    assert f"{join} LeftSemi" in plan_of(fresh, capsys)
+    assert fresh.collect() == [(2000,), (2000,)]
