@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from pathlib import Path
 from typing import TypeVar
 from weakref import WeakKeyDictionary
@@ -44,6 +45,8 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # The folder behind each result of ``materialize``. Nothing else can be released.
 _STORED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The results that this thread has stored within the present ``materialize_job``.
+_JOB_COPIES: ContextVar[list[DataFrame]] = ContextVar("job_copies")
 
 
 def build_session(app_name: str = "studyflow") -> SparkSession:
@@ -102,9 +105,25 @@ def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
         rows.write.mode("append").parquet(path, compression=compression)
     stored = spark.read.schema(rows.schema).parquet(path)
     _STORED[stored] = path
+    _JOB_COPIES.get([]).append(stored)
     return stored
 
 
+def materialize_job(job: Callable[[], DataFrame]) -> DataFrame:
+    """:func:`materialize` what ``job`` returns, and release all that it stored on the way there.
+
+    That also happens if it fails. Copies made before the job, or by other threads, are left alone.
+    """
+    copies: list[DataFrame] = []
+    outer = _JOB_COPIES.set(copies)
+    try:
+        materialize(job())
+        return copies.pop()
+    finally:
+        _JOB_COPIES.reset(outer)
+        release(*copies)
+
+
 @contextmanager
 def stored_copy(rows: DataFrame) -> Iterator[DataFrame]:
     """:func:`materialize` the rows for the length of a ``with`` block."""

@@ -2,7 +2,15 @@ from types import SimpleNamespace
 
 import pytest
 
-from studyflow.session import RUNTIME_DEFAULTS, apply_defaults, in_parallel, scratch_path
+from studyflow.session import (
+    RUNTIME_DEFAULTS,
+    apply_defaults,
+    in_parallel,
+    materialize,
+    materialize_job,
+    scratch_path,
+)
+from tests.helpers import files_under
 
 
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
@@ -31,3 +39,33 @@ def test_a_failure_is_raised_only_once_all_actions_have_ended(spark):
     with pytest.raises(ZeroDivisionError):
         in_parallel(spark, actions)
     assert counts == [5]
+
+
+def is_stored(files):
+    return bool(files_under(files[0].rpartition("/")[0]))
+
+
+def test_a_job_leaves_its_input_and_its_result_but_no_working_copy(spark):
+    given, working = materialize(spark.range(3)), []
+
+    def job():
+        doubled = materialize(given.union(given))
+        working.extend(doubled.inputFiles())
+        return doubled
+
+    result = materialize_job(job)
+    assert not is_stored(working)
+    assert (given.count(), result.count()) == (3, 6)
+
+
+def test_a_failed_job_leaves_no_working_copy(spark):
+    working = []
+
+    def job():
+        working.extend(materialize(spark.range(3)).inputFiles())
+        assert is_stored(working)
+        raise OSError("lost")
+
+    with pytest.raises(OSError, match="lost"):
+        materialize_job(job)
+    assert not is_stored(working)
