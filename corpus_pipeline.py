@@ -8,6 +8,8 @@ be null or repeated, and an empty table passes through every stage.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from studyflow.llm.line_dedup import dedup_lines
 from studyflow.llm.mixing import mix_sources
 from studyflow.llm.simhash import drop_near_duplicates
 from studyflow.llm.toxicity import score_toxicity
-from studyflow.session import apply_defaults, materialize, release
+from studyflow.session import apply_defaults, materialize_job, release
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,10 +65,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``, storing each result as Parquet."""
+    """Apply all stages to the folder's ``documents``, storing each result as Parquet.
+
+    Once a result is stored, the one before it and the stage's working copies are deleted.
+    """
     docs = queries.read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        result = materialize(stage(spark, docs, sf_dir))
+        result = materialize_job(partial(stage, spark, docs, sf_dir))
         release(docs)
         docs = result
     return docs
