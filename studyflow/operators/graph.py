@@ -37,6 +37,9 @@ def trace_origins(edges: DataFrame, origins: DataFrame, nearest_only: bool = Fal
 
     Chains of nodes with a single parent are contracted first, which leaves a search over only the
     nodes where lines of descent merge. That search doubles its steps while the fan-in allows.
+
+    The origins and the paths are stored too. Spark would otherwise fuse the joins before and after
+    the search, which share their key, into tasks that hold all their sorts and hash tables at once.
     """
     edges = materialize(edges.where(F.col("parent") != F.col("child")))
     chains = _chain_tops(edges)
@@ -49,12 +52,15 @@ def trace_origins(edges: DataFrame, origins: DataFrame, nearest_only: bool = Fal
     )
     shortcuts = materialize(stretched.groupBy("node", "top").agg(F.min("steps").alias("steps")))
     release(edges)
+    origins = materialize(origins)
     starts = origins.select(
         "node", F.col("node").alias("origin"), F.lit(0).cast("bigint").alias("distance")
     )
     keys = ["node"] if nearest_only else ["node", "origin"]
     tops = starts.unionByName(_shortest_paths(starts, shortcuts, keys))
-    return tops.unionByName(_descend(tops, chains))
+    paths = materialize(tops.unionByName(_descend(tops, chains)))
+    release(origins, chains)
+    return paths
 
 
 def clusters_by_shared_keys(holders: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from studyflow.operators.graph import cycle_groups, trace_origins
 from studyflow.plans.lab_rules import CANCELLED
+from studyflow.session import stored_copy
 
 
 def roots(aliquots: DataFrame, formulations: DataFrame) -> DataFrame:
@@ -16,8 +17,9 @@ def roots(aliquots: DataFrame, formulations: DataFrame) -> DataFrame:
     """
     nodes = aliquots.select(F.col("aliquot_id").alias("node"))
     edges = _edges(formulations, nodes, nodes).where(F.col("parent") != F.col("child"))
-    derived = edges.select(F.col("child").alias("node")).distinct()
-    paths = trace_origins(edges, nodes.join(derived, "node", "left_anti"))
+    with stored_copy(edges) as edges:
+        derived = edges.select(F.col("child").alias("node")).distinct()
+        paths = trace_origins(edges, nodes.join(derived, "node", "left_anti"))
     unreached = nodes.join(paths.select("node").distinct(), "node", "left_anti")
     return paths.unionByName(unreached, allowMissingColumns=True).select(
         F.col("node").alias("aliquot_id"),
