@@ -4,7 +4,9 @@ import re
 
 import pytest
 
+from studyflow.operators import constraints, joins
 from studyflow.reports import lineage
+from studyflow.session import materialize
 from tests.helpers import bag, frame
 
 
@@ -26,3 +28,29 @@ def test_the_joins_of_a_root_search_do_not_pile_up_in_its_last_tasks(spark, caps
     reached = [(n, root, depth) for root in (1, 2) for depth, n in enumerate((root, 3, 4))]
     assert bag(found) == bag([*reached, (5, None, None), (6, None, None)])
     assert plan_tree(found, capsys).count("Join") == 1
+
+
+def shuffled_rows(rows, capsys):
+    rows.collect()
+    counts = re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan_tree(rows, capsys))
+    return sum(map(float, counts))
+
+
+@pytest.fixture
+def judge_names(spark):
+    """Check 2,000 names per study. In study 0, two rows lack a name and two share one."""
+    name = "CASE WHEN id IN (0, 1, 2) THEN NULL WHEN id IN (4, 5, 6) THEN 'twin' ELSE hex(id) END"
+    rows = spark.range(4000).selectExpr("id", "id % 2 study", f"{name} name", "string(NULL) reason")
+    spec = constraints.TableSpec("tubes", "id", (), key="name")
+    return lambda: constraints.with_key_reason(materialize(rows), spec, scope=["study"])
+
+
+def test_a_key_check_shuffles_only_the_rows_that_may_clash(judge_names, capsys):
+    assert 0 < shuffled_rows(judge_names(), capsys) < 20
+
+
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_a_key_check_is_exact_however_coarse_its_sieve(judge_names, monkeypatch, words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    expected = [(n, "duplicate_key" if n in (0, 2, 4, 6) else None) for n in range(4000)]
+    assert bag(judge_names(), "id", "reason") == bag(expected)
