@@ -12,6 +12,7 @@ from studyflow.functions.identifiers import md5_pseudonym
 from studyflow.functions.sql_text import quoted
 from studyflow.jobs import tables
 from studyflow.jobs.refresh import purge_identities
+from studyflow.operators.joins import key_sieve, sift
 from studyflow.operators.rows import union_all
 from studyflow.plans import forms
 from studyflow.plans.identity import FORM_SYSTEM, LAB_SYSTEM
@@ -43,9 +44,12 @@ def erase_subjects(target: Target, requests: DataFrame, link: DataFrame) -> None
     mirrors and CSV exports have to be made anew.
     """
     stored = target.read_together([n for n in target.tables() if n not in tables.CROSSWALKS])
-    with stored_copy(withdrawn_keys(requests, link)) as withdrawn:
+    with (
+        stored_copy(withdrawn_keys(requests, link)) as withdrawn,
+        stored_copy(key_sieve(withdrawn)) as sieve,
+    ):
         changes = {
-            name: Erase(partial(_without, ties=ties, withdrawn=withdrawn))
+            name: Erase(partial(_without, ties=ties, withdrawn=withdrawn, sieve=sieve))
             for name, rows in stored.items()
             if (ties := _ties(rows))
         }
@@ -84,8 +88,13 @@ def _ties(rows: DataFrame) -> dict[str, Column]:
     return ties
 
 
-def _without(rows: DataFrame, ties: Mapping[str, Column], withdrawn: DataFrame) -> DataFrame:
+def _without(
+    rows: DataFrame, ties: Mapping[str, Column], withdrawn: DataFrame, sieve: DataFrame
+) -> DataFrame:
+    """Drop the rows tied to a withdrawn key, shuffling only those that its ``sieve`` points to."""
+    borne = ([F.lit(kind), tie.cast("string")] for kind, tie in ties.items())
+    suspects, untouched = sift(rows, sieve, *borne)
     for kind, tie in ties.items():
         keys = withdrawn.where(F.col("kind") == kind).select(F.col("key").alias("_withdrawn"))
-        rows = rows.join(keys, tie == F.col("_withdrawn"), "left_anti")
-    return rows
+        suspects = suspects.join(keys, tie == F.col("_withdrawn"), "left_anti")
+    return untouched.union(suspects)

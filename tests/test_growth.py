@@ -1,12 +1,15 @@
 """What jobs shuffle, broadcast and hold in one task once their inputs outgrow a broadcast."""
 
 import re
+import threading
 
 import pytest
 
+from studyflow.jobs.erasure import erase_subjects
 from studyflow.operators import constraints, joins
 from studyflow.reports import lineage
 from studyflow.session import materialize
+from studyflow.sinks.changes import Replace, StoredTable
 from tests.helpers import bag, frame
 
 
@@ -54,3 +57,27 @@ def test_a_key_check_is_exact_however_coarse_its_sieve(judge_names, monkeypatch,
     monkeypatch.setattr(joins, "SIEVE_WORDS", words)
     expected = [(n, "duplicate_key" if n in (0, 2, 4, 6) else None) for n in range(4000)]
     assert bag(judge_names(), "id", "reason") == bag(expected)
+
+
+@pytest.fixture
+def shuffled_for(monkeypatch, capsys):
+    """Count, by table, the rows that are shuffled to fill it."""
+    counts, fill, one_at_a_time = {}, StoredTable.fill, threading.Lock()
+
+    def counting(table, rows):
+        with one_at_a_time:
+            counts[re.search(r"(\w+)__v", table.storage)[1]] = shuffled_rows(rows, capsys)
+        return fill(table, rows)
+
+    monkeypatch.setattr(StoredTable, "fill", counting)
+    return counts
+
+
+def test_an_erasure_shuffles_only_the_rows_that_may_go(spark, target, shuffled_for):
+    ties = ("md5(string(nullif(id, 0))) ehb_id", "concat('R', nullif(id, 1)) visit_id")
+    target.publish({"visit": Replace(spark.range(4000).selectExpr("id", *ties))})
+    records = [(7, 1, "R8"), (7, 1, "R9"), (7, 2, "R10")]
+    link = frame(spark, "ehb_id int, external_system_id int, external_id string", records)
+    erase_subjects(target, frame(spark, "study_id string", [("R8",), (None,)]), link)
+    assert bag(target.read("visit"), "id") == bag([(n,) for n in range(4000) if n not in (7, 8, 9)])
+    assert 0 < shuffled_for["visit"] < 20
