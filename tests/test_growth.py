@@ -7,10 +7,12 @@ import pytest
 
 from studyflow.jobs.erasure import erase_subjects
 from studyflow.operators import constraints, joins
+from studyflow.plans.warehouse import Warehouse
+from studyflow.quality.links import group_ownership
 from studyflow.reports import lineage
 from studyflow.session import materialize
 from studyflow.sinks.changes import Replace, StoredTable
-from tests.helpers import bag, frame
+from tests.helpers import bag, envelope, frame, listing, subject
 
 
 @pytest.fixture(autouse=True)
@@ -81,3 +83,15 @@ def test_an_erasure_shuffles_only_the_rows_that_may_go(spark, target, shuffled_f
     erase_subjects(target, frame(spark, "study_id string", [("R8",), (None,)]), link)
     assert bag(target.read("visit"), "id") == bag([(n,) for n in range(4000) if n not in (7, 8, 9)])
     assert 0 < shuffled_for["visit"] < 20
+
+
+def test_a_decoded_crosswalk_is_not_taken_for_small_enough_to_broadcast(spark, settings, capsys):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "16k"})
+    sources = list(range(1, 2001))
+    bodies = [listing(0, 1, sources), *(envelope(n, n, [subject(n, f"G{n}")]) for n in sources)]
+    feeds = {"portal_responses": materialize(frame(spark, "portal_responses", bodies))}
+    schema = "sdg_id bigint, sample_subject_id string, external_reference string"
+    groups = frame(spark, schema, [(1, "G1", "1"), (2, "other", "2")])
+    found = group_ownership(groups, Warehouse(feeds).staged_link(repeats=False))
+    assert "Broadcast" not in plan_tree(found, capsys)
+    assert bag(found) == bag([(1, "G1", 1, "no_chart_number"), (2, "other", 0, "no_subject")])
