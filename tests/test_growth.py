@@ -6,7 +6,9 @@ import threading
 import pytest
 
 from studyflow.jobs.erasure import erase_subjects
+from studyflow.jobs.lab import stage_lab
 from studyflow.operators import constraints, joins
+from studyflow.plans.lab import ALIQUOTS
 from studyflow.plans.warehouse import Warehouse
 from studyflow.quality.links import group_ownership
 from studyflow.reports import lineage
@@ -95,3 +97,28 @@ def test_a_decoded_crosswalk_is_not_taken_for_small_enough_to_broadcast(spark, s
     found = group_ownership(groups, Warehouse(feeds).staged_link(repeats=False))
     assert "Broadcast" not in plan_tree(found, capsys)
     assert bag(found) == bag([(1, "G1", 1, "no_chart_number"), (2, "other", 0, "no_subject")])
+
+
+@pytest.fixture
+def large_study(spark):
+    """A study of 4,000 aliquots, of which the first two share a name."""
+    tubes = range(4000)
+    lab = {
+        "sdg": [(1, "G1", "123", "V")],
+        "sdg_user": [(1, "Site", "7316")],
+        "lab_sample": [(10, 1, None, None, "V")],
+        "sample_user": [(10, "Arm", "V1", None)],
+        "aliquot": [(n, f"A{max(n, 1)}", 10, None, 1, 7, "V") for n in tubes],
+        "aliquot_user": [{"aliquot_id": n, "u_sample_type": "BLD"} for n in tubes],
+        "aliquot_formulation": [(2, 3)],
+        "lab_unit": [(1, "mL")],
+        "phrase_entry": [("BLD", "Blood")],
+    }
+    return {name: frame(spark, name, rows) for name, rows in lab.items()}
+
+
+def test_the_inventory_is_not_shuffled_on_its_way_to_its_table(target, large_study, shuffled_for):
+    stage_lab(target, large_study, only=[ALIQUOTS])
+    staged = target.read(ALIQUOTS.spec.name)
+    assert bag(staged, "aliquot_id") == bag([(n,) for n in range(2, 4000)])
+    assert 0 < shuffled_for[ALIQUOTS.spec.name] < 20
