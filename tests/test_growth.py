@@ -14,6 +14,7 @@ from studyflow.quality.links import group_ownership
 from studyflow.reports import lineage
 from studyflow.session import materialize
 from studyflow.sinks.changes import Replace, StoredTable
+from studyflow.sinks.quarantine import quarantine_of
 from tests.helpers import bag, envelope, frame, listing, subject
 
 
@@ -122,3 +123,11 @@ def test_the_inventory_is_not_shuffled_on_its_way_to_its_table(target, large_stu
     staged = target.read(ALIQUOTS.spec.name)
     assert bag(staged, "aliquot_id") == bag([(n,) for n in range(2, 4000)])
     assert 0 < shuffled_for[ALIQUOTS.spec.name] < 20
+
+
+def test_the_inventory_is_not_shuffled_to_find_its_rejects(target, large_study, shuffled_for):
+    stage_lab(target, large_study)
+    quarantine = quarantine_of(ALIQUOTS.spec.name)
+    rejects = bag(target.read(quarantine), "aliquot_id", "reason")
+    assert rejects == bag([(0, "duplicate_key"), (1, "duplicate_key")])
+    assert 0 < shuffled_for[quarantine] < 20
