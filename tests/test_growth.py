@@ -131,3 +131,46 @@ def test_the_inventory_is_not_shuffled_to_find_its_rejects(target, large_study,
     rejects = bag(target.read(quarantine), "aliquot_id", "reason")
     assert rejects == bag([(0, "duplicate_key"), (1, "duplicate_key")])
     assert 0 < shuffled_for[quarantine] < 20
+
+
+@pytest.fixture
+def small_study(spark):
+    """A lab of 2,000 groups with a sample and an aliquot each, of which study 7316 has three."""
+    own = (-(2**63), 7, 2**63 - 1)
+    ids = [*own, *range(8, 2005)]
+    lab = {
+        "sdg": [(n, f"G{n}", "123", "V") for n in ids],
+        "sdg_user": [(n, "Site", "7316" if n in own else "other") for n in ids],
+        "lab_sample": [(n, n, None, None, "V") for n in ids] + [(1, None, None, None, "V")],
+        "sample_user": [(n, "Arm", f"V{n}", None) for n in [*ids, 1]],
+        "aliquot": [(n, f"A{n}", n, None, 1, 7, "V") for n in [*ids, 1]],
+        "aliquot_user": [{"aliquot_id": n, "u_sample_type": "BLD"} for n in [*ids, 1]],
+        "aliquot_formulation": [(8, n) for n in [*ids, None]],
+        "lab_unit": [(1, "mL")],
+        "phrase_entry": [("BLD", "Blood")],
+    }
+    return {name: frame(spark, name, rows) for name, rows in lab.items()}, own
+
+
+def test_the_aliquots_of_other_studies_are_not_shuffled(small_study, capsys):
+    lab, _ = small_study
+    assert 0 < shuffled_rows(ALIQUOTS.candidates(lab, "7316"), capsys) < lab["sdg"].count() + 100
+
+
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_a_studys_aliquots_are_exact_however_coarse_the_sieves(small_study, monkeypatch, words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    lab, own = small_study
+    found = bag(ALIQUOTS.candidates(lab, "7316"), "aliquot_id", "visit_name", "parent_aliquot_id")
+    assert found == bag([(n, f"V{n}", 8) for n in own])
+
+
+def test_a_larger_inventory_is_joined_by_more_tasks(large_study, monkeypatch, capsys):
+    monkeypatch.setattr(joins, "ROWS_PER_JOIN_TASK", 200)
+    candidates = ALIQUOTS.candidates(large_study, "7316")
+    expected = [(n, 2 if n == 3 else None) for n in range(4000)]
+    assert bag(candidates, "aliquot_id", "parent_aliquot_id") == bag(expected)
+    candidates.explain()
+    tasks = re.findall(r"hashpartitioning\(aliquot_id#\w+, (\d+)\)", capsys.readouterr().out)
+    # Aliquots, their details and their parents.
+    assert tasks.count("20") == 3
