@@ -8,7 +8,7 @@ import pytest
 from studyflow.jobs.erasure import erase_subjects
 from studyflow.jobs.lab import stage_lab
 from studyflow.operators import constraints, joins
-from studyflow.plans.lab import ALIQUOTS
+from studyflow.plans.lab import ALIQUOTS, VISITS
 from studyflow.plans.warehouse import Warehouse
 from studyflow.quality.links import group_ownership
 from studyflow.reports import lineage
@@ -174,3 +174,10 @@ def test_a_larger_inventory_is_joined_by_more_tasks(large_study, monkeypatch, ca
     tasks = re.findall(r"hashpartitioning\(aliquot_id#\w+, (\d+)\)", capsys.readouterr().out)
     # Aliquots, their details and their parents.
     assert tasks.count("20") == 3
+
+
+def test_the_visits_of_other_studies_are_not_shuffled(small_study, capsys):
+    lab, own = small_study
+    visits = VISITS.candidates(lab, "7316")
+    assert bag(visits, "visit_id", "visit_name") == bag([(n, f"V{n}") for n in own])
+    assert 0 < shuffled_rows(visits, capsys) < lab["sdg"].count() + 100
