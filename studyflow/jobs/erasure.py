@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import partial
+from collections.abc import Collection, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +16,7 @@ from studyflow.operators.joins import key_sieve, sift
 from studyflow.operators.rows import union_all
 from studyflow.plans import forms
 from studyflow.plans.identity import FORM_SYSTEM, LAB_SYSTEM
-from studyflow.session import stored_copy
+from studyflow.session import broadcast_limit, stored_copy
 from studyflow.sinks.changes import Erase
 from studyflow.sinks.target import Target
 
@@ -31,6 +31,9 @@ _TIES = {
     "sample_subject_name": _GROUP,
 }
 
+# The most that Spark's row of one text takes besides that text.
+_KEY_ROW_BYTES = 24
+
 
 def erase_subjects(target: Target, requests: DataFrame, link: DataFrame) -> None:
     """Erase the records in the column ``study_id`` of ``requests``, and all else of their subjects.
@@ -44,12 +47,19 @@ def erase_subjects(target: Target, requests: DataFrame, link: DataFrame) -> None
     mirrors and CSV exports have to be made anew.
     """
     stored = target.read_together([n for n in target.tables() if n not in tables.CROSSWALKS])
+    ids = link.select("ehb_id", "external_system_id", "external_id")
+    # Finding the keys reads both inputs twice, and either may be costly to decode. The crosswalk's
+    # copy is a work table, so that a purge also finds one that a killed run has left.
     with (
-        stored_copy(withdrawn_keys(requests, link)) as withdrawn,
+        stored_copy(requests.select("study_id")) as asked,
+        target.work_table(tables.LINK, ids) as links,
+        stored_copy(withdrawn_keys(asked, links)) as withdrawn,
         stored_copy(key_sieve(withdrawn)) as sieve,
     ):
+        numerous = _numerous_kinds(withdrawn)
+        without = partial(_without, withdrawn=withdrawn, sieve=sieve, numerous=numerous)
         changes = {
-            name: Erase(partial(_without, ties=ties, withdrawn=withdrawn, sieve=sieve))
+            name: Erase(partial(without, ties=ties))
             for name, rows in stored.items()
             if (ties := _ties(rows))
         }
@@ -88,13 +98,32 @@ def _ties(rows: DataFrame) -> dict[str, Column]:
     return ties
 
 
+def _numerous_kinds(withdrawn: DataFrame) -> set[str]:
+    """Name the kinds that have more withdrawn keys than the session would broadcast."""
+    sizes = withdrawn.groupBy("kind").agg(F.sum(F.octet_length("key") + _KEY_ROW_BYTES))
+    limit = broadcast_limit(withdrawn.sparkSession)
+    return {kind for kind, size in sizes.collect() if size > limit}
+
+
 def _without(
-    rows: DataFrame, ties: Mapping[str, Column], withdrawn: DataFrame, sieve: DataFrame
+    rows: DataFrame,
+    ties: Mapping[str, Column],
+    withdrawn: DataFrame,
+    sieve: DataFrame,
+    numerous: Collection[str],
 ) -> DataFrame:
-    """Drop the rows tied to a withdrawn key, shuffling only those that its ``sieve`` points to."""
-    borne = ([F.lit(kind), tie.cast("string")] for kind, tie in ties.items())
-    suspects, untouched = sift(rows, sieve, *borne)
-    for kind, tie in ties.items():
+    """Drop the rows tied to a withdrawn key, in a single scan unless its kind is ``numerous``.
+
+    Those kinds cost a second scan, so that only the rows that the ``sieve`` points to are shuffled.
+    """
+
+    def untied(part: DataFrame, kind: str) -> DataFrame:
         keys = withdrawn.where(F.col("kind") == kind).select(F.col("key").alias("_withdrawn"))
-        suspects = suspects.join(keys, tie == F.col("_withdrawn"), "left_anti")
-    return untouched.union(suspects)
+        keys = keys if kind in numerous else F.broadcast(keys)
+        return part.join(keys, ties[kind] == F.col("_withdrawn"), "left_anti")
+
+    rows = reduce(untied, [kind for kind in ties if kind not in numerous], rows)
+    sifted = [kind for kind in ties if kind in numerous]
+    borne = ([F.lit(kind), ties[kind].cast("string")] for kind in sifted)
+    suspects, untouched = sift(rows, sieve, *borne)
+    return untouched.union(reduce(untied, sifted, suspects))

@@ -1,9 +1,10 @@
-"""What jobs shuffle, broadcast and hold in one task once their inputs outgrow a broadcast."""
+"""What jobs read, shuffle, broadcast and hold in one task once inputs outgrow a broadcast."""
 
 import re
 import threading
 
 import pytest
+from pyspark.sql import functions as F
 
 from studyflow.jobs.erasure import erase_subjects
 from studyflow.jobs.lab import stage_lab
@@ -15,7 +16,7 @@ from studyflow.reports import lineage
 from studyflow.session import materialize
 from studyflow.sinks.changes import Replace, StoredTable
 from studyflow.sinks.quarantine import quarantine_of
-from tests.helpers import bag, envelope, frame, listing, subject
+from tests.helpers import bag, envelope, files_under, frame, listing, subject
 
 
 @pytest.fixture(autouse=True)
@@ -88,6 +89,57 @@ def test_an_erasure_shuffles_only_the_rows_that_may_go(spark, target, shuffled_f
     assert 0 < shuffled_for["visit"] < 20
 
 
+def metered(rows):
+    """Return the rows, and an accumulator that counts each of them whenever it is computed."""
+    computed = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count():
+        computed.add(1)
+        return True
+
+    return rows.where(F.udf(count, "boolean").asNondeterministic()()), computed
+
+
+LINK_IDS = "ehb_id int, external_system_id int, external_id string"
+
+
+def test_an_erasure_computes_its_inputs_once_and_keeps_no_copy_of_them(spark, target):
+    target.publish({"visit": Replace(frame(spark, "visit_id string", [("R8",), ("R9",), ("R1",)]))})
+    files = files_under(target.location)
+    link, links_computed = metered(frame(spark, LINK_IDS, [(7, 1, "R8"), (7, 1, "R9")]))
+    requests, requests_computed = metered(frame(spark, "study_id string", [("R8",)]))
+    erase_subjects(target, requests, link)
+    assert bag(target.read("visit")) == bag([("R1",)])
+    assert (links_computed.value, requests_computed.value) == (2, 1)
+    assert all("visit__v" in str(file) for file in files_under(target.location) - files)
+
+
+# 100 bytes hold the one pseudonym, but not the five record ids.
+@pytest.mark.parametrize("limit, scans", [("10m", 1), ("100", 2), ("-1", 2)])
+def test_an_erasure_reads_a_table_once_if_its_keys_fit_a_broadcast(
+    spark, target, settings, monkeypatch, capsys, limit, scans
+):
+    kept = [(None, None), (8, "R1"), (8, "R1"), (8, ""), (None, "r8"), (9, "G7"), (9, "X7")]
+    gone = [(7, None), (7, "R1"), (None, "R8"), (8, "R9"), (8, "R9"), (8, "unlinked"), (8, "R0")]
+    visits = frame(spark, "id int, visit_id string", kept + gone)
+    target.publish({"visit": Replace(visits.selectExpr("*", "md5(string(id)) ehb_id"))})
+    records = [(7, 1, "R7"), (7, 1, "R8"), (7, 1, "R9"), (7, 1, "R9"), (7, 1, None), (7, 2, "G7")]
+    link = frame(spark, LINK_IDS, [*records, (7, None, "X7"), (None, 1, "R0"), (None, 1, "R1")])
+    requests = frame(spark, "study_id string", [("R8",), ("R8",), ("unlinked",), ("R0",), (None,)])
+    plans, fill = [], StoredTable.fill
+
+    def planned(table, rows):
+        plans.append(plan_tree(rows, capsys))
+        return fill(table, rows)
+
+    monkeypatch.setattr(StoredTable, "fill", planned)
+    settings({"spark.sql.autoBroadcastJoinThreshold": limit})
+    for asked in (requests, requests.limit(0)):
+        erase_subjects(target, asked, link)
+        assert bag(target.read("visit"), "id", "visit_id") == bag(kept)
+    assert plans[0].count("visit__v") == scans
+
+
 def test_a_decoded_crosswalk_is_not_taken_for_small_enough_to_broadcast(spark, settings, capsys):
     settings({"spark.sql.autoBroadcastJoinThreshold": "16k"})
     sources = list(range(1, 2001))
