Reuse intermediate results when staging the lab extracts

Symptom: all_studies_extract read about four times as many rows as its tables hold, most of them in work it had done already.
Evidence: at 0.07 GB it read 19,720,626 rows in 38 scans and 62 stages. The aliquot candidates were scanned seven times, four of them only to list rejects; groups were joined three times, samples twice, and the summary read the aliquots twice.
Fix: store the groups, the samples and the faulty or possibly duplicate aliquots once for the length of the load and read those copies; count all and available aliquots in one scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1076 -> 1011 s, shuffle 6.32 -> 6.17 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 3.16 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 352 -> 352 MB; at 6 GB of input CPU 4047 -> 3888 s, shuffle 39.98 -> 38.89 GB, spill 7.51 -> 7.51 GB, read 32.62 -> 19.42 GB, longest task 25 -> 25 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 988 -> 1257 s, shuffle 6.25 -> 6.11 GB, spill 0.00 -> 0.00 GB, read 5.26 -> 3.14 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from studyflow.functions.expressions import first_match
 from studyflow.operators.joins import join_null_safe, key_sieve, sift
 from studyflow.operators.rows import compute_once, sole_rows
-from studyflow.session import materialize
+from studyflow.session import Store, materialize
 
 
 @dataclass(frozen=True)
@@ -110,21 +110,26 @@ def shared_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg((F.count("*") > 1).alias("is_shared")).where("is_shared")
 
 
-def with_key_reason(checked: DataFrame, spec: TableSpec, scope: Sequence[str] = ()) -> DataFrame:
+def with_key_reason(
+    checked: DataFrame, spec: TableSpec, scope: Sequence[str] = (), store: Store = materialize
+) -> DataFrame:
     """Give stored rows of :func:`with_reason` that share their key the reason ``duplicate_key``.
 
     The key must be unique among the rows that agree in ``scope``, faulty ones included. All rows
-    that share it are refused, since none has the better claim. Of the rows, only those that may
-    share their key are shuffled.
+    that share it are refused, since none has the better claim. Only the rows that are faulty
+    or may share their key are shuffled. Those are judged once and put in ``store``, so a search of
+    the result for rows with a reason reads no others.
     """
     if not spec.key:
         return checked
     keys = [*scope, spec.key]
-    shared = materialize(shared_keys(checked, keys))
-    suspects, sole = sift(checked, key_sieve(shared.select(*keys)), keys)
+    shared = store(shared_keys(checked, keys))
+    faulty = F.col("reason").isNotNull()
+    suspects, sound = sift(checked, key_sieve(shared.select(*keys)), keys, also=faulty)
     marked = join_null_safe(suspects, shared, keys, "left")
     reason = F.coalesce("reason", F.when(F.col("is_shared"), "duplicate_key"))
-    return sole.unionByName(marked.withColumn("reason", reason).drop("is_shared"))
+    judged = store(marked.withColumn("reason", reason).drop("is_shared"))
+    return sound.withColumn("reason", F.lit(None).cast("string")).unionByName(judged)
 
 
 def loadable(checked: DataFrame, spec: TableSpec) -> DataFrame:

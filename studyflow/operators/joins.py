@@ -53,14 +53,15 @@ def key_sieve(keys: DataFrame) -> DataFrame:
 
 
 def sift(
-    rows: DataFrame, sieve: DataFrame, *keys: Sequence[Column | str]
+    rows: DataFrame, sieve: DataFrame, *keys: Sequence[Column | str], also: Column | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Divide stored rows into those that may have a key of the ``sieve`` and those that have none.
 
     Each of the ``keys`` lists values of a row in the order and types of the sieve's own keys. The
     rows are not shuffled, and only the first part needs an exact join, however many keys there are.
+    The first part takes the rows that meet ``also`` too, a condition that is never null.
     """
-    marked = rows.withColumn("_suspect", F.lit(False))
+    marked = rows.withColumn("_suspect", F.lit(False) if also is None else also)
     for key in keys:
         word, bit = _sieve_place(key)
         is_set = F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0

@@ -26,7 +26,7 @@ from studyflow.operators import constraints
 from studyflow.operators.joins import id_sieve, join_null_safe, sift_ids, spread_for_join
 from studyflow.operators.rows import empty_text_to_null
 from studyflow.plans import lab_rules as rules
-from studyflow.session import materialize
+from studyflow.session import Store, materialize
 from studyflow.sources.feeds import Feeds
 
 _parse_day = partial(parse_rr_date, current_year=rules.TURN_OF_CENTURY)
@@ -44,13 +44,21 @@ _SAMPLE_TIES = {
     "lab_sample": ("sdg_id", "sdg", "sdg_id"),
     "sample_user": ("sample_id", "lab_sample", "sample_id"),
 }
-_ALIQUOT_TIES = _SAMPLE_TIES | {
+_ALIQUOT_TIES = {
     "aliquot": ("sample_id", "lab_sample", "sample_id"),
     "aliquot_user": ("aliquot_id", "aliquot", "aliquot_id"),
     "aliquot_formulation": ("child_aliquot_id", "aliquot", "aliquot_id"),
 }
 
 
+@dataclass(frozen=True)
+class Cohort:
+    """A study's :func:`study_groups` and :func:`study_samples`, which all extracts start from."""
+
+    groups: DataFrame
+    samples: DataFrame
+
+
 def studies(lab: Feeds) -> DataFrame:
     """List each ``study`` that has a sample group. Names compare exactly."""
     names = lab["sdg_user"].select(F.col("u_sd_study_name").alias("study"))
@@ -82,35 +90,53 @@ def study_groups(lab: Feeds, study: str | None) -> DataFrame:
     )
 
 
-def study_samples(lab: Feeds, study: str | None) -> DataFrame:
-    """Return the samples, active or not, of a study's active groups, with the group's columns."""
-    samples = empty_text_to_null(extended_samples(lab))
-    return join_null_safe(samples, study_groups(lab, study), ["sdg_id"])
+def study_samples(lab: Feeds, study: str | None, groups: DataFrame | None = None) -> DataFrame:
+    """Return the samples, active or not, of a study's active groups, with the group's columns.
+
+    ``groups`` are the :func:`study_groups`, if the caller has them at hand.
+    """
+    groups = study_groups(lab, study) if groups is None else groups
+    return join_null_safe(empty_text_to_null(extended_samples(lab)), groups, ["sdg_id"])
+
+
+def stored_cohort(lab: Feeds, study: str | None, store: Store) -> Cohort:
+    """Join a study's groups and samples once, for several extracts to read from ``store``."""
+    groups = store(study_groups(lab, study))
+    lab = _sifted(lab, study, _SAMPLE_TIES, sdg=groups)
+    return Cohort(groups, store(study_samples(lab, study, groups).drop("external_reference")))
 
 
-def _sifted(lab: Feeds, study: str | None, ties: Mapping[str, tuple[str, str, str]]) -> Feeds:
-    """Drop most rows that lead to no active group of the study, before any join shuffles them."""
+def _sifted(
+    lab: Feeds, study: str | None, ties: Mapping[str, tuple[str, str, str]], **known: DataFrame
+) -> Feeds:
+    """Drop most rows that lead to no active group of the study, before any join shuffles them.
+
+    ``known`` holds the study's own rows of the table at which the ``ties`` end.
+    """
     if study is None:
         return lab
-    kept, sieves = {}, {"sdg": materialize(id_sieve(study_groups(lab, study), "sdg_id"))}
+    kept, sieves = {}, {}
     for table, (own, above, key) in ties.items():
         if above not in sieves:
-            sieves[above] = materialize(id_sieve(kept[above], key))
+            sieves[above] = materialize(id_sieve((known | kept)[above], key))
         kept[table] = sift_ids(lab[table], sieves[above], own)
     return ChainMap(kept, lab)
 
 
-def group_candidates(lab: Feeds, study: str | None) -> DataFrame:
+def group_candidates(lab: Feeds, study: str | None, cohort: Cohort | None = None) -> DataFrame:
     """Return the study's active groups that have a real external reference, before any check."""
-    groups = study_groups(lab, study)
+    groups = cohort.groups if cohort else study_groups(lab, study)
     return groups.where(~F.col("external_reference").isin(*rules.PLACEHOLDER_REFERENCES))
 
 
-def visit_candidates(lab: Feeds, study: str | None) -> DataFrame:
+def visit_candidates(lab: Feeds, study: str | None, cohort: Cohort | None = None) -> DataFrame:
     """Return the active samples of the study's active groups, before any check."""
-    lab = _sifted(lab, study, _SAMPLE_TIES)
-    active = study_samples(lab, study).where(rules.is_active(F.col("status")))
-    return active.select(
+    if cohort:
+        samples = cohort.samples
+    else:
+        lab = _sifted(lab, study, _SAMPLE_TIES, sdg=study_groups(lab, study))
+        samples = study_samples(lab, study)
+    return samples.where(rules.is_active(F.col("status"))).select(
         "study",
         F.col("sample_id").alias("visit_id"),
         "sample_subject_id",
@@ -200,12 +226,15 @@ def with_every_parent(candidates: DataFrame, lab: Feeds) -> DataFrame:
     return joined.withColumn("parent_aliquot_id", parent).drop("_pool", "_parent")
 
 
-def aliquot_candidates(lab: Feeds, study: str | None) -> DataFrame:
+def aliquot_candidates(lab: Feeds, study: str | None, cohort: Cohort | None = None) -> DataFrame:
     """Return one row per active aliquot of the study and description of it, before any check."""
-    active = lab["aliquot"].where(rules.is_active(F.col("status")))
-    lab = _sifted(ChainMap({"aliquot": active}, lab), study, _ALIQUOT_TIES)
+    lab = ChainMap({"aliquot": lab["aliquot"].where(rules.is_active(F.col("status")))}, lab)
+    if cohort:
+        lab = _sifted(lab, study, _ALIQUOT_TIES, lab_sample=cohort.samples)
+    else:
+        lab = _sifted(lab, study, _SAMPLE_TIES | _ALIQUOT_TIES, sdg=study_groups(lab, study))
     spread = partial(spread_for_join, key="aliquot_id", row_count=lab["aliquot"].count())
-    samples = study_samples(lab, study).select(
+    samples = (cohort.samples if cohort else study_samples(lab, study)).select(
         "study",
         "sdg_id",
         F.col("sample_subject_id").alias("sample_subject_name"),
@@ -249,21 +278,23 @@ class Extract:
     """A staging table, the plan of its candidates, and their boolean columns that bar a load."""
 
     spec: constraints.TableSpec
-    candidates: Callable[[Feeds, str | None], DataFrame]
+    candidates: Callable[..., DataFrame]
     defects: Sequence[str] = ()
 
-    def checked(self, lab: Feeds, study: str | None) -> DataFrame:
+    def checked(self, lab: Feeds, study: str | None, cohort: Cohort | None = None) -> DataFrame:
         """Return the candidates, each with the ``reason`` why it is unfit in itself, if it is."""
         defects = {name: F.col(name) for name in self.defects}
-        return constraints.with_reason(self.candidates(lab, study), self.spec, defects)
+        return constraints.with_reason(self.candidates(lab, study, cohort), self.spec, defects)
 
     def rows(self, lab: Feeds, study: str = rules.DEFAULT_STUDY) -> DataFrame:
         """Return the rows that staging this study would store."""
         return constraints.loadable(self.checked(lab, study), self.spec)
 
-    def split(self, checked: DataFrame, lab: Feeds) -> tuple[DataFrame, DataFrame]:
+    def split(
+        self, checked: DataFrame, lab: Feeds, store: Store = materialize
+    ) -> tuple[DataFrame, DataFrame]:
         """Divide stored, checked candidates into the rows to load and the rejects, by ``study``."""
-        judged = constraints.with_key_reason(checked, self.spec, scope=["study"])
+        judged = constraints.with_key_reason(checked, self.spec, scope=["study"], store=store)
         is_good = F.col("reason").isNull()
         rejects = judged.where(~is_good)
         if "several_parents" in self.defects:

@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
 
+Store = Callable[[DataFrame], DataFrame]
+"""Computes rows once and returns a scan of them, as :func:`materialize` does."""
+
 MAX_CONCURRENT_ACTIONS = 8
 
 STARTUP_SETTINGS = {

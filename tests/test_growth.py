@@ -1,5 +1,6 @@
 """What jobs read, shuffle, broadcast and hold in one task once inputs outgrow a broadcast."""
 
+import datetime
 import re
 import threading
 
@@ -7,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from studyflow.jobs.erasure import erase_subjects
-from studyflow.jobs.lab import stage_lab
+from studyflow.jobs.lab import BY_STUDY, stage_all_studies, stage_lab
+from studyflow.jobs.summaries import study_summary
 from studyflow.operators import constraints, joins
-from studyflow.plans.lab import ALIQUOTS, VISITS
+from studyflow.plans.lab import ALIQUOTS, EXTRACTS, VISITS, studies
 from studyflow.plans.warehouse import Warehouse
 from studyflow.quality.links import group_ownership
 from studyflow.reports import lineage
@@ -233,3 +235,62 @@ def test_the_visits_of_other_studies_are_not_shuffled(small_study, capsys):
     visits = VISITS.candidates(lab, "7316")
     assert bag(visits, "visit_id", "visit_name") == bag([(n, f"V{n}") for n in own])
     assert 0 < shuffled_rows(visits, capsys) < lab["sdg"].count() + 100
+
+
+def test_rejects_are_listed_without_reading_the_candidates_again(large_study):
+    checked, computed = metered(materialize(ALIQUOTS.checked(large_study, None)))
+    accepted, rejects = ALIQUOTS.split(checked, large_study)
+    assert bag(rejects, "aliquot_id", "reason") == bag([(0, "duplicate_key"), (1, "duplicate_key")])
+    assert accepted.count() == 3998
+    # Once each for the shared names, the doubtful rows and the sound ones.
+    assert computed.value == 3 * 4000
+
+
+@pytest.fixture
+def odd_lab(spark):
+    """Two studies beside a null and an empty one, with null keys, empty text and repeated rows."""
+    day = datetime.datetime(2020, 1, 2)
+    groups = {1: "a", 2: "b", 3: None, 4: "", None: "a"}
+    samples = {10: 1, 20: 2, 30: 3, 40: 4, 50: None, None: 1}
+    names = {1: "A1", 2: None, 3: "", 4: "twin", 5: "twin", 6: "pooled", None: "no id"}
+    tubes = [(n, name, 10) for n, name in names.items()] + [(7, "A7", 10)] * 2
+    tubes += [(8, "twin", 20), (9, "A9", None), (11, "A11", 30), (12, "A12", 50), (13, "A13", 20)]
+    lab = {
+        "sdg": [(n, f"G{n}", "123", "V") for n in groups],
+        "sdg_user": [(n, "", study) for n, study in groups.items()],
+        "lab_sample": [(n, group, day, "", "V") for n, group in samples.items()],
+        "sample_user": [(n, "Arm", "" if n == 20 else "V1", day) for n in samples],
+        "aliquot": [(*tube, None, None, 426 if tube[0] == 13 else 7, "V") for tube in tubes],
+        "aliquot_user": [{"aliquot_id": n, "u_sample_type": "BLD"} for n in [*range(14), None]],
+        "aliquot_formulation": [(1, 6), (1, 6), (None, 6), (1, None)],
+        "lab_unit": [],
+        "phrase_entry": [("BLD", "Blood"), (None, "Blood")],
+    }
+    return {name: frame(spark, name, rows) for name, rows in lab.items()}
+
+
+def test_all_studies_share_one_reading_of_groups_and_samples(target, odd_lab, capsys):
+    scratch, _, _ = target.location.rpartition("/")
+    earlier_files = files_under(scratch)
+    meters = {name: metered(odd_lab[name]) for name in ("sdg", "lab_sample")}
+    stage_all_studies(target, odd_lab | {name: rows for name, (rows, _) in meters.items()})
+    assert [computed.value for _, computed in meters.values()] == [5, 6]
+    assert files_under(scratch) - earlier_files == files_under(target.location)
+    rejects = target.read(quarantine_of(ALIQUOTS.spec.name + BY_STUDY))
+    assert bag(rejects, "aliquot_id", "parent_aliquot_id", "reason") == bag(
+        [
+            *((n, None, "missing_value") for n in (2, 3)),
+            *((n, None, "duplicate_key") for n in (4, 5, 7, 7)),
+            *((6, parent, "several_parents") for parent in (1, None)),
+        ]
+    )
+    summary = study_summary(target, studies(odd_lab))
+    assert plan_tree(summary, capsys).count("Scan parquet") == len(EXTRACTS)
+    assert bag(summary) == bag([("a", 1, 1, 1, 1), ("b", 1, 0, 2, 1)])
+
+
+@pytest.mark.parametrize("study", ["a", "absent"])
+def test_extracts_staged_together_equal_those_taken_alone(target, odd_lab, study):
+    stage_lab(target, odd_lab, study)
+    for extract in EXTRACTS:
+        assert bag(target.read(extract.spec.name)) == bag(extract.rows(odd_lab, study))
