@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from studyflow.jobs.erasure import erase_subjects
-from studyflow.jobs.lab import BY_STUDY, stage_all_studies, stage_lab
+from studyflow.jobs.lab import BY_STUDY, export_inventory, stage_all_studies, stage_lab
 from studyflow.jobs.summaries import study_summary
 from studyflow.operators import constraints, joins
 from studyflow.plans.lab import ALIQUOTS, EXTRACTS, VISITS, studies
@@ -17,6 +17,7 @@ from studyflow.quality.links import group_ownership
 from studyflow.reports import lineage
 from studyflow.session import materialize
 from studyflow.sinks.changes import Replace, StoredTable
+from studyflow.sinks.csv_export import read_ordered
 from studyflow.sinks.quarantine import quarantine_of
 from tests.helpers import bag, envelope, files_under, frame, listing, subject
 
@@ -294,3 +295,21 @@ def test_extracts_staged_together_equal_those_taken_alone(target, odd_lab, study
     stage_lab(target, odd_lab, study)
     for extract in EXTRACTS:
         assert bag(target.read(extract.spec.name)) == bag(extract.rows(odd_lab, study))
+
+
+@pytest.mark.parametrize("study, names", [("a", ["A1"]), ("b", ["twin", "A13"])])
+def test_an_export_does_not_read_the_aliquots_just_to_count_them(target, odd_lab, study, names):
+    tubes, computed = metered(odd_lab["aliquot"])
+    aliquots = Warehouse(odd_lab | {"aliquot": tubes}, study).aliquots()
+    records = read_ordered(target.spark, export_inventory(target, aliquots), aliquots.schema)
+    assert bag(records, "record_no", "aliquot_name") == bag(list(enumerate(names, start=1)))
+    # Once for their sieve and once for the joins.
+    assert computed.value == 2 * odd_lab["aliquot"].count()
+
+
+@pytest.mark.parametrize("ids", [[], [None], [7, 7, None, None, 8, -(2**63), 2**63 - 1]])
+def test_a_sieve_counts_repeated_and_null_ids_but_lets_no_null_through(spark, ids):
+    rows = frame(spark, "id bigint", [(n,) for n in ids])
+    sieve = materialize(joins.id_sieve(rows, "id"))
+    assert joins.rows_behind(sieve) == len(ids)
+    assert bag(joins.sift_ids(rows, sieve, "id")) == bag([(n,) for n in ids if n is not None])
